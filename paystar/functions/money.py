@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ YEARLY_AMOUNT = "decimal(9,2)"
 LOCAL_TOTAL = "decimal(19,2)"
 EUR_TOTAL = "decimal(24,5)"
 
+_ROUNDS_TO_OVERFLOW = Decimal("9999999.995")
+
 
 def yearly_pay(monthly_salary: Column, commission_pct: Column) -> dict[str, Column]:
     """The three amounts of a fact, by name. An amount too big for its column is null.
@@ -24,9 +28,8 @@ def yearly_pay(monthly_salary: Column, commission_pct: Column) -> dict[str, Colu
 
 def pay_overflows(monthly_salary: Column, commission_pct: Column) -> Column:
     """Whether one of the amounts of :func:`yearly_pay` is too big for its column."""
-    pay = yearly_pay(monthly_salary, commission_pct)
-    lost_total = commission_pct.isNotNull() & pay["total_compensation"].isNull()
-    return monthly_salary.isNotNull() & (pay["salary"].isNull() | lost_total)
+    largest_amount = F.abs(monthly_salary) * 12 * (F.greatest(commission_pct, F.lit(0)) + 1)
+    return largest_amount >= F.lit(_ROUNDS_TO_OVERFLOW)
 
 
 def sum_or_zero(amount: Column | str, total_type: str = LOCAL_TOTAL) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystar.concurrency import concurrently
 from paystar.functions.contacts import has_foreign_contact
 from paystar.functions.dates import moment
 from paystar.functions.money import pay_overflows
@@ -16,6 +18,8 @@ from paystar.operators.screening import any_null, any_too_long, first_reason
 from paystar.schema import EMPLOYEE, JOB, SALARY_BOUND_DIGITS, Dimension
 from paystar.settings import Settings
 
+_BEFORE_ANY_BATCH = datetime(1900, 1, 1)
+
 
 @dataclass(frozen=True)
 class StagingRules:
@@ -76,12 +80,12 @@ class StagingRules:
             F.expr(f"count_if({key} IS NOT NULL AND copies > 1) AS repeated_keys"),
         )
         if dimension.dated_key:
-            tallies = tallies.selectExpr("*", "0L AS colliding_rows")
+            colliding = F.lit(0)
         elif history is None:
             raise ValueError(f"judging {dimension.staging_table} needs {dimension.table}")
         else:
-            tallies = _with_collisions(tallies, _offers(staged, history, dimension))
-        return tallies.selectExpr(
+            colliding = _colliding_rows(tallies, _shared_rows(staged, history, dimension))
+        return tallies.withColumn("colliding_rows", colliding.cast("bigint")).selectExpr(
             f"'{dimension.name}' AS dimension",
             "*",
             "bad_rows + repeated_keys + colliding_rows = 0 AS accepted",
@@ -93,45 +97,34 @@ def accepted_rows(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lookup(staged, verdicts.where("accepted").select("batch_at"), "batch_at", how="semi")
 
 
-def _offers(staged: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
-    """Per batch and distinct row: whether it is a version already, and who offered it before."""
+def _shared_rows(staged: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
+    """How many rows of each batch an ``earlier`` one offered too. Versions count as the first."""
     values = list(dimension.business_columns)
-    rows = staged.selectExpr(*values, "batch_at").unionByName(
-        history.selectExpr(*values), allowMissingColumns=True
-    )
-    before = (
-        Window.partitionBy(*values)
-        .orderBy(F.asc_nulls_first("batch_at"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    versions = history.selectExpr(*values).withColumn("batch_at", moment(_BEFORE_ANY_BATCH))
+    offers = staged.selectExpr(*values, "batch_at").union(versions).groupBy(*values, "batch_at").count()
+    before = Window.partitionBy(*values).orderBy("batch_at").rowsBetween(Window.unboundedPreceding, -1)
+    repeats = offers.withColumn("earlier", F.collect_list("batch_at").over(before))
+    return (
+        repeats.selectExpr("batch_at", "explode(earlier) AS earlier", "count")
+        .groupBy("batch_at", "earlier")
+        .sum("count")
     )
-    offers = rows.groupBy(*values, "batch_at").agg(F.expr("count(*) AS copies"))
-    return offers.select(
-        "batch_at",
-        "copies",
-        (F.count_if(F.isnull("batch_at")).over(before) > 0).alias("is_version"),
-        F.collect_list("batch_at").over(before).alias("rivals"),
-    ).where("batch_at IS NOT NULL")
 
 
-def _with_collisions(tallies: DataFrame, offers: DataFrame) -> DataFrame:
-    """Count the rows that repeat a version or a row of an earlier accepted batch.
+def _colliding_rows(tallies: DataFrame, shared_rows: DataFrame) -> Column:
+    """By ``batch_at``, the rows that repeat a version or a row of an earlier accepted batch.
 
     A refused batch takes nothing, so each verdict depends on those before it. Spark reduces the
-    rows to one summary per batch, and only those summaries are walked in time order.
+    rows to counts per batch, and only those counts are walked in time order. No row is counted
+    twice, because two accepted batches never share one.
     """
-    summaries = offers.groupBy("batch_at").agg(
-        F.expr("any(is_version) AS repeats_version"),
-        F.expr("array_distinct(flatten(collect_set(rivals))) AS rivals"),
-    )
-    candidates = tallies.join(summaries, "batch_at").where(
-        "bad_rows + repeated_keys = 0 AND NOT repeats_version"
-    )
-    accepted: set[datetime] = set()
-    for batch_at, rivals in sorted(candidates.select("batch_at", "rivals").collect()):
-        if accepted.isdisjoint(rivals):
-            accepted.add(batch_at)
-
-    accepted_times = F.array(*map(moment, sorted(accepted))).cast("array<timestamp_ntz>")
-    collides = F.col("is_version") | F.arrays_overlap("rivals", accepted_times)
-    colliding = F.sum(F.when(collides, F.col("copies")).otherwise(0)).alias("colliding_rows")
-    return tallies.join(offers.groupBy("batch_at").agg(colliding), "batch_at")
+    unsound = tallies.where("bad_rows + repeated_keys > 0").select("batch_at")
+    faulty, shared = concurrently(tallies.sparkSession, [unsound.collect, shared_rows.collect])
+    refused = {row.batch_at for row in faulty}
+    collisions: Counter[datetime] = Counter()
+    for batch_at, earlier, rows in sorted(shared):
+        if earlier not in refused:
+            collisions[batch_at] += rows
+            refused.add(batch_at)
+    counts = [F.when(F.col("batch_at") == moment(at), rows) for at, rows in collisions.items()]
+    return F.coalesce(*counts, F.lit(0))

@@ -16,7 +16,7 @@ from paystar.functions.dates import moment, year_end_id
 from paystar.functions.keys import joined_text, row_hash, time_key
 from paystar.functions.money import pay_overflows, yearly_pay
 from paystar.operators.calendar import Calendar
-from paystar.operators.relational import lookup
+from paystar.operators.relational import fits_broadcast, lookup
 from paystar.operators.screening import any_null, first_reason
 from paystar.operators.versions import current_versions
 from paystar.schema import (
@@ -36,16 +36,20 @@ Dimensions = Mapping[Dimension, DataFrame]
 def place_employees(dimensions: Dimensions, how: str = "inner") -> DataFrame:
     """Current employees with the key and attributes of their department, job and location.
 
-    The location is the department's. Departments meet locations first, so that the far larger
-    employee table takes part in two joins instead of three.
+    The location is the department's. While departments can be broadcast, employees need not move
+    at all. Beyond that departments meet locations first, so that employees are shuffled only once.
     """
 
     def described(dimension: Dimension, *more: str) -> DataFrame:
         current = current_versions(dimensions[dimension])
         return current.selectExpr(dimension.surrogate_key, *dimension.attributes, *more)
 
-    sites = lookup(described(DEPARTMENT, "location_id"), described(LOCATION), "location_id", how=how)
+    departments, locations = described(DEPARTMENT, "location_id"), described(LOCATION)
     with_job = lookup(current_versions(dimensions[EMPLOYEE]), described(JOB), "job_id", how=how)
+    if fits_broadcast(departments):
+        with_department = lookup(with_job, departments, "department_id", how=how)
+        return lookup(with_department, locations, "location_id", how=how)
+    sites = lookup(departments, locations, "location_id", how=how)
     return lookup(with_job, sites, "department_id", how=how)
 
 
@@ -83,6 +87,13 @@ def expand_years(spans: DataFrame, calendar: Calendar, year: int | None = None)
     return dated.withColumn(FACT_KEY, row_hash("id_head", TIME_KEY, "id_tail"))
 
 
+def restated_columns(employee_versions: DataFrame) -> DataFrame:
+    """Per ``employee_id``, the fact columns that follow the employee's current version."""
+    pay = yearly_pay(F.col("salary"), F.col("commission_pct"))
+    paid = current_versions(employee_versions).withColumns(pay)
+    return paid.selectExpr(EMPLOYEE.natural_key, EMPLOYEE.surrogate_key, *pay)
+
+
 def overpaid_employees(employee_dim: DataFrame) -> DataFrame:
     """The current employees who get no facts because a yearly amount would be too big."""
     overpaid = current_versions(employee_dim).where(_pay_overflows())

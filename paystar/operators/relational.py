@@ -25,19 +25,14 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return joined.drop(*aliases.values())
 
 
-def overwrite(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Update by join: where ``key`` matches, each ``new_<column>`` replaces ``<column>``.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold.
 
-    A null replaces too, and the key itself may be replaced. ``updates`` holds a key at most once.
+    The estimate comes from file sizes and runs no job. For the result of a join it errs high.
     """
-    joined = lookup(rows, updates.withColumn("_matched", F.lit(True)), key, how="left")
-    offered = set(updates.columns)
-    return joined.selectExpr(
-        *(
-            f"if(_matched, new_{name}, {name}) AS {name}" if f"new_{name}" in offered else name
-            for name in rows.columns
-        )
-    )
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    session_conf = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= session_conf.autoBroadcastJoinThreshold()
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Yearly amounts stay below ten million, so there are at most 20,000 blocks of this width.
-_AMOUNT_BLOCK_WIDTH = 1000
+# Yearly amounts stay below ten million, so there are at most 2,000 blocks of this width.
+_AMOUNT_BLOCK_WIDTH = 10_000
 
 
 @dataclass(frozen=True)
@@ -72,12 +72,13 @@ def _preceding(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def amount_positions(rows: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
-    """Where each distinct amount stands in its group. Neither group nor amount may be null.
+    """Where each distinct amount stands in its group. Rows with a null in either are left out.
 
     Gives the ``copies`` of the amount, the number of ``smaller`` ones and the ``group_size``. Ties
     are counted before anything is ordered, so only distinct amounts are shuffled.
     """
-    counts = rows.groupBy(*by, amount).agg(F.expr("count(*) AS copies"))
+    complete = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*by, amount)))
+    counts = complete.groupBy(*by, amount).agg(F.expr("count(*) AS copies"))
     ordering = Ordering(by, [amount], F.expr(f"floor({amount} / {_AMOUNT_BLOCK_WIDTH})"))
     return ordering.sum_before(counts, "rows", F.col("copies")).withColumnsRenamed(
         {"rows_before": "smaller", "rows_overall": "group_size"}

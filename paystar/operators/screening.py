@@ -51,12 +51,13 @@ class Screened:
     def accepted(self) -> DataFrame:
         """The cleaned values, one row per key."""
         values = self.rows.schema["cleaned"].dataType.fieldNames()
-        agreed = self._extremes().where("least = greatest")
+        # Not "=", from which Spark would infer a second copy of every later filter.
+        agreed = self._extremes().where("least >= greatest")
         return agreed.selectExpr(self.key, *(f"least.{name}" for name in values))
 
     def refused(self) -> DataFrame:
         """The raw rows that were not accepted, repeats kept, each with its ``reason``."""
-        conflicts = self._extremes().where("least <> greatest")
+        conflicts = self._extremes().where("least < greatest")
         marks = conflicts.selectExpr(self.key, "'conflict' AS conflict")
         marked = lookup(self.rows.drop("cleaned"), marks, self.key, how="left")
         judged = marked.withColumn("reason", F.coalesce("reason", "conflict")).drop("conflict")

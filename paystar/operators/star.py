@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from paystar.functions.money import yearly_pay
 from paystar.operators.calendar import Calendar
 from paystar.operators.facts import Dimensions, expand_years, fact_spans
-from paystar.operators.relational import lookup, overwrite
-from paystar.operators.versions import current_versions, merge_versions, versions_of
+from paystar.operators.relational import fits_broadcast, lookup
+from paystar.operators.versions import current_versions, merge_versions
 from paystar.schema import (
     DIMENSIONS,
     EMPLOYEE,
@@ -29,6 +30,34 @@ from paystar.schema import (
 DIMENSION_KEYS = tuple(dimension.surrogate_key for dimension in DIMENSIONS)
 
 
+class _Update(NamedTuple):
+    """New values for the rows with a given key.
+
+    ``table`` holds each ``key`` at most once, beside a struct whose fields are named like the
+    columns they replace. ``is_small`` says that its size has been checked and allows a broadcast.
+    """
+
+    table: DataFrame
+    key: str
+    struct: str
+    is_small: bool
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        table = F.broadcast(self.table) if self.is_small else self.table
+        return lookup(rows, table, self.key, how="left")
+
+    def apply(self, attached: DataFrame) -> DataFrame:
+        """Where the key matched, take the new values, nulls included."""
+        struct, fields = self.struct, self.table.schema[self.struct].dataType.fieldNames()
+        return attached.selectExpr(
+            *(
+                f"if({struct} IS NULL, {name}, {struct}.{name}) AS {name}" if name in fields else name
+                for name in attached.columns
+                if name != struct
+            )
+        )
+
+
 @dataclass(frozen=True)
 class Star(ABC):
     """The dimensions and the facts that point to them. Changes return a new, lazy star.
@@ -115,40 +144,48 @@ class Star(ABC):
         """The same star over ``rows``, which are :attr:`rows` filtered or given more columns."""
         return replace(self, rows=rows)
 
-    def of_employees(self, employees: DataFrame) -> Star:
-        """The part of the star that belongs to the ``employee_id`` values in ``employees``."""
-        history = versions_of(self[EMPLOYEE], employees, EMPLOYEE)
-        return self._changed(EMPLOYEE, history, versions_of(self.rows, employees, EMPLOYEE))
-
-    def merged(self, dimension: Dimension, opened: DataFrame) -> Star:
-        """Add the versions ``opened`` to a dimension, and move its facts to the current ones.
+    def merged(self, opened: Mapping[Dimension, DataFrame]) -> Star:
+        """Add the versions ``opened`` to their dimensions, and move the facts to the current ones.
 
-        The facts of all years move, and only this one key of theirs does: a transferred employee's
-        facts stay with the old department. New employee versions also restate the amounts, so a
-        raise rewrites past pay. No fact is added or removed.
+        The facts of all years move, and each key only within its own entity: a transferred
+        employee's facts stay with the old department. New employee versions also restate the
+        amounts, so a raise rewrites past pay. No fact is added or removed.
         """
-        successors = current_versions(opened)
-        changed = [dimension.surrogate_key, *dimension.attributes]
-        if dimension is EMPLOYEE:
-            successors = successors.withColumns(yearly_pay(F.col("salary"), F.col("commission_pct")))
-            changed += FACT_AMOUNTS
-        key = dimension.natural_key
-        updates = successors.selectExpr(key, *(f"{name} AS new_{name}" for name in changed))
-        if key not in self.rows.columns:
-            expiring = current_versions(self[dimension]).select(key, dimension.surrogate_key)
-            updates, key = updates.join(expiring, key), dimension.surrogate_key
-        history = merge_versions(self[dimension], opened, dimension)
-        return self._changed(dimension, history, overwrite(self.rows, updates, key))
+        histories = {d: merge_versions(self[d], versions, d) for d, versions in opened.items()}
+        return self._changed(histories, [self._succession(*entry) for entry in opened.items()])
 
     def rekeyed(self, dimension: Dimension, key_map: DataFrame) -> Star:
         """Replace each ``old_key`` by its ``new_key`` in a dimension and in all its facts."""
         key = dimension.surrogate_key
-        updates = key_map.selectExpr(f"old_key AS {key}", f"new_key AS new_{key}")
-        history = overwrite(self[dimension], updates, key)
-        return self._changed(dimension, history, overwrite(self.rows, updates, key))
+        table = key_map.selectExpr(f"old_key AS {key}", f"struct(new_key AS {key}) AS rekeyed")
+        update = _Update(table, key, "rekeyed", fits_broadcast(table))
+        return self._changed({dimension: update.apply(update.attach(self[dimension]))}, [update])
 
-    def _changed(self, dimension: Dimension, history: DataFrame, rows: DataFrame) -> Star:
-        return replace(self, dimensions={**self.dimensions, dimension: history}, rows=rows)
+    def _succession(self, dimension: Dimension, opened: DataFrame) -> _Update:
+        """What changes in the facts of each entity that has a new current version."""
+        successors = current_versions(opened)
+        changing = [dimension.surrogate_key, *dimension.attributes]
+        if dimension is EMPLOYEE:
+            successors = successors.withColumns(yearly_pay(F.col("salary"), F.col("commission_pct")))
+            changing += FACT_AMOUNTS
+        held = self.rows.columns
+        key, struct = dimension.natural_key, f"new_{dimension.name}"
+        fields = ", ".join(name for name in changing if name in held)
+        table = successors.selectExpr(key, f"struct({fields}) AS {struct}")
+        is_small = fits_broadcast(table)
+        if key not in held:
+            expiring = current_versions(self[dimension]).selectExpr(key, dimension.surrogate_key)
+            table, key = table.join(expiring, key).drop(key), dimension.surrogate_key
+        return _Update(table, key, struct, is_small)
+
+    def _changed(self, histories: Dimensions, updates: Sequence[_Update]) -> Star:
+        rows = self._attach(updates)
+        for update in updates:
+            rows = update.apply(rows)
+        return replace(self, dimensions={**self.dimensions, **histories}, rows=rows)
+
+    def _attach(self, updates: Sequence[_Update]) -> DataFrame:
+        return _attach_each(self.rows, updates)
 
     @staticmethod
     def _needed(rows: DataFrame, attributes: Sequence[str]) -> dict[Dimension, list[str]]:
@@ -181,6 +218,20 @@ class StoredStar(Star):
     def _by_assignment(self) -> DataFrame:
         return self.rows.groupBy("employee_id", *DIMENSION_KEYS).agg(F.expr("count(*) AS fact_rows"))
 
+    def _attach(self, updates: Sequence[_Update]) -> DataFrame:
+        """Shuffle the facts at most once, however many updates are too large to broadcast.
+
+        The large ones are first gathered per employee. The join with the facts then includes the
+        employee, so not even the largest department makes a hot key.
+        """
+        small = [update for update in updates if update.is_small]
+        large = [update for update in updates if not update.is_small]
+        if len(large) <= 1:
+            return _attach_each(self.rows, [*large, *small])
+        keys = list(dict.fromkeys(["employee_id", *(update.key for update in large)]))
+        gathered = _attach_each(self.rows.selectExpr(*keys).distinct(), large)
+        return _attach_each(self.rows.join(gathered, keys, "left"), small)
+
 
 @dataclass(frozen=True)
 class DerivedStar(Star):
@@ -214,3 +265,9 @@ class DerivedStar(Star):
     def _by_assignment(self) -> DataFrame:
         years = f"CAST({self.calendar.last_year} - first_year + 1 AS bigint)"
         return self.rows.withColumn("fact_rows", F.expr(years))
+
+
+def _attach_each(rows: DataFrame, updates: Sequence[_Update]) -> DataFrame:
+    for update in updates:
+        rows = update.attach(rows)
+    return rows

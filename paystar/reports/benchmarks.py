@@ -9,6 +9,7 @@ from paystar.functions.currency import REGION_CURRENCIES, Currencies, in_eur
 from paystar.operators.relational import lookup
 from paystar.operators.running import amount_at, amount_positions
 from paystar.operators.star import Star
+from paystar.sources.folders import materialize
 
 _QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 _WHOLE_COMPANY = "*"
@@ -46,9 +47,8 @@ def company_pay_rank(star: Star, currencies: Currencies = REGION_CURRENCIES) ->
     Ties share a rank and leave gaps. Ranks are worked out per distinct amount and joined back, so
     no task ever sorts the company.
     """
-    paid = _paid_in_eur(star, star.latest_year, currencies).select(
-        "employee_id", "job_category", "total_eur"
-    )
+    facts = _paid_in_eur(star, star.latest_year, currencies)
+    paid = materialize(facts.selectExpr("employee_id", "job_category", "total_eur"))
     scopes = F.explode(F.array("job_category", F.lit(_WHOLE_COMPANY)))
     positions = amount_positions(paid.withColumn("scope", scopes), ["scope"], "total_eur")
     rank = "group_size - smaller - copies + 1"

@@ -105,7 +105,7 @@ def restatement_impact(star: Star, opened: DataFrame) -> DataFrame:
     """
     amounts = f"struct({', '.join(FACT_AMOUNTS)})"
     remembering = star.with_rows(star.rows.withColumn("before", F.expr(amounts)))
-    sums = remembering.merged(EMPLOYEE, opened).totals(
+    sums = remembering.merged({EMPLOYEE: opened}).totals(
         ["department_id", "year"],
         fact_rows=F.lit(1),
         restated_rows=F.expr(f"if(before <=> {amounts}, 0, 1)"),

@@ -37,6 +37,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must be one that this run made, removed when the run ends."""
+        self._files.deleteOnExit(self._path)
+
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all, by writing it aside and renaming it.
 
@@ -83,9 +87,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, cutting their lineage.
 
     Unlike a checkpoint, a written table has a known size, from which Spark chooses join methods,
-    and its readers fetch only the columns they use.
+    and its readers fetch only the columns they use. It lasts as long as the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

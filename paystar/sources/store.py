@@ -22,19 +22,23 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.concurrency import concurrently
 from paystar.schema import Columns, ddl
 from paystar.sources.folders import Folder, new_folder
 
-MAX_PATCHES = 8
+MAX_PATCHES = 32
 """How many patches a table may gather before the next one rewrites it whole."""
 
 _PATCH_NUMBER = "patch_number"
 _LABEL = "part_label"
-_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "json": {"ignoreNullFields": "false"}}
+# Most bytes are hexadecimal keys, which Zstandard halves and Snappy cannot shrink.
+_WRITE_OPTIONS = {
+    "parquet": {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"},
+    "json": {"ignoreNullFields": "false"},
+}
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,8 @@ class _Table:
     columns: Columns
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
-    patch_key: Sequence[str] = ()
+    patch_key: str | None = None
+    patched_columns: Sequence[str] | None = None
     file_format: str = "parquet"
 
 
@@ -70,15 +75,17 @@ class Snapshot:
         if name not in self:
             raise KeyError(f"version {self.version} of {self.root} has no table {name}")
         table = self.tables[name]
-        rows = self._scan(table.columns, table.parts, table.file_format)
         if not table.patches:
-            return rows
-        key = list(table.patch_key)
-        patches = self._scan({**table.columns, _PATCH_NUMBER: "int"}, table.patches)
-        newest = patches.withColumn("newest", F.max(_PATCH_NUMBER).over(Window.partitionBy(*key)))
-        patched = newest.where(f"{_PATCH_NUMBER} = newest").drop(_PATCH_NUMBER, "newest")
-        untouched = rows.join(patches.select(*key).distinct(), key, "left_anti")
-        return patched.unionByName(untouched)
+            return self._scan(table.columns, table.parts, table.file_format)
+        if table.patched_columns is None:
+            return self._newest(table, [*table.parts, *table.patches])
+        key, patched = table.patch_key, table.patched_columns
+        values = self._newest(table, table.patches).selectExpr(
+            key, f"struct({', '.join(patched)}) AS patch"
+        )
+        return self._scan(table.columns, table.parts).join(values, key, "left").selectExpr(
+            *(f"if(patch IS NULL, {c}, patch.{c}) AS {c}" if c in patched else c for c in table.columns)
+        )
 
     def folders(self, name: str) -> list[str]:
         """Where the table's files lie."""
@@ -90,6 +97,15 @@ class Snapshot:
         for name in names or self.tables:
             self[name].createOrReplaceTempView(name)
 
+    def _newest(self, table: _Table, parts: Sequence[str]) -> DataFrame:
+        """The rows of ``parts`` whose key is in no later patch."""
+        numbered, key = {**table.columns, _PATCH_NUMBER: "int"}, table.patch_key
+        later = self._scan(numbered, table.patches).selectExpr(
+            f"{key} AS later_key", f"{_PATCH_NUMBER} AS later_number"
+        )
+        superseded = F.expr(f"{key} = later_key AND coalesce({_PATCH_NUMBER}, -1) < later_number")
+        return self._scan(numbered, parts).join(later, superseded, "left_anti").drop(_PATCH_NUMBER)
+
     def _scan(
         self, columns: Columns, parts: Sequence[str], file_format: str = "parquet"
     ) -> DataFrame:
@@ -138,19 +154,20 @@ class Draft(Snapshot):
         self.tables[name] = replace(table, parts=[*table.parts, *added])
         return self._scan(table.columns, added, table.file_format)
 
-    def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Let ``rows`` supersede all rows that share their non-null key; return them as stored.
+    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Let ``rows`` take the place of all rows with their keys, and return them as stored.
 
-        Only ``rows`` are written, so a small change to a large table stays cheap. Readers pay for
-        that with an anti-join, which is why patches are folded in once there are too many.
+        Only ``rows`` are written, as a patch, so a small change to a large table stays cheap.
+        Readers pay for patches with one join, until :meth:`compact` folds them in.
         """
-        table = self.tables[name]
-        if len(table.patches) >= MAX_PATCHES or list(table.patch_key) != list(key):
-            self.compact(name)
-        table = self._widened(name, rows)
-        part = self._write(name, rows.withColumn(_PATCH_NUMBER, F.lit(len(table.patches))).write)
-        self.tables[name] = replace(table, patches=[*table.patches, part], patch_key=list(key))
-        return self._scan(table.columns, [part])
+        return self._patch(name, rows, key, None)
+
+    def update(self, name: str, values: DataFrame, key: str) -> None:
+        """Set some columns in all rows with the keys of ``values``, which holds each key once.
+
+        Like :meth:`upsert`, this writes only a patch. The table itself is not even read.
+        """
+        self._patch(name, values, key, [column for column in values.columns if column != key])
 
     def compact(self, name: str) -> None:
         """Fold the table's patches, if it has any, into one plain folder."""
@@ -173,6 +190,18 @@ class Draft(Snapshot):
         """Start from nothing: no tables, steps or notes."""
         self.tables, self.steps, self.notes = {}, {}, {}
 
+    def _patch(self, name: str, rows: DataFrame, key: str, columns: list[str] | None) -> DataFrame:
+        table = self.tables[name]
+        same_kind = (table.patch_key, table.patched_columns) == (key, columns)
+        if len(table.patches) >= MAX_PATCHES or not same_kind:
+            self.compact(name)
+        table = self._widened(name, rows)
+        part = self._write(name, rows.withColumn(_PATCH_NUMBER, F.lit(len(table.patches))).write)
+        self.tables[name] = replace(
+            table, patches=[*table.patches, part], patch_key=key, patched_columns=columns
+        )
+        return self._scan(table.columns, [part])
+
     def _widened(self, name: str, rows: DataFrame) -> _Table:
         """The table with any columns that ``rows`` add. Files that lack a column read it as null."""
         table = self.tables.get(name, _Table({}))

@@ -1,88 +1,71 @@
-"""Keeping the employee dimension, and what depends on it, current from a stream of changes.
-
-A delivery writes only the versions of the employees it names. *Followers* learn those employees'
-current versions before and after it, and bring their own tables up to date in the same publish.
-"""
+"""Keeping the employee dimension and the facts current from a stream of changes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paystar.concurrency import concurrently
-from paystar.functions.money import yearly_pay
 from paystar.operators.batches import StagingRules
-from paystar.operators.versions import chain_versions, current_versions, open_versions, versions_of
-from paystar.schema import EMPLOYEE, FACT_COLUMNS, FACT_TABLE
+from paystar.operators.facts import restated_columns
+from paystar.operators.versions import chain_versions, open_versions, versions_of
+from paystar.schema import EMPLOYEE, FACT_TABLE, TIME_TABLE
 from paystar.sources.store import Draft, Store
 from paystar.streaming.sinks import publish_each_delivery
-from paystar.warehouse.state import settings_of
+from paystar.warehouse.state import settings_of, store_facts
 
 REFUSED_CHANGES_TABLE = "refused_employee_changes"
 
-
-class Change(NamedTuple):
-    """The current versions of a delivery's employees. New employees have none ``before``."""
-
-    before: DataFrame
-    after: DataFrame
+PRECEDENCE = ("arrived_at", EMPLOYEE.surrogate_key)
+"""Among rows for the same employee and ``batch_at``, the greatest by these columns counts."""
 
 
-Follower = Callable[[Draft, Change], None]
+def follow_employees(changes: DataFrame, store: Store) -> DataStreamWriter:
+    """After each delivery, publish the employee dimension and, in a full warehouse, the facts.
 
-
-def follow_employees(
-    changes: DataFrame, store: Store, followers: Sequence[Follower] = ()
-) -> DataStreamWriter:
-    """Publish the employee dimension, and the tables of the ``followers``, after each delivery."""
+    Rows are judged alone: bad ones are set aside with their reason, and no batch is refused. Facts
+    of all years move to the current version and take its pay. A delivery writes only what belongs
+    to the employees it names.
+    """
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
-        change = extend_history(draft, delivery)
-        concurrently(store.spark, [partial(follower, draft, change) for follower in followers])
+        rules = StagingRules(EMPLOYEE, settings_of(draft))
+        set_aside = partial(draft.append, REFUSED_CHANGES_TABLE, rules.bad_rows(delivery))
+        concurrently(store.spark, [set_aside, partial(_take_in, draft, rules.good_rows(delivery))])
 
     return publish_each_delivery(changes, store, "follow_employees", apply)
 
 
-def extend_history(draft: Draft, delivery: DataFrame) -> Change:
-    """Give each valid row its place in the employee's history, and set the others aside.
+def offered_versions(valid: DataFrame) -> DataFrame:
+    """Valid employee changes as versions that start at ``batch_at`` and keep their ``arrived_at``."""
+    return open_versions(valid, EMPLOYEE, F.col("batch_at"), "arrived_at")
 
-    Rows are judged alone; no batch is refused. A late row is slotted in by its ``batch_at``. Among
-    rows for the same employee and time the last to arrive wins, then the greatest surrogate key, so
-    the outcome does not depend on how the stream is cut into deliveries. Versions keep their
-    ``arrived_at`` for that purpose.
+
+def slot_in(known: DataFrame, offered: DataFrame) -> DataFrame:
+    """The history that results from giving each offered version its place by its start.
+
+    A late version may land between older ones, or displace one with the same start. The outcome is
+    the same however the offers are cut into deliveries, and however often they are repeated.
     """
-    rules = StagingRules(EMPLOYEE, settings_of(draft))
-    valid = rules.good_rows(delivery)
-    known = versions_of(draft[EMPLOYEE.table], valid, EMPLOYEE)
-    offered = open_versions(valid, EMPLOYEE, F.col("batch_at"), "arrived_at")
-    slot = [EMPLOYEE.natural_key, "effective_start_date"]
-    precedence = ["arrived_at", EMPLOYEE.surrogate_key]
-    content = [name for name in EMPLOYEE.columns if name not in (*slot, *precedence)]
+    slot = (EMPLOYEE.natural_key, "effective_start_date")
+    content = [name for name in EMPLOYEE.columns if name not in (*slot, *PRECEDENCE)]
     winners = (
         known.unionByName(offered, allowMissingColumns=True)
         .groupBy(*slot)
-        .agg(F.expr(f"max(struct({', '.join([*precedence, *content])})) AS winner"))
-        .selectExpr(*slot, "winner.*")
+        .agg(F.expr(f"max(struct({', '.join([*PRECEDENCE, *content])})) AS winner"))
     )
-    stored, _ = concurrently(
-        draft.spark,
-        [
-            partial(draft.patch, EMPLOYEE.table, chain_versions(winners, EMPLOYEE), slot[:1]),
-            partial(draft.append, REFUSED_CHANGES_TABLE, rules.bad_rows(delivery)),
-        ],
-    )
-    return Change(current_versions(known), current_versions(stored))
+    return chain_versions(winners.selectExpr(*slot, "winner.*"), EMPLOYEE)
 
 
-def restate_facts(draft: Draft, change: Change) -> None:
-    """Follower: point the stored facts of all years to the current version, and recompute pay."""
-    pay = yearly_pay(F.col("salary"), F.col("commission_pct"))
-    restated = [EMPLOYEE.surrogate_key, *pay]
-    current = change.after.withColumns(pay).select("employee_id", *restated)
-    facts = draft[FACT_TABLE].drop(*restated).join(current, "employee_id").selectExpr(*FACT_COLUMNS)
-    draft.patch(FACT_TABLE, facts.sortWithinPartitions(EMPLOYEE.surrogate_key, "year"), ["employee_id"])
+def _take_in(draft: Draft, valid: DataFrame) -> None:
+    is_full_warehouse = TIME_TABLE in draft
+    if is_full_warehouse:
+        store_facts(draft)
+    known = versions_of(draft[EMPLOYEE.table], valid, EMPLOYEE)
+    history = slot_in(known, offered_versions(valid))
+    stored = draft.upsert(EMPLOYEE.table, history, EMPLOYEE.natural_key)
+    if is_full_warehouse:
+        draft.update(FACT_TABLE, restated_columns(stored), EMPLOYEE.natural_key)

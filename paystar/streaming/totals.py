@@ -1,4 +1,10 @@
-"""Totals that follow the streams by differences, without ever adding up all employees again."""
+"""Totals that follow the streams by differences, without ever adding up all employees again.
+
+Each job has a store of its own, opened once from the warehouse. Beside the totals it holds the
+``latest`` version of every employee, cut down to what the totals need. A delivery takes back what
+its employees counted for before, and adds what they count for now. For a repeated or outdated row
+the two cancel.
+"""
 
 from __future__ import annotations
 
@@ -9,49 +15,66 @@ from pyspark.sql.streaming import DataStreamWriter
 from paystar.functions.money import sum_or_zero, yearly_pay
 from paystar.operators.batches import StagingRules
 from paystar.operators.star import Star
-from paystar.operators.versions import current_versions
+from paystar.operators.versions import current_versions, versions_of
 from paystar.schema import EMPLOYEE, LOCATION
+from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.store import Draft, Store
-from paystar.streaming.history import Change, extend_history
+from paystar.streaming.history import PRECEDENCE, offered_versions
 from paystar.streaming.sinks import publish_each_delivery
-from paystar.warehouse.state import published_star, settings_of
 
 DEPARTMENT_PAYROLL_TABLE = "department_payroll"
 REGION_TOTALS_TABLE = "region_compensation"
 _LOCATION_TOTALS_TABLE = "location_compensation"
-_WORKPLACES_TABLE = "employee_workplaces"
+_EMPLOYEES_TABLE = "counted_employees"
+
 
+def open_department_payroll(store: Store, employee_dim: DataFrame) -> None:
+    """Publish headcount and monthly salary per department of the current employee versions."""
+    with store.publishing("open") as draft:
+        employees = draft.replace(_EMPLOYEES_TABLE, _opening_versions(employee_dim))
+        _publish_payroll(draft, _payroll_shares(employees, "latest", 1))
 
-def update_department_payroll(draft: Draft, change: Change) -> None:
-    """Follower: keep headcount and monthly salary per department of the current versions.
 
-    A changed employee leaves their old department and joins the new, which may be the same one.
+def follow_department_payroll(
+    changes: DataFrame, store: Store, settings: Settings = DEFAULT_SETTINGS
+) -> DataStreamWriter:
+    """Publish the department totals again after each delivery of raises, transfers and hires.
+
     Employees without a department form one group, and a department left empty has no row.
     """
 
-    def share(versions: DataFrame, sign: int) -> DataFrame:
-        return versions.selectExpr(
-            "department_id", f"{sign}L AS headcount", f"{sign} * salary AS monthly_salary"
+    def apply(draft: Draft, delivery: DataFrame) -> None:
+        changed = _advance(draft, delivery, settings)
+        differences = _payroll_shares(changed, "latest", 1).union(
+            _payroll_shares(changed, "previous", -1)
         )
+        _publish_payroll(draft, draft[DEPARTMENT_PAYROLL_TABLE].unionByName(differences))
 
-    if DEPARTMENT_PAYROLL_TABLE in draft:
-        differences = share(change.after, 1).unionByName(share(change.before, -1))
-        shares = draft[DEPARTMENT_PAYROLL_TABLE].unionByName(differences)
-    else:
-        shares = share(current_versions(draft[EMPLOYEE.table]), 1)
-    totals = shares.groupBy("department_id").agg(
-        F.expr("sum(headcount) AS headcount"), sum_or_zero("monthly_salary").alias("monthly_salary")
+    return publish_each_delivery(changes, store, "follow_department_payroll", apply)
+
+
+def open_region_compensation(store: Store, star: Star) -> None:
+    """Publish fact rows and compensation of all years per region. Facts are never read again."""
+    workplaces = star.assignments("location_id").groupBy("employee_id").agg(
+        F.expr("collect_list(struct(location_id, fact_rows)) AS workplaces")
     )
-    draft.replace(DEPARTMENT_PAYROLL_TABLE, totals.where("headcount > 0"))
+    with store.publishing("open") as draft:
+        employees = _opening_versions(star[EMPLOYEE]).join(workplaces, "employee_id")
+        shares = _location_shares(draft.replace(_EMPLOYEES_TABLE, employees), "latest", 1)
+        sitings = _sitings(current_versions(star[LOCATION]), "effective_start_date")
+        _publish_regions(draft, shares.unionByName(sitings, allowMissingColumns=True))
 
 
 def follow_region_compensation(
-    employee_changes: DataFrame, location_changes: DataFrame, store: Store
+    employee_changes: DataFrame,
+    location_changes: DataFrame,
+    store: Store,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataStreamWriter:
-    """Publish fact rows and compensation of all years per region after each delivery of either feed.
+    """Publish the region totals again after each delivery of either feed.
 
-    The facts are read once, at the start. From then on totals are kept per location: new pay adds
-    the difference for each of the employee's years, and a move only relabels one location.
+    Totals are kept per location. New pay adds the difference for each of the employee's facts, which
+    stay with their location, and a move to another region only relabels one location.
     """
     feeds = employee_changes.selectExpr("struct(*) AS employee").unionByName(
         location_changes.selectExpr("struct(*) AS location"), allowMissingColumns=True
@@ -61,50 +84,71 @@ def follow_region_compensation(
         def feed(name: str) -> DataFrame:
             return delivery.where(f"{name} IS NOT NULL").select(f"{name}.*")
 
-        if _LOCATION_TOTALS_TABLE in draft:
-            so_far = draft[_LOCATION_TOTALS_TABLE]
-        else:
-            so_far = _opening_totals(draft, published_star(draft))
-        raises = _pay_differences(extend_history(draft, feed("employee")), draft[_WORKPLACES_TABLE])
-        valid_moves = StagingRules(LOCATION, settings_of(draft)).good_rows(feed("location"))
-        entries = so_far.unionByName(raises, allowMissingColumns=True).unionByName(
-            _sitings(valid_moves, "batch_at"), allowMissingColumns=True
+        changed = _advance(draft, feed("employee"), settings)
+        differences = _location_shares(changed, "latest", 1).union(
+            _location_shares(changed, "previous", -1)
         )
-        per_location = entries.groupBy("location_id").agg(F.expr("max(siting) AS siting"), *_sums())
-        stored = draft.replace(_LOCATION_TOTALS_TABLE, per_location)
-        per_region = stored.where("fact_rows > 0").groupBy("siting.region_name").agg(*_sums())
-        draft.replace(REGION_TOTALS_TABLE, per_region)
+        moves = _sitings(StagingRules(LOCATION, settings).good_rows(feed("location")), "batch_at")
+        entries = differences.unionByName(moves, allowMissingColumns=True)
+        _publish_regions(draft, draft[_LOCATION_TOTALS_TABLE].unionByName(entries))
 
     return publish_each_delivery(feeds, store, "follow_region_compensation", apply)
 
 
-def _sums() -> list[Column]:
-    total = sum_or_zero("total_compensation").alias("total_compensation")
-    return [F.expr("sum(fact_rows) AS fact_rows"), total]
+def _cut_down(versions: DataFrame) -> DataFrame:
+    """Versions as structs, of which an employee's greatest is the one that counts."""
+    fields = ["effective_start_date", *PRECEDENCE, "department_id", "salary", "commission_pct"]
+    return versions.selectExpr("employee_id", f"struct({', '.join(fields)}) AS latest")
 
 
-def _sitings(locations: DataFrame, since: str) -> DataFrame:
-    """A location lies in the region of its greatest siting: the latest, then the greatest name."""
-    return locations.selectExpr("location_id", f"struct({since} AS since, region_name) AS siting")
+def _opening_versions(employee_dim: DataFrame) -> DataFrame:
+    never = F.expr("CAST(NULL AS timestamp_ntz)")
+    return _cut_down(current_versions(employee_dim).withColumn("arrived_at", never))
+
 
+def _advance(draft: Draft, delivery: DataFrame, settings: Settings) -> DataFrame:
+    """Store and return the delivery's employees with their ``latest`` and ``previous`` versions."""
+    valid = StagingRules(EMPLOYEE, settings).good_rows(delivery)
+    known = versions_of(draft[_EMPLOYEES_TABLE], valid, EMPLOYEE).withColumn("previous", F.col("latest"))
+    candidates = known.unionByName(_cut_down(offered_versions(valid)), allowMissingColumns=True)
+    kept = [F.expr(f"max({name}) AS {name}") for name in known.columns if name != "employee_id"]
+    return draft.upsert(_EMPLOYEES_TABLE, candidates.groupBy("employee_id").agg(*kept), "employee_id")
 
-def _opening_totals(draft: Draft, star: Star) -> DataFrame:
-    """Store where each employee's facts lie, and return them with the locations' regions."""
-    workplaces = star.totals(
-        ["employee_id", "location_id"],
-        fact_rows=F.lit(1),
-        total_compensation=F.col("total_compensation"),
+
+def _payroll_shares(employees: DataFrame, version: str, sign: int) -> DataFrame:
+    return employees.where(f"{version} IS NOT NULL").selectExpr(
+        f"{version}.department_id",
+        f"{sign}L AS headcount",
+        f"{sign} * {version}.salary AS monthly_salary",
     )
-    stored = draft.replace(_WORKPLACES_TABLE, workplaces).drop("employee_id")
-    sitings = _sitings(current_versions(star[LOCATION]), "effective_start_date")
-    return stored.unionByName(sitings, allowMissingColumns=True)
 
 
-def _pay_differences(change: Change, workplaces: DataFrame) -> DataFrame:
-    total = yearly_pay(F.col("salary"), F.col("commission_pct"))["total_compensation"]
-    per_year = change.after.select("employee_id", total.alias("difference")).unionByName(
-        change.before.select("employee_id", (-total).alias("difference"))
+def _publish_payroll(draft: Draft, shares: DataFrame) -> None:
+    totals = shares.groupBy("department_id").agg(
+        F.expr("sum(headcount) AS headcount"), sum_or_zero("monthly_salary").alias("monthly_salary")
     )
-    return workplaces.join(per_year, "employee_id").selectExpr(
-        "location_id", "fact_rows * difference AS total_compensation"
+    draft.replace(DEPARTMENT_PAYROLL_TABLE, totals.where("headcount > 0"))
+
+
+def _location_shares(employees: DataFrame, version: str, sign: int) -> DataFrame:
+    pay = yearly_pay(F.col(f"{version}.salary"), F.col(f"{version}.commission_pct"))
+    return employees.select(F.inline("workplaces"), pay["total_compensation"].alias("yearly")).selectExpr(
+        "location_id",
+        f"{sign} * fact_rows AS fact_rows",
+        f"{sign} * fact_rows * yearly AS total_compensation",
     )
+
+
+def _sitings(locations: DataFrame, since: str) -> DataFrame:
+    """A location lies in the region of its greatest siting: the latest, then the greatest name."""
+    return locations.selectExpr("location_id", f"struct({since} AS since, region_name) AS siting")
+
+
+def _publish_regions(draft: Draft, entries: DataFrame) -> None:
+    sums: list[Column] = [
+        F.expr("sum(fact_rows) AS fact_rows"),
+        sum_or_zero("total_compensation").alias("total_compensation"),
+    ]
+    per_location = entries.groupBy("location_id").agg(F.expr("max(siting) AS siting"), *sums)
+    staffed = draft.replace(_LOCATION_TOTALS_TABLE, per_location).where("fact_rows > 0")
+    draft.replace(REGION_TOTALS_TABLE, staffed.groupBy("siting.region_name").agg(*sums))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paystar.concurrency import concurrently
 from paystar.functions.dates import moment
 from paystar.operators import extracts
 from paystar.operators.batches import StagingRules, accepted_rows
@@ -49,7 +53,7 @@ class DerivedWarehouse:
 
     def dimensions(self) -> Dimensions:
         """All four dimensions after the load."""
-        return {dimension: self.loaded(dimension) for dimension in DIMENSIONS}
+        return self.for_each(self.loaded)
 
     def staged(self, dimension: Dimension) -> DataFrame:
         """The batches that the inputs offer for the dimension."""
@@ -81,9 +85,14 @@ class DerivedWarehouse:
     def star(self, *merging: Dimension) -> Star:
         """The star after the load, and after the merges of the dimensions named, if any."""
         star = DerivedStar.of(self.dimensions(), self.calendar, self.settings.loaded_at)
-        for dimension in merging:
-            star = star.merged(dimension, self.opened(dimension))
-        return star
+        return star.merged(self.for_each(self.opened, merging))
+
+    def for_each(
+        self, plan: Callable[[Dimension], DataFrame], dimensions: Sequence[Dimension] = DIMENSIONS
+    ) -> dict[Dimension, DataFrame]:
+        """The same plan for several dimensions, prepared side by side."""
+        plans = concurrently(self.inputs.spark, [partial(plan, d) for d in dimensions])
+        return dict(zip(dimensions, plans, strict=True))
 
     def _screen(self, dimension: Dimension) -> Screened:
         raw = self.inputs[dimension.extract]

@@ -17,8 +17,9 @@ from paystar.concurrency import concurrently
 from paystar.functions.dates import moment
 from paystar.functions.money import LOCAL_TOTAL
 from paystar.operators.batches import StagingRules, accepted_rows
+from paystar.operators.facts import restated_columns
 from paystar.operators.relational import union_all
-from paystar.operators.versions import open_versions, staged_versions
+from paystar.operators.versions import merge_versions, open_versions, staged_versions, versions_of
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_TABLE, Dimension
 from paystar.sources.folders import materialize
 from paystar.sources.store import Draft, Snapshot, Store
@@ -39,14 +40,18 @@ def merge(store: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
         waiting = [dimension for dimension in dimensions if dimension.staging_table in draft]
         if not waiting:
             return
-        judged = concurrently(store.spark, [partial(_verdicts, draft, d) for d in waiting])
-        verdicts = _log(draft, union_all(judged))
-        star = published_star(draft)
-        for dimension in waiting:
-            own = verdicts.where(f"dimension = '{dimension.name}'")
-            accepted = accepted_rows(draft[dimension.staging_table], own)
-            star = star.merged(dimension, staged_versions(accepted, dimension))
-        draft.replace_all({FACT_TABLE: star.ordered_facts(), **{d.table: star[d] for d in waiting}})
+        loaded, *judged = concurrently(
+            store.spark,
+            [partial(published_star, draft), *(partial(_judge, draft, d) for d in waiting)],
+        )
+        verdicts, opened = zip(*judged, strict=True)
+
+        def rewrite() -> None:
+            star = loaded.merged(dict(zip(waiting, opened, strict=True)))
+            histories = {dimension.table: star[dimension] for dimension in waiting}
+            draft.replace_all({**histories, FACT_TABLE: star.ordered_facts()})
+
+        concurrently(store.spark, [partial(_log, draft, union_all(verdicts)), rewrite])
         for dimension in waiting:
             archive_batches(draft, dimension)
 
@@ -54,7 +59,7 @@ def merge(store: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
 def merge_batch_by_batch(store: Store, midway: Callable[[datetime], None] | None = None) -> None:
     """Merge the waiting employee batches in time order, publishing a version after each.
 
-    Only the versions and facts of a batch's own employees are written, which suits a trickle of
+    Only the versions and new pay of a batch's own employees are written, which suits a trickle of
     small batches. After a stop, simply call it again.
 
     Args:
@@ -104,6 +109,13 @@ def _verdicts(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
     return rules.verdicts(snapshot[dimension.staging_table], history)
 
 
+def _judge(snapshot: Snapshot, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+    """The verdicts on a dimension's waiting batches, and the versions that the accepted ones open."""
+    verdicts = _verdicts(snapshot, dimension)
+    accepted = accepted_rows(snapshot[dimension.staging_table], verdicts)
+    return verdicts, materialize(staged_versions(accepted, dimension))
+
+
 def _log(draft: Draft, verdicts: DataFrame) -> DataFrame:
     return draft.append(BATCH_LOG, verdicts.withColumn("version", F.lit(draft.version)))
 
@@ -113,8 +125,8 @@ def _patch_employees(
 ) -> None:
     store_facts(draft)
     opened = open_versions(batch, EMPLOYEE, moment(batch_at))
-    changed = published_star(draft).of_employees(batch).merged(EMPLOYEE, opened)
-    draft.patch(EMPLOYEE.table, changed[EMPLOYEE], [EMPLOYEE.natural_key])
+    known = versions_of(draft[EMPLOYEE.table], batch, EMPLOYEE)
+    draft.upsert(EMPLOYEE.table, merge_versions(known, opened, EMPLOYEE), EMPLOYEE.natural_key)
     if midway:
         midway(batch_at)
-    draft.patch(FACT_TABLE, changed.ordered_facts(), [EMPLOYEE.natural_key])
+    draft.update(FACT_TABLE, restated_columns(opened), EMPLOYEE.natural_key)
