@@ -27,7 +27,6 @@ from paystar.streaming.history import follow_employees
 from paystar.warehouse.full_run import STAGES, phase_totals
 from paystar.warehouse.loading import LINE_ACCOUNT_TABLE
 from paystar.warehouse.merging import BATCH_LOG
-from paystar.warehouse.state import table_totals
 
 REPORTS = {
     report.__name__: report
@@ -71,9 +70,7 @@ def _run(store: Store, args: Namespace) -> None:
 
 def _load(store: Store, args: Namespace) -> None:
     """Reset the warehouse and load the extracts."""
-    warehouse.reset(store)
-    warehouse.load(store, _source(store, args))
-    _show(table_totals(store.snapshot()))
+    _show(warehouse.build(store, _source(store, args)))
 
 
 def _stage(store: Store, args: Namespace) -> None:
@@ -122,6 +119,12 @@ def _report(store: Store, args: Namespace) -> None:
         _show(rows)
 
 
+def _sql(store: Store, args: Namespace) -> None:
+    """Show the first rows of a Spark SQL query over the published tables."""
+    store.snapshot(args.version).register_views()
+    _show(store.spark.sql(args.query))
+
+
 def _check(store: Store, args: Namespace) -> None:
     """Check all constraints, and fail if one is broken."""
     snapshot = store.snapshot(args.version)
@@ -190,7 +193,9 @@ def _parser() -> ArgumentParser:
         report.add_argument(f"--{name.replace('_', '-')}", type=int)
     report.add_argument("--eur", action=BooleanOptionalAction, help="convert amounts to EUR")
     report.add_argument("--json", metavar="FOLDER", help="publish the rows in this folder")
-    for reading in (report, command("check", _check)):
+    sql = command("sql", _sql)
+    sql.add_argument("query")
+    for reading in (report, sql, command("check", _check)):
         reading.add_argument("--version", type=int, help="read an earlier published version")
 
     append_years = command("append-years", _append_years)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +42,11 @@ def peer_groups(profiles: DataFrame, groups: int = 6, seed: int = 1) -> DataFram
     Headcount enters by its logarithm, or the few largest departments would each form a group.
     """
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    coordinates = [F.col("median_salary"), F.col("mean_tenure"), F.log("headcount")]
+    moments = profiles.select(*(F.array(F.avg(c), F.stddev_pop(c)) for c in coordinates)).first()
+    scaled = [(c - mean) / spread for c, (mean, spread) in zip(coordinates, moments) if spread]
+    if not scaled:
         return profiles.withColumn("peer_group", F.lit(1))
-    coordinates = F.array("median_salary", "mean_tenure", F.log("headcount"))
-    points = profiles.withColumn("point", array_to_vector(coordinates))
-    scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features")
-    scaled = scaler.fit(points).transform(points)
-    clustered = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01).fit(scaled).transform(scaled)
+    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
+    clustered = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01).fit(points).transform(points)
     return clustered.selectExpr(*profiles.columns, "prediction + 1 AS peer_group")

@@ -76,10 +76,11 @@ def flatten_geography(locations: DataFrame, countries: DataFrame, regions: DataF
     """Each location with the names of its country and region.
 
     A location whose country or region is not listed stays, with ``is_placed`` null, so that it can
-    be set aside instead of vanishing. An ambiguous country or region gives one row per reading.
+    be set aside instead of vanishing. An ambiguous country or region gives one row per distinct
+    reading; mere repeats in the lists multiply nothing.
     """
-    places = countries.join(regions, "region_id").withColumn("is_placed", F.lit(True))
-    return lookup(locations, places, "country_id", how="left")
+    places = lookup(countries.distinct(), regions.distinct(), "region_id")
+    return lookup(locations, places.withColumn("is_placed", F.lit(True)), "country_id", how="left")
 
 
 def screen_locations(locations: DataFrame, countries: DataFrame, regions: DataFrame) -> Screened:

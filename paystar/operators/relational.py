@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     """
     aliases = {key: f"_{key}" for key in keys}
     same_key = " AND ".join(
-        f"coalesce({key}, {key}) = coalesce({alias}, {alias})" for key, alias in aliases.items()
+        f"greatest({key}, {key}) = greatest({alias}, {alias})" for key, alias in aliases.items()
     )
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how)
     return joined.drop(*aliases.values())

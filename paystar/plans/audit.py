@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.operators import versions
-from paystar.operators.audit import staged_employee_facts, staged_key_facts, staged_key_versions
+from paystar.operators.audit import (
+    reconcile_pay,
+    staged_employee_facts,
+    staged_key_facts,
+    staged_key_versions,
+)
 from paystar.operators.relational import union_all
 from paystar.operators.star import Star
 from paystar.plans.merging import merged_warehouse
@@ -69,6 +74,15 @@ def audit_repointed_facts(
     return _before_and_after(store, lambda star: union_all(counts(star, d) for d in dimensions))
 
 
+def reconcile_fact_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per year the loaded facts whose key or pay the merged employee dimension outdates.
+
+    This is the work that the merge's restatement has to do, and what readers would see without it.
+    """
+    source = derive(spark, data_dir)
+    return reconcile_pay(source.star().facts(), source.merged(EMPLOYEE))
+
+
 def surrogate_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every expired surrogate key to the current key of the same entity, in all dimensions."""
     source = derive(spark, data_dir)

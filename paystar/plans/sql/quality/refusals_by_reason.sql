@@ -1,7 +1,7 @@
 -- How many rows of each extract the load refuses, by the first reason that applies.
 -- uses: dated_job_history, load_department_dim, load_job_dim, load_location_dim
 -- uses: quarantine_employees
-WITH places AS (SELECT * FROM countries JOIN regions USING (region_id)),
+WITH places AS (SELECT DISTINCT * FROM countries JOIN regions USING (region_id)),
 judged (table_name, reason) AS (
     SELECT 'employees', reason FROM quarantine_employees
     UNION ALL

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from paystar.schema import ddl
 from paystar.sources.inputs import INPUT_COLUMNS
 
+# A backlog is worked off in deliveries of about this size. The rest waits for the next one.
+_DELIVERY_SIZE = {"maxBytesPerTrigger": str(64 * 2**30)}
+
 
 def stream_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The rows of the Parquet files that land in ``inbox``, with the schema of an input table."""
-    return spark.readStream.schema(ddl(INPUT_COLUMNS[table])).parquet(inbox)
+    return spark.readStream.options(**_DELIVERY_SIZE).schema(ddl(INPUT_COLUMNS[table])).parquet(inbox)
 
 
 def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
@@ -19,7 +22,7 @@ def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
     A stream cannot number lines across tasks, so each file is read by one. That suits many files
     of moderate size; load huge ones with :func:`paystar.sources.csv_files.read_lines`.
     """
-    files = spark.readStream.text(inbox, wholetext=True)
+    files = spark.readStream.options(**_DELIVERY_SIZE).text(inbox, wholetext=True)
     lines = files.selectExpr(
         "_metadata.file_path AS file_name",
         r"posexplode(split(regexp_replace(value, r'(\r\n?|\n)\z', ''), r'\r\n?|\n'))",

@@ -32,6 +32,9 @@ from paystar.sources.folders import Folder, new_folder
 MAX_PATCHES = 32
 """How many patches a table may gather before the next one rewrites it whole."""
 
+MAX_PARTS = 256
+"""The same for appended folders, so that a stream's manifest does not grow without end."""
+
 _PATCH_NUMBER = "patch_number"
 _LABEL = "part_label"
 # Most bytes are hexadecimal keys, which Zstandard halves and Snappy cannot shrink.
@@ -170,9 +173,11 @@ class Draft(Snapshot):
         self._patch(name, values, key, [column for column in values.columns if column != key])
 
     def compact(self, name: str) -> None:
-        """Fold the table's patches, if it has any, into one plain folder."""
-        if name in self and self.tables[name].patches:
-            self.replace(name, self[name])
+        """Rewrite the table as one plain folder if it has patches, or too many unlabelled parts."""
+        table = self.tables.get(name, _Table({}))
+        is_labelled = any(_LABEL in part for part in table.parts)
+        if table.patches or (len(table.parts) >= MAX_PARTS and not is_labelled):
+            self.replace(name, self[name], table.file_format)
 
     def move(self, source: str, target: str, label: str | None = None) -> None:
         """Hand all of ``source``, or what was appended to it under ``label``, over to ``target``."""

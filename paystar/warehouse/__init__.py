@@ -2,7 +2,7 @@
 
 from paystar.warehouse.derived import DerivedWarehouse, derive
 from paystar.warehouse.full_run import run_all
-from paystar.warehouse.loading import load, load_dimension, load_files, reset, seed
+from paystar.warehouse.loading import build, load, load_dimension, load_files, reset, seed
 from paystar.warehouse.merging import merge, merge_batch_by_batch
 from paystar.warehouse.staging import clear_staging, stage
 from paystar.warehouse.state import published_star, settings_of
@@ -11,6 +11,7 @@ from paystar.warehouse.upkeep import append_years, compact, rebuild_facts, rekey
 __all__ = [
     "DerivedWarehouse",
     "append_years",
+    "build",
     "clear_staging",
     "compact",
     "derive",

@@ -23,7 +23,13 @@ from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.folders import materialize
 from paystar.sources.store import Draft, Store
 from paystar.warehouse.staging import add_batches
-from paystar.warehouse.state import published_dimensions, record_settings, settings_of, store_facts
+from paystar.warehouse.state import (
+    published_dimensions,
+    record_settings,
+    settings_of,
+    store_facts,
+    table_checksums,
+)
 
 OVERPAID_TABLE = "employees_with_pay_overflow"
 DELIVERED_TABLE = "delivered_employees"
@@ -56,6 +62,18 @@ def load(store: Store, source: DerivedWarehouse) -> None:
         concurrently(store.spark, [build, partial(enforce, checks)])
 
 
+def build(store: Store, source: DerivedWarehouse) -> DataFrame:
+    """Reset and load the warehouse, and make its six tables readable by name from ``spark.sql``.
+
+    Returns each table's row count and key checksum, as read back from storage.
+    """
+    reset(store)
+    load(store, source)
+    published = store.snapshot()
+    published.register_views(*STAR_TABLES)
+    return table_checksums(published)
+
+
 def seed(
     store: Store,
     source: DerivedWarehouse,
