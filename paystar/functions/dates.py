@@ -15,13 +15,9 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
 
 
-def completed_years(start: Column | str, as_of: Column | str) -> Column:
-    """Anniversaries of ``start`` up to ``as_of``; in common years 29 February's is 1 March."""
-
-    def as_number(day: Column | str) -> Column:
-        return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
-
-    return F.floor((as_number(as_of) - as_number(start)) / 10_000)
+def has_completed_years(start: Column, years: int, as_of: Column) -> Column:
+    """Whether that anniversary of ``start`` has come; in common years 29 February's is 1 March."""
+    return start <= F.add_months(as_of, -12 * years)
 
 
 def date_id(day: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paystar.functions.dates import completed_years
+from paystar.functions.dates import has_completed_years
 
 # Tenure bands and the completed years of service at which each begins.
 TENURE_BANDS = {
@@ -28,14 +28,14 @@ JOB_CATEGORIES = (*CATEGORY_KEYWORDS, OTHER_CATEGORY)
 LABEL_VALUES = {"tenure_band": tuple(TENURE_BANDS), "job_category": JOB_CATEGORIES}
 
 
-def tenure_band(hire_date: Column | str, as_of: Column | str) -> Column:
+def tenure_band(hire_date: Column, as_of: Column) -> Column:
     """The band of service reached at ``as_of``. Future hires are in the lowest; null stays null."""
-    years = completed_years(hire_date, as_of)
     lowest, *higher = TENURE_BANDS
-    band = F.when(years.isNotNull(), lowest)
-    for name in higher:
-        band = F.when(years >= TENURE_BANDS[name], name).otherwise(band)
-    return band
+    reached = [
+        F.when(has_completed_years(hire_date, TENURE_BANDS[band], as_of), band)
+        for band in reversed(higher)
+    ]
+    return F.coalesce(*reached, F.when(hire_date.isNotNull(), lowest))
 
 
 def job_category(title: Column) -> Column:

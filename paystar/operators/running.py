@@ -63,7 +63,7 @@ class Ordering:
             aggregate("_total").over(group).alias(overall),
         )
         inner = aggregate(value).over(_preceding(keys, self.order))
-        combined = blocked.join(carried, keys).withColumn(before, combine(inner, F.col("_carried")))
+        combined = blocked.join(carried, keys, "left").withColumn(before, combine(inner, F.col("_carried")))
         return combined.drop("_block", "_carried")
 
 

@@ -70,7 +70,8 @@ class Screened:
         other. Failing rows are blanked and not filtered, because a filter would be pushed below
         the cleaning and repeat it.
         """
-        passing = self.rows.selectExpr(self.key, "if(reason IS NULL, cleaned, NULL) AS passing")
+        keyed = self.rows.where(f"{self.key} IS NOT NULL")
+        passing = keyed.selectExpr(self.key, "if(reason IS NULL, cleaned, NULL) AS passing")
         return passing.groupBy(self.key).agg(
             F.expr("min(passing) AS least"), F.expr("max(passing) AS greatest")
         )

@@ -16,16 +16,14 @@ MAX_WINDOW_ROWS = 100_000
 def valid_spells(job_history: DataFrame) -> DataFrame:
     """The typed spells that pass, repeats included, with their length in ``days``.
 
-    For jobs to which repeats make no difference, and which can so spare a shuffle.
+    For jobs to which repeats make no difference, and which can so spare a shuffle. Each row yields
+    one spell or none; a filter would be pushed below the parsing and repeat it for every rule.
     """
-    return _judged(job_history).where("reason IS NULL").selectExpr(
-        "employee_id",
-        "first_day AS start_date",
-        "last_day AS end_date",
-        "job_id",
-        "department_id",
-        "datediff(last_day, first_day) + 1 AS days",
-    )
+    spell = """struct(
+        employee_id, first_day AS start_date, last_day AS end_date, job_id, department_id,
+        datediff(last_day, first_day) + 1 AS days
+    )"""
+    return _judged(job_history).selectExpr(f"inline(if(reason IS NULL, array({spell}), NULL))")
 
 
 def clean_spells(job_history: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from paystar.functions.labels import job_category, tenure_band
 from paystar.schema import Dimension
 
 _LABELS = {
-    "tenure_band": lambda: tenure_band("hire_date", "effective_start_date"),
+    "tenure_band": lambda: tenure_band(F.col("hire_date"), F.col("effective_start_date")),
     "job_category": lambda: job_category(F.col("job_title")),
 }
 

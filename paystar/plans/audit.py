@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from paystar.operators import versions
 from paystar.operators.audit import (
+    list_versions,
     reconcile_pay,
     staged_employee_facts,
     staged_key_facts,
-    staged_key_versions,
 )
 from paystar.operators.relational import union_all
 from paystar.operators.star import Star
@@ -30,13 +30,17 @@ def audit_merged_versions(
     copies = Store(spark, output_dir).publish(
         "copy_staging", {f"copy_of_{d.staging_table}": source.staged(d) for d in DIMENSIONS}
     )
-    listings = union_all(
-        staged_key_versions(history(d), copies[f"copy_of_{d.staging_table}"], d).withColumn(
-            "phase", F.lit(phase)
+
+    def listing(dimension: Dimension) -> DataFrame:
+        staged = copies[f"copy_of_{dimension.staging_table}"]
+        before = versions.versions_of(source.loaded(dimension), staged, dimension)
+        after = versions.merge_versions(before, source.opened(dimension), dimension)
+        return union_all(
+            list_versions(history, dimension).withColumn("phase", F.lit(phase))
+            for phase, history in {"before": before, "after": after}.items()
         )
-        for d in DIMENSIONS
-        for phase, history in {"before": source.loaded, "after": source.merged}.items()
-    )
+
+    listings = union_all(source.for_each(listing).values())
     dimension, *described, phase = listings.columns
     return listings.selectExpr(dimension, phase, *described)
 
@@ -87,14 +91,14 @@ def surrogate_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every expired surrogate key to the current key of the same entity, in all dimensions."""
     source = derive(spark, data_dir)
     return union_all(
-        versions.surrogate_key_map(source.merged_staged_keys(d), d).selectExpr(
+        versions.surrogate_key_map(history, d).selectExpr(
             f"'{d.name}' AS dimension",
             f"CAST({d.natural_key} AS string) AS natural_key",
             "expired_at",
             "old_key",
             "new_key",
         )
-        for d in DIMENSIONS
+        for d, history in source.for_each(source.merged_staged_keys).items()
     )
 
 

@@ -23,8 +23,9 @@ def employee_pay_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_payroll(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
     """Monthly headcount and payroll per department as they stood at the time."""
-    histories = map(derive(spark, data_dir).merged, (EMPLOYEE, DEPARTMENT, LOCATION))
-    return changes.point_in_time_payroll(*histories, year)
+    source = derive(spark, data_dir)
+    histories = source.for_each(source.merged, (EMPLOYEE, DEPARTMENT, LOCATION))
+    return changes.point_in_time_payroll(*histories.values(), year)
 
 
 def stale_fact_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

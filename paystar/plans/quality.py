@@ -53,7 +53,7 @@ def unloaded_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repair list: the departments, jobs and locations that the load lost, and whom that hits."""
     source = derive(spark, data_dir)
     extracts = {dimension: source.inputs[dimension.extract] for dimension in DIMENSIONS}
-    return unloaded_keys(extracts, {dimension: source.accepted(dimension) for dimension in DIMENSIONS})
+    return unloaded_keys(extracts, source.for_each(source.accepted))
 
 
 def employees_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:

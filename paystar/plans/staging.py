@@ -43,7 +43,8 @@ def validate_staged_rows(
 
 def validate_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every staged batch whether it may be merged; one bad row refuses all of it."""
-    return union_all(map(derive(spark, data_dir).verdicts, DIMENSIONS))
+    source = derive(spark, data_dir)
+    return union_all(source.for_each(source.verdicts).values())
 
 
 def check_staging_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def stage_employee_edits(
 ) -> DataFrame:
     """Stage a bulk edit: after the merges, lift everyone paid below their job's minimum to it."""
     source = derive(spark, data_dir)
-    employees, jobs = source.merged(EMPLOYEE), source.merged(JOB)
+    employees, jobs = source.for_each(source.merged, (EMPLOYEE, JOB)).values()
     breaches = salary_band_breaches(current_versions(employees), current_versions(jobs))
     underpaid = breaches.where("side = 'below'").select("employee_id", "min_salary")
     batch = edited_batch(employees, EMPLOYEE, underpaid, {"salary": F.col("min_salary")})

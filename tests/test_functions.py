@@ -91,9 +91,14 @@ def test_tenure_bands_change_on_the_anniversary(spark):
 
 
 def test_a_leap_day_hire_completes_a_common_year_on_the_first_of_march(spark):
-    expected = {date(2025, 2, 28): 0, date(2025, 3, 1): 1, date(2028, 2, 29): 4}
+    expected = {
+        date(2025, 2, 28): "Less than 1 year",
+        date(2025, 3, 1): "1-3 years",
+        date(2028, 2, 28): "1-3 years",
+        date(2028, 2, 29): "4-6 years",
+    }
     hired = F.lit(date(2024, 2, 29))
-    assert_maps(spark, lambda as_of: dates.completed_years(hired, as_of), expected, "date")
+    assert_maps(spark, lambda as_of: labels.tenure_band(hired, as_of), expected, "date")
 
 
 def test_the_first_matching_category_wins_in_any_ascii_case(spark):
