@@ -92,7 +92,9 @@ def _merge(store: Store, args: Namespace) -> None:
     warehouse.merge(store, [_DIMENSIONS[name] for name in args.only or _DIMENSIONS])
     merged = store.snapshot()
     if BATCH_LOG in merged:
-        _show(merged[BATCH_LOG].where(f"version = {merged.version}").orderBy("dimension", "batch_at"))
+        _show(
+            merged[BATCH_LOG].where(f"version = {merged.version}").orderBy("dimension", "batch_at")
+        )
 
 
 def _follow(store: Store, args: Namespace) -> None:
@@ -128,7 +130,9 @@ def _sql(store: Store, args: Namespace) -> None:
 def _check(store: Store, args: Namespace) -> None:
     """Check all constraints, and fail if one is broken."""
     snapshot = store.snapshot(args.version)
-    checks = all_checks(warehouse.published_star(snapshot).tables(), warehouse.settings_of(snapshot))
+    checks = all_checks(
+        warehouse.published_star(snapshot).tables(), warehouse.settings_of(snapshot)
+    )
     results = materialize(tally(checks))
     _show(results.orderBy("table_name", "rule"))
     if not results.where("violations > 0").isEmpty():

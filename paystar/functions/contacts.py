@@ -30,6 +30,6 @@ def normalize_phone(dotted: Column, prefix: str) -> Column:
 
 
 def has_foreign_contact(settings: Settings) -> Column:
-    """Whether the row's ``email`` (ignoring ASCII case) or ``phone_number`` is not the company's."""
+    """Whether ``email`` (ignoring ASCII case) or ``phone_number`` is not the company's."""
     at_domain = F.col("email").rlike(rf"(?i)@{re.escape(settings.mail_domain)}\z")
     return ~(at_domain & F.col("phone_number").startswith(settings.phone_prefix))

@@ -117,7 +117,9 @@ def _region_effect(effects: Mapping[str | None, float], otherwise: float) -> Col
     return F.coalesce(*known, F.lit(otherwise))
 
 
-def _solve_within_jobs(cells: DataFrame, regions: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def _solve_within_jobs(
+    cells: DataFrame, regions: list[str | None]
+) -> tuple[np.ndarray, np.ndarray]:
     """The terms' overall means (tenure, regions, log salary) and all but the last's coefficients.
 
     The effects are not unique, since a constant can move between jobs and regions. The shortest

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames: the building blocks of loads, merges and checks."""
+"""DataFrame transformations: the building blocks of loads, merges and checks."""

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paystar.functions.dates import date_id
 from paystar.functions.keys import time_key

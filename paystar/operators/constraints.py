@@ -120,5 +120,7 @@ def enforce(checks: Checks) -> None:
     failed = sorted(tally(checks).where("violations > 0").collect())
     if failed:
         raise ConstraintViolation(
-            "; ".join(f"{row.violations} rows of {row.table_name} break {row.rule}" for row in failed)
+            "; ".join(
+                f"{row.violations} rows of {row.table_name} break {row.rule}" for row in failed
+            )
         )

@@ -68,7 +68,9 @@ def account_for_lines(lines: DataFrame, screened: Screened, refused: DataFrame)
         "first": firsts,
         "refused": refused,
     }
-    marks = union_all(rows.selectExpr("file_name", f"'{kind}' AS kind") for kind, rows in kinds.items())
+    marks = union_all(
+        rows.selectExpr("file_name", f"'{kind}' AS kind") for kind, rows in kinds.items()
+    )
     return marks.groupBy("file_name").agg(
         F.expr("count_if(kind = 'line') AS lines"),
         F.expr("count_if(kind = 'header') AS header"),

@@ -119,7 +119,9 @@ class OrgChart:
             handed_up = below.join(routes.select("employee_id", "stops"), "employee_id").selectExpr(
                 "posexplode(stops) AS (hops, employee_id)", "staff", "levels", "total"
             )
-            below = _sum_subtrees(handed_up.withColumn("levels", F.expr(f"levels + hops * {stride}L")))
+            below = _sum_subtrees(
+                handed_up.withColumn("levels", F.expr(f"levels + hops * {stride}L"))
+            )
 
         # Totals that reached a cycle went round it. One more step from the employees who are not
         # on it gives its members just what hangs below them, and the others what they had.
@@ -189,7 +191,9 @@ def _one_pass(state: DataFrame, summary: _Summary) -> DataFrame:
 
 def _sum_subtrees(parts: DataFrame) -> DataFrame:
     return parts.groupBy("employee_id").agg(
-        F.expr("sum(staff) AS staff"), F.expr("max(levels) AS levels"), F.expr("sum(total) AS total")
+        F.expr("sum(staff) AS staff"),
+        F.expr("max(levels) AS levels"),
+        F.expr("sum(total) AS total"),
     )
 
 

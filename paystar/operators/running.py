@@ -31,13 +31,13 @@ class Ordering:
     block: Column | None
 
     def sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``<name>_before``, 0 in a group's first row, and the group's sum ``<name>_overall``."""
+        """Add ``<name>_before``, 0 in a group's first row, and its sum ``<name>_overall``."""
         return self._accumulate(
             rows, name, value, F.sum, lambda inner, outer: F.zeroifnull(inner) + F.zeroifnull(outer)
         )
 
     def max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``<name>_before``, null in a group's first row, and the maximum ``<name>_overall``."""
+        """Add ``<name>_before``, null in a group's first row, and its top ``<name>_overall``."""
         return self._accumulate(rows, name, value, F.max, F.greatest)
 
     def _accumulate(
@@ -63,7 +63,9 @@ class Ordering:
             aggregate("_total").over(group).alias(overall),
         )
         inner = aggregate(value).over(_preceding(keys, self.order))
-        combined = blocked.join(carried, keys, "left").withColumn(before, combine(inner, F.col("_carried")))
+        combined = blocked.join(carried, keys, "left").withColumn(
+            before, combine(inner, F.col("_carried"))
+        )
         return combined.drop("_block", "_carried")
 
 

@@ -49,13 +49,8 @@ class _Update(NamedTuple):
     def apply(self, attached: DataFrame) -> DataFrame:
         """Where the key matched, take the new values, nulls included."""
         struct, fields = self.struct, self.table.schema[self.struct].dataType.fieldNames()
-        return attached.selectExpr(
-            *(
-                f"if({struct} IS NULL, {name}, {struct}.{name}) AS {name}" if name in fields else name
-                for name in attached.columns
-                if name != struct
-            )
-        )
+        new = {name: f"if({struct} IS NULL, {name}, {struct}.{name}) AS {name}" for name in fields}
+        return attached.selectExpr(*(new.get(c, c) for c in attached.columns if c != struct))
 
 
 @dataclass(frozen=True)
@@ -166,7 +161,9 @@ class Star(ABC):
         successors = current_versions(opened)
         changing = [dimension.surrogate_key, *dimension.attributes]
         if dimension is EMPLOYEE:
-            successors = successors.withColumns(yearly_pay(F.col("salary"), F.col("commission_pct")))
+            successors = successors.withColumns(
+                yearly_pay(F.col("salary"), F.col("commission_pct"))
+            )
             changing += FACT_AMOUNTS
         held = self.rows.columns
         key, struct = dimension.natural_key, f"new_{dimension.name}"
@@ -216,7 +213,9 @@ class StoredStar(Star):
         return rows if year is None else rows.where(F.col("year") == year)
 
     def _by_assignment(self) -> DataFrame:
-        return self.rows.groupBy("employee_id", *DIMENSION_KEYS).agg(F.expr("count(*) AS fact_rows"))
+        return self.rows.groupBy("employee_id", *DIMENSION_KEYS).agg(
+            F.expr("count(*) AS fact_rows")
+        )
 
     def _attach(self, updates: Sequence[_Update]) -> DataFrame:
         """Shuffle the facts at most once, however many updates are too large to broadcast.

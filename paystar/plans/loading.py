@@ -117,7 +117,9 @@ def account_employee_files(
     return store[LINE_ACCOUNT_TABLE]
 
 
-def load_job_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_job_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean the job history into distinct typed spells, setting the other rows aside."""
     raw = Inputs(spark, data_dir)["job_history"]
     tables = {"job_spells": clean_spells(raw), "refused_job_history": refused_spells(raw)}

@@ -29,24 +29,24 @@ def merged_warehouse(
 
 
 def merge_employees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the employee batches and restate the facts; list every version with its fact count."""
+    """Merge the employee batches and restate the facts; list all versions and fact counts."""
     return _merge_one(spark, data_dir, output_dir, EMPLOYEE)
 
 
 def merge_departments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the department batches and repoint the facts; list every version with its fact count."""
+    """Merge the department batches and repoint the facts; list all versions and fact counts."""
     return _merge_one(spark, data_dir, output_dir, DEPARTMENT)
 
 
 def merge_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the job batches and repoint the facts; list every version with its fact count."""
+    """Merge the job batches and repoint the facts; list all versions and fact counts."""
     return _merge_one(spark, data_dir, output_dir, JOB)
 
 
 def merge_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the location batches and repoint the facts; list every version with its fact count."""
+    """Merge the location batches and repoint the facts; list all versions and fact counts."""
     return _merge_one(spark, data_dir, output_dir, LOCATION)
 
 

@@ -28,7 +28,9 @@ def resume_interrupted_merge(
     """
     source, store = derive(spark, data_dir), Store(spark, output_dir)
     warehouse.seed(store, source, staging=[EMPLOYEE], defer_facts=False)
-    (last_accepted,) = source.verdicts(EMPLOYEE).where("accepted").selectExpr("max(batch_at)").first()
+    (last_accepted,) = source.verdicts(EMPLOYEE).where("accepted").selectExpr(
+        "max(batch_at)"
+    ).first()
 
     def stop_in_last_batch(batch_at: datetime) -> None:
         if batch_at == last_accepted:

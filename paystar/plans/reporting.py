@@ -10,7 +10,9 @@ from paystar.sources.store import Store
 from paystar.warehouse import derive
 
 
-def total_compensation_by_region(spark: SparkSession, data_dir: str, eur: bool = False) -> DataFrame:
+def total_compensation_by_region(
+    spark: SparkSession, data_dir: str, eur: bool = False
+) -> DataFrame:
     """Total compensation of all years per region, regions without staff included."""
     return pay.total_compensation_by_region(derive(spark, data_dir).star(), eur)
 
@@ -59,7 +61,9 @@ def department_rosters(
     return pay.department_rosters(derive(spark, data_dir).star(), department_id, year, eur)
 
 
-def year_roster(spark: SparkSession, data_dir: str, year: int = 2023, eur: bool = False) -> DataFrame:
+def year_roster(
+    spark: SparkSession, data_dir: str, year: int = 2023, eur: bool = False
+) -> DataFrame:
     """The whole company's roster for one year."""
     return pay.year_roster(derive(spark, data_dir).star(), year, eur)
 

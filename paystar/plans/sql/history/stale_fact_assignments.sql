@@ -10,7 +10,8 @@ SELECT
     department.location_id AS current_location_id,
     count(*) AS fact_rows
 FROM merged_star AS fact
-JOIN employee_versions AS employee ON employee.employee_id = fact.employee_id AND employee.is_current
+JOIN employee_versions AS employee
+    ON employee.employee_id = fact.employee_id AND employee.is_current
 LEFT JOIN (SELECT * FROM department_versions WHERE is_current) AS department
     ON department.department_id = employee.department_id
 WHERE fact.department_id IS DISTINCT FROM employee.department_id

@@ -6,7 +6,8 @@ WITH split AS (
         CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),){11}') THEN
             list_transform(
                 regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
-                lambda field: nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '\N')
+                lambda field:
+                    nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '\N')
             )
         END AS fields
     FROM employee_lines

@@ -18,7 +18,8 @@ SELECT
     count(employee_id) AS dimension_rows,
     count(*) FILTER (was_current) AS current_rows,
     CAST(coalesce(sum(facts) FILTER (was_current), 0) AS BIGINT) AS fact_rows,
-    CAST(coalesce(sum(facts * total) FILTER (was_current), 0) AS DECIMAL(19, 2)) AS total_compensation
+    CAST(coalesce(sum(facts * total) FILTER (was_current), 0) AS DECIMAL(19, 2))
+        AS total_compensation
 FROM states
 LEFT JOIN fact_counts USING (employee_id)
 GROUP BY ALL

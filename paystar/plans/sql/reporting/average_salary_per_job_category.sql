@@ -10,7 +10,8 @@ WITH sums AS (
     GROUP BY ALL
 ),
 divided AS (
-    SELECT *, abs(dividend) // divisor AS cents, 2 * (abs(dividend) % divisor) AS twice_rest FROM sums
+    SELECT *, abs(dividend) // divisor AS cents, 2 * (abs(dividend) % divisor) AS twice_rest
+    FROM sums
 )
 SELECT
     job_category,

@@ -1,4 +1,4 @@
--- The latest compensation per employee as JSON records. DuckDB's own JSON would drop trailing zeros.
+-- The latest compensation per employee as JSON records. DuckDB's to_json drops trailing zeros.
 -- uses: total_compensation_per_employee_latest
 SELECT
     employee_id,

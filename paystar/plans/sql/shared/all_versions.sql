@@ -35,5 +35,6 @@ FROM (
         effective_start_date, effective_end_date, is_current
     FROM location_versions
 ) AS versions (
-    dimension, phase, natural_key, surrogate_key, effective_start_date, effective_end_date, is_current
+    dimension, phase, natural_key, surrogate_key,
+    effective_start_date, effective_end_date, is_current
 )

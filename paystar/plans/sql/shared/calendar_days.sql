@@ -2,7 +2,9 @@
 SELECT
     CAST(xor(
         list_reduce(
-            list_transform(range(64), lambda i: CAST((ascii(time_id[i // 8 + 1]) >> (i % 8)) & 1 AS BIGINT)),
+            list_transform(
+                range(64), lambda i: CAST((ascii(time_id[i // 8 + 1]) >> (i % 8)) & 1 AS BIGINT)
+            ),
             lambda crc, next_bit: xor(crc >> 1, (xor(crc, next_bit) & 1) * 3988292384),
             4294967295
         ),

@@ -41,7 +41,11 @@ judged AS (
     FROM converted
 ),
 conflicts AS (
-    SELECT employee_id FROM judged WHERE fault IS NULL GROUP BY ALL HAVING count(DISTINCT cleaned) > 1
+    SELECT employee_id
+    FROM judged
+    WHERE fault IS NULL
+    GROUP BY ALL
+    HAVING count(DISTINCT cleaned) > 1
 )
 SELECT
     * EXCLUDE (fault),

@@ -10,7 +10,8 @@ WITH cleaned AS (
         job_id,
         TRY_CAST(TRY_CAST(salary AS DECIMAL(38, 2)) AS DECIMAL(8, 2)) AS salary,
         TRY_CAST(
-            TRY_CAST(if(commission_pct = '', '0', commission_pct) AS DECIMAL(38, 2)) AS DECIMAL(2, 2)
+            TRY_CAST(if(commission_pct = '', '0', commission_pct) AS DECIMAL(38, 2))
+            AS DECIMAL(2, 2)
         ) AS commission_pct,
         email || '@hr.test' AS email,
         '+359' || replace(regexp_replace(phone_number, '^[^.]*\.', ''), '.', '') AS phone_number,

@@ -16,7 +16,9 @@ WITH staged AS (
     FROM staging_locations AS l
 )
 SELECT
-    dimension, batch_at, natural_key, count(*) AS row_count, count(DISTINCT content) AS distinct_rows
+    dimension, batch_at, natural_key,
+    count(*) AS row_count,
+    count(DISTINCT content) AS distinct_rows
 FROM staged
 GROUP BY ALL
 HAVING natural_key IS NULL OR count(*) > 1

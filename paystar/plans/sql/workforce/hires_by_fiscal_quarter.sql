@@ -5,7 +5,9 @@ WITH quarters AS (
     FROM calendar_days
     GROUP BY ALL
 ),
-hired AS (SELECT job_category, hire_date FROM load_job_dim LEFT JOIN load_employee_dim USING (job_id))
+hired AS (
+    SELECT job_category, hire_date FROM load_job_dim LEFT JOIN load_employee_dim USING (job_id)
+)
 SELECT
     fiscal_year,
     fiscal_quarter,

@@ -86,7 +86,9 @@ def stage_changes_from_files(
     return _stage_with_copy(Store(spark, output_dir), "delivered_changes", batch, batch_at)
 
 
-def _stage_with_copy(store: Store, copy_name: str, batch: DataFrame, batch_at: datetime) -> DataFrame:
+def _stage_with_copy(
+    store: Store, copy_name: str, batch: DataFrame, batch_at: datetime
+) -> DataFrame:
     """Stage employee rows as one batch, and return a copy that outlives the staging table."""
     with store.publishing("stage") as draft:
         copy = draft.replace(copy_name, batch)

@@ -17,7 +17,9 @@ _WHOLE_COMPANY = "*"
 
 def band_side() -> Column:
     """``below`` or ``above`` if ``salary`` lies outside ``min_salary`` to ``max_salary``."""
-    return F.expr("CASE WHEN salary < min_salary THEN 'below' WHEN salary > max_salary THEN 'above' END")
+    return F.expr(
+        "CASE WHEN salary < min_salary THEN 'below' WHEN salary > max_salary THEN 'above' END"
+    )
 
 
 def salary_band_breaches(employees: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -33,9 +33,8 @@ def department_transfers(
         "department_id",
     )
     posts = career.max_before(past.unionByName(present), "post", F.struct(*career.order))
-    moves = posts.where(
-        f"post_overall.start_date = {after_all_spells} AND post_before.department_id <> department_id"
-    )
+    of_employees = posts.where(f"post_overall.start_date = {after_all_spells}")
+    moves = of_employees.where("post_before.department_id <> department_id")
     return career.sum_before(moves, "moves", F.lit(1)).selectExpr(
         "employee_id",
         "CAST(moves_before + 1 AS int) AS move_no",
@@ -45,10 +44,12 @@ def department_transfers(
     )
 
 
-def job_history_gaps_overlaps(spells: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def job_history_gaps_overlaps(
+    spells: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS
+) -> DataFrame:
     """The spells that do not start on the day after all earlier ones of the employee have ended.
 
-    ``days`` counts the uncovered days before a ``gap``, or the doubly covered ones of an ``overlap``.
+    ``days`` counts the uncovered days before a ``gap``, or those covered twice in an ``overlap``.
     """
     periods = spells.select("employee_id", "start_date", "end_date")
     career = career_ordering(periods, max_rows=max_window_rows)
@@ -89,11 +90,14 @@ def department_headcount_history(
         spells.where("department_id IS NOT NULL")
         .withColumn("year", year_ends_covered)
         .groupBy("employee_id", "year")
-        .agg(F.expr("min(struct(-unix_date(start_date), department_id)).department_id AS back_then"))
+        .agg(
+            F.expr("min(struct(-unix_date(start_date), department_id)).department_id AS back_then")
+        )
     )
     corrections = placed.join(staff, "employee_id").where("hire_year <= year").selectExpr(
         "year",
-        "stack(2, back_then, 1, 1, department_id, -1, 0) AS (department_id, headcount, from_history)",
+        "stack(2, back_then, 1, 1, department_id, -1, 0)"
+        " AS (department_id, headcount, from_history)",
     )
     return (
         at_present.unionByName(corrections)

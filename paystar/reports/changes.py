@@ -20,7 +20,9 @@ def employee_change_log(employee_dim: DataFrame) -> DataFrame:
     _, *attributes = EMPLOYEE.business_columns
     by_start = Window.partitionBy("employee_id").orderBy("changed_at")
     versions = employee_dim.selectExpr(
-        "employee_id", "effective_start_date AS changed_at", f"struct({', '.join(attributes)}) AS new"
+        "employee_id",
+        "effective_start_date AS changed_at",
+        f"struct({', '.join(attributes)}) AS new",
     )
     successions = versions.withColumn("old", F.lag("new").over(by_start)).where("old IS NOT NULL")
     comparisons = ", ".join(
@@ -112,7 +114,9 @@ def restatement_impact(star: Star, opened: DataFrame) -> DataFrame:
         total_before=F.col("before.total_compensation"),
         total_after=F.col("total_compensation"),
     )
-    totals = {name: F.zeroifnull(name).cast(LOCAL_TOTAL) for name in ("total_before", "total_after")}
+    totals = {
+        name: F.zeroifnull(name).cast(LOCAL_TOTAL) for name in ("total_before", "total_after")
+    }
     return sums.withColumns(totals).selectExpr(
         "department_id",
         "year",

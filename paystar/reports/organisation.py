@@ -41,4 +41,6 @@ def org_subtree_payroll(star: Star, currencies: Currencies = REGION_CURRENCIES)
     )
     links = current_versions(star[EMPLOYEE]).select("employee_id", "manager_id")
     totals = OrgChart(links.join(paid, "employee_id", "left")).subtree_totals("paid")
-    return totals.selectExpr("manager_id", "staff", "levels", f"CAST(total AS {EUR_TOTAL}) AS total_eur")
+    return totals.selectExpr(
+        "manager_id", "staff", "levels", f"CAST(total AS {EUR_TOTAL}) AS total_eur"
+    )

@@ -102,7 +102,9 @@ def top_paid_per_department(
     """
     by_salary = Window.partitionBy("department_id").orderBy(F.desc("salary"))
     facts = star.facts_with("department_id", year=star.latest_year)
-    best = facts.withColumn("salary_rank", F.rank().over(by_salary)).where(F.col("salary_rank") <= top)
+    best = facts.withColumn("salary_rank", F.rank().over(by_salary)).where(
+        F.col("salary_rank") <= top
+    )
     report = star.describe(best, *_POSITION).selectExpr(
         "employee_id", *_POSITION, "salary", "salary_rank"
     )
@@ -144,7 +146,9 @@ def employee_statements(
     currencies: Currencies = REGION_CURRENCIES,
 ) -> DataFrame:
     """Salary, bonus and total of one employee, or of each, in one year, or in each."""
-    shown = ("full_name", "job_title", "job_category", "country_name", "region_name", "department_name")
+    shown = (
+        "full_name", "job_title", "job_category", "country_name", "region_name", "department_name"
+    )
     facts = star.facts_with(*shown, year=year)
     if employee_id is not None:
         facts = facts.where(F.col("employee_id") == employee_id)

@@ -62,7 +62,9 @@ def geography_compensation_rollup(
         sum_or_zero(F.expr("local_total * rate"), EUR_TOTAL).alias("total_eur"),
         F.expr("sum(if(rate IS NULL, facts, unknown)) AS without_amount"),
     )
-    return rolled_up.selectExpr("year", "level", *places, "headcount", "total_eur", "without_amount")
+    return rolled_up.selectExpr(
+        "year", "level", *places, "headcount", "total_eur", "without_amount"
+    )
 
 
 def tenure_band_mix(employees: DataFrame, departments: DataFrame) -> DataFrame:
@@ -78,7 +80,9 @@ def tenure_band_mix(employees: DataFrame, departments: DataFrame) -> DataFrame:
     return named.join(counts, "department_id", "left").fillna(0, [*_BAND_COLUMNS, "headcount"])
 
 
-def hires_by_fiscal_quarter(employees: DataFrame, jobs: DataFrame, time_dim: DataFrame) -> DataFrame:
+def hires_by_fiscal_quarter(
+    employees: DataFrame, jobs: DataFrame, time_dim: DataFrame
+) -> DataFrame:
     """Hires per quarter of the calendar and job category, empty quarters included.
 
     ``hired_to_date`` runs on from the hires before the calendar begins. The running total sees one
@@ -110,7 +114,7 @@ def hires_by_fiscal_quarter(employees: DataFrame, jobs: DataFrame, time_dim: Dat
 
 
 def hiring_calendar(employees: DataFrame, time_dim: DataFrame) -> DataFrame:
-    """The calendar dimension with each day's ``hires``, to slice hiring by week, weekday or month."""
+    """The calendar dimension with each day's ``hires``, to slice them by week or weekday."""
     hires = employees.groupBy(F.col("hire_date").alias("dates")).agg(F.expr("count(*) AS hires"))
     days = time_dim.join(hires, "dates", "left")
     return days.selectExpr(*time_dim.columns, "coalesce(hires, 0) AS hires")

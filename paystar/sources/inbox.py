@@ -13,7 +13,9 @@ _DELIVERY_SIZE = {"maxBytesPerTrigger": str(64 * 2**30)}
 
 def stream_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The rows of the Parquet files that land in ``inbox``, with the schema of an input table."""
-    return spark.readStream.options(**_DELIVERY_SIZE).schema(ddl(INPUT_COLUMNS[table])).parquet(inbox)
+    return spark.readStream.options(**_DELIVERY_SIZE).schema(
+        ddl(INPUT_COLUMNS[table])
+    ).parquet(inbox)
 
 
 def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:

@@ -87,7 +87,10 @@ class Snapshot:
             key, f"struct({', '.join(patched)}) AS patch"
         )
         return self._scan(table.columns, table.parts).join(values, key, "left").selectExpr(
-            *(f"if(patch IS NULL, {c}, patch.{c}) AS {c}" if c in patched else c for c in table.columns)
+            *(
+                f"if(patch IS NULL, {c}, patch.{c}) AS {c}" if c in patched else c
+                for c in table.columns
+            )
         )
 
     def folders(self, name: str) -> list[str]:
@@ -180,7 +183,7 @@ class Draft(Snapshot):
             self.replace(name, self[name], table.file_format)
 
     def move(self, source: str, target: str, label: str | None = None) -> None:
-        """Hand all of ``source``, or what was appended to it under ``label``, over to ``target``."""
+        """Hand all of ``source``, or what it was given under ``label``, over to ``target``."""
         self.compact(source)
         self.compact(target)
         giver = self.tables[source]
@@ -208,7 +211,7 @@ class Draft(Snapshot):
         return self._scan(table.columns, [part])
 
     def _widened(self, name: str, rows: DataFrame) -> _Table:
-        """The table with any columns that ``rows`` add. Files that lack a column read it as null."""
+        """The table with any columns that ``rows`` add. Files without one read it as null."""
         table = self.tables.get(name, _Table({}))
         for column, sql_type in rows.dtypes:
             if table.columns.get(column, sql_type) != sql_type:

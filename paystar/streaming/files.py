@@ -18,7 +18,9 @@ _RECORD_COLUMNS = {n: kind for n, kind in EMPLOYEE.columns.items() if n not in V
 _REFUSAL_COLUMNS = {**INPUT_COLUMNS["employee_lines"], "reason": "string"}
 
 
-def load_lines(lines: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataStreamWriter:
+def load_lines(
+    lines: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataStreamWriter:
     """Store each clean record once, and each bad line with its place and reason.
 
     Lines are judged alone, so differing records of one employee are all stored. Both outcomes are

@@ -40,7 +40,7 @@ def follow_employees(changes: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def offered_versions(valid: DataFrame) -> DataFrame:
-    """Valid employee changes as versions that start at ``batch_at`` and keep their ``arrived_at``."""
+    """Valid employee changes as versions that start at ``batch_at`` and keep ``arrived_at``."""
     return open_versions(valid, EMPLOYEE, F.col("batch_at"), "arrived_at")
 
 

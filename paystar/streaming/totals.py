@@ -73,8 +73,8 @@ def follow_region_compensation(
 ) -> DataStreamWriter:
     """Publish the region totals again after each delivery of either feed.
 
-    Totals are kept per location. New pay adds the difference for each of the employee's facts, which
-    stay with their location, and a move to another region only relabels one location.
+    Totals are kept per location. New pay adds the difference for each of the employee's facts,
+    which stay with their location, and a move to another region only relabels one location.
     """
     feeds = employee_changes.selectExpr("struct(*) AS employee").unionByName(
         location_changes.selectExpr("struct(*) AS location"), allowMissingColumns=True
@@ -109,10 +109,14 @@ def _opening_versions(employee_dim: DataFrame) -> DataFrame:
 def _advance(draft: Draft, delivery: DataFrame, settings: Settings) -> DataFrame:
     """Store and return the delivery's employees with their ``latest`` and ``previous`` versions."""
     valid = StagingRules(EMPLOYEE, settings).good_rows(delivery)
-    known = versions_of(draft[_EMPLOYEES_TABLE], valid, EMPLOYEE).withColumn("previous", F.col("latest"))
+    known = versions_of(draft[_EMPLOYEES_TABLE], valid, EMPLOYEE).withColumn(
+        "previous", F.col("latest")
+    )
     candidates = known.unionByName(_cut_down(offered_versions(valid)), allowMissingColumns=True)
     kept = [F.expr(f"max({name}) AS {name}") for name in known.columns if name != "employee_id"]
-    return draft.upsert(_EMPLOYEES_TABLE, candidates.groupBy("employee_id").agg(*kept), "employee_id")
+    return draft.upsert(
+        _EMPLOYEES_TABLE, candidates.groupBy("employee_id").agg(*kept), "employee_id"
+    )
 
 
 def _payroll_shares(employees: DataFrame, version: str, sign: int) -> DataFrame:
@@ -132,7 +136,8 @@ def _publish_payroll(draft: Draft, shares: DataFrame) -> None:
 
 def _location_shares(employees: DataFrame, version: str, sign: int) -> DataFrame:
     pay = yearly_pay(F.col(f"{version}.salary"), F.col(f"{version}.commission_pct"))
-    return employees.select(F.inline("workplaces"), pay["total_compensation"].alias("yearly")).selectExpr(
+    shares = employees.select(F.inline("workplaces"), pay["total_compensation"].alias("yearly"))
+    return shares.selectExpr(
         "location_id",
         f"{sign} * fact_rows AS fact_rows",
         f"{sign} * fact_rows * yearly AS total_compensation",

@@ -110,7 +110,7 @@ def _verdicts(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
 
 
 def _judge(snapshot: Snapshot, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
-    """The verdicts on a dimension's waiting batches, and the versions that the accepted ones open."""
+    """The verdicts on a dimension's waiting batches, and the versions that accepted ones open."""
     verdicts = _verdicts(snapshot, dimension)
     accepted = accepted_rows(snapshot[dimension.staging_table], verdicts)
     return verdicts, materialize(staged_versions(accepted, dimension))

@@ -59,7 +59,7 @@ def loaded_store(spark: SparkSession, awkward: warehouse.DerivedWarehouse) -> St
 
 @pytest.fixture(scope="session")
 def merged_store(spark: SparkSession, awkward: warehouse.DerivedWarehouse) -> Store:
-    """The awkward company, loaded in version 1 and merged in version 2. Tests must not change it."""
+    """The awkward company, loaded as version 1 and merged as 2. Tests must not change it."""
     store = Store(spark)
     warehouse.seed(store, awkward, staging=DIMENSIONS, defer_facts=False)
     warehouse.merge(store)

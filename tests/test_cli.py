@@ -36,9 +36,13 @@ def test_load_stage_merge_extend_check_and_export(spark, tmp_path, capsys):
     run("append-years", 2025, "--effective-at", "2026-01-15")
     run("check")
     assert "AONE@corp.example" in run("sql", "SELECT email FROM employee_dim")
-    folder = run("report", "employee_info", "--employee-id", 100, "--eur", "--json", tmp_path / "out")
+    folder = run(
+        "report", "employee_info", "--employee-id", 100, "--eur", "--json", tmp_path / "out"
+    )
 
-    (record,) = map(json.loads, "".join(map(Path.read_text, Path(folder.strip()).glob("*.json"))).splitlines())
+    (record,) = map(
+        json.loads, "".join(map(Path.read_text, Path(folder.strip()).glob("*.json"))).splitlines()
+    )
     assert (record["year"], record["full_name"]) == (2025, "Ada One")
     assert record["total_compensation"] == pytest.approx(12 * 30_000 * 1.1 * 0.86)
 
@@ -47,6 +51,8 @@ def test_load_stage_merge_extend_check_and_export(spark, tmp_path, capsys):
     ("arguments", "complaint"),
     [(["year_roster"], "year"), (["average_salary_all_years", "--top", "3"], "top")],
 )
-def test_a_report_says_which_option_it_lacks_or_does_not_take(spark, loaded_store, arguments, complaint):
+def test_a_report_says_which_option_it_lacks_or_does_not_take(
+    spark, loaded_store, arguments, complaint
+):
     with pytest.raises(SystemExit, match=f"'{complaint}'"):
         cli.main(["report", loaded_store.root, *arguments], spark)

@@ -48,7 +48,9 @@ def test_an_empty_commission_is_zero_but_a_null_one_stays_unknown(spark):
 def test_whole_number_limits_digits_and_sign(spark):
     expected = {"007": 7, "-999": -999, "0007": None, "7.0": None, "": None}
     assert_maps(spark, lambda text: parsing.whole_number(text, "int", 3), expected)
-    assert_maps(spark, lambda text: parsing.whole_number(text, "int", 3, signed=False), {"-1": None})
+    assert_maps(
+        spark, lambda text: parsing.whole_number(text, "int", 3, signed=False), {"-1": None}
+    )
 
 
 def test_phone_numbers_lose_their_first_group_and_dots(spark):
@@ -69,7 +71,9 @@ def test_only_addresses_at_the_exact_domain_are_the_companys(spark):
         ("a@kit.example.org", "+359", True),
         ("a@kit.example", " +359", True),
     ]
-    table = frame(spark, {"email": "string", "phone_number": "string", "bad": "boolean"}, contact_rows)
+    table = frame(
+        spark, {"email": "string", "phone_number": "string", "bad": "boolean"}, contact_rows
+    )
     foreign = contacts.has_foreign_contact(Settings(mail_domain="kit.example"))
     assert rows(table.withColumn("bad", foreign)) == contact_rows
 
@@ -120,7 +124,9 @@ def test_row_hash_uses_the_declared_text_of_each_value(spark):
     assert rows(spark.range(1).select(keys.row_hash(*values))) == [(expected,)]
 
 
-@pytest.mark.parametrize("time", [datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 1, 1, 0, 0, 0, 5)])
+@pytest.mark.parametrize(
+    "time", [datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 1, 1, 0, 0, 0, 5)]
+)
 def test_times_must_be_whole_seconds_without_a_zone(time):
     with pytest.raises(ValueError, match="whole seconds"):
         dates.moment(time)
@@ -195,7 +201,9 @@ def test_every_short_line_is_split_as_by_hand(spark):
         lines += [line + char for line in lines if len(line) == length for char in ',"\\N']
     lines.append('"' + 'x""' * 100_000 + '",,')
     fields = csv_fields.split_record(F.col("line"), 3)
-    values = F.when(fields.isNotNull(), F.array(*(csv_fields.field_value(fields, n) for n in range(3))))
+    values = F.when(
+        fields.isNotNull(), F.array(*(csv_fields.field_value(fields, n) for n in range(3)))
+    )
     table = frame(spark, {"line": "string"}, [(line,) for line in lines])
     for line, split in rows(table.select("line", values)):
         expected = split_by_hand(line)

@@ -91,7 +91,9 @@ def test_subtree_totals(company):
 
 def test_one_long_chain_needs_no_pairs(spark):
     length = 20_000
-    chain = spark.range(length).selectExpr("id AS employee_id", "id - 1 AS manager_id", "1L AS amount")
+    chain = spark.range(length).selectExpr(
+        "id AS employee_id", "id - 1 AS manager_id", "1L AS amount"
+    )
     totals = OrgChart(chain).subtree_totals("amount")
     below = f"{length - 1} - manager_id"
     right = f"count_if(staff = {below} AND levels = {below} AND total = {below})"

@@ -91,7 +91,9 @@ def test_facts_run_from_the_hire_year_within_the_calendar(loaded_store):
 )
 def test_refused_rows_are_kept_with_their_first_reason(loaded_store, dimension, keys_by_reason):
     refused = bag(loaded_store[dimension.quarantine_table], "reason", dimension.natural_key)
-    assert refused == Counter((reason, key) for reason, keys in keys_by_reason.items() for key in keys)
+    assert refused == Counter(
+        (reason, key) for reason, keys in keys_by_reason.items() for key in keys
+    )
 
 
 def test_employees_whose_yearly_pay_does_not_fit_are_set_aside(loaded_store):
@@ -109,11 +111,13 @@ def test_published_tables_have_the_declared_schemas_and_are_readable_by_name(spa
     loaded_store.snapshot().register_views(*STAR_TABLES)
     for name, columns in STAR_TABLES.items():
         assert spark.table(name).dtypes == list(columns.items())
-    query = f"SELECT count(*) FROM {FACT_TABLE} JOIN time_dim USING (surrogate_time_id) WHERE day = 31"
-    assert rows(spark.sql(query)) == [(94,)]
+    dated_facts = f"{FACT_TABLE} JOIN time_dim USING (surrogate_time_id)"
+    assert rows(spark.sql(f"SELECT count(*) FROM {dated_facts} WHERE day = 31")) == [(94,)]
 
 
-def test_a_reset_empties_the_warehouse_and_a_second_load_repeats_the_first(store, awkward, loaded_store):
+def test_a_reset_empties_the_warehouse_and_a_second_load_repeats_the_first(
+    store, awkward, loaded_store
+):
     warehouse.seed(store, awkward, staging=[JOB])
     warehouse.reset(store)
     assert set(store.snapshot().tables) == set(STAR_TABLES)

@@ -120,13 +120,18 @@ def test_a_stop_between_dimension_and_facts_loses_and_repeats_nothing(spark, sto
     assert store.snapshot().version == finished
 
 
-def test_a_run_stopped_after_every_stage_ends_like_an_undisturbed_one(spark, store, awkward, merged_store):
+def test_a_run_stopped_after_every_stage_ends_like_an_undisturbed_one(
+    spark, store, awkward, merged_store
+):
     for number, stage in enumerate(STAGES, 1):
         warehouse.run_all(Store(spark, store.root), awkward, until=stage)
         assert store.snapshot().version == number
     assert contents(store) == contents(merged_store)
     assert all(store[report.__name__].count() for report in STANDARD_REPORTS)
-    listed = [bag(store[f"audit_employee_facts_{phase}"], "employee_id", "year") for phase in ("before", "after")]
+    listed = [
+        bag(store[f"audit_employee_facts_{phase}"], "employee_id", "year")
+        for phase in ("before", "after")
+    ]
     assert listed[0] and listed[0] == listed[1]
 
     warehouse.run_all(store, awkward)
@@ -163,7 +168,9 @@ def test_edits_apply_to_current_versions_of_the_chosen_keys(spark, merged_store)
     edits = {"department_name": F.upper("department_name"), "manager_id": F.lit(None)}
     history = merged_store[DEPARTMENT.table]
     batch = edited_batch(history, DEPARTMENT, chosen, edits, where=F.col("department_id") == 10)
-    assert sorted(rows(batch)) == [(10, "TOOLS AND DIES", 101, None), (20, "Sales\\Export", 101, None)]
+    assert sorted(rows(batch)) == [
+        (10, "TOOLS AND DIES", 101, None), (20, "Sales\\Export", 101, None)
+    ]
     with pytest.raises(ValueError, match="is_current"):
         edited_batch(history, DEPARTMENT, chosen, {"is_current": F.lit(False)})
 
@@ -183,11 +190,15 @@ def test_omitted_columns_take_their_defaults_and_cleared_batches_stay_readable(s
     warehouse.stage(store, {EMPLOYEE: partial_rows.drop("commission_pct", "manager_id")})
     warehouse.clear_staging(store, EMPLOYEE)
     assert store[EMPLOYEE.staging_table].isEmpty()
-    assert rows(store[EMPLOYEE.archive_table], "commission_pct", "manager_id") == [(Decimal(0), None)]
+    assert rows(store[EMPLOYEE.archive_table], "commission_pct", "manager_id") == [
+        (Decimal(0), None)
+    ]
 
 
 @pytest.mark.parametrize("batch_at", [None, datetime(2026, 2, 1, 0, 0, 0, 1)])
 def test_a_row_that_belongs_to_no_batch_cannot_be_staged(spark, store, batch_at):
     with pytest.raises(Exception, match="needs a batch_at"):
-        warehouse.stage(store, {EMPLOYEE: frame(spark, EMPLOYEE.staging_table, [change(1, batch_at)])})
+        warehouse.stage(
+            store, {EMPLOYEE: frame(spark, EMPLOYEE.staging_table, [change(1, batch_at)])}
+        )
     assert store.snapshot().version == 0

@@ -35,7 +35,9 @@ def least_squares_fit(table: pd.DataFrame) -> np.ndarray:
 
 
 def test_quantile_sketches_give_actual_amounts_near_their_rank(spark, data_dir):
-    facts = by_sql(data_dir, "loaded_star").eval("eur = total_compensation * rate").dropna(subset="eur")
+    facts = by_sql(data_dir, "loaded_star").eval("eur = total_compensation * rate").dropna(
+        subset="eur"
+    )
     groups = dict(iter(facts.round({"eur": 5}).groupby(["year", "job_category"])["eur"]))
     estimates = rows(workforce.approx_compensation_quantiles(spark, data_dir))
     assert len(estimates) == len(groups)
@@ -93,7 +95,9 @@ def test_pay_equity_is_the_least_squares_fit(spark, data_dir):
 def test_fitted_pay_is_right_where_effects_cannot_be_told_apart(spark, records):
     table = frame(spark, PAY_ROWS, records)
     scored = pay.PayModel.fit(table).score(table).toPandas()
-    assert scored["expected_salary"].to_numpy() == pytest.approx(least_squares_fit(scored), rel=1e-9)
+    assert scored["expected_salary"].to_numpy() == pytest.approx(
+        least_squares_fit(scored), rel=1e-9
+    )
 
 
 def test_an_unseen_job_and_region_get_the_usual_pay(spark):
@@ -103,13 +107,19 @@ def test_an_unseen_job_and_region_get_the_usual_pay(spark):
 
 
 def test_starting_salaries_beat_the_jobs_mean_without_seeing_recent_pay(spark, data_dir):
-    predicted = modelling.predict_starting_salary(spark, data_dir).toPandas().set_index("employee_id")
-    staff = by_sql(data_dir, "load_employee_dim").merge(by_sql(data_dir, "load_job_dim"), on="job_id")
+    predicted = modelling.predict_starting_salary(spark, data_dir).toPandas().set_index(
+        "employee_id"
+    )
+    staff = by_sql(data_dir, "load_employee_dim").merge(
+        by_sql(data_dir, "load_job_dim"), on="job_id"
+    )
     established = staff.query("salary > 0 and hire_date < '2025-01-01'")
     assert len(predicted) == len(staff.query("salary > 0")) - len(established) >= 500
 
     known = np.log(established["salary"])
-    baseline = predicted["job_id"].map(known.groupby(established["job_id"]).mean()).fillna(known.mean())
+    baseline = predicted["job_id"].map(known.groupby(established["job_id"]).mean()).fillna(
+        known.mean()
+    )
     actual = np.log(predicted["salary"].astype(float))
     error = (np.log(predicted["predicted_salary"]) - actual).abs().mean()
     assert error <= 0.8 * (baseline - actual).abs().mean()
@@ -133,7 +143,9 @@ def test_move_probabilities_rank_later_moves_without_seeing_them(spark, data_dir
 
     source = warehouse.derive(spark, data_dir)
     until_then = clean_spells(source.inputs["job_history"]).where("year(end_date) <= 2022")
-    blind = mobility.move_probabilities(source.accepted(EMPLOYEE), source.loaded(JOB), until_then, 2022)
+    blind = mobility.move_probabilities(
+        source.accepted(EMPLOYEE), source.loaded(JOB), until_then, 2022
+    )
     assert bag(blind, "employee_id", "probability") == bag(scored, "employee_id", "probability")
 
 
@@ -141,11 +153,15 @@ def test_peer_groups_are_tight_and_their_profiles_exact(spark, data_dir):
     grouped = modelling.department_peer_groups(spark, data_dir).toPandas()
     grouped = grouped.set_index("department_id").sort_index()
     staff = by_sql(data_dir, "load_employee_dim")
-    staff = staff[staff["department_id"].isin(by_sql(data_dir, "load_department_dim")["department_id"])]
+    staff = staff.merge(by_sql(data_dir, "load_department_dim"), on="department_id")
     profiles = (
         staff.assign(days=(pd.Timestamp("2026-01-01") - staff["hire_date"]).dt.days)
         .groupby("department_id")
-        .agg(headcount=("days", "size"), median_salary=("salary", "median"), mean_tenure=("days", "mean"))
+        .agg(
+            headcount=("days", "size"),
+            median_salary=("salary", "median"),
+            mean_tenure=("days", "mean"),
+        )
         .query("headcount >= 5")
     )
     assert list(grouped.index) == list(profiles.index)
@@ -178,7 +194,9 @@ def test_identical_departments_are_all_peers(spark, departments):
         (history.approx_distinct_staff, 9),
     ],
 )
-def test_estimates_cope_with_few_rows_and_with_none(spark, awkward_dir, tmp_path, plan, awkward_rows):
+def test_estimates_cope_with_few_rows_and_with_none(
+    spark, awkward_dir, tmp_path, plan, awkward_rows
+):
     few, none = plan(spark, awkward_dir), plan(spark, write_inputs(tmp_path))
     table = few.toPandas()
     assert len(table) == awkward_rows and np.isfinite(table.select_dtypes("number")).all(axis=None)

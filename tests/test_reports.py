@@ -67,7 +67,9 @@ def test_ties_share_a_rank_and_all_stay(star, top, ranks):
 
 @pytest.mark.parametrize("years", [(2018, 2020), (2020, 2018)])
 def test_hire_years_are_inclusive_in_either_order(star, years):
-    assert sorted(rows(pay.employees_hired_in_range(star, *years))) == [(3, "Ada No3"), (4, "Ada No4")]
+    assert sorted(rows(pay.employees_hired_in_range(star, *years))) == [
+        (3, "Ada No3"), (4, "Ada No4")
+    ]
 
 
 def test_one_department_or_employee_defaults_to_the_latest_year(star):
@@ -75,7 +77,9 @@ def test_one_department_or_employee_defaults_to_the_latest_year(star):
         (2024, Decimal("1919.99808"), "EUR")
     ]
     early_roster = pay.department_rosters(star, 10, 1999, eur=False)
-    assert rows(early_roster, "full_name", "yearly_salary", "currency") == [("Ada No1", 288_000, "USD")]
+    assert rows(early_roster, "full_name", "yearly_salary", "currency") == [
+        ("Ada No1", 288_000, "USD")
+    ]
     assert rows(pay.employee_info(star, BIG_ID), "year", "total_compensation", "currency") == [
         (2024, Decimal("9999999.96"), "EUR")
     ]
@@ -98,7 +102,9 @@ def test_the_mean_in_eur_rounds_half_to_even(spark, tmp_path):
     ]
     data_dir = write_inputs(tmp_path, **awkward_company.TABLES | {"employees": staff})
     means = pay.average_salary_per_job_category(warehouse.derive(spark, data_dir).star())
-    assert rows(means) == [("Clerical/Support", Decimal("0.02")), ("Technical/Professional", Decimal("0.04"))]
+    assert rows(means) == [
+        ("Clerical/Support", Decimal("0.02")), ("Technical/Professional", Decimal("0.04"))
+    ]
 
 
 def test_reports_on_a_reset_warehouse_are_empty(store):

@@ -29,13 +29,17 @@ SKEW_IN_MINIATURE = {
 
 def shuffled_columns(table) -> list[str]:
     """The input columns of every shuffle in the planned query."""
-    plan = table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+    plan = table.sparkSession._jvm.PythonSQLUtils.explainString(
+        table._jdf.queryExecution(), "formatted"
+    )
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi"])
 def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, how):
-    a_third_hot = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    a_third_hot = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id) AS key"
+    )
     grouped = spark.range(90_000).selectExpr("id DIV 2 AS key").groupBy("key").count()
     with session_conf(spark, SKEW_IN_MINIATURE):
         plan = final_plan(lookup(a_third_hot, grouped, "key", how=how).groupBy("key").sum("id"))
@@ -52,12 +56,16 @@ def test_nothing_is_broadcast_beyond_the_threshold(spark, awkward, loaded_store)
 
 
 @pytest.mark.parametrize(("conf", "fact_shuffles"), [({}, 0), (NO_BROADCAST, 1)])
-def test_four_merges_shuffle_stored_facts_at_most_once(spark, awkward, loaded_store, conf, fact_shuffles):
+def test_four_merges_shuffle_stored_facts_at_most_once(
+    spark, awkward, loaded_store, conf, fact_shuffles
+):
     opened = awkward.for_each(lambda dimension: materialize(awkward.opened(dimension)), DIMENSIONS)
     expected = bag(awkward.star().merged(opened).facts())
     with session_conf(spark, conf):
         facts = warehouse.published_star(loaded_store.snapshot()).merged(opened).ordered_facts()
-        assert sum("surrogate_fact_id" in columns for columns in shuffled_columns(facts)) == fact_shuffles
+        assert sum(
+            "surrogate_fact_id" in columns for columns in shuffled_columns(facts)
+        ) == fact_shuffles
         assert bag(facts) == expected
 
 
@@ -68,7 +76,9 @@ def test_years_are_generated_after_the_last_shuffle(spark, awkward):
 
 
 def test_a_report_reads_one_year_and_few_columns_and_limits_ranks_before_shuffling(loaded_store):
-    plan = final_plan(pay.top_paid_per_department(warehouse.published_star(loaded_store.snapshot())))
+    plan = final_plan(
+        pay.top_paid_per_department(warehouse.published_star(loaded_store.snapshot()))
+    )
     assert re.search(r"WindowGroupLimit .*Partial", plan)
     assert "EqualTo(year,2024)" in plan
     assert "surrogate_fact_id" not in plan

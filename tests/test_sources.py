@@ -70,10 +70,15 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": 300}):
         numbered = bag(
-            read_lines(spark, str(tmp_path)), "substring_index(file_name, '/', -1)", "line_no", "line_text"
+            read_lines(spark, str(tmp_path)),
+            "substring_index(file_name, '/', -1)",
+            "line_no",
+            "line_text",
         )
     assert numbered == Counter(
-        (name, number, line) for name, lines in texts.items() for number, line in enumerate(lines, 1)
+        (name, number, line)
+        for name, lines in texts.items()
+        for number, line in enumerate(lines, 1)
     )
 
 

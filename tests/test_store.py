@@ -83,7 +83,9 @@ def test_any_sequence_of_changes_reads_like_the_same_changes_to_a_list(spark, st
     chance = random.Random(7)
     expected = [(n % 6, "first", n) for n in range(12)]
     store.publish("start", {"t": frame(spark, COLUMNS, expected)})
-    for step, action in enumerate(["upsert"] * 5 + ["update"] * 4 + ["append", "update", "compact"]):
+    for step, action in enumerate(
+        ["upsert"] * 5 + ["update"] * 4 + ["append", "update", "compact"]
+    ):
         ids = chance.sample(range(8), 3)
         fresh = [(key, action, step) for key in ids + ids[:1]]
         with store.publishing(action) as draft:
@@ -92,7 +94,9 @@ def test_any_sequence_of_changes_reads_like_the_same_changes_to_a_list(spark, st
                 expected = [row for row in expected if row[0] not in ids] + fresh
             elif action == "update":
                 amounts = dict(zip(ids, [step, None, -step], strict=True))
-                draft.update("t", frame(spark, {"id": "bigint", "amount": "int"}, amounts.items()), "id")
+                draft.update(
+                    "t", frame(spark, {"id": "bigint", "amount": "int"}, amounts.items()), "id"
+                )
                 expected = [(key, kind, amounts.get(key, amount)) for key, kind, amount in expected]
             elif action == "append":
                 draft.append("t", frame(spark, COLUMNS, fresh))

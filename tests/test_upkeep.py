@@ -36,7 +36,12 @@ def test_rebuilding_shows_transfers_and_new_employees(store, awkward):
     warehouse.rebuild_facts(store, JUL)
     placed = warehouse.published_star(store.snapshot()).assignments("department_id", "location_id")
     assert sorted(
-        rows(placed.where("employee_id IN (2, 3, 5, 50)"), "employee_id", "department_id", "location_id")
+        rows(
+            placed.where("employee_id IN (2, 3, 5, 50)"),
+            "employee_id",
+            "department_id",
+            "location_id",
+        )
     ) == [(2, 20, 101), (3, 10, 101), (50, 95, 120)]
 
 
