@@ -1,4 +1,4 @@
-"""Expected pay from job, region and tenure, for pay equity reviews and offers to new hires."""
+"""Expected pay from job, region and tenure, for pay equity checks and offers to new hires."""
 
 from __future__ import annotations
 
@@ -100,7 +100,7 @@ def starting_salaries(dimensions: Dimensions, first_recent_year: int) -> DataFra
     rows = materialize(staff.select(*shown, "region_name", _tenure(cutoff)))
     established, recent = rows.where("tenure > 0"), rows.where("tenure <= 0")
     if established.isEmpty():
-        recent = recent.limit(0)
+        recent = recent.where("false")
     lowest, highest = _MONTHLY_SALARY_RANGE
     payable = F.least(F.greatest("expected_salary", F.lit(lowest)), F.lit(highest))
     return PayModel.fit(established).score(recent).select(*shown, payable.alias("predicted_salary"))

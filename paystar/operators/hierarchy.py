@@ -26,8 +26,8 @@ _HOPS_PER_PASS = 3
 # ``next`` is the summary that was appended.
 _Summary = Mapping[str, tuple[str, str]]
 
-# A line that meets its lowest id a second time has gone all the way round a cycle, and that id is
-# the lowest on the cycle.
+# A line that meets its lowest id a second time has completed a lap of a cycle, and that id is the
+# lowest on the cycle.
 _ROUTE: _Summary = {
     "ahead": ("manager_id", "next.ahead"),
     "size": ("1L", "size + next.size"),
@@ -123,7 +123,7 @@ class OrgChart:
                 handed_up.withColumn("levels", F.expr(f"levels + hops * {stride}L"))
             )
 
-        # Totals that reached a cycle went round it. One more step from the employees who are not
+        # Totals that reached a cycle kept circling. One more step from the employees who are not
         # on it gives its members just what hangs below them, and the others what they had.
         hanging = materialize(
             _sum_subtrees(
@@ -201,7 +201,7 @@ def _share_within_cycles(members: DataFrame, hanging: DataFrame) -> DataFrame:
     """Subtree totals for employees on cycles, whose staff are all the others on or below it.
 
     ``reach`` is how far the deepest employee below a member is from the cycle's lowest id. From a
-    member who is nearer to that id than oneself, the way round is longer by one lap.
+    member who is nearer to that id than oneself, the way is longer by one lap.
     """
     ring = members.join(hanging, "employee_id", "left").selectExpr(
         "employee_id",

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystar.schema import Columns
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Equi-join in which a single key, such as one department, may own much of ``rows``.
@@ -38,3 +40,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    """No rows, with the given columns. Spark knows it to be empty and plans no work for it."""
+    nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
+    return spark.range(0).selectExpr(*nulls).where("false")

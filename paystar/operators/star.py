@@ -17,41 +17,22 @@ from paystar.operators.calendar import Calendar
 from paystar.operators.facts import Dimensions, expand_years, fact_spans
 from paystar.operators.relational import fits_broadcast, lookup
 from paystar.operators.versions import current_versions, merge_versions
-from paystar.schema import (
-    DIMENSIONS,
-    EMPLOYEE,
-    FACT_AMOUNTS,
-    FACT_COLUMNS,
-    FACT_TABLE,
-    TIME_TABLE,
-    Dimension,
-)
+from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_COLUMNS, FACT_TABLE, TIME_TABLE, Dimension
 
 DIMENSION_KEYS = tuple(dimension.surrogate_key for dimension in DIMENSIONS)
 
 
-class _Update(NamedTuple):
-    """New values for the rows with a given key.
+class _Join(NamedTuple):
+    """A table that facts look up by its unique ``key``.
 
-    ``table`` holds each ``key`` at most once, beside a struct whose fields are named like the
-    columns they replace. ``is_small`` says that its size has been checked and allows a broadcast.
+    ``is_small`` says that its size has been checked and allows a broadcast.
     """
 
     table: DataFrame
     key: str
-    struct: str
+    how: str
     is_small: bool
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        table = F.broadcast(self.table) if self.is_small else self.table
-        return lookup(rows, table, self.key, how="left")
-
-    def apply(self, attached: DataFrame) -> DataFrame:
-        """Where the key matched, take the new values, nulls included."""
-        struct, fields = self.struct, self.table.schema[self.struct].dataType.fieldNames()
-        new = {name: f"if({struct} IS NULL, {name}, {struct}.{name}) AS {name}" for name in fields}
-        return attached.selectExpr(*(new.get(c, c) for c in attached.columns if c != struct))
-
 
 @dataclass(frozen=True)
 class Star(ABC):
@@ -107,7 +88,9 @@ class Star(ABC):
 
     def facts_with(self, *attributes: str, year: int | None = None) -> DataFrame:
         """The star join: the facts of one year or all, with at least the named attributes."""
-        return self._by_year(self.describe(self.rows, *attributes), year)
+        if year is not None:
+            return self.describe(self._by_year(self.rows, year), *attributes)
+        return self._by_year(self._join_rows(self._describing(self.rows, attributes)), None)
 
     def assignments(self, *attributes: str) -> DataFrame:
         """The facts without their years and amounts, counted in ``fact_rows``."""
@@ -118,22 +101,16 @@ class Star(ABC):
 
         Facts are added up per dimension key first, so only the sums are joined to dimensions.
         """
-        needed = self._needed(self.rows, by)
-        looked_up = {attribute for attributes in needed.values() for attribute in attributes}
-        keys = [name for name in by if name not in looked_up]
-        keys += [dimension.surrogate_key for dimension in needed]
-        facts = self._by_year(self.rows, year)
+        joins, facts = self._describing(self.rows, by), self._by_year(self.rows, year)
+        keys = [name for name in by if name in facts.columns] + [join.key for join in joins]
         sums = facts.groupBy(*keys).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        if not needed:
+        if not joins:
             return sums
-        return self.describe(sums, *by).groupBy(*by).agg(*(F.sum(n).alias(n) for n in terms))
+        return _join_each(sums, joins).groupBy(*by).agg(*(F.sum(n).alias(n) for n in terms))
 
     def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add the attributes that fact ``rows`` lack, joining no dimension that is not needed."""
-        for dimension, absent in self._needed(rows, attributes).items():
-            key = dimension.surrogate_key
-            rows = lookup(rows, self[dimension].selectExpr(key, *absent), key)
-        return rows
+        return _join_each(rows, self._describing(rows, attributes))
 
     def with_rows(self, rows: DataFrame) -> Star:
         """The same star over ``rows``, which are :attr:`rows` filtered or given more columns."""
@@ -152,43 +129,47 @@ class Star(ABC):
     def rekeyed(self, dimension: Dimension, key_map: DataFrame) -> Star:
         """Replace each ``old_key`` by its ``new_key`` in a dimension and in all its facts."""
         key = dimension.surrogate_key
-        table = key_map.selectExpr(f"old_key AS {key}", f"struct(new_key AS {key}) AS rekeyed")
-        update = _Update(table, key, "rekeyed", fits_broadcast(table))
-        return self._changed({dimension: update.apply(update.attach(self[dimension]))}, [update])
-
-    def _succession(self, dimension: Dimension, opened: DataFrame) -> _Update:
-        """What changes in the facts of each entity that has a new current version."""
+        table = key_map.selectExpr(
+            f"old_key AS {key}", f"struct(new_key AS {key}) AS new_{dimension.name}"
+        )
+        update = _Join(table, key, "left", fits_broadcast(table))
+        history = _take_new_values(_join_each(self[dimension], [update]), dimension)
+        return self._changed({dimension: history}, [update])
+
+    def _describing(self, rows: DataFrame, attributes: Sequence[str]) -> list[_Join]:
+        """The joins that bring the attributes which ``rows`` lack."""
+        absent, joins = set(attributes) - set(rows.columns), []
+        for dimension in DIMENSIONS:
+            offered = [name for name in dimension.attributes if name in absent]
+            if offered:
+                table = self[dimension].selectExpr(dimension.surrogate_key, *offered)
+                joins.append(_Join(table, dimension.surrogate_key, "inner", fits_broadcast(table)))
+        return joins
+
+    def _succession(self, dimension: Dimension, opened: DataFrame) -> _Join:
+        """The join that brings the new values for the facts of each entity with a new version."""
         successors = current_versions(opened)
         changing = [dimension.surrogate_key, *dimension.attributes]
         if dimension is EMPLOYEE:
-            successors = successors.withColumns(
-                yearly_pay(F.col("salary"), F.col("commission_pct"))
-            )
-            changing += FACT_AMOUNTS
-        held = self.rows.columns
-        key, struct = dimension.natural_key, f"new_{dimension.name}"
+            pay = yearly_pay(F.col("salary"), F.col("commission_pct"))
+            successors, changing = successors.withColumns(pay), [*changing, *pay]
+        key, held = dimension.natural_key, self.rows.columns
         fields = ", ".join(name for name in changing if name in held)
-        table = successors.selectExpr(key, f"struct({fields}) AS {struct}")
+        table = successors.selectExpr(key, f"struct({fields}) AS new_{dimension.name}")
         is_small = fits_broadcast(table)
         if key not in held:
             expiring = current_versions(self[dimension]).selectExpr(key, dimension.surrogate_key)
             table, key = table.join(expiring, key).drop(key), dimension.surrogate_key
-        return _Update(table, key, struct, is_small)
+        return _Join(table, key, "left", is_small)
 
-    def _changed(self, histories: Dimensions, updates: Sequence[_Update]) -> Star:
-        rows = self._attach(updates)
-        for update in updates:
-            rows = update.apply(rows)
+    def _changed(self, histories: Dimensions, updates: Sequence[_Join]) -> Star:
+        rows = self._join_rows(updates)
+        for dimension in histories:
+            rows = _take_new_values(rows, dimension)
         return replace(self, dimensions={**self.dimensions, **histories}, rows=rows)
 
-    def _attach(self, updates: Sequence[_Update]) -> DataFrame:
-        return _attach_each(self.rows, updates)
-
-    @staticmethod
-    def _needed(rows: DataFrame, attributes: Sequence[str]) -> dict[Dimension, list[str]]:
-        absent = set(attributes) - set(rows.columns)
-        offers = {d: [name for name in d.attributes if name in absent] for d in DIMENSIONS}
-        return {dimension: names for dimension, names in offers.items() if names}
+    def _join_rows(self, joins: Sequence[_Join]) -> DataFrame:
+        return _join_each(self.rows, joins)
 
 
 @dataclass(frozen=True)
@@ -217,19 +198,19 @@ class StoredStar(Star):
             F.expr("count(*) AS fact_rows")
         )
 
-    def _attach(self, updates: Sequence[_Update]) -> DataFrame:
-        """Shuffle the facts at most once, however many updates are too large to broadcast.
+    def _join_rows(self, joins: Sequence[_Join]) -> DataFrame:
+        """Shuffle the facts at most once, however many tables are too large to broadcast.
 
         The large ones are first gathered per employee. The join with the facts then includes the
         employee, so not even the largest department makes a hot key.
         """
-        small = [update for update in updates if update.is_small]
-        large = [update for update in updates if not update.is_small]
+        small = [join for join in joins if join.is_small]
+        large = [join for join in joins if not join.is_small]
         if len(large) <= 1:
-            return _attach_each(self.rows, [*large, *small])
-        keys = list(dict.fromkeys(["employee_id", *(update.key for update in large)]))
-        gathered = _attach_each(self.rows.selectExpr(*keys).distinct(), large)
-        return _attach_each(self.rows.join(gathered, keys, "left"), small)
+            return _join_each(self.rows, [*large, *small])
+        keys = list(dict.fromkeys(["employee_id", *(join.key for join in large)]))
+        gathered = _join_each(self.rows.selectExpr(*keys).distinct(), large)
+        return _join_each(self.rows.join(gathered, keys, large[0].how), small)
 
 
 @dataclass(frozen=True)
@@ -266,7 +247,17 @@ class DerivedStar(Star):
         return self.rows.withColumn("fact_rows", F.expr(years))
 
 
-def _attach_each(rows: DataFrame, updates: Sequence[_Update]) -> DataFrame:
-    for update in updates:
-        rows = update.attach(rows)
+def _join_each(rows: DataFrame, joins: Sequence[_Join]) -> DataFrame:
+    for table, key, how, is_small in joins:
+        rows = lookup(rows, F.broadcast(table) if is_small else table, key, how=how)
     return rows
+
+
+def _take_new_values(joined: DataFrame, dimension: Dimension) -> DataFrame:
+    """Where a join found ``new_<dimension>``, its fields replace their namesakes, even by null."""
+    struct = f"new_{dimension.name}"
+    new = {
+        name: f"if({struct} IS NULL, {name}, {struct}.{name}) AS {name}"
+        for name in joined.schema[struct].dataType.fieldNames()
+    }
+    return joined.selectExpr(*(new.get(name, name) for name in joined.columns if name != struct))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystar import warehouse
+from paystar.concurrency import concurrently
 from paystar.functions.dates import moment
-from paystar.schema import EMPLOYEE
+from paystar.operators.audit import reconcile_pay
+from paystar.schema import EMPLOYEE, FACT_TABLE
 from paystar.sources.store import Snapshot, Store
 from paystar.warehouse import derive
 from paystar.warehouse.merging import employee_batch_outcomes
@@ -27,10 +30,9 @@ def resume_interrupted_merge(
     A second run, which knows nothing but the folder, finishes the work.
     """
     source, store = derive(spark, data_dir), Store(spark, output_dir)
-    warehouse.seed(store, source, staging=[EMPLOYEE], defer_facts=False)
-    (last_accepted,) = source.verdicts(EMPLOYEE).where("accepted").selectExpr(
-        "max(batch_at)"
-    ).first()
+    accepted = source.verdicts(EMPLOYEE).where("accepted")
+    seed = partial(warehouse.seed, store, source, staging=[EMPLOYEE], defer_facts=False)
+    _, (last_accepted,) = concurrently(spark, [seed, accepted.selectExpr("max(batch_at)").first])
 
     def stop_in_last_batch(batch_at: datetime) -> None:
         if batch_at == last_accepted:
@@ -47,9 +49,10 @@ def resume_interrupted_merge(
 
 
 def _require_untouched_by(published: Snapshot, batch_at: datetime) -> None:
-    """Readers must see no version of the stopped batch, and the batch must still be waiting."""
+    """Readers must see the whole state from before the stopped batch, which must still wait."""
     versions, waiting = published[EMPLOYEE.table], published[EMPLOYEE.staging_table]
-    leaked = not versions.where(versions.effective_start_date == moment(batch_at)).isEmpty()
-    lost = waiting.where(waiting.batch_at == moment(batch_at)).isEmpty()
-    if leaked or lost:
+    leaked = versions.where(versions.effective_start_date == moment(batch_at))
+    torn = reconcile_pay(published[FACT_TABLE], versions).where("stale_rows + mispaid_rows > 0")
+    batch = waiting.where(waiting.batch_at == moment(batch_at))
+    if not leaked.isEmpty() or not torn.isEmpty() or batch.isEmpty():
         raise RuntimeError(f"the stop in the batch of {batch_at} changed the published warehouse")

@@ -37,10 +37,6 @@ class Folder:
         finally:
             stream.close()
 
-    def remove_at_exit(self) -> None:
-        """Have the folder, which must be one that this run made, removed when the run ends."""
-        self._files.deleteOnExit(self._path)
-
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all, by writing it aside and renaming it.
 
@@ -92,5 +88,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)

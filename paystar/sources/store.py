@@ -19,13 +19,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.concurrency import concurrently
+from paystar.operators.relational import empty_table
 from paystar.schema import Columns, ddl
 from paystar.sources.folders import Folder, new_folder
 
@@ -46,6 +47,8 @@ _WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class _Table:
+    """A manifest entry. Patches replace whole rows, unless ``patched_columns`` names fewer."""
+
     columns: Columns
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
@@ -82,16 +85,7 @@ class Snapshot:
             return self._scan(table.columns, table.parts, table.file_format)
         if table.patched_columns is None:
             return self._newest(table, [*table.parts, *table.patches])
-        key, patched = table.patch_key, table.patched_columns
-        values = self._newest(table, table.patches).selectExpr(
-            key, f"struct({', '.join(patched)}) AS patch"
-        )
-        return self._scan(table.columns, table.parts).join(values, key, "left").selectExpr(
-            *(
-                f"if(patch IS NULL, {c}, patch.{c}) AS {c}" if c in patched else c
-                for c in table.columns
-            )
-        )
+        return self._updated(table)
 
     def folders(self, name: str) -> list[str]:
         """Where the table's files lie."""
@@ -103,6 +97,15 @@ class Snapshot:
         for name in names or self.tables:
             self[name].createOrReplaceTempView(name)
 
+    def _updated(self, table: _Table) -> DataFrame:
+        """The table's rows with the values of the newest patch that has their key."""
+        key, patched = table.patch_key, table.patched_columns
+        newest = self._newest(table, table.patches)
+        values = newest.selectExpr(key, f"struct({', '.join(patched)}) AS patch")
+        new = {name: f"if(patch IS NULL, {name}, patch.{name}) AS {name}" for name in patched}
+        rows = self._scan(table.columns, table.parts).join(values, key, "left")
+        return rows.selectExpr(*(new.get(name, name) for name in table.columns))
+
     def _newest(self, table: _Table, parts: Sequence[str]) -> DataFrame:
         """The rows of ``parts`` whose key is in no later patch."""
         numbered, key = {**table.columns, _PATCH_NUMBER: "int"}, table.patch_key
@@ -116,8 +119,7 @@ class Snapshot:
         self, columns: Columns, parts: Sequence[str], file_format: str = "parquet"
     ) -> DataFrame:
         if not parts:
-            nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return empty_table(self.spark, columns)
         paths = [f"{self.root}/{part}" for part in parts]
         return self.spark.read.schema(ddl(columns)).format(file_format).load(paths)
 
@@ -224,6 +226,9 @@ class Draft(Snapshot):
         return part
 
 
+_Version = TypeVar("_Version", bound=Snapshot)
+
+
 class Store:
     """A folder of published tables. Without a ``root``, a new one in the shared folder."""
 
@@ -258,7 +263,7 @@ class Store:
             draft.replace_all(tables)
         return self.snapshot(draft.version)
 
-    def _open(self, kind: type[Snapshot], version: int) -> Snapshot:
+    def _open(self, kind: type[_Version], version: int) -> _Version:
         if version == 0:
             return kind(self.spark, self.root)
         manifest = json.loads(self._manifests.read_text(_manifest_name(version)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,18 +24,24 @@ def publish_each_delivery(
     """Turn each micro-batch into one version of the store, however many tables ``apply`` changes.
 
     The number of the delivery is published with its effects. If the job dies after publishing,
-    Spark offers that delivery again, and it is recognized and not applied twice.
+    Spark offers that delivery again, and it is recognized and not applied twice. The store also
+    names the job's checkpoint, so after a reset the job reads its stream from the beginning.
     """
-    applied = f"{job}.last_delivery"
+    if job not in store.snapshot().notes:
+        with store.publishing(job) as draft:
+            draft.notes[job] = {"checkpoint": f"checkpoints/{uuid4().hex}", "last_delivery": -1}
 
     def publish(delivery: DataFrame, number: int) -> None:
-        if number <= store.snapshot().notes.get(applied, -1):
+        last_delivery = store.snapshot().notes[job]["last_delivery"]
+        if number < last_delivery:
+            raise RuntimeError(f"the checkpoint of {job} is older than what {store.root} holds")
+        if number == last_delivery:
             # Operators upstream only commit their state once the delivery has been read.
             delivery.write.format("noop").mode("append").save()
             return
         with store.publishing(job) as draft:
             apply(draft, delivery)
-            draft.notes[applied] = number
+            draft.notes[job]["last_delivery"] = number
 
-    checkpoint = f"{store.root}/checkpoints/{job}"
+    checkpoint = f"{store.root}/{store.snapshot().notes[job]['checkpoint']}"
     return rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -1,9 +1,9 @@
 """Totals that follow the streams by differences, without ever adding up all employees again.
 
-Each job has a store of its own, opened once from the warehouse. Beside the totals it holds the
-``latest`` version of every employee, cut down to what the totals need. A delivery takes back what
-its employees counted for before, and adds what they count for now. For a repeated or outdated row
-the two cancel.
+Each job needs a store of its own, which opening fills afresh from the warehouse. Beside the totals
+it holds the ``latest`` version of every employee, cut down to what the totals need. A delivery
+takes back what its employees counted for before, and adds what they count for now. For a repeated
+or outdated row the two cancel.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ _EMPLOYEES_TABLE = "counted_employees"
 def open_department_payroll(store: Store, employee_dim: DataFrame) -> None:
     """Publish headcount and monthly salary per department of the current employee versions."""
     with store.publishing("open") as draft:
+        draft.clear()
         employees = draft.replace(_EMPLOYEES_TABLE, _opening_versions(employee_dim))
         _publish_payroll(draft, _payroll_shares(employees, "latest", 1))
 
@@ -59,6 +60,7 @@ def open_region_compensation(store: Store, star: Star) -> None:
         F.expr("collect_list(struct(location_id, fact_rows)) AS workplaces")
     )
     with store.publishing("open") as draft:
+        draft.clear()
         employees = _opening_versions(star[EMPLOYEE]).join(workplaces, "employee_id")
         shares = _location_shares(draft.replace(_EMPLOYEES_TABLE, employees), "latest", 1)
         sitings = _sitings(current_versions(star[LOCATION]), "effective_start_date")

@@ -99,7 +99,7 @@ def seed(
 
 
 def load_dimension(store: Store, source: DerivedWarehouse, dimension: Dimension) -> DataFrame:
-    """Publish one dimension with its refused rows, and return it as stored."""
+    """Publish one dimension with its refused rows in a store without facts, and return it."""
     refused = source.screened(dimension).refused()
     with store.publishing("load_dimension") as draft:
         record_settings(draft, source.settings)

@@ -6,7 +6,7 @@ stops, each batch is therefore either wholly merged or still waiting, and never
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -15,43 +15,49 @@ from pyspark.sql import functions as F
 
 from paystar.concurrency import concurrently
 from paystar.functions.dates import moment
-from paystar.functions.money import LOCAL_TOTAL
+from paystar.functions.money import LOCAL_TOTAL, sum_or_zero
 from paystar.operators.batches import StagingRules, accepted_rows
 from paystar.operators.facts import restated_columns
-from paystar.operators.relational import union_all
+from paystar.operators.relational import empty_table, union_all
+from paystar.operators.star import Star
 from paystar.operators.versions import merge_versions, open_versions, staged_versions, versions_of
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_TABLE, Dimension
 from paystar.sources.folders import materialize
 from paystar.sources.store import Draft, Snapshot, Store
-from paystar.warehouse.staging import archive_batches
-from paystar.warehouse.state import published_star, settings_of, store_facts, table_totals
+from paystar.warehouse.staging import archive_batches, has_batches
+from paystar.warehouse.state import published_star, settings_of, store_facts
 
 BATCH_LOG = "batch_log"
 """Every verdict ever reached, with the ``version`` that published it."""
 
+_OUTCOME_COLUMNS = {
+    "batch_at": "timestamp_ntz",
+    "status": "string",
+    "dimension_rows": "bigint",
+    "current_rows": "bigint",
+    "fact_rows": "bigint",
+    "total_compensation": LOCAL_TOTAL,
+}
+
 
 def merge(store: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     """Merge all waiting batches of the dimensions, and publish the outcome as one version.
 
     Batches are judged before anything is expired, and a refused one holds back no other. However
-    many batches and dimensions there are, each dimension and the fact table are rewritten once.
+    many batches there are, the facts and each changed dimension are rewritten once, and if none is
+    accepted, not at all.
     """
     with store.publishing("merge") as draft:
-        waiting = [dimension for dimension in dimensions if dimension.staging_table in draft]
-        if not waiting:
-            return
+        waiting = [dimension for dimension in dimensions if has_batches(draft, dimension)]
         loaded, *judged = concurrently(
             store.spark,
             [partial(published_star, draft), *(partial(_judge, draft, d) for d in waiting)],
         )
-        verdicts, opened = zip(*judged, strict=True)
-
-        def rewrite() -> None:
-            star = loaded.merged(dict(zip(waiting, opened, strict=True)))
-            histories = {dimension.table: star[dimension] for dimension in waiting}
-            draft.replace_all({**histories, FACT_TABLE: star.ordered_facts()})
-
-        concurrently(store.spark, [partial(_log, draft, union_all(verdicts)), rewrite])
+        opened = {d: rows for d, (_, rows) in zip(waiting, judged, strict=True) if rows is not None}
+        writes = [partial(_rewrite, draft, loaded, opened)]
+        if waiting:
+            writes.append(partial(_log, draft, union_all(verdicts for verdicts, _ in judged)))
+        concurrently(store.spark, writes)
         for dimension in waiting:
             archive_batches(draft, dimension)
 
@@ -66,7 +72,10 @@ def merge_batch_by_batch(store: Store, midway: Callable[[datetime], None] | None
         store: The warehouse.
         midway: Called with ``batch_at`` once a batch's versions are written and its facts are not.
     """
-    verdicts = materialize(_verdicts(store.snapshot(), EMPLOYEE))
+    published = store.snapshot()
+    if not has_batches(published, EMPLOYEE):
+        return
+    verdicts = materialize(_verdicts(published, EMPLOYEE))
     for batch_at, accepted in sorted(verdicts.select("batch_at", "accepted").collect()):
         this_batch = F.col("batch_at") == moment(batch_at)
         with store.publishing("merge_batch") as draft:
@@ -81,25 +90,28 @@ def merge_batch_by_batch(store: Store, midway: Callable[[datetime], None] | None
 def employee_batch_outcomes(store: Store) -> DataFrame:
     """Per employee batch in the log, its ``status`` and control totals of the version after it."""
     latest = store.snapshot()
+
+    def outcome(batch_at: datetime, accepted: bool, version: int) -> DataFrame:
+        state = store.snapshot(version)
+        rows = state[EMPLOYEE.table].select("is_current").unionByName(
+            state[FACT_TABLE].selectExpr("true AS is_fact", "total_compensation"),
+            allowMissingColumns=True,
+        )
+        return rows.agg(
+            moment(batch_at),
+            F.lit("applied" if accepted else "refused"),
+            F.count("is_current"),
+            F.count_if("is_current"),
+            F.count("is_fact"),
+            sum_or_zero("total_compensation"),
+        ).toDF(*_OUTCOME_COLUMNS)
+
+    outcomes = [empty_table(store.spark, _OUTCOME_COLUMNS)]
     if BATCH_LOG in latest:
         log = latest[BATCH_LOG].where(f"dimension = '{EMPLOYEE.name}'")
-    else:
-        log = _verdicts(latest, EMPLOYEE).withColumn("version", F.lit(latest.version)).limit(0)
-    versions = [row.version for row in log.select("version").distinct().collect()]
-    totals = union_all(
-        table_totals(store.snapshot(version), EMPLOYEE.table, FACT_TABLE).withColumn(
-            "version", F.lit(version)
-        )
-        for version in versions or [latest.version]
-    )
-    states = totals.groupBy("version").agg(
-        F.expr(f"max(if(table_name = '{EMPLOYEE.table}', row_count, NULL)) AS dimension_rows"),
-        F.expr("max(current_rows) AS current_rows"),
-        F.expr(f"max(if(table_name = '{FACT_TABLE}', row_count, NULL)) AS fact_rows"),
-        F.expr(f"CAST(max(total_compensation) AS {LOCAL_TOTAL}) AS total_compensation"),
-    )
-    outcomes = log.selectExpr("version", "batch_at", "if(accepted, 'applied', 'refused') AS status")
-    return outcomes.join(states, "version").drop("version")
+        batches = sorted(log.select("batch_at", "accepted", "version").collect())
+        outcomes += concurrently(store.spark, [partial(outcome, *batch) for batch in batches])
+    return union_all(outcomes)
 
 
 def _verdicts(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
@@ -109,11 +121,21 @@ def _verdicts(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
     return rules.verdicts(snapshot[dimension.staging_table], history)
 
 
-def _judge(snapshot: Snapshot, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
-    """The verdicts on a dimension's waiting batches, and the versions that accepted ones open."""
+def _judge(snapshot: Snapshot, dimension: Dimension) -> tuple[DataFrame, DataFrame | None]:
+    """The verdicts on a dimension's waiting batches, and the versions that they open, if any."""
     verdicts = _verdicts(snapshot, dimension)
     accepted = accepted_rows(snapshot[dimension.staging_table], verdicts)
-    return verdicts, materialize(staged_versions(accepted, dimension))
+    opened = materialize(staged_versions(accepted, dimension))
+    return verdicts, None if opened.isEmpty() else opened
+
+
+def _rewrite(draft: Draft, star: Star, opened: Mapping[Dimension, DataFrame]) -> None:
+    if not opened:
+        store_facts(draft)
+        return
+    merged = star.merged(opened)
+    histories = {dimension.table: merged[dimension] for dimension in opened}
+    draft.replace_all({**histories, FACT_TABLE: merged.ordered_facts()})
 
 
 def _log(draft: Draft, verdicts: DataFrame) -> DataFrame:

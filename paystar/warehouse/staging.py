@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from paystar.concurrency import concurrently
 from paystar.schema import Dimension, ddl
-from paystar.sources.store import Draft, Store
+from paystar.sources.store import Draft, Snapshot, Store
 
 _DEFAULTS = {"commission_pct": 0}
 
@@ -46,6 +46,13 @@ def add_batches(draft: Draft, dimension: Dimension, rows: DataFrame) -> None:
               raise_error('every staged row needs a batch_at in whole seconds'))"""
     )
     draft.append(dimension.staging_table, typed, label)
+    if dimension.archive_table not in draft:
+        draft.create(dimension.archive_table, dimension.staging_columns)
+
+
+def has_batches(snapshot: Snapshot, dimension: Dimension) -> bool:
+    """Whether any batch waits in the dimension's staging table."""
+    return dimension.staging_table in snapshot and bool(snapshot.folders(dimension.staging_table))
 
 
 def archive_batches(draft: Draft, dimension: Dimension, batch_at: datetime | None = None) -> None:

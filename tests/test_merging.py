@@ -97,6 +97,16 @@ def test_batches_may_come_in_several_merges_and_a_second_time(store, awkward, me
     assert contents(store) == contents(merged_store)
 
 
+def test_a_merge_that_accepts_nothing_rewrites_nothing(spark, store, awkward):
+    warehouse.seed(store, awkward, defer_facts=False)
+    warehouse.stage(store, {EMPLOYEE: frame(spark, EMPLOYEE.staging_table, [change(None, FEB)])})
+    for _ in range(2):
+        warehouse.merge(store)
+    before, after = store.snapshot(1), store.snapshot()
+    assert all(after.folders(name) == before.folders(name) for name in STAR_TABLES)
+    assert rows(after[BATCH_LOG], "batch_at", "accepted") == [(FEB, False)]
+
+
 def test_a_stop_between_dimension_and_facts_loses_and_repeats_nothing(spark, store, awkward):
     warehouse.seed(store, awkward, staging=[EMPLOYEE], defer_facts=False)
     seen_midway = {}

@@ -22,6 +22,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["generated", "awkward"])
+def either_dir(request, data_dir, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward" else data_dir
+
+
 def by_sql(data_dir: str, name: str) -> pd.DataFrame:
     with duck(data_dir) as connection:
         return connection.sql(statement(name)).df()
@@ -34,12 +39,12 @@ def least_squares_fit(table: pd.DataFrame) -> np.ndarray:
     return np.exp(design @ np.linalg.lstsq(design, target, rcond=None)[0])
 
 
-def test_quantile_sketches_give_actual_amounts_near_their_rank(spark, data_dir):
-    facts = by_sql(data_dir, "loaded_star").eval("eur = total_compensation * rate").dropna(
+def test_quantile_sketches_give_actual_amounts_near_their_rank(spark, either_dir):
+    facts = by_sql(either_dir, "loaded_star").eval("eur = total_compensation * rate").dropna(
         subset="eur"
     )
     groups = dict(iter(facts.round({"eur": 5}).groupby(["year", "job_category"])["eur"]))
-    estimates = rows(workforce.approx_compensation_quantiles(spark, data_dir))
+    estimates = rows(workforce.approx_compensation_quantiles(spark, either_dir))
     assert len(estimates) == len(groups)
     for year, category, fact_rows, *quantiles in estimates:
         amounts = groups[year, category].to_numpy()
@@ -50,13 +55,13 @@ def test_quantile_sketches_give_actual_amounts_near_their_rank(spark, data_dir):
             assert (amounts <= estimate).mean() >= share - 0.005
 
 
-def test_distinct_staff_is_estimated_within_five_percent(spark, data_dir):
+def test_distinct_staff_is_estimated_within_five_percent(spark, either_dir):
     posts = pd.concat(
-        by_sql(data_dir, name)[["employee_id", "department_id"]]
+        by_sql(either_dir, name)[["employee_id", "department_id"]]
         for name in ("load_job_history", "load_employee_dim")
     )
-    sited = posts.merge(by_sql(data_dir, "load_department_dim"), on="department_id").merge(
-        by_sql(data_dir, "load_location_dim"), on="location_id"
+    sited = posts.merge(by_sql(either_dir, "load_department_dim"), on="department_id").merge(
+        by_sql(either_dir, "load_location_dim"), on="location_id"
     )
     levels = {"location": "location_id", "region": "region_name", "all": "company"}
     exact = {
@@ -64,18 +69,18 @@ def test_distinct_staff_is_estimated_within_five_percent(spark, data_dir):
         for level, column in levels.items()
         for place, people in sited.assign(company="all").groupby(column)["employee_id"]
     }
-    estimates = rows(history.approx_distinct_staff(spark, data_dir))
+    estimates = rows(history.approx_distinct_staff(spark, either_dir))
     assert len(estimates) == len(exact)
     for level, place, assignments, people in estimates:
         assert assignments == exact[level, place][0]
         assert people == pytest.approx(exact[level, place][1], rel=0.05, abs=2)
 
 
-def test_pay_equity_is_the_least_squares_fit(spark, data_dir):
-    facts = by_sql(data_dir, "loaded_star").query("year == 2024 and salary > 0")
+def test_pay_equity_is_the_least_squares_fit(spark, either_dir):
+    facts = by_sql(either_dir, "loaded_star").query("year == 2024 and salary > 0")
     facts = facts.assign(tenure=(pd.Timestamp("2024-12-31") - facts["hire_date"]).dt.days / 1000)
     expected = dict(zip(facts["employee_id"], least_squares_fit(facts), strict=True))
-    fitted = modelling.pay_equity_regression(spark, data_dir).toPandas()
+    fitted = modelling.pay_equity_regression(spark, either_dir).toPandas()
     actual = dict(zip(fitted["employee_id"], fitted["expected_salary"], strict=True))
     assert actual == pytest.approx(expected, rel=1e-9)
     for effect in ("job_id", "region_name"):

@@ -69,6 +69,15 @@ def test_four_merges_shuffle_stored_facts_at_most_once(
         assert bag(facts) == expected
 
 
+def test_a_star_join_of_all_years_shuffles_stored_facts_once(spark, loaded_store):
+    star = warehouse.published_star(loaded_store.snapshot())
+    expected = bag(pay.employee_statements(star))
+    with session_conf(spark, NO_BROADCAST):
+        statements = pay.employee_statements(star)
+        assert sum("bonus" in columns for columns in shuffled_columns(statements)) == 1
+        assert bag(statements) == expected
+
+
 def test_years_are_generated_after_the_last_shuffle(spark, awkward):
     with session_conf(spark, NO_BROADCAST):
         shuffles = shuffled_columns(awkward.star(*DIMENSIONS).ordered_facts())
