@@ -89,7 +89,7 @@ def pay_equity(star: Star) -> DataFrame:
 
 
 def starting_salaries(dimensions: Dimensions, first_recent_year: int) -> DataFrame:
-    """A ``predicted_salary`` per month for everyone hired in or after the given year.
+    """A monthly ``predicted_salary``, in whole cents, for everyone hired in or after the year.
 
     Only the staff hired before that year train the model; without any there are no predictions.
     Employees need a positive salary and a known job, but no known department or location.
@@ -102,7 +102,7 @@ def starting_salaries(dimensions: Dimensions, first_recent_year: int) -> DataFra
     if established.isEmpty():
         recent = recent.where("false")
     lowest, highest = _MONTHLY_SALARY_RANGE
-    payable = F.least(F.greatest("expected_salary", F.lit(lowest)), F.lit(highest))
+    payable = F.round(F.least(F.greatest("expected_salary", F.lit(lowest)), F.lit(highest)), 2)
     return PayModel.fit(established).score(recent).select(*shown, payable.alias("predicted_salary"))
 
 

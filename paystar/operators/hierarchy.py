@@ -89,8 +89,8 @@ class OrgChart:
     def bridge(self) -> DataFrame:
         """Every employee with themselves and each manager above, at the shortest ``distance``.
 
-        A line is held in one row. One of n managers gives n(n + 1) / 2 rows of output, so the
-        bridge itself would be out of reach long before such a row grew large.
+        A line is held in one row. A line of n people gives n(n + 1) / 2 rows of output, so
+        the bridge itself would be out of reach long before such a row grew large.
         """
         lines = self._climb(_LINE, "ahead IS NOT NULL")[-1]
         above = lines.selectExpr("employee_id AS manager_id", "line")
@@ -102,26 +102,17 @@ class OrgChart:
     def subtree_totals(self, amount: str) -> DataFrame:
         """Per ``manager_id``: the ``staff`` at any depth, their ``levels`` and ``total`` amount.
 
-        Totals are handed up along the hops of each pass, so no manager is ever paired with all
-        their staff and the work stays near linear however deep the lines are.
+        Only totals travel upwards. No manager is ever paired with all their staff, so the work
+        stays near linear however deep the lines are.
         """
         members = self._members()
         off_cycle = self._staff.join(members, "employee_id", "left_anti").selectExpr(
             "employee_id", "manager_id", f"coalesce({amount}, 0) AS own"
         )
-        below = _sum_subtrees(
-            off_cycle.selectExpr(
-                "manager_id AS employee_id", "1L AS staff", "1L AS levels", "own AS total"
-            )
+        teams = off_cycle.selectExpr(
+            "manager_id AS employee_id", "1L AS staff", "1L AS levels", "own AS total"
         )
-        for number, routes in enumerate(self._routes):
-            stride = (_HOPS_PER_PASS + 1) ** number
-            handed_up = below.join(routes.select("employee_id", "stops"), "employee_id").selectExpr(
-                "posexplode(stops) AS (hops, employee_id)", "staff", "levels", "total"
-            )
-            below = _sum_subtrees(
-                handed_up.withColumn("levels", F.expr(f"levels + hops * {stride}L"))
-            )
+        below = self._hand_up(_sum_subtrees(teams))
 
         # Totals that reached a cycle kept circling. One more step from the employees who are not
         # on it gives its members just what hangs below them, and the others what they had.
@@ -147,6 +138,17 @@ class OrgChart:
     def _routes(self) -> list[DataFrame]:
         return self._climb(_ROUTE, "ahead IS NOT NULL AND cycle_id IS NULL")
 
+    def _hand_up(self, totals: DataFrame) -> DataFrame:
+        """Add each manager's totals to those of all managers above, along the hops of each pass."""
+        for number, routes in enumerate(self._routes):
+            levels_per_hop = (_HOPS_PER_PASS + 1) ** number
+            handed = totals.join(routes.select("employee_id", "stops"), "employee_id").selectExpr(
+                "posexplode(stops) AS (hops, employee_id)", "staff", "levels", "total"
+            )
+            deepened = F.col("levels") + F.col("hops") * levels_per_hop
+            totals = _sum_subtrees(handed.withColumn("levels", deepened))
+        return totals
+
     def _members(self) -> DataFrame:
         """The routes of the employees on cycles.
 

@@ -9,7 +9,7 @@ from paystar.functions.parsing import iso_date
 from paystar.operators.running import Ordering
 from paystar.operators.screening import any_null, first_reason
 
-MAX_WINDOW_ROWS = 100_000
+MAX_WINDOW_ROWS = 10_000
 """The most spells of one employee that are ordered in a single task."""
 
 

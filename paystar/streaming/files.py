@@ -12,7 +12,7 @@ from paystar.operators.versions import open_versions
 from paystar.schema import EMPLOYEE, VALIDITY_COLUMNS, Columns, ddl
 from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.inputs import INPUT_COLUMNS
-from paystar.streaming.sinks import append_to_folder
+from paystar.streaming.sinks import append_once
 
 _RECORD_COLUMNS = {n: kind for n, kind in EMPLOYEE.columns.items() if n not in VALIDITY_COLUMNS}
 _REFUSAL_COLUMNS = {**INPUT_COLUMNS["employee_lines"], "reason": "string"}
@@ -24,9 +24,9 @@ def load_lines(
     """Store each clean record once, and each bad line with its place and reason.
 
     Lines are judged alone, so differing records of one employee are all stored. Both outcomes are
-    partitions of one table, so a delivery is parsed once and committed as a whole. The state holds
-    one key per stored row, because a record may be sent again at any time; on a cluster, keep it in
-    the RocksDB state store.
+    partitions of one table, so a delivery is parsed once and committed as a whole. The state keeps
+    the key of every stored row, because a record may be sent again at any time; on a cluster, hold
+    it in the RocksDB state store.
     """
     judged = screen_lines(scan_lines(lines), settings).rows.selectExpr("*", "cleaned.*")
     versions = open_versions(judged, EMPLOYEE, moment(settings.loaded_at), *_REFUSAL_COLUMNS)
@@ -35,8 +35,8 @@ def load_lines(
         *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in _RECORD_COLUMNS),
         *(f"if(reason IS NULL, NULL, {name}) AS {name}" for name in _REFUSAL_COLUMNS),
     )
-    once = outcomes.dropDuplicates([EMPLOYEE.surrogate_key, "file_name", "line_no"])
-    return append_to_folder(once, folder).partitionBy("outcome")
+    identity = [EMPLOYEE.surrogate_key, "file_name", "line_no"]
+    return append_once(outcomes, identity, folder).partitionBy("outcome")
 
 
 def loaded_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from paystar.reports.benchmarks import band_side
 from paystar.schema import EMPLOYEE, ddl
 from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.store import Store
-from paystar.streaming.sinks import append_to_folder, publish_each_delivery
+from paystar.streaming.sinks import append_once, publish_each_delivery
 
 ARRIVALS_TABLE = "staging_arrivals"
 
@@ -31,7 +31,7 @@ def raise_band_alerts(
     banded = offers.join(jobs.select("job_id", "min_salary", "max_salary"), "job_id", "left")
     alert = F.when(F.isnull("min_salary"), "unknown_job").otherwise(band_side())
     alerts = banded.select(*_OFFER, alert.alias("alert")).where("alert IS NOT NULL")
-    return append_to_folder(alerts.dropDuplicates(list(_OFFER)), folder)
+    return append_once(alerts, _OFFER, folder)
 
 
 def band_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paystar.sources.store import Draft, Store
 
 
-def append_to_folder(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """Append to the Parquet table ``<folder>/rows``, whose own log hides unfinished deliveries."""
-    return rows.writeStream.format("parquet").options(
+def append_once(rows: DataFrame, identity: Sequence[str], folder: str) -> DataStreamWriter:
+    """Append the first row of each ``identity`` to the Parquet table ``<folder>/rows``.
+
+    Copies are first dropped per input split, so a row that floods the feed does not flood the one
+    task that remembers it. The table's own log hides unfinished deliveries from readers.
+    """
+    per_split = rows.withColumn("split", F.spark_partition_id()).dropDuplicates(
+        [*identity, "split"]
+    )
+    first_copies = per_split.drop("split").dropDuplicates(list(identity))
+    return first_copies.writeStream.format("parquet").options(
         path=f"{folder}/rows", checkpointLocation=f"{folder}/checkpoint"
     )
 

@@ -111,14 +111,14 @@ def _opening_versions(employee_dim: DataFrame) -> DataFrame:
 def _advance(draft: Draft, delivery: DataFrame, settings: Settings) -> DataFrame:
     """Store and return the delivery's employees with their ``latest`` and ``previous`` versions."""
     valid = StagingRules(EMPLOYEE, settings).good_rows(delivery)
-    known = versions_of(draft[_EMPLOYEES_TABLE], valid, EMPLOYEE).withColumn(
-        "previous", F.col("latest")
-    )
-    candidates = known.unionByName(_cut_down(offered_versions(valid)), allowMissingColumns=True)
-    kept = [F.expr(f"max({name}) AS {name}") for name in known.columns if name != "employee_id"]
-    return draft.upsert(
-        _EMPLOYEES_TABLE, candidates.groupBy("employee_id").agg(*kept), "employee_id"
+    known = versions_of(draft[_EMPLOYEES_TABLE], valid, EMPLOYEE)
+    candidates = known.withColumn("previous", F.col("latest")).unionByName(
+        _cut_down(offered_versions(valid)), allowMissingColumns=True
     )
+    # Offers have only ``latest``, so every other column keeps the value of the one known row.
+    key = EMPLOYEE.natural_key
+    greatest = [F.max(name).alias(name) for name in candidates.columns if name != key]
+    return draft.upsert(_EMPLOYEES_TABLE, candidates.groupBy(key).agg(*greatest), key)
 
 
 def _payroll_shares(employees: DataFrame, version: str, sign: int) -> DataFrame:
