@@ -6,8 +6,9 @@ to the rule, in the order in which they are tried.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +41,21 @@ class Screened:
     """Raw rows, each judged alone, and the key on which they still have to agree.
 
     Attributes:
-        rows: The raw columns, the struct ``cleaned`` and the ``reason``, null for a passing row.
+        raw: The rows as they came.
         key: Passing rows with the same key count once if their cleaned values are equal.
             Otherwise all are refused as a ``conflict``, since nothing says which is right.
+        assess: Adds the struct ``cleaned`` and the ``reason``, which is null for a passing row.
+            Not needed if ``raw`` has both already.
     """
 
-    rows: DataFrame
+    raw: DataFrame
     key: str
+    assess: Callable[[DataFrame], DataFrame] | None = None
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The raw columns with ``cleaned`` and ``reason``."""
+        return self.assess(self.raw) if self.assess else self.raw
 
     def accepted(self) -> DataFrame:
         """The cleaned values, one row per key."""
@@ -56,8 +65,13 @@ class Screened:
         return agreed.selectExpr(self.key, *(f"least.{name}" for name in values))
 
     def refused(self) -> DataFrame:
-        """The raw rows that were not accepted, repeats kept, each with its ``reason``."""
-        conflicts = self._extremes().where("least < greatest")
+        """The raw rows that were not accepted, repeats kept, each with its ``reason``.
+
+        Only repeated keys can conflict, and the key column alone tells which those are.
+        """
+        repeated = self.raw.groupBy(self.key).count().where("count > 1")
+        suspects = replace(self, raw=lookup(self.raw, repeated, self.key, how="semi"))
+        conflicts = suspects._extremes().where("least < greatest")
         marks = conflicts.selectExpr(self.key, "'conflict' AS conflict")
         marked = lookup(self.rows.drop("cleaned"), marks, self.key, how="left")
         judged = marked.withColumn("reason", F.coalesce("reason", "conflict")).drop("conflict")
@@ -79,5 +93,7 @@ class Screened:
 
 def screen(raw: DataFrame, key: str, cleaned: Column, rules: Rules) -> Screened:
     """Judge each raw row by ``rules``, which may refer to the fields of the struct ``cleaned``."""
-    judged = raw.withColumn("cleaned", cleaned).withColumn("reason", first_reason(rules))
-    return Screened(judged, key)
+    reason = first_reason(rules)
+    return Screened(
+        raw, key, lambda rows: rows.withColumn("cleaned", cleaned).withColumn("reason", reason)
+    )

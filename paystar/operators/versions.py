@@ -82,10 +82,10 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.where("is_current")
 
 
-def versions_of(history: DataFrame, keys: DataFrame, dimension: Dimension) -> DataFrame:
-    """All versions of the natural keys that occur in ``keys``."""
+def of_keys(rows: DataFrame, keys: DataFrame, dimension: Dimension) -> DataFrame:
+    """The versions, or other rows, whose natural key occurs in ``keys``."""
     key = dimension.natural_key
-    return history.join(keys.select(key).distinct(), key, "left_semi").selectExpr(*history.columns)
+    return rows.join(keys.select(key).distinct(), key, "left_semi").selectExpr(*rows.columns)
 
 
 def surrogate_key_map(history: DataFrame, dimension: Dimension) -> DataFrame:

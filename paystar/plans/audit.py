@@ -33,7 +33,7 @@ def audit_merged_versions(
 
     def listing(dimension: Dimension) -> DataFrame:
         staged = copies[f"copy_of_{dimension.staging_table}"]
-        before = versions.versions_of(source.loaded(dimension), staged, dimension)
+        before = versions.of_keys(source.loaded(dimension), staged, dimension)
         after = versions.merge_versions(before, source.opened(dimension), dimension)
         return union_all(
             list_versions(history, dimension).withColumn("phase", F.lit(phase))
@@ -79,12 +79,12 @@ def audit_repointed_facts(
 
 
 def reconcile_fact_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per year the loaded facts whose key or pay the merged employee dimension outdates.
+    """List the employees whose loaded facts the merged employee dimension outdates.
 
     This is the work that the merge's restatement has to do, and what readers would see without it.
     """
     source = derive(spark, data_dir)
-    return reconcile_pay(source.star().facts(), source.merged(EMPLOYEE))
+    return reconcile_pay(source.star(), source.merged(EMPLOYEE))
 
 
 def surrogate_key_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from paystar import warehouse
 from paystar.concurrency import concurrently
 from paystar.functions.dates import moment
 from paystar.operators.audit import reconcile_pay
-from paystar.schema import EMPLOYEE, FACT_TABLE
+from paystar.schema import EMPLOYEE
 from paystar.sources.store import Snapshot, Store
 from paystar.warehouse import derive
 from paystar.warehouse.merging import employee_batch_outcomes
@@ -52,7 +52,7 @@ def _require_untouched_by(published: Snapshot, batch_at: datetime) -> None:
     """Readers must see the whole state from before the stopped batch, which must still wait."""
     versions, waiting = published[EMPLOYEE.table], published[EMPLOYEE.staging_table]
     leaked = versions.where(versions.effective_start_date == moment(batch_at))
-    torn = reconcile_pay(published[FACT_TABLE], versions).where("stale_rows + mispaid_rows > 0")
+    torn = reconcile_pay(warehouse.published_star(published), versions)
     batch = waiting.where(waiting.batch_at == moment(batch_at))
     if not leaked.isEmpty() or not torn.isEmpty() or batch.isEmpty():
         raise RuntimeError(f"the stop in the batch of {batch_at} changed the published warehouse")

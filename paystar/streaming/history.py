@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from paystar.concurrency import concurrently
 from paystar.operators.batches import StagingRules
 from paystar.operators.facts import restated_columns
-from paystar.operators.versions import chain_versions, open_versions, versions_of
+from paystar.operators.versions import chain_versions, of_keys, open_versions
 from paystar.schema import EMPLOYEE, FACT_TABLE, TIME_TABLE
 from paystar.sources.store import Draft, Store
 from paystar.streaming.sinks import publish_each_delivery
@@ -64,7 +64,7 @@ def _take_in(draft: Draft, valid: DataFrame) -> None:
     is_full_warehouse = TIME_TABLE in draft
     if is_full_warehouse:
         store_facts(draft)
-    known = versions_of(draft[EMPLOYEE.table], valid, EMPLOYEE)
+    known = of_keys(draft[EMPLOYEE.table], valid, EMPLOYEE)
     history = slot_in(known, offered_versions(valid))
     stored = draft.upsert(EMPLOYEE.table, history, EMPLOYEE.natural_key)
     if is_full_warehouse:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from paystar.functions.money import sum_or_zero, yearly_pay
 from paystar.operators.batches import StagingRules
 from paystar.operators.star import Star
-from paystar.operators.versions import current_versions, versions_of
+from paystar.operators.versions import current_versions, of_keys
 from paystar.schema import EMPLOYEE, LOCATION
 from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.store import Draft, Store
@@ -111,7 +111,7 @@ def _opening_versions(employee_dim: DataFrame) -> DataFrame:
 def _advance(draft: Draft, delivery: DataFrame, settings: Settings) -> DataFrame:
     """Store and return the delivery's employees with their ``latest`` and ``previous`` versions."""
     valid = StagingRules(EMPLOYEE, settings).good_rows(delivery)
-    known = versions_of(draft[_EMPLOYEES_TABLE], valid, EMPLOYEE)
+    known = of_keys(draft[_EMPLOYEES_TABLE], valid, EMPLOYEE)
     candidates = known.withColumn("previous", F.col("latest")).unionByName(
         _cut_down(offered_versions(valid)), allowMissingColumns=True
     )

@@ -15,7 +15,7 @@ from paystar.operators.calendar import Calendar
 from paystar.operators.facts import Dimensions
 from paystar.operators.screening import Screened
 from paystar.operators.star import DerivedStar, Star
-from paystar.operators.versions import merge_versions, open_versions, staged_versions, versions_of
+from paystar.operators.versions import merge_versions, of_keys, open_versions, staged_versions
 from paystar.schema import DEPARTMENT, DIMENSIONS, EMPLOYEE, JOB, Dimension
 from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.inputs import Inputs
@@ -79,7 +79,7 @@ class DerivedWarehouse:
 
     def merged_staged_keys(self, dimension: Dimension) -> DataFrame:
         """The part of :meth:`merged` that can have a past: the versions of the staged keys."""
-        touched = versions_of(self.loaded(dimension), self.staged(dimension), dimension)
+        touched = of_keys(self.loaded(dimension), self.staged(dimension), dimension)
         return merge_versions(touched, self.opened(dimension), dimension)
 
     def star(self, *merging: Dimension) -> Star:

@@ -52,14 +52,18 @@ def load(store: Store, source: DerivedWarehouse) -> None:
     Raises:
         ConstraintViolation: A primary or foreign key does not hold. Nothing is published.
     """
-    refused = {d.quarantine_table: source.screened(d).refused() for d in DIMENSIONS}
     with store.publishing("load") as draft:
+
+        def set_aside() -> None:
+            refused = {d.quarantine_table: source.screened(d).refused() for d in DIMENSIONS}
+            draft.replace_all({**refused, **source.inputs.unreadable()})
+
         record_settings(draft, source.settings)
         dimensions = _dimension_tables(source)
-        draft.replace_all({**dimensions, **refused, **source.inputs.unreadable()})
+        concurrently(store.spark, [partial(draft.replace_all, dimensions), set_aside])
         checks = key_checks({name: draft[name] for name in dimensions}, list(dimensions))
-        build = partial(build_facts, draft, source.settings.loaded_at)
-        concurrently(store.spark, [build, partial(enforce, checks)])
+        add_facts = partial(build_facts, draft, source.settings.loaded_at)
+        concurrently(store.spark, [add_facts, partial(enforce, checks)])
 
 
 def build(store: Store, source: DerivedWarehouse) -> DataFrame:

@@ -20,7 +20,7 @@ from paystar.operators.batches import StagingRules, accepted_rows
 from paystar.operators.facts import restated_columns
 from paystar.operators.relational import empty_table, union_all
 from paystar.operators.star import Star
-from paystar.operators.versions import merge_versions, open_versions, staged_versions, versions_of
+from paystar.operators.versions import merge_versions, of_keys, open_versions, staged_versions
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_TABLE, Dimension
 from paystar.sources.folders import materialize
 from paystar.sources.store import Draft, Snapshot, Store
@@ -147,7 +147,7 @@ def _patch_employees(
 ) -> None:
     store_facts(draft)
     opened = open_versions(batch, EMPLOYEE, moment(batch_at))
-    known = versions_of(draft[EMPLOYEE.table], batch, EMPLOYEE)
+    known = of_keys(draft[EMPLOYEE.table], batch, EMPLOYEE)
     draft.upsert(EMPLOYEE.table, merge_versions(known, opened, EMPLOYEE), EMPLOYEE.natural_key)
     if midway:
         midway(batch_at)
