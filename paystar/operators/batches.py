@@ -39,7 +39,7 @@ class StagingRules:
     def reason(self) -> Column:
         """Why a row may not be merged; null if it may."""
         rules = {
-            "missing": any_null(self.dimension.required),
+            "missing": any_null([*self.dimension.required, "batch_at"]),
             "too_long": any_too_long(self.dimension.business_columns),
         }
         if self.dimension is EMPLOYEE:

@@ -23,8 +23,7 @@ def merged_warehouse(
 ) -> Store:
     """A store with two versions: the load with its waiting batches, and their merge."""
     store = Store(spark, output_dir)
-    warehouse.seed(store, derive(spark, data_dir), staging=dimensions)
-    warehouse.merge(store, dimensions)
+    warehouse.seed_and_merge(store, derive(spark, data_dir), dimensions)
     return store
 
 

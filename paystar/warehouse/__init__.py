@@ -3,7 +3,7 @@
 from paystar.warehouse.derived import DerivedWarehouse, derive
 from paystar.warehouse.full_run import run_all
 from paystar.warehouse.loading import build, load, load_dimension, load_files, reset, seed
-from paystar.warehouse.merging import merge, merge_batch_by_batch
+from paystar.warehouse.merging import merge, merge_batch_by_batch, seed_and_merge
 from paystar.warehouse.staging import clear_staging, stage
 from paystar.warehouse.state import published_star, settings_of
 from paystar.warehouse.upkeep import append_years, compact, rebuild_facts, rekey
@@ -26,6 +26,7 @@ __all__ = [
     "reset",
     "run_all",
     "seed",
+    "seed_and_merge",
     "settings_of",
     "stage",
 ]

@@ -6,9 +6,10 @@ stops, each batch is therefore either wholly merged or still waiting, and never
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from paystar.functions.money import LOCAL_TOTAL, sum_or_zero
 from paystar.operators.batches import StagingRules, accepted_rows
 from paystar.operators.facts import restated_columns
 from paystar.operators.relational import empty_table, union_all
-from paystar.operators.star import Star
 from paystar.operators.versions import merge_versions, of_keys, open_versions, staged_versions
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_TABLE, Dimension
 from paystar.sources.folders import materialize
 from paystar.sources.store import Draft, Snapshot, Store
+from paystar.warehouse.derived import DerivedWarehouse
+from paystar.warehouse.loading import seed
 from paystar.warehouse.staging import archive_batches, has_batches
 from paystar.warehouse.state import published_star, settings_of, store_facts
 
@@ -40,6 +42,14 @@ _OUTCOME_COLUMNS = {
 }
 
 
+class _Judged(NamedTuple):
+    """The verdicts on a dimension's waiting batches, and the versions that they open, if any."""
+
+    dimension: Dimension
+    verdicts: DataFrame
+    opened: DataFrame | None
+
+
 def merge(store: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     """Merge all waiting batches of the dimensions, and publish the outcome as one version.
 
@@ -48,18 +58,30 @@ def merge(store: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     accepted, not at all.
     """
     with store.publishing("merge") as draft:
+
+        def judge(dimension: Dimension) -> _Judged:
+            return _judged(dimension, draft[dimension.staging_table], _verdicts(draft, dimension))
+
         waiting = [dimension for dimension in dimensions if has_batches(draft, dimension)]
-        loaded, *judged = concurrently(
-            store.spark,
-            [partial(published_star, draft), *(partial(_judge, draft, d) for d in waiting)],
-        )
-        opened = {d: rows for d, (_, rows) in zip(waiting, judged, strict=True) if rows is not None}
-        writes = [partial(_rewrite, draft, loaded, opened)]
-        if waiting:
-            writes.append(partial(_log, draft, union_all(verdicts for verdicts, _ in judged)))
-        concurrently(store.spark, writes)
-        for dimension in waiting:
-            archive_batches(draft, dimension)
+        _apply(draft, concurrently(store.spark, [partial(judge, d) for d in waiting]))
+
+
+def seed_and_merge(
+    store: Store, source: DerivedWarehouse, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> None:
+    """Catch up with a backlog: publish the load with the inputs' batches, and then their merge.
+
+    It gives the same two versions as ``seed`` followed by :func:`merge`. But the batches are judged
+    while the extracts load, and the facts are written only in their merged form.
+    """
+
+    def judge(dimension: Dimension) -> _Judged:
+        return _judged(dimension, source.staged(dimension), source.verdicts(dimension))
+
+    loading = partial(seed, store, source, staging=dimensions)
+    _, *judged = concurrently(store.spark, [loading, *(partial(judge, d) for d in dimensions)])
+    with store.publishing("merge") as draft:
+        _apply(draft, judged)
 
 
 def merge_batch_by_batch(store: Store, midway: Callable[[datetime], None] | None = None) -> None:
@@ -121,21 +143,26 @@ def _verdicts(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
     return rules.verdicts(snapshot[dimension.staging_table], history)
 
 
-def _judge(snapshot: Snapshot, dimension: Dimension) -> tuple[DataFrame, DataFrame | None]:
-    """The verdicts on a dimension's waiting batches, and the versions that they open, if any."""
-    verdicts = _verdicts(snapshot, dimension)
-    accepted = accepted_rows(snapshot[dimension.staging_table], verdicts)
-    opened = materialize(staged_versions(accepted, dimension))
-    return verdicts, None if opened.isEmpty() else opened
+def _judged(dimension: Dimension, staged: DataFrame, verdicts: DataFrame) -> _Judged:
+    opened = materialize(staged_versions(accepted_rows(staged, verdicts), dimension))
+    return _Judged(dimension, verdicts, None if opened.isEmpty() else opened)
 
 
-def _rewrite(draft: Draft, star: Star, opened: Mapping[Dimension, DataFrame]) -> None:
-    if not opened:
-        store_facts(draft)
-        return
-    merged = star.merged(opened)
-    histories = {dimension.table: merged[dimension] for dimension in opened}
-    draft.replace_all({**histories, FACT_TABLE: merged.ordered_facts()})
+def _apply(draft: Draft, judged: Sequence[_Judged]) -> None:
+    """Write the changed tables and the verdicts, and move the batches to the archive."""
+    opened = {entry.dimension: entry.opened for entry in judged if entry.opened is not None}
+
+    def rewrite() -> None:
+        merged = published_star(draft).merged(opened)
+        histories = {dimension.table: merged[dimension] for dimension in opened}
+        draft.replace_all({**histories, FACT_TABLE: merged.ordered_facts()})
+
+    writes = [rewrite if opened else partial(store_facts, draft)]
+    if judged:
+        writes.append(partial(_log, draft, union_all(entry.verdicts for entry in judged)))
+    concurrently(draft.spark, writes)
+    for entry in judged:
+        archive_batches(draft, entry.dimension)
 
 
 def _log(draft: Draft, verdicts: DataFrame) -> DataFrame:

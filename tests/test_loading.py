@@ -100,8 +100,9 @@ def test_employees_whose_yearly_pay_does_not_fit_are_set_aside(loaded_store):
     assert sorted(rows(loaded_store[loading.OVERPAID_TABLE], "employee_id")) == [(26,), (27,)]
 
 
-def test_fact_files_are_ordered_by_employee_key_and_year(loaded_store):
-    (folder,) = loaded_store.snapshot().folders(FACT_TABLE)
+@pytest.mark.parametrize("state", ["loaded_store", "merged_store"])
+def test_fact_files_are_ordered_by_employee_key_and_year(request, state):
+    (folder,) = request.getfixturevalue(state).snapshot().folders(FACT_TABLE)
     files = [pq.read_table(path).to_pylist() for path in Path(folder).glob("*.parquet")]
     orders = [[(row[EMPLOYEE.surrogate_key], row["year"]) for row in file] for file in files]
     assert any(orders) and all(order == sorted(order) for order in orders)
