@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from paystar import warehouse
 from paystar.functions.dates import moment
@@ -19,10 +20,11 @@ from paystar.session import spark_session
 from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.csv_files import CsvInputs, read_lines
 from paystar.sources.folders import materialize
-from paystar.sources.inbox import stream_table
+from paystar.sources.inbox import stream_lines, stream_table
 from paystar.sources.inputs import Inputs
 from paystar.sources.json_records import export_json
 from paystar.sources.store import Store
+from paystar.streaming.files import load_lines
 from paystar.streaming.history import follow_employees
 from paystar.warehouse.full_run import STAGES, phase_totals
 from paystar.warehouse.loading import LINE_ACCOUNT_TABLE
@@ -53,6 +55,10 @@ REPORTS = {
 _REPORT_NUMBERS = ("year", "from_year", "to_year", "top", "department_id", "employee_id")
 _DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
 _SHOWN_ROWS = 50
+_TIME = {"type": datetime.fromisoformat, "required": True, "help": "UTC, such as 2026-01-01"}
+
+_Job = Callable[[Store, Namespace], None]
+_AddCommand = Callable[[str, _Job], ArgumentParser]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -100,8 +106,13 @@ def _merge(store: Store, args: Namespace) -> None:
 def _follow(store: Store, args: Namespace) -> None:
     """Apply employee changes continuously as Parquet files land in a folder."""
     writer = follow_employees(stream_table(store.spark, args.inbox, EMPLOYEE.staging_table), store)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    _keep_running(writer, args.every)
+
+
+def _follow_files(store: Store, args: Namespace) -> None:
+    """Collect clean employee records continuously as CSV files land in a folder."""
+    lines, settings = stream_lines(store.spark, args.inbox), warehouse.settings_of(store.snapshot())
+    _keep_running(load_lines(lines, f"{store.root}/landed_records", settings), args.every)
 
 
 def _report(store: Store, args: Namespace) -> None:
@@ -157,19 +168,24 @@ def _compact(store: Store, _: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("paystar", description="An HR pay warehouse on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    time = datetime.fromisoformat
 
-    def command(name: str, job: Callable[[Store, Namespace], None]) -> ArgumentParser:
+    def command(name: str, job: _Job) -> ArgumentParser:
         subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         subparser.add_argument("warehouse", help="folder of the warehouse")
         subparser.set_defaults(job=job)
         return subparser
 
+    for add_commands in (_add_loading, _add_changing, _add_reading, _add_upkeep):
+        add_commands(command)
+    return parser
+
+
+def _add_loading(command: _AddCommand) -> None:
     run = command("run", _run)
     for loading in (run, command("load", _load)):
         loading.add_argument("inputs", help="folder of the input tables")
         loading.add_argument("--csv", action="store_true", help="the extracts are CSV, not Parquet")
-        loading.add_argument("--loaded-at", type=time, required=True, help="UTC, as 2026-01-01")
+        loading.add_argument("--loaded-at", **_TIME)
         loading.add_argument("--mail-domain", default=DEFAULT_SETTINGS.mail_domain)
         loading.add_argument("--phone-prefix", default=DEFAULT_SETTINGS.phone_prefix)
         loading.add_argument("--first-year", type=int, default=DEFAULT_SETTINGS.first_year)
@@ -177,20 +193,21 @@ def _parser() -> ArgumentParser:
     run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
     run.add_argument("--start-over", action="store_true", help="do not continue an earlier run")
 
+
+def _add_changing(command: _AddCommand) -> None:
     stage = command("stage", _stage)
     stage.add_argument("dimension", choices=_DIMENSIONS)
     stage.add_argument("path")
-
     stage_files = command("stage-files", _stage_files)
     stage_files.add_argument("path")
-    stage_files.add_argument("--batch-at", type=time, required=True)
-
+    stage_files.add_argument("--batch-at", **_TIME)
     command("merge", _merge).add_argument("--only", nargs="+", choices=_DIMENSIONS)
+    for following in (command("follow", _follow), command("follow-files", _follow_files)):
+        following.add_argument("inbox")
+        following.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
 
-    follow = command("follow", _follow)
-    follow.add_argument("inbox")
-    follow.add_argument("--every", help="as '1 minute'; without it, catch up and stop")
 
+def _add_reading(command: _AddCommand) -> None:
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     for name in _REPORT_NUMBERS:
@@ -202,13 +219,13 @@ def _parser() -> ArgumentParser:
     for reading in (report, sql, command("check", _check)):
         reading.add_argument("--version", type=int, help="read an earlier published version")
 
+
+def _add_upkeep(command: _AddCommand) -> None:
     append_years = command("append-years", _append_years)
     append_years.add_argument("through_year", type=int)
     for making in (append_years, command("rebuild-facts", _rebuild_facts)):
-        making.add_argument("--effective-at", type=time, required=True)
-
+        making.add_argument("--effective-at", **_TIME)
     command("compact", _compact)
-    return parser
 
 
 def _source(store: Store, args: Namespace) -> warehouse.DerivedWarehouse:
@@ -219,5 +236,10 @@ def _source(store: Store, args: Namespace) -> warehouse.DerivedWarehouse:
     return warehouse.DerivedWarehouse(inputs, settings)
 
 
+def _keep_running(writer: DataStreamWriter, every: str | None) -> None:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

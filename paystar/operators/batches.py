@@ -101,13 +101,10 @@ def _shared_rows(staged: DataFrame, history: DataFrame, dimension: Dimension) ->
     """How many rows of each batch an ``earlier`` one offered too. Versions count as the first."""
     values = list(dimension.business_columns)
     versions = history.selectExpr(*values).withColumn("batch_at", moment(_BEFORE_ANY_BATCH))
-    offers = staged.selectExpr(*values, "batch_at").union(versions).groupBy(
-        *values, "batch_at"
-    ).count()
-    before = Window.partitionBy(*values).orderBy("batch_at").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    repeats = offers.withColumn("earlier", F.collect_list("batch_at").over(before))
+    offers = staged.selectExpr(*values, "batch_at").union(versions)
+    in_time = Window.partitionBy(*values).orderBy("batch_at")
+    earlier = F.collect_list("batch_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    repeats = offers.groupBy(*values, "batch_at").count().withColumn("earlier", earlier)
     return (
         repeats.selectExpr("batch_at", "explode(earlier) AS earlier", "count")
         .groupBy("batch_at", "earlier")

@@ -101,6 +101,7 @@ def merge_batch_by_batch(store: Store, midway: Callable[[datetime], None] | None
     for batch_at, accepted in sorted(verdicts.select("batch_at", "accepted").collect()):
         this_batch = F.col("batch_at") == moment(batch_at)
         with store.publishing("merge_batch") as draft:
+            store_facts(draft)
             writes = [partial(_log, draft, verdicts.where(this_batch))]
             if accepted:
                 batch = draft[EMPLOYEE.staging_table].where(this_batch)
@@ -172,7 +173,6 @@ def _log(draft: Draft, verdicts: DataFrame) -> DataFrame:
 def _patch_employees(
     draft: Draft, batch: DataFrame, batch_at: datetime, midway: Callable[[datetime], None] | None
 ) -> None:
-    store_facts(draft)
     opened = open_versions(batch, EMPLOYEE, moment(batch_at))
     known = of_keys(draft[EMPLOYEE.table], batch, EMPLOYEE)
     draft.upsert(EMPLOYEE.table, merge_versions(known, opened, EMPLOYEE), EMPLOYEE.natural_key)

@@ -7,7 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from paystar import cli
+from paystar import EMPLOYEE, cli, warehouse
+from paystar.schema import FACT_TABLE
+from paystar.streaming.files import loaded_records
+from tests.support import FEB, change, frame, rows
 
 # The company and its people are made up for the test.
 EXTRACTS = {
@@ -26,7 +29,9 @@ def test_load_stage_merge_extend_check_and_export(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     for table, record in EXTRACTS.items():
-        (tmp_path / f"{table}.csv").write_text(f"header\n{record}\n")
+        (tmp_path / f"{table}.csv").write_text(
+            f"header\n{record}\nbroken id{record[record.index(',') :]}\n"
+        )
     delivery = tmp_path / "raise.txt"
     delivery.write_text("header\n" + EXTRACTS["employees"].replace("24000,", "30000,.1"))
 
@@ -35,6 +40,7 @@ def test_load_stage_merge_extend_check_and_export(spark, tmp_path, capsys):
     assert "true" in run("merge")
     run("append-years", 2025, "--effective-at", "2026-01-15")
     run("check")
+    assert "bad_id" in run("sql", "SELECT * FROM unreadable_records WHERE table_name = 'employees'")
     assert "AONE@corp.example" in run("sql", "SELECT email FROM employee_dim")
     folder = run(
         "report", "employee_info", "--employee-id", 100, "--eur", "--json", tmp_path / "out"
@@ -47,6 +53,22 @@ def test_load_stage_merge_extend_check_and_export(spark, tmp_path, capsys):
     assert record["total_compensation"] == pytest.approx(12 * 30_000 * 1.1 * 0.86)
 
 
+def test_streams_catch_up_and_stop(spark, store, awkward, tmp_path):
+    warehouse.seed(store, awkward)
+    changes, lines = tmp_path / "changes", tmp_path / "lines"
+    frame(spark, EMPLOYEE.staging_table, [change(60, FEB)]).write.parquet(str(changes))
+    lines.mkdir()
+    (lines / "office.csv").write_text("header\n" + EXTRACTS["employees"])
+
+    cli.main(["follow", store.root, str(changes)], spark)
+    cli.main(["follow-files", store.root, str(lines)], spark)
+    cli.main(["compact", store.root], spark)
+    cli.main(["rebuild-facts", store.root, "--effective-at", "2026-03-01"], spark)
+
+    assert store[FACT_TABLE].where("employee_id = 60").count() == 3
+    assert rows(loaded_records(spark, f"{store.root}/landed_records"), "employee_id") == [(100,)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [(["year_roster"], "year"), (["average_salary_all_years", "--top", "3"], "top")],
