@@ -7,12 +7,20 @@ its job reports sizes and digests, by which two runs can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.llm import byte_bpe
+from paystar.llm.approximate_search import nearest_by_cosine
+from paystar.llm.credentials import find_credentials
+from paystar.llm.exact_search import top_inner_products
+from paystar.llm.html_text import extract_main_text
+from paystar.llm.language import identify_languages, train_language_model
+from paystar.llm.mixing import mix_sources, word_count
 from paystar.llm.near_duplicates import group_near_duplicates
 from paystar.llm.repeated_passages import remove_repeated_passages
+from paystar.llm.warc import read_warc, write_warc
+from paystar.sources.folders import materialize, new_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -38,13 +46,84 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest integer inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings, embeddings.where("vec_id % 20 = 0"), 20)
+
+
+def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the 5 nearest others that the hash tables find."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_by_cosine(embeddings, embeddings.where("vec_id % 50 = 0"), 5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document. A quarter is held out, to measure the accuracy."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    model = train_language_model(docs.where("NOT held_out"))
+    predicted = identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return predicted.drop("text")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a more even mix of the sources draws, how often, and in which order."""
+    docs = read_table(spark, data_dir, "documents")
+    sizes = docs.select("doc_id", "source", word_count("text").alias("n_tokens"))
+    return mix_sources(materialize(sizes), tokens=F.col("n_tokens"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages).select("page_id", "url", "text", n_chars)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages, by default in a new shared folder, and list the records as read back."""
+    folder = folder or new_folder(spark, "archive")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the unlinked spans."""
+    spans = F.col("spans")
+    base = F.filter(spans, lambda span: ~span["linked"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(base, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def listed(some: Column) -> Column:
+        names = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(names, ",")
+
+    return find_credentials(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
-    vocabulary = byte_bpe.read_vocabulary(VOCABULARY_FILE)
+    return tokens_with_digests(read_table(spark, data_dir, "documents")).drop("token_ids")
+
+
+def tokens_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's ``token_ids``, after their number and the digests that vouch for them."""
+    vocabulary = byte_bpe.read_vocabulary(VOCABULARY_FILE, tokenizer_dir)
     little_endian = [rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces))]
-    return byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return byte_bpe.encode(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(byte_bpe.concatenate_pieces("token_ids", little_endian), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        "token_ids",
     )
