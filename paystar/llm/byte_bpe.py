@@ -8,27 +8,31 @@ the words are put back in the order of the texts.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import zlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache, partial
-from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm import arrays
-from paystar.llm.frames import constant, id_and_text, spread
+from paystar.llm.frames import constant, id_and_text, in_tasks_of
 
 # How the public byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 2 << 20
+# The more text a task sees, the more of its words it has merged already.
+_TASK_BYTES = 128 << 20
+# Longer words count as several towards what a task may remember.
+_WORD_BYTES = 32
 _MERGES_PER_MAP = 2
 
 
@@ -80,14 +84,15 @@ def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
-    remembered_words: int = 1_000_000,
+    remembered_words: int = 2_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of the whole text, for each input row.
 
-    A null or empty text has no tokens, and the names of special tokens are ordinary text. Null and
-    repeated ids are passed through. Words of any length are merged whole.
+    ``ids_sha256`` is the digest of the ids as a training file holds them, in four little-endian
+    bytes each. A null or empty text has no tokens, and the names of special tokens are ordinary
+    text. Null and repeated ids are passed through. Words of any length are merged whole.
 
     Args:
         docs: The documents. Other columns than the two named are ignored.
@@ -97,29 +102,29 @@ def encode(
         id_col: The integer id.
         text_col: The text.
     """
-    blocks = spread(id_and_text(docs, id_col, text_col)).mapInArrow(
+    blocks = in_tasks_of(id_and_text(docs, id_col, text_col), _TASK_BYTES).mapInArrow(
         partial(_number_words, vocabulary.split_pattern, remembered_words),
         "known_words long, new_words array<array<smallint>>, documents binary",
     )
     merged = blocks.withColumn("new_words", F.transform("new_words", _MergeFold(vocabulary).ids))
-    return merged.mapInArrow(_spell_documents, "doc_id long, token_ids array<int>")
+    return merged.mapInArrow(
+        _spell_documents, "doc_id long, token_ids array<int>, ids_sha256 string"
+    )
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; null if it is null or holds an unknown id."""
-    return concatenate_pieces(token_ids, vocabulary.pieces)
-
-
-def concatenate_pieces(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    """``pieces[id]`` for each id, end to end; null if an id is null or has no piece."""
-    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    encoded = [base64.b64encode(piece).decode() for piece in vocabulary.pieces]
     # Only strings can be joined in linear time. The casts neither check nor change their bytes.
-    found = F.transform(token_ids, lambda token: F.get(table.cast("array<string>"), token))
-
-    def join(parts: Column) -> Column:
-        return F.when(~F.exists(parts, F.isnull), F.array_join(parts, "").cast("binary"))
-
-    return F.transform(F.array(found), join)[0]
+    table = constant(encoded, "array<binary>").cast("array<string>")
+    pieces = F.transform(token_ids, lambda token: F.get(table, token))
+    # The search for -1 is null if any id is, and then no branch is taken.
+    known = (
+        ~F.array_contains(token_ids, -1)
+        & (F.zeroifnull(F.array_min(token_ids)) >= 0)
+        & (F.zeroifnull(F.array_max(token_ids)) < len(encoded))
+    )
+    return F.when(known, F.array_join(pieces, "").cast("binary"))
 
 
 class _MergeFold:
@@ -189,29 +194,40 @@ def _number_words(
     split_pattern: str, remembered_words: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row for each block of texts: the words not seen before, and the texts as word numbers."""
-    split = regex.compile(split_pattern).findall
-    numbers = defaultdict(count().__next__)
+    split = partial(regex.compile(split_pattern).findall, concurrent=False)
+    known = pa.array([], pa.large_string())
     for block in arrays.slices_by_size(batches, "text", _BLOCK_BYTES):
-        if len(numbers) > remembered_words:
-            numbers = defaultdict(count().__next__)
-        known = len(numbers)
+        if len(known) > remembered_words or known.nbytes > _WORD_BYTES * remembered_words:
+            known = known[:0]
         texts = [
-            np.fromiter(map(numbers.__getitem__, split(text.decode(errors="replace"))), np.int32)
+            pa.array(split(text.decode(errors="replace")), known.type)
             for text in block["text"].to_pylist()
         ]
-        new = [word.encode() for word in islice(reversed(numbers), len(numbers) - known)][::-1]
-        new_words = pa.ListArray.from_arrays(
-            arrays.offsets_of([len(word) for word in new]).astype(np.int32),
-            np.frombuffer(b"".join(new), np.uint8).astype(np.int16),
-        )
-        documents = {"doc_id": block["doc_id"], "words": pa.array(texts, pa.list_(pa.int32()))}
+        words = pa.concat_arrays(texts).dictionary_encode()
+        places = pc.index_in(known, words.dictionary)
+        numbers = np.full(len(words.dictionary), -1, np.int32)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = words.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(known) + np.arange(len(new))
+        numbered = _lists([len(text) for text in texts], numbers[words.indices.to_numpy()])
+        documents = pa.record_batch({"doc_id": block["doc_id"], "words": numbered})
         yield pa.record_batch(
             {
-                "known_words": [known],
-                "new_words": pa.ListArray.from_arrays([0, len(new)], new_words),
-                "documents": [arrays.pack_rows(pa.record_batch(documents))],
+                "known_words": [len(known)],
+                "new_words": _lists([len(new)], _byte_arrays(new)),
+                "documents": [arrays.pack_rows(documents)],
             }
         )
+        known = pa.concat_arrays([known, new])
+
+
+def _byte_arrays(words: pa.Array) -> pa.ListArray:
+    joined = b"".join(words.cast(pa.large_binary()).to_pylist())
+    return _lists(pc.binary_length(words).to_numpy(), np.frombuffer(joined, np.uint8).astype("i2"))
+
+
+def _lists(lengths: Sequence[int], values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(arrays.offsets_of(lengths).astype(np.int32), values)
 
 
 def _spell_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,4 +244,8 @@ def _spell_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             spelled = ids_of_words.take(documents["words"].values)
             offsets = spelled.offsets.take(documents["words"].offsets)
             token_ids = pa.ListArray.from_arrays(offsets, spelled.values)
-            yield pa.record_batch({"doc_id": documents["doc_id"], "token_ids": token_ids})
+            texts = np.split(spelled.values.to_numpy().astype("<u4"), offsets.to_numpy()[1:-1])
+            digests = [hashlib.sha256(ids).hexdigest() for ids in texts]
+            yield pa.record_batch(
+                {"doc_id": documents["doc_id"], "token_ids": token_ids, "ids_sha256": digests}
+            )

@@ -12,6 +12,7 @@ from paystar.sources.folders import materialize
 
 # Spark cuts files into splits of at least this size, so less input leaves cores without a task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_MAX_PARTITIONS = 2**31 - 1
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -52,8 +53,15 @@ def constant(value: list | dict, data_type: str) -> Column:
 def spread(rows: DataFrame) -> DataFrame:
     """The same rows, dealt over all cores if they are too few for a file split on each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimate < cores * _SMALLEST_SPLIT_BYTES else rows
+    is_small = _estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
+
+
+def in_tasks_of(rows: DataFrame, size: int) -> DataFrame:
+    """The same rows, with partitions joined to about ``size`` bytes while every core keeps one."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = min(_estimated_bytes(rows) // (cores * size) + 1, _MAX_PARTITIONS // cores)
+    return spread(rows).coalesce(waves * cores)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -66,3 +74,9 @@ def settle(rows: DataFrame) -> DataFrame:
     gc.collect()
     rows.sparkSession._jvm.System.gc()
     return written
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size of the files and other sources that the rows come from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))

@@ -119,11 +119,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, after their number and the digests that vouch for them."""
     vocabulary = byte_bpe.read_vocabulary(VOCABULARY_FILE, tokenizer_dir)
-    little_endian = [rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces))]
     return byte_bpe.encode(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.concatenate_pieces("token_ids", little_endian), 256).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2(byte_bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
         "token_ids",
     )

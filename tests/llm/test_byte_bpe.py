@@ -37,10 +37,15 @@ def tokenizer(vocabulary):
     )
 
 
+def ids_by_document(encoded):
+    return dict(encoded.select("doc_id", "token_ids").collect())
+
+
 def test_lower_ranks_merge_first_and_from_the_left(spark):
     vocabulary = byte_bpe.Vocabulary([*SINGLE_BYTES, b"bc", b"ab", b"aa", b"abc"])
-    encoded = byte_bpe.encode(documents(spark, enumerate(["abc", "aaa", "abab", "aab"])), vocabulary)
-    assert dict(encoded.collect()) == {0: [259], 1: [258, 97], 2: [257, 257], 3: [97, 257]}
+    docs = documents(spark, enumerate(["abc", "aaa", "abab", "aab"]))
+    encoded = byte_bpe.encode(docs, vocabulary)
+    assert ids_by_document(encoded) == {0: [259], 1: [258, 97], 2: [257, 257], 3: [97, 257]}
     assert "aggregate(" in plan_of(encoded)
 
 
@@ -50,8 +55,8 @@ def test_odd_rows_and_every_piece_encode_as_in_tiktoken_and_decode_again(spark,
     every_piece = "\n".join(piece.decode(errors="ignore") for piece in vocabulary.pieces)
     rows = [*enumerate([*ODD_TEXTS, every_piece]), (3, "a"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows), "token_ids", "documents", "new_words")
-    result = byte_bpe.encode(docs, vocabulary).withColumn(
-        "decoded", byte_bpe.decode("token_ids", vocabulary)
+    result = byte_bpe.encode(docs, vocabulary).select(
+        "doc_id", "token_ids", byte_bpe.decode("token_ids", vocabulary)
     )
     encode = tokenizer(vocabulary).encode_ordinary
     assert Counter((row[0], tuple(row[1]), bytes(row[2])) for row in result.collect()) == Counter(
@@ -60,13 +65,13 @@ def test_odd_rows_and_every_piece_encode_as_in_tiktoken_and_decode_again(spark,
 
 
 @pytest.mark.parametrize("remembered_words", [10, 1_000_000])
-def test_words_are_remembered_or_forgotten_between_blocks(spark, remembered_words):
+def test_words_are_remembered_or_forgotten_between_blocks(spark, monkeypatch, remembered_words):
+    monkeypatch.setattr(byte_bpe, "_BLOCK_BYTES", 500)
     vocabulary = byte_bpe.read_vocabulary(queries.VOCABULARY_FILE)
-    rows = [(seed, prose(seed, 60_000)) for seed in range(7)]
-    docs = documents(spark, rows).coalesce(1)
-    encoded = dict(byte_bpe.encode(docs, vocabulary, remembered_words=remembered_words).collect())
+    rows = [(seed, prose(seed % 150, seed % 50)) for seed in range(300)]
+    encoded = byte_bpe.encode(documents(spark, rows), vocabulary, remembered_words=remembered_words)
     encode = tokenizer(vocabulary).encode_ordinary
-    assert encoded == {doc_id: encode(text) for doc_id, text in rows}
+    assert ids_by_document(encoded) == {doc_id: encode(text) for doc_id, text in rows}
 
 
 def test_unknown_ids_decode_to_null_and_part_of_a_character_to_its_bytes(spark):
