@@ -8,6 +8,7 @@ Escalera and others, 2008). Codewords differ in half their bits, so a few wrong
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -18,7 +19,8 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.llm.frames import constant, spread, utf8
+from paystar.llm.frames import spread, utf8
+from paystar.sources.folders import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -30,6 +32,8 @@ _HASH_MULTIPLIER = np.uint32(2654435761)
 _FEATURE = np.dtype([("index", "<u2"), ("value", "<f2")])
 _LETTER = r"\p{L}"
 _EXHAUSTIVE_UP_TO = 6
+# Up to this rank, Spark cuts every group within each task before it shuffles.
+_EARLY_RANK_LIMIT = 1_000
 _EPOCHS = 4
 _LEARNING_RATE = 2.0
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
@@ -67,7 +71,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the classifiers on at most ``max_examples`` whole texts, shared equally by the languages.
 
-    The examples are those whose texts have the lowest hashes, so neither order nor partitioning
+    The examples are chosen by the hashes of their texts, so neither order nor partitioning
     matters, and copies count once. Rows without a label or without a letter teach nothing; with no
     other rows, the model knows no language. Only the examples' sparse features are collected.
 
@@ -78,10 +82,10 @@ def train_language_model(
         F.col(label_col).cast("string").alias("label"), F.col(text_col).cast("string").alias("text")
     ).where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    languages, cutoffs = _sampling_cutoffs(labelled, max_examples)
-    sample = labelled.where(F.col("draw") <= constant(cutoffs, "map<string, long>")[F.col("label")])
+    sample = labelled.join(_lowest_draws(labelled, max_examples), ["label", "draw"], "left_semi")
     sample = sample.dropDuplicates(["label", "draw"]).withColumn("text", utf8("text"))
     rows = sample.mapInArrow(_featurize, "draw long, label string, features binary").collect()
+    languages = sorted({row.label for row in rows})
     examples = [
         (languages.index(row.label), np.frombuffer(row.features, _FEATURE)) for row in sorted(rows)
     ]
@@ -137,18 +141,17 @@ def ngram_features(text: bytes) -> np.ndarray:
     return features
 
 
-def _sampling_cutoffs(labelled: DataFrame, max_examples: int) -> tuple[list[str], dict[str, int]]:
-    """The labels, and for each the highest hash among its examples."""
-    lowest_first = Window.partitionBy("label").orderBy("draw")
-    draws = labelled.select("label", "draw").distinct()
-    draws = draws.withColumn("place", F.row_number().over(lowest_first))
-    by_label = draws.where(F.col("place") <= max_examples).groupBy("label")
-    most = min(MAX_LANGUAGES, max_examples)
-    lowest = dict(by_label.agg(F.sort_array(F.collect_list("draw"))).take(most + 1))
-    if len(lowest) > most:
+def _lowest_draws(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """The label and hash of each example. There are at most ``max_examples`` to broadcast."""
+    draws = materialize(labelled.select("label", "draw").distinct())
+    languages, most = draws.select("label").distinct().count(), min(MAX_LANGUAGES, max_examples)
+    if languages > most:
         raise ValueError(f"cannot learn more than {most} languages")
-    quota = max_examples // max(len(lowest), 1)
-    return sorted(lowest), {label: draws[:quota][-1] for label, draws in lowest.items()}
+    quota = max_examples // max(languages, 1)
+    stripes = math.ceil(quota / _EARLY_RANK_LIMIT)
+    in_stripe = Window.partitionBy("label", F.pmod("draw", F.lit(stripes))).orderBy("draw")
+    ranked = draws.withColumn("place", F.row_number().over(in_stripe))
+    return F.broadcast(ranked.where(F.col("place") <= quota // stripes))
 
 
 def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,7 +44,8 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_unreliable_ones():
 
 @pytest.mark.parametrize("languages", [1, 2, 4, 12])
 def test_held_out_texts_get_their_language(spark, languages):
-    model = language.train_language_model(spark.createDataFrame(corpus(languages, range(30)), SCHEMA))
+    seen = spark.createDataFrame(corpus(languages, range(30)), SCHEMA)
+    model = language.train_language_model(seen)
     unseen = spark.createDataFrame(corpus(languages, range(100, 120)), SCHEMA)
     rows = language.identify_languages(unseen, model).collect()
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in rows)
