@@ -6,7 +6,8 @@ groups are what comparing everything within each bucket would give, without list
 1. Each node is compared with the first of each of its buckets. That joins a family of near copies,
    however large, in work proportional to its size.
 2. In a bucket that still spans several groups, the nodes outside its largest group are compared
-   with the rest.
+   with the rest. Where those are many, as when a common passage fills a bucket, their shingles are
+   counted first, and a node that shares too few with other groups to be linked is left out.
 
 Both steps cut their work into *tiles* of bounded size. A tile is first screened on sketches alone;
 texts are fetched only for what remains, and every link is confirmed on them.
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ TILE_SHINGLES = 250_000
 
 # What a node weighs in a tile beyond its shingles, which bounds the number of short texts there.
 _NODE_WEIGHT = 1_000
+# With outsiders for more tiles than this, counting shingles is cheaper than comparing them all.
+_CROWDED_SHARES = 3
 
 
 def group_near_duplicates(
@@ -94,8 +98,14 @@ def _grouped(
 
     stars = _star_tiles(buckets, tile_shingles // 8)
     families = connected_components(_links(stars, candidates, similarity))
-    leftovers = _leftover_tiles(buckets, families, tile_shingles)
-    mergers = connected_components(_links(leftovers, candidates, similarity))
+    # The first node of a bucket has now met all others in it.
+    unsettled = buckets.where("size > 2 AND node != pivot").withColumn("component", F.col("node"))
+    mixed = _mixed_buckets(_follow(unsettled, families), tile_shingles)
+    crowded = mixed.where(F.col("probe_shares") > _CROWDED_SHARES)
+    if not crowded.isEmpty():
+        loners = settle(_loners(crowded, candidates, similarity))
+        mixed = _mixed_buckets(mixed.join(loners, "node", "left_anti"), tile_shingles)
+    mergers = connected_components(_links(_outsider_tiles(mixed), candidates, similarity))
 
     labelled = nodes.select("digest", "doc_id", F.col("node").alias("component"))
     labelled = materialize(_follow(_follow(labelled, families), mergers))
@@ -128,8 +138,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _distinct_texts(sketches: DataFrame) -> DataFrame:
     """A numbered node for each text that can be linked, with the smallest id that has it."""
     by_text = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
-    nodes = by_text.agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "registers")))
-    return nodes.withColumn("node", F.monotonically_increasing_id())
+    least = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "registers")]
+    return by_text.agg(*least).withColumn("node", F.monotonically_increasing_id())
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,13 +176,13 @@ def _star_tiles(buckets: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _leftover_tiles(buckets: DataFrame, families: DataFrame, capacity: int) -> DataFrame:
-    """Tiles in which a share of a bucket's outsiders probes a share of all its members.
+def _mixed_buckets(members: DataFrame, capacity: int) -> DataFrame:
+    """The members of buckets that span several groups. An ``outsider`` is not in the largest.
 
-    The first node has met everyone already. Outsiders are those not in the largest family.
+    ``shares`` says into how many tiles all members of the bucket fit, and ``probe_shares`` into how
+    many its outsiders do.
     """
-    members = buckets.where("size > 2 AND node != pivot").withColumn("component", F.col("node"))
-    members = materialize(_follow(members.drop("pivot", "size"), families))
+    members = materialize(members.select("bucket", "band", "node", "weight", "component"))
     present = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     mixed = present.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
@@ -180,7 +190,27 @@ def _leftover_tiles(buckets: DataFrame, families: DataFrame, capacity: int) -> D
         _shares("weight", capacity).alias("shares"),
     )
     members = lookup(members, mixed.where("probe_shares > 0"), "bucket")
-    members = members.withColumn("outsider", F.expr("component != largest"))
+    return materialize(members.withColumn("outsider", F.expr("component != largest")))
+
+
+def _loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The outsiders of whose shingles all other groups together hold less than a link takes."""
+
+    @F.arrow_udf("array<long>")
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        hashes = [similarity.shingle_hashes(text.as_py()).view(np.int64) for text in texts]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    nodes = members.groupBy("node", "component").agg(F.max("outsider").alias("outsider"))
+    shingles = nodes.join(candidates, "node").withColumn("shingle", F.explode(shingles_of("text")))
+    owners = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
+    marked = lookup(shingles.where("outsider"), owners.where("shared"), "shingle", how="left")
+    too_few = F.expr(f"100 * count(shared) < {similarity.min_percent} * count(*) AS too_few")
+    return marked.groupBy("node").agg(too_few).where("too_few")
+
+
+def _outsider_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which a share of a bucket's outsiders probes a share of all its members."""
     probes = members.where("outsider").withColumns(
         {"probe": F.lit(True), "row": _own_share("probe_shares")}
     )

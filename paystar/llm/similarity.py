@@ -44,14 +44,18 @@ class Similarity:
         if not 0 < self.min_percent <= 100:
             raise ValueError("min_percent must be between 1 and 100")
 
-    def sketch(self, text: bytes) -> tuple[int, bytes]:
-        """The number of distinct shingles in a text, and their registers."""
+    def shingle_hashes(self, text: bytes) -> np.ndarray:
+        """A 64-bit hash for each distinct shingle of a text."""
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
         shingles = words
         for offset in range(1, min(self.shingle_words, len(words))):
             shingles = shingles[:-1] * GOLDEN_GAMMA + words[offset:]
         shingles.sort()
-        shingles = shingles[run_starts(shingles)]
+        return shingles[run_starts(shingles)]
+
+    def sketch(self, text: bytes) -> tuple[int, bytes]:
+        """The number of distinct shingles in a text, and their registers."""
+        shingles = self.shingle_hashes(text)
         registers = np.zeros(self.bands * self.band_registers, set_sketch.REGISTER)
         for first in range(0, len(shingles), _SHINGLES_PER_SKETCH):
             part = set_sketch.sketch(shingles[first : first + _SHINGLES_PER_SKETCH], len(registers))
@@ -71,8 +75,8 @@ class Similarity:
             np.array([row[name] for row in members])
             for name in ("node", "component", "n_shingles", "outsider")
         )
-        registers = np.frombuffer(b"".join(row["registers"] for row in members), set_sketch.REGISTER)
-        registers = registers.reshape(len(members), -1)
+        packed = b"".join(row["registers"] for row in members)
+        registers = np.frombuffer(packed, set_sketch.REGISTER).reshape(len(members), -1)
         earlier = self._bands(registers)[:, : tile[0]["band"]]
         needed = np.zeros(len(members), bool)
         for probe in (row for row in tile if row["probe"]):
@@ -96,8 +100,8 @@ class Similarity:
 
         A pair is skipped once other links have joined its components.
         """
-        numbers = defaultdict(count().__next__)
-        sets = {row["node"]: set(map(numbers.__getitem__, self._shingles(row["text"]))) for row in tile}
+        number_of = defaultdict(count().__next__).__getitem__
+        sets = {row["node"]: set(map(number_of, self._shingles(row["text"]))) for row in tile}
         components = {row["node"]: row["component"] for row in tile}
         for row in tile:
             own = sets[row["node"]]

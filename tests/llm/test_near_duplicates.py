@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from paystar.llm import queries, set_sketch
+from paystar.llm import near_duplicates, queries, set_sketch
 from paystar.llm.components import connected_components
 from paystar.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.support import documents, prose, with_clashing_columns, words
@@ -122,6 +122,23 @@ def test_odd_rows_give_the_brute_force_groups(spark, options):
     assert {(2, 75, 1, False), (3, 70, 3, True), (50, 76, 31, False)} <= set(result)
 
 
+def test_a_common_passage_fills_buckets_but_no_tiles_and_hides_no_link(spark, monkeypatch):
+    passage, tiled = prose(0, 70), []
+    rows = [(n, f"{passage} {prose(n, 30)}") for n in range(1, 600)]
+    rows += [(600 + n, f"{passage} {prose(600 + n, 3 + n)}") for n in range(30)]
+    rows += [(700 + n, f"{rows[n][1]} twin") for n in range(50)]
+    make_tiles = near_duplicates._outsider_tiles
+
+    def count_and_make_tiles(members):
+        tiled.append(members.select("node").distinct().count())
+        return make_tiles(members)
+
+    monkeypatch.setattr(near_duplicates, "_outsider_tiles", count_and_make_tiles)
+    result = group_near_duplicates(documents(spark, rows), tile_shingles=4_000)
+    assert Counter(map(tuple, result.collect())) == brute_force(rows)
+    assert tiled[0] < 150
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(2, text), (2, text), (3, f"{text} more"), (4, None), (5, None), (None, text)]
