@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-cookies" do not say what the element itself is.
+_ABOUT_SOMETHING_ELSE = re.compile(r"\b(?:has|no|with|without|category|tag)[-_][\w-]*")
 _INVISIBLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 # A number this long is no character, and Python refuses to convert the very longest.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -50,18 +52,25 @@ class Element:
     parent: Element | None
     first: int
     end: int = 0
+    names: str = ""
     is_furniture: bool = False
     is_content: bool = False
     is_hidden: bool = False
     is_link: bool = False
     container: Element | None = None
 
+    @property
+    def places(self) -> range:
+        """The places of its blocks in the page."""
+        return range(self.first, self.end)
+
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text between block-level tags, and the share of it that is inside links."""
+    """A run of text between block-level tags, its links, and the share of it inside them."""
 
     text: str
+    links: int
     link_density: float
     container: Element
 
@@ -79,7 +88,7 @@ class Page:
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self._open, self._open_tags = root, Counter()
-        self._pieces, self._link_chars, self._after_break = [], 0, False
+        self._pieces, self._link_lengths, self._after_break = [], [], False
         self._read(html)
         while self._open is not root:
             self._close(self._open.tag)
@@ -108,7 +117,7 @@ class Page:
         self._pieces.append(text)
         self._after_break = self._after_break and text.isspace()
         if self._open.is_link:
-            self._link_chars += len(" ".join(text.split()))
+            self._link_lengths.append(len(" ".join(text.split())))
 
     def _line_break(self) -> None:
         """One break is white space, and two in a row part paragraphs."""
@@ -129,8 +138,9 @@ class Page:
         if tag in _EMPTY or (inline and tag != "a" and attributes.endswith("/")):
             return
         parent = self._open
-        words, hidden = _hints(attributes) if attributes else (frozenset(), False)
-        element = Element(tag, parent, len(self.blocks))
+        names, hidden = _hints(attributes) if attributes else ("", False)
+        words = {word.lower() for word in _NAME_PART.findall(names)}
+        element = Element(tag, parent, len(self.blocks), names=names)
         element.is_hidden = parent.is_hidden or hidden or tag in _NOT_READ
         element.is_furniture = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
         element.is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
@@ -154,13 +164,14 @@ class Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._link_chars / len(text), self._open.container))
-        self._pieces, self._link_chars, self._after_break = [], 0, False
+            links, density = len(self._link_lengths), sum(self._link_lengths) / len(text)
+            self.blocks.append(Block(text, links, density, self._open.container))
+        self._pieces, self._link_lengths, self._after_break = [], [], False
 
 
-def _hints(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+def _hints(attributes: str) -> tuple[str, bool]:
+    """The names that an element is given, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return frozenset(word.lower() for word in _NAME_PART.findall(names)), hidden
+    return _ABOUT_SOMETHING_ELSE.sub("", names).strip(), hidden

@@ -8,9 +8,11 @@ neighbours, so that its headline and closing line stay and what surrounds it doe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,10 +33,21 @@ STOP_WORDS = frozenset(
     al como con del el la las lo los más no para pero por su sus una y
     """.split()
 )
-_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+# Headings that announce what readers wrote, in the same languages.
+_THREAD_HEADING = re.compile(
+    r"(\d+ |reader |leave a )?(comments?|repl(y|ies)|responses|kommentare?|commentaires?"
+    r"|comentarios?)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
+_SECTION_HEADINGS = frozenset(["h1", "h2", "h3"])
+_HEADINGS = _SECTION_HEADINGS | {"h4", "h5", "h6"}
+_POST_TAGS = frozenset(["article", "div", "li"])
+_BYLINE_CHARS = 50
+_MENU_LINKS = 3
 _PUNCTUATION = ".,;:!?¡¿\"'()«»“”„"
 
 _GOOD, _NEARLY_GOOD, _UNDECIDED, _BAD = "good", "nearly good", "undecided", "bad"
+_PROSE = (_GOOD, _NEARLY_GOOD)
 
 
 @dataclass(frozen=True)
@@ -117,7 +130,7 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[str], border: str) -> lis
     """The second pass: the blocks that are good, by themselves or by their decided neighbours.
 
     Between a good and a bad neighbour, a heading goes with what follows it. Another block stays if
-    it is in the article or is set like the good one, as the same tag in the same parent.
+    it is in the article or is set like the good one, with its tag, class and parent.
     """
     before = _nearest_decided(blocks, labels, border)
     after = _nearest_decided(blocks[::-1], labels[::-1], border)[::-1]
@@ -147,28 +160,26 @@ def _nearest_decided(
 
 
 def _set_alike(first: Element, second: Element) -> bool:
-    return first.tag == second.tag and first.parent is second.parent
+    return (first.tag, first.names, first.parent) == (second.tag, second.names, second.parent)
 
 
 class _Tally:
-    """The sum of a number for each block, over the page and over any element."""
+    """The sum of a number for each block, over the page and over any run of blocks."""
 
-    def __init__(self, numbers: Sequence[float]) -> None:
-        self._before = [0, *accumulate(numbers)]
+    def __init__(self, numbers: Iterable[float], ignored: Sequence[bool] = ()) -> None:
+        counted = (0 if skip else number for number, skip in zip_longest(numbers, ignored))
+        self._before = [0, *accumulate(counted)]
         self.total = self._before[-1]
 
     def within(self, element: Element) -> float:
         return self._before[element.end] - self._before[element.first]
 
+    def before(self, place: int) -> float:
+        return self._before[place]
 
-def _prose_and_headlines(
-    page: Page, labels: Sequence[str], ignored: Sequence[bool]
-) -> tuple[_Tally, _Tally]:
-    counted = list(zip(page.blocks, labels, ignored))
-    return (
-        _Tally([len(block.text) * (label == _GOOD and not skip) for block, label, skip in counted]),
-        _Tally([block.container.tag == "h1" and not skip for block, _, skip in counted]),
-    )
+
+def _prose_lengths(page: Page, labels: Sequence[str]) -> list[int]:
+    return [len(block.text) * (label in _PROSE) for block, label in zip(page.blocks, labels)]
 
 
 def _furniture(page: Page, labels: Sequence[str]) -> list[bool]:
@@ -177,40 +188,94 @@ def _furniture(page: Page, labels: Sequence[str]) -> list[bool]:
     A mark is not believed on what wraps the headline and most of the prose, such as a form around
     the whole page. The header of an article is part of that article.
     """
-    prose, headlines = _prose_and_headlines(page, labels, [False] * len(labels))
-    depth = [0] * (len(labels) + 1)
+    prose = _Tally(_prose_lengths(page, labels))
+    headlines = _Tally(block.container.tag == "h1" for block in page.blocks)
+
+    def is_believed(element: Element) -> bool:
+        if element.tag == "header":
+            is_title = element.parent.is_content and headlines.within(element)
+            return not (is_title or element.parent.tag == "article")
+        wraps_content = 2 * prose.within(element) > prose.total or element.parent.is_content
+        return not (headlines.within(element) and wraps_content)
+
+    marked = [each.places for each in page.elements if each.is_furniture and is_believed(each)]
+    rest = _Tally(_prose_lengths(page, labels), _covered(marked, len(labels)))
+    threads = [places for places in _threads(page, labels) if rest.before(places.start)]
+    return _covered([*marked, *threads], len(labels))
+
+
+def _threads(page: Page, labels: Sequence[str]) -> Iterator[range]:
+    """What looks like comments, though nothing marks it so.
+
+    That is the rest of an element after a heading that announces them, or an element filled with
+    posts, each a short line that names a writer and then running text.
+    """
+    for place, block in enumerate(page.blocks):
+        if block.container.tag in _HEADINGS and _THREAD_HEADING.fullmatch(block.text):
+            yield range(place, block.container.parent.end or len(labels))
+    prose, posts = _Tally(_prose_lengths(page, labels)), defaultdict(list)
     for element in page.elements:
-        if not element.is_furniture or (element.tag, element.parent.tag) == ("header", "article"):
-            continue
-        wraps_page = 2 * prose.within(element) > prose.total or element.parent.is_content
-        if not (headlines.within(element) and wraps_page):
-            depth[element.first] += 1
-            depth[element.end] -= 1
+        if element.tag in _POST_TAGS and len(element.places) > 1 and prose.within(element):
+            byline, body = page.blocks[element.first : element.first + 2]
+            is_set_apart = byline.links or not _set_alike(byline.container, body.container)
+            is_heading = byline.container.tag in _SECTION_HEADINGS
+            if len(byline.text) < _BYLINE_CHARS and is_set_apart and not is_heading:
+                posts[element.parent].append(len(element.places))
+    for parent, sizes in posts.items():
+        if len(sizes) > 1 and 2 * sum(sizes) > len(parent.places):
+            yield parent.places
+
+
+def _covered(runs: Iterable[range], count: int) -> list[bool]:
+    depth = [0] * (count + 1)
+    for run in runs:
+        depth[run.start] += 1
+        depth[run.stop] -= 1
     return [marks > 0 for marks in accumulate(depth[:-1])]
 
 
 def _article(page: Page, labels: Sequence[str], furniture: Sequence[bool]) -> Element | None:
-    """The element that holds the main text, if the page shows one.
+    """The element that holds the main text: the smallest that shows the first of these signs.
 
-    That is the smallest one around a headline and a fair part of the prose, or an ``article`` with
-    a headline. Failing both, it is the smallest that is marked as content and holds most of the
-    text. A page that is all one container shows none.
+    1. It is the only ``article`` with a headline.
+    2. It holds the headline and a fair part of the prose.
+    3. It is marked as content and holds much of the text.
+    4. Its own paragraphs are most of the prose.
+
+    An unmarked element around the whole page shows nothing.
     """
-    prose, headlines = _prose_and_headlines(page, labels, furniture)
-    unmarked = [not marked for marked in furniture]
-    text = _Tally(
-        [len(block.text) * (1 - block.link_density) * on for block, on in zip(page.blocks, unmarked)]
+    lengths = _prose_lengths(page, labels)
+    prose, own_prose = _Tally(lengths, furniture), Counter()
+    for block, length, skip in zip(page.blocks, lengths, furniture):
+        owner = block.container.parent if len(block.container.places) == 1 else block.container
+        own_prose[owner] += 0 if skip else length
+    text = _Tally((len(each.text) * (1 - each.link_density) for each in page.blocks), furniture)
+    titles = _Tally((block.container.tag == "h1" for block in page.blocks), furniture)
+    headlines = _Tally(_headlines(page, labels), furniture)
+
+    parts = [each for each in page.elements if each.is_content or len(each.places) < len(labels)]
+    articles = [each for each in parts if each.tag == "article" and titles.within(each)]
+    signs = (
+        lambda each: len(articles) == 1 and each is articles[0],
+        lambda each: 0 < headlines.within(each) == headlines.total
+        and 4 * prose.within(each) > prose.total,
+        lambda each: each.is_content and 3 * text.within(each) > 2 * text.total,
+        lambda each: 5 * own_prose[each] > 3 * prose.total,
     )
-    headed = [element for element in page.elements if headlines.within(element)]
-    articles = [element for element in headed if element.tag == "article"]
-    if len(articles) == 1:
-        return articles[0]
-    marked = [element for element in page.elements if element.is_content]
-    choices = [
-        element
-        for element in headed
-        if 3 * prose.within(element) > prose.total
-        and headlines.within(element) == headlines.total
-        and (element.is_content or element.end - element.first < len(labels))
-    ] or [element for element in marked if 3 * text.within(element) > 2 * text.total]
-    return min(choices, key=lambda element: element.end - element.first, default=None)
+    for shows_sign in signs:
+        if found := list(filter(shows_sign, parts)):
+            return min(found, key=lambda each: len(each.places))
+    return None
+
+
+def _headlines(page: Page, labels: Sequence[str]) -> list[bool]:
+    """The ``h1`` blocks that lead into prose.
+
+    One names the site instead if a menu comes between, or any link and then another heading.
+    """
+    found, links, headed = [], _MENU_LINKS, False
+    for block, label in zip(reversed(page.blocks), reversed(labels)):
+        found.append(block.container.tag == "h1" and links < (1 if headed else _MENU_LINKS))
+        links = 0 if label in _PROSE else links + block.links
+        headed = label not in _PROSE and (headed or block.container.tag in _SECTION_HEADINGS)
+    return found[::-1]

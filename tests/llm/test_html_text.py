@@ -20,15 +20,18 @@ def running_text(topic, sentences=3):
     return " ".join([sentence] * sentences)
 
 
-LINES = ["A headline", "Brief.", running_text("first"), "Short.", running_text("second"), "The end."]
+LINES = ["A headline", "Brief.", running_text("first"), "Short.", running_text("second"), "End."]
 ARTICLE = f"<h1>{LINES[0]}</h1>" + "".join(f"<p>{line}</p>" for line in LINES[1:])
 MENU = "<ul><li><a href=/>Home</a><li><a href=/about>About us</a></ul>"
 OTHER = f"<p>{running_text('other thing')}</p>"
+UNDER_H2 = ARTICLE.replace("h1", "h2")
+POST = f"<div><b>Ada</b> wrote:{OTHER}</div>"
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1>{OTHER}</header><nav>{MENU}</nav><main><article>"
     f"{ARTICLE}</article><section>{OTHER * 5}</section></main><aside>{OTHER}</aside><footer>c",
     "class names": f"<div id=topMenu>Menu</div><div class='cookie-notice'>{OTHER}</div>"
-    f"<div class=post>{ARTICLE}<div class=comments>{OTHER * 5}</div></div><div class=footer>c</div>",
+    f"<div class=post>{ARTICLE}<div class=comments>{OTHER * 5}</div></div>"
+    "<div class=footer>c</div>",
     "meaningless names": f"<div class=x1>{MENU}</div><div class=x2>{OTHER}</div>"
     f"<div class=x3>{ARTICLE}</div><div class=x4>{OTHER}</div><div>All rights reserved</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Buy now<tr><td>Imprint</table>",
@@ -36,8 +39,14 @@ LAYOUTS = {
     "header in the article": f"<article><header><h1>{LINES[0]}</h1></header>"
     + "<div class=ad>Buy now</div>".join(f"<p>{line}" for line in LINES[1:])
     + f"<h2>Related</h2>{MENU}<form>{OTHER}</form></article>",
+    "site name as h1": f"<div><div><h1>Site</h1>{MENU}</div><div>{UNDER_H2}</div>"
+    f"<div>{OTHER}</div></div><div>Imprint</div>",
+    "unmarked posts": f"<main>{ARTICLE}<div>{POST * 6}</div></main>",
+    "announced comments": f"<article>{ARTICLE}<h3>12 Comments</h3>{OTHER * 12}</article>",
+    "misleading names": f"<div class='story no-ads tag-cookies'>{UNDER_H2}</div>",
     "teasers": f"<article><h2>Teaser</h2></article><article>{ARTICLE}</article>",
 }
+TAG_SOUP = [*re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS.values())), "<", "'"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -57,7 +66,7 @@ def test_without_markup_hints_short_blocks_follow_their_neighbours():
 
 
 def test_references_spaces_inline_tags_and_what_is_not_shown():
-    page = """<article><p title="a > b">Fish &amp;\n\t chi<b>ps</b> &lt;p&gt; &#x1F600;&nbsp;&amp;lt;
+    page = """<article><p id="a > b">Fish &amp;\n\t chi<b>ps</b> &lt;p&gt; &#x1F600;&nbsp;&amp;lt;
         <script>let s = "</p><p>code";</script><!-- <p>note</p> -->1 < 2<br>same<br> <br>next
         <span style="display: none">hidden</span><button>Share</button><p hidden>gone<p>a
         <a href="/x">linked</a> word here<style>p { margin: 0 }</style></article>"""
@@ -70,7 +79,7 @@ def test_endless_broken_markup_is_read_in_one_pass(piece):
     assert main_text(f"<article><h1>Kept</h1></article>&#{piece * 100_000}") == "Kept"
 
 
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS.values())), "<", "'"])))
+@given(st.lists(st.sampled_from(TAG_SOUP)))
 @settings(deadline=None, max_examples=300)
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
