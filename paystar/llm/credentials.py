@@ -186,7 +186,8 @@ def _spans(scanned: DataFrame, rules: Sequence[Rule], max_gap: int) -> DataFrame
     ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "weak")))
     kinds = F.lit([rule.kind for rule in rules])
     spans = F.transform(
-        ordered, lambda part: F.struct(kinds[part["rule"]], part["start"], part["end"], part["weak"])
+        ordered,
+        lambda part: F.struct(kinds[part["rule"]], part["start"], part["end"], part["weak"]),
     )
     return reported.groupBy("key").agg(spans.cast(_SPANS).alias("spans"))
 

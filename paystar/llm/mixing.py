@@ -86,11 +86,11 @@ def mix_sources(
         to 1. Sorted by position, any stretch of the rows holds the sources in their weights.
     """
     size = F.greatest((word_count("text") if tokens is None else tokens).cast("long"), F.lit(0))
+    identity = F.coalesce(F.col(id_col).cast("string"), size.cast("string"))
     row = unused_name(docs, "row")
     sized = docs.select(
         F.struct(F.col(source_col).cast("string").alias("name")).alias("source"),
-        F.xxhash64(F.lit(target.seed), F.coalesce(F.col(id_col).cast("string"), size.cast("string")))
-        .alias("draw"),
+        F.xxhash64(F.lit(target.seed), identity).alias("draw"),
         size.alias("n_tokens"),
         F.struct("*").alias(row),
     )

@@ -24,7 +24,7 @@ def rank_suffixes(
     Args:
         data: The bytes.
         starts: Where the suffixes begin; ``depth`` bytes must follow each.
-        bucket_ranks: For each suffix, how many lie in buckets before its own. Zeros make one bucket.
+        bucket_ranks: For each suffix, how many lie in buckets before its own.
         depth: How many bytes decide the order.
         shallow: How many of them quicksort looks at, in whole words of eight.
     """
@@ -41,7 +41,9 @@ def rank_suffixes(
     return unshuffled
 
 
-def _multikey_quicksort(data: np.ndarray, starts: np.ndarray, ranks: np.ndarray, depth: int) -> None:
+def _multikey_quicksort(
+    data: np.ndarray, starts: np.ndarray, ranks: np.ndarray, depth: int
+) -> None:
     """Refine ``ranks`` in place. Suffixes of equal rank form a part; a pass splits all in three."""
     if not depth or not len(starts):
         return

@@ -98,7 +98,11 @@ def _each_below(count: int) -> Column:
 
 
 def _pack(
-    vectors: DataFrame, part: str, parts: int, dimensions: int, build: Callable[[np.ndarray], Arrays]
+    vectors: DataFrame,
+    part: str,
+    parts: int,
+    dimensions: int,
+    build: Callable[[np.ndarray], Arrays],
 ) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")

@@ -9,6 +9,7 @@ a lost or repeated task leaves behind is in no manifest, and is never read.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -174,7 +175,7 @@ def _shard_borders(listing: DataFrame, layout: ArchiveLayout) -> list[int]:
 
 
 def _shard_of(borders: list[int]) -> Column:
-    """How many borders an id has reached, by binary search. Rows without one go by their payload."""
+    """How many borders an id has reached, by binary search. Rows without one go by payload."""
     table = constant(borders, "array<long>")
     steps = [1 << bit for bit in range(len(borders).bit_length(), -1, -1)]
 
@@ -183,7 +184,8 @@ def _shard_of(borders: list[int]) -> Column:
         return F.when(border <= F.col("page_id"), reached + step).otherwise(reached)
 
     anywhere = F.pmod(F.hash("digest"), F.lit(len(borders) + 1))
-    return F.when(F.isnull("page_id"), anywhere).otherwise(F.aggregate(F.lit(steps), F.lit(0), advance))
+    in_range = F.aggregate(F.lit(steps), F.lit(0), advance)
+    return F.when(F.isnull("page_id"), anywhere).otherwise(in_range)
 
 
 def _in_shard_order(records: DataFrame, revisits: DataFrame, borders: list[int]) -> DataFrame:
@@ -211,7 +213,7 @@ def _in_shard_order(records: DataFrame, revisits: DataFrame, borders: list[int])
 
 
 def _uri(spark: SparkSession, folder: str) -> str:
-    """The folder with its file system spelled out, so that it means the same on every machine."""
+    """The folder with its file system spelled out as PyArrow names it, for use on any machine."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
-    return qualified.toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", qualified.toUri().toASCIIString())

@@ -39,7 +39,8 @@ def base_spans(text):
 def reported(spark, texts, **options):
     rows = sorted(find_credentials(documents(spark, enumerate(texts)), **options).collect())
     return [
-        [(span.kind, texts[row.doc_id][span.start : span.end]) for span in row.spans] for row in rows
+        [(span.kind, texts[row.doc_id][span.start : span.end]) for span in row.spans]
+        for row in rows
     ]
 
 

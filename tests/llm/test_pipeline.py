@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows += [rows[0], (103, f"{rows[1][1]} more", "aa", "large", 0)]
     # The password is made up for the test.
     rows += [(104, f"{prose(104, 60, OTHER_SYLLABLES)} password=madeup1", None, None, 0)]
-    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "score", "doc", "epoch", "key")
+    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = with_clashing_columns(docs, "score", "doc", "epoch", "key")
     identified, distinct, redacted, mixed, tokens = stage_outputs(spark, docs, tmp_path)
 
     assert sorted(row.doc_id for row in identified) == [0, *range(100), 103, 104]
@@ -55,6 +56,7 @@ def test_tables_without_rows_or_labels_pass_through(spark, tmp_path, rows):
 
 def test_the_run_keeps_nearly_all_distinct_documents(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    distinct = {row.doc_id for row in queries.near_duplicates(spark, data_dir).collect() if row.kept}
+    groups = queries.near_duplicates(spark, data_dir).collect()
+    distinct = {row.doc_id for row in groups if row.kept}
     encoded = {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()}
     assert len(encoded ^ distinct) <= 0.02 * len(distinct)
