@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import atexit
+import os
 import re
-import shutil
-import tempfile
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,16 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._new_path(self._path, name))
 
+    def files(self, name: str) -> Iterator[tuple[str, int, int]]:
+        """The path, size and modification time of an entry, or of every file below it."""
+        waiting = [self._new_path(self._path, name)] if self.holds(name) else []
+        while waiting:
+            for entry in self._files.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._new_path(self._path, name))
@@ -57,7 +66,8 @@ class Folder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which outlives any executor.
 
-    A local session without one gets a temporary folder that lasts as long as the process.
+    A local session without one uses the folder in ``PAYSTAR_LOCAL_DIR``, or else one inside its
+    SQL warehouse. The session's settings are never changed.
 
     Raises:
         RuntimeError: The session runs on a cluster and names no folder.
@@ -68,10 +78,8 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    own_folder = tempfile.mkdtemp(prefix="paystar-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/paystar"
+    return os.environ.get("PAYSTAR_LOCAL_DIR", in_warehouse)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystar.schema import DEPARTMENT, EMPLOYEE, JOB, LOCATION, Columns, ddl
+from paystar.sources.folders import Folder
 
 # Columns in file order. Ids are typed; every other field is the text of the file.
 EXTRACT_COLUMNS: Mapping[str, Columns] = {
@@ -78,7 +80,17 @@ class Inputs:
 
     def __getitem__(self, table: str) -> DataFrame:
         reader = self.spark.read.schema(ddl(INPUT_COLUMNS[table]))
-        return reader.parquet(f"{self.folder}/{table}.parquet")
+        return reader.parquet("/".join(self.place(table)))
+
+    def place(self, table: str) -> tuple[str, str]:
+        """The folder in which a table lies, and its name there."""
+        return str(self.folder), f"{table}.parquet"
+
+    def fingerprint(self, tables: Iterable[str]) -> str:
+        """A digest of the names, sizes and times of the tables' files. No file is opened."""
+        places = map(self.place, tables)
+        files = [file for folder, name in places for file in Folder(self.spark, folder).files(name)]
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
     def unreadable(self) -> dict[str, DataFrame]:
         """Records that could not be read as rows, by the table to keep them in.
