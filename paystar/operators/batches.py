@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import json
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystar.concurrency import concurrently
 from paystar.functions.contacts import has_foreign_contact
 from paystar.functions.dates import moment
 from paystar.functions.money import pay_overflows
 from paystar.operators.relational import lookup
 from paystar.operators.screening import any_null, any_too_long, first_reason
+from paystar.operators.versions import version_key
 from paystar.schema import EMPLOYEE, JOB, SALARY_BOUND_DIGITS, Dimension
 from paystar.settings import Settings
 
-_BEFORE_ANY_BATCH = datetime(1900, 1, 1)
+MAX_CONTESTS = 100_000
+"""In how many different ways the waiting batches of a dimension may share keys."""
+
+_BEFORE_ANY_BATCH = ""
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,8 @@ class StagingRules:
 
         A batch is refused for ``bad_rows``, for ``repeated_keys`` and for ``colliding_rows``. Rows
         collide only in a dimension without a dated key, for which ``history`` must be given: there
-        a row that repeats the values of an earlier version would repeat its primary key too.
+        a row collides if its surrogate key is that of a version, of a row in an earlier accepted
+        batch, or of a differing row in its own.
         """
         dimension, key = self.dimension, self.dimension.natural_key
         per_key = staged.groupBy("batch_at", key).agg(
@@ -84,7 +89,7 @@ class StagingRules:
         elif history is None:
             raise ValueError(f"judging {dimension.staging_table} needs {dimension.table}")
         else:
-            colliding = _colliding_rows(tallies, _shared_rows(staged, history, dimension))
+            colliding = _colliding_rows(_contests(staged, tallies, history, dimension))
         return tallies.withColumn("colliding_rows", colliding.cast("bigint")).selectExpr(
             f"'{dimension.name}' AS dimension",
             "*",
@@ -97,35 +102,50 @@ def accepted_rows(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lookup(staged, verdicts.where("accepted").select("batch_at"), "batch_at", how="semi")
 
 
-def _shared_rows(staged: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
-    """How many rows of each batch an ``earlier`` one offered too. Versions count as the first."""
-    values = list(dimension.business_columns)
-    versions = history.selectExpr(*values).withColumn("batch_at", moment(_BEFORE_ANY_BATCH))
-    offers = staged.selectExpr(*values, "batch_at").union(versions)
-    in_time = Window.partitionBy(*values).orderBy("batch_at")
-    earlier = F.collect_list("batch_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    repeats = offers.groupBy(*values, "batch_at").count().withColumn("earlier", earlier)
-    return (
-        repeats.selectExpr("batch_at", "explode(earlier) AS earlier", "count")
-        .groupBy("batch_at", "earlier")
-        .sum("count")
+def _contests(
+    staged: DataFrame, tallies: DataFrame, history: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """The ``claims`` of batches on surrogate keys, and on how many ``keys`` they make just those.
+
+    Only keys that can collide are listed. The existing versions claim theirs as the first batch.
+    """
+    values, key = list(dimension.business_columns), version_key(dimension, dated=False).alias("key")
+    offers = staged.dropna(subset=values).groupBy("batch_at", key).agg(
+        F.expr("count(*) AS rows"), (F.count_distinct(*values) > 1).alias("differ")
     )
+    soundness = tallies.selectExpr("batch_at", "bad_rows + repeated_keys = 0 AS is_sound")
+    claims = lookup(offers, soundness, "batch_at").selectExpr(
+        "key", "struct(CAST(batch_at AS string), rows, differ, is_sound) AS claim"
+    )
+    taken = history.select(key, F.expr(f"struct('{_BEFORE_ANY_BATCH}', 1L, false, true)"))
+    in_time = F.expr("sort_array(collect_set(claim)) AS claims")
+    per_key = claims.union(taken).groupBy("key").agg(in_time)
+    contested = per_key.where("size(claims) > 1 OR claims[0].differ")
+    return contested.groupBy("claims").agg(F.expr("count(*) AS keys"))
 
 
-def _colliding_rows(tallies: DataFrame, shared_rows: DataFrame) -> Column:
-    """By ``batch_at``, the rows that repeat a version or a row of an earlier accepted batch.
+def _colliding_rows(contests: DataFrame) -> Column:
+    """By ``batch_at``, the rows whose key is taken by then, or is shared by differing rows.
 
     A refused batch takes nothing, so each verdict depends on those before it. Spark reduces the
-    rows to counts per batch, and only those counts are walked in time order. No row is counted
-    twice, because two accepted batches never share one.
+    rows to the distinct contests, and only those are walked in time order.
+
+    Raises:
+        ValueError: There are more than ``MAX_CONTESTS``.
     """
-    unsound = tallies.where("bad_rows + repeated_keys > 0").select("batch_at")
-    faulty, shared = concurrently(tallies.sparkSession, [unsound.collect, shared_rows.collect])
-    refused = {row.batch_at for row in faulty}
-    collisions: Counter[datetime] = Counter()
-    for batch_at, earlier, rows in sorted(shared):
-        if earlier not in refused:
-            collisions[batch_at] += rows
-            refused.add(batch_at)
-    counts = [F.when(F.col("batch_at") == moment(at), rows) for at, rows in collisions.items()]
-    return F.coalesce(*counts, F.lit(0))
+    listed = contests.take(MAX_CONTESTS + 1)
+    if len(listed) > MAX_CONTESTS:
+        raise ValueError("too many waiting batches share keys; stage and merge fewer at a time")
+    claims_by_batch = defaultdict(list)
+    for contest, (claims, keys) in enumerate(listed):
+        for batch_at, rows, differ, is_sound in claims:
+            claims_by_batch[batch_at, is_sound].append((contest, rows * keys, differ))
+    won, collisions = set(), {}
+    for (batch_at, is_sound), claims in sorted(claims_by_batch.items()):
+        lost = sum(rows for contest, rows, differ in claims if differ or contest in won)
+        if lost:
+            collisions[batch_at] = lost
+        elif is_sound:
+            won.update(contest for contest, _, _ in claims)
+    by_batch = F.from_json(F.lit(json.dumps(collisions)), "map<string, bigint>")
+    return F.zeroifnull(by_batch[F.col("batch_at").cast("string")])
