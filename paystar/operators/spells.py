@@ -9,9 +9,6 @@ from paystar.functions.parsing import iso_date
 from paystar.operators.running import Ordering
 from paystar.operators.screening import any_null, first_reason
 
-MAX_WINDOW_ROWS = 10_000
-"""The most spells of one employee that are ordered in a single task."""
-
 
 def valid_spells(job_history: DataFrame) -> DataFrame:
     """The typed spells that pass, repeats included, with their length in ``days``.
@@ -36,15 +33,12 @@ def refused_spells(job_history: DataFrame) -> DataFrame:
     return _judged(job_history).where("reason IS NOT NULL").drop("first_day", "last_day")
 
 
-def career_ordering(spells: DataFrame, *ties: str, max_rows: int = MAX_WINDOW_ROWS) -> Ordering:
+def career_ordering(*ties: str) -> Ordering:
     """Each employee's spells by start, end and ``ties``.
 
-    Careers are short, so one window each is the cheap way. But a placeholder id can gather any
-    share of the spells; if a count finds such an id, careers are split by start date.
+    A placeholder id can gather any share of the spells, so careers are split by start date.
     """
-    crowded = spells.groupBy("employee_id").count().where(F.col("count") > max_rows)
-    block = None if crowded.isEmpty() else F.col("start_date")
-    return Ordering(["employee_id"], ["start_date", "end_date", *ties], block)
+    return Ordering(["employee_id"], ["start_date", "end_date", *ties], F.col("start_date"))
 
 
 def _judged(job_history: DataFrame) -> DataFrame:

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from paystar.functions.dates import each_between
 from paystar.operators.calendar import Calendar
 from paystar.operators.relational import lookup
-from paystar.operators.spells import MAX_WINDOW_ROWS, career_ordering
+from paystar.operators.spells import career_ordering
 
 # 2^14 registers give a standard error below 1%. Small sketches stay sparse and all but exact.
 _SKETCH_SIZE_LOG2 = 14
 
 
-def department_transfers(
-    employees: DataFrame, spells: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
+def department_transfers(employees: DataFrame, spells: DataFrame) -> DataFrame:
     """Every move of an employee from one department to another, numbered by ``move_no``.
 
     A career is the spells that name a department, and then the present department.
@@ -24,7 +22,7 @@ def department_transfers(
     past = spells.where("department_id IS NOT NULL").selectExpr(
         "employee_id", "start_date", "end_date", "department_id"
     )
-    career = career_ordering(past, "department_id", max_rows=max_window_rows)
+    career = career_ordering("department_id")
     after_all_spells = "DATE '+10000-01-01'"
     present = employees.selectExpr(
         "employee_id",
@@ -32,7 +30,7 @@ def department_transfers(
         f"{after_all_spells} AS end_date",
         "department_id",
     )
-    posts = career.max_before(past.unionByName(present), "post", F.struct(*career.order))
+    posts = career.max_before(past.distinct().unionByName(present), "post", F.struct(*career.order))
     of_employees = posts.where(f"post_overall.start_date = {after_all_spells}")
     moves = of_employees.where("post_before.department_id <> department_id")
     return career.sum_before(moves, "moves", F.lit(1)).selectExpr(
@@ -44,16 +42,13 @@ def department_transfers(
     )
 
 
-def job_history_gaps_overlaps(
-    spells: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
+def job_history_gaps_overlaps(spells: DataFrame) -> DataFrame:
     """The spells that do not start on the day after all earlier ones of the employee have ended.
 
     ``days`` counts the uncovered days before a ``gap``, or those covered twice in an ``overlap``.
     """
     periods = spells.select("employee_id", "start_date", "end_date")
-    career = career_ordering(periods, max_rows=max_window_rows)
-    covered = career.max_before(periods.distinct(), "end", F.col("end_date"))
+    covered = career_ordering().max_before(periods.distinct(), "end", F.col("end_date"))
     return covered.where("datediff(start_date, end_before) <> 1").selectExpr(
         *periods.columns,
         "end_before AS covered_until",
