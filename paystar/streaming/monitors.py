@@ -15,6 +15,7 @@ from paystar.streaming.sinks import append_once, publish_each_delivery
 
 ARRIVALS_TABLE = "staging_arrivals"
 
+_SALTS = 64
 _OFFER = ("employee_id", "batch_at", "job_id", "salary")
 _ALERT_COLUMNS = {**{name: EMPLOYEE.staging_columns[name] for name in _OFFER}, "alert": "string"}
 
@@ -28,7 +29,12 @@ def raise_band_alerts(
     the state grows with the alerts and not with the feed.
     """
     offers = StagingRules(EMPLOYEE, settings).good_rows(changes)
-    banded = offers.join(jobs.select("job_id", "min_salary", "max_salary"), "job_id", "left")
+    # A stateful stream is not planned adaptively, so a hot job is spread by a salt.
+    bands = jobs.selectExpr(
+        "job_id", "min_salary", "max_salary", f"explode(sequence(0, {_SALTS - 1})) AS salt"
+    )
+    salted = offers.withColumn("salt", F.pmod(F.hash("employee_id"), F.lit(_SALTS)))
+    banded = salted.join(bands, ["job_id", "salt"], "left")
     alert = F.when(F.isnull("min_salary"), "unknown_job").otherwise(band_side())
     alerts = banded.select(*_OFFER, alert.alias("alert")).where("alert IS NOT NULL")
     return append_once(alerts, _OFFER, folder)

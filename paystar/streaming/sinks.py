@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paystar.sources.store import Draft, Store
@@ -15,13 +15,17 @@ from paystar.sources.store import Draft, Store
 def append_once(rows: DataFrame, identity: Sequence[str], folder: str) -> DataStreamWriter:
     """Append the first row of each ``identity`` to the Parquet table ``<folder>/rows``.
 
-    Copies are first dropped per input split, so a row that floods the feed does not flood the one
-    task that remembers it. The table's own log hides unfinished deliveries from readers.
+    Copies are first dropped within each Arrow batch, which needs neither state nor a shuffle, so a
+    row that floods the feed does not flood the one task that remembers it. The table's own log
+    hides unfinished deliveries from readers.
     """
-    per_split = rows.withColumn("split", F.spark_partition_id()).dropDuplicates(
-        [*identity, "split"]
-    )
-    first_copies = per_split.drop("split").dropDuplicates(list(identity))
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    first_copies = rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(identity))
     return first_copies.writeStream.format("parquet").options(
         path=f"{folder}/rows", checkpointLocation=f"{folder}/checkpoint"
     )
