@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paystar import warehouse
 from paystar.functions.dates import moment
-from paystar.operators.constraints import all_checks, tally
+from paystar.operators.constraints import ConstraintViolation, all_checks, tally
 from paystar.operators.versions import changed_rows
 from paystar.reports import benchmarks, changes, organisation, pay, workforce
 from paystar.schema import DIMENSIONS, EMPLOYEE
@@ -22,7 +22,7 @@ from paystar.sources.csv_files import CsvInputs, read_lines
 from paystar.sources.folders import materialize
 from paystar.sources.inbox import stream_lines, stream_table
 from paystar.sources.inputs import Inputs
-from paystar.sources.json_records import export_json
+from paystar.sources.json_records import export_json, report_address
 from paystar.sources.store import Store
 from paystar.streaming.files import load_lines
 from paystar.streaming.history import follow_employees
@@ -64,7 +64,10 @@ _AddCommand = Callable[[str, _Job], ArgumentParser]
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Parse the arguments and run the job they name."""
     args = _parser().parse_args(argv)
-    args.job(Store(spark or spark_session(), args.warehouse), args)
+    try:
+        args.job(Store(spark or spark_session(), args.warehouse), args)
+    except ConstraintViolation as violation:
+        raise SystemExit(f"not published: {violation}") from None
 
 
 def _run(store: Store, args: Namespace) -> None:
@@ -93,6 +96,12 @@ def _stage_files(store: Store, args: Namespace) -> None:
     _show(store[LINE_ACCOUNT_TABLE])
 
 
+def _refresh(store: Store, args: Namespace) -> None:
+    """Validate, stage and merge a delivery of employee CSV files. Safe to repeat."""
+    warehouse.refresh_from_files(store, read_lines(store.spark, args.path), args.batch_at)
+    _show(store[LINE_ACCOUNT_TABLE])
+
+
 def _merge(store: Store, args: Namespace) -> None:
     """Merge the waiting batches as type 2 history."""
     warehouse.merge(store, [_DIMENSIONS[name] for name in args.only or _DIMENSIONS])
@@ -127,7 +136,7 @@ def _report(store: Store, args: Namespace) -> None:
         raise SystemExit(f"{args.name}: {mismatch}") from None
     rows = report(star, **options)
     if args.json:
-        print(export_json(Store(store.spark, args.json), args.name, rows))
+        print(export_json(rows, report_address(args.json, args.name)))
     else:
         _show(rows)
 
@@ -160,6 +169,11 @@ def _rebuild_facts(store: Store, args: Namespace) -> None:
     warehouse.rebuild_facts(store, args.effective_at)
 
 
+def _roll_back(store: Store, args: Namespace) -> None:
+    """Undo the batches after a time, in the dimensions and the facts."""
+    warehouse.roll_back(store, args.restore_at)
+
+
 def _compact(store: Store, _: Namespace) -> None:
     """Fold the patches left by streams and small merges."""
     warehouse.compact(store)
@@ -185,6 +199,7 @@ def _add_loading(command: _AddCommand) -> None:
     for loading in (run, command("load", _load)):
         loading.add_argument("inputs", help="folder of the input tables")
         loading.add_argument("--csv", action="store_true", help="the extracts are CSV, not Parquet")
+        loading.add_argument("--multiline", action="store_true", help="CSV text may break lines")
         loading.add_argument("--loaded-at", **_TIME)
         loading.add_argument("--mail-domain", default=DEFAULT_SETTINGS.mail_domain)
         loading.add_argument("--phone-prefix", default=DEFAULT_SETTINGS.phone_prefix)
@@ -198,9 +213,9 @@ def _add_changing(command: _AddCommand) -> None:
     stage = command("stage", _stage)
     stage.add_argument("dimension", choices=_DIMENSIONS)
     stage.add_argument("path")
-    stage_files = command("stage-files", _stage_files)
-    stage_files.add_argument("path")
-    stage_files.add_argument("--batch-at", **_TIME)
+    for delivery in (command("stage-files", _stage_files), command("refresh", _refresh)):
+        delivery.add_argument("path")
+        delivery.add_argument("--batch-at", **_TIME)
     command("merge", _merge).add_argument("--only", nargs="+", choices=_DIMENSIONS)
     for following in (command("follow", _follow), command("follow-files", _follow_files)):
         following.add_argument("inbox")
@@ -213,7 +228,7 @@ def _add_reading(command: _AddCommand) -> None:
     for name in _REPORT_NUMBERS:
         report.add_argument(f"--{name.replace('_', '-')}", type=int)
     report.add_argument("--eur", action=BooleanOptionalAction, help="convert amounts to EUR")
-    report.add_argument("--json", metavar="FOLDER", help="publish the rows in this folder")
+    report.add_argument("--json", metavar="FOLDER", help="publish the rows at FOLDER/<name>")
     sql = command("sql", _sql)
     sql.add_argument("query")
     for reading in (report, sql, command("check", _check)):
@@ -225,11 +240,15 @@ def _add_upkeep(command: _AddCommand) -> None:
     append_years.add_argument("through_year", type=int)
     for making in (append_years, command("rebuild-facts", _rebuild_facts)):
         making.add_argument("--effective-at", **_TIME)
+    command("roll-back", _roll_back).add_argument("--restore-at", **_TIME)
     command("compact", _compact)
 
 
 def _source(store: Store, args: Namespace) -> warehouse.DerivedWarehouse:
-    inputs = (CsvInputs if args.csv else Inputs)(store.spark, args.inputs)
+    if args.csv or args.multiline:
+        inputs = CsvInputs(store.spark, args.inputs, args.multiline)
+    else:
+        inputs = Inputs(store.spark, args.inputs)
     settings = Settings(
         args.loaded_at, args.mail_domain, args.phone_prefix, args.first_year, args.last_year
     )

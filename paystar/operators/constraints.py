@@ -2,34 +2,57 @@
 
 Each check returns its table reduced to groups of rows, with their ``row_count`` and whether they
 are ``broken``. Filter on ``broken`` to see the offenders, or pass checks to :func:`tally`.
+Checks of keys also name the key at fault as ``offender``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystar.concurrency import concurrently
 from paystar.functions.contacts import has_foreign_contact
 from paystar.functions.labels import LABEL_VALUES
 from paystar.operators.relational import lookup, union_all
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_TABLE, PRIMARY_KEYS, TIME_KEY, TIME_TABLE
 from paystar.settings import Settings
+from paystar.sources.folders import materialize
 
 Tables = Mapping[str, DataFrame]
 Checks = Mapping[tuple[str, str], DataFrame]
 """Checks by table name and rule."""
 
+_NAMED_KEYS = 5
+
+
+class Violation(NamedTuple):
+    """How many rows of a table break a rule, and the first few of the keys at fault."""
+
+    table: str
+    rule: str
+    rows: int
+    keys: Sequence[str | None]
+
+    def __str__(self) -> str:
+        return f"{self.rows} rows of {self.table} break {self.rule}, with keys such as {self.keys}"
+
 
 class ConstraintViolation(Exception):
     """Tables that were about to be published break a constraint."""
 
+    def __init__(self, violations: Sequence[Violation]) -> None:
+        super().__init__("; ".join(map(str, violations)))
+        self.violations = violations
+
 
 def check_primary_key(table: DataFrame, key: str) -> DataFrame:
     """Per key: broken if it is null or shared."""
     per_key = table.groupBy(key).agg(F.expr("count(*) AS row_count"))
-    return per_key.withColumn("broken", F.expr(f"{key} IS NULL OR row_count > 1"))
+    broken = F.expr(f"{key} IS NULL OR row_count > 1")
+    return per_key.withColumns({"offender": F.col(key), "broken": broken})
 
 
 def check_one_current(history: DataFrame, key: str) -> DataFrame:
@@ -50,8 +73,8 @@ def check_domain(table: DataFrame, column: str, allowed: Sequence[str]) -> DataF
     return check_rows(table, ~F.col(column).isin(*allowed))
 
 
-def check_foreign_keys(tables: Tables) -> DataFrame:
-    """Per combination of keys in the fact: broken if a non-null one is not in its dimension.
+def check_foreign_keys(tables: Tables, targets: Sequence[str] = tuple(PRIMARY_KEYS)) -> DataFrame:
+    """Per combination of keys in the fact: broken if a non-null one is not in its target table.
 
     Once the calendar is checked, an employee's years collapse into one row, and only those rows
     meet the dimensions that grow with the data.
@@ -60,30 +83,31 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
     def follow(rows: DataFrame, table: str) -> DataFrame:
         key = PRIMARY_KEYS[table]
         known = tables[table].selectExpr(key, "true AS is_known").distinct()
-        dangling = F.expr(f"broken OR ({key} IS NOT NULL AND is_known IS NULL)")
-        return lookup(rows, known, key, how="left").withColumn("broken", dangling).drop("is_known")
-
-    keys = [dimension.surrogate_key for dimension in DIMENSIONS]
-    dated = follow(tables[FACT_TABLE].selectExpr(*keys, TIME_KEY, "false AS broken"), TIME_TABLE)
-    groups = dated.groupBy(*keys, "broken").agg(F.expr("count(*) AS row_count"))
-    for dimension in DIMENSIONS:
+        offender = F.expr(f"coalesce(offender, if(is_known, NULL, {key}))")
+        looked_up = lookup(rows, known, key, how="left")
+        return looked_up.withColumn("offender", offender).drop("is_known")
+
+    dimensions = [dimension for dimension in DIMENSIONS if dimension.table in targets]
+    keys = [dimension.surrogate_key for dimension in dimensions]
+    facts = tables[FACT_TABLE].selectExpr(*keys, TIME_KEY, "CAST(NULL AS string) AS offender")
+    dated = follow(facts, TIME_TABLE) if TIME_TABLE in targets else facts
+    groups = dated.groupBy(*keys, "offender").agg(F.expr("count(*) AS row_count"))
+    for dimension in dimensions:
         groups = follow(groups, dimension.table)
-    return groups
+    return groups.withColumn("broken", F.isnotnull("offender"))
 
 
-def key_checks(tables: Tables, names: Sequence[str] = tuple(PRIMARY_KEYS)) -> Checks:
-    """The primary keys of the named tables and, if the fact is among them, its foreign keys."""
-    checks = {
-        (name, "primary_key"): check_primary_key(tables[name], PRIMARY_KEYS[name]) for name in names
+def primary_key_checks(tables: Tables) -> Checks:
+    """The primary key of each of the tables."""
+    return {
+        (name, "primary_key"): check_primary_key(rows, PRIMARY_KEYS[name])
+        for name, rows in tables.items()
     }
-    if FACT_TABLE in names:
-        checks[FACT_TABLE, "foreign_key"] = check_foreign_keys(tables)
-    return checks
 
 
 def all_checks(tables: Tables, settings: Settings) -> Checks:
     """Every declared constraint of the six tables, and the integrity of their versions."""
-    checks = dict(key_checks(tables))
+    checks = {**primary_key_checks(tables), (FACT_TABLE, "foreign_key"): check_foreign_keys(tables)}
     for dimension in DIMENSIONS:
         name, label = dimension.table, dimension.label
         checks[name, "one_current"] = check_one_current(tables[name], dimension.natural_key)
@@ -112,15 +136,54 @@ def tally(checks: Checks) -> DataFrame:
 
 
 def enforce(checks: Checks) -> None:
-    """Run the checks as one query.
+    """Run checks of keys as one query.
 
     Raises:
         ConstraintViolation: At least one row breaks one of them.
     """
-    failed = sorted(tally(checks).where("violations > 0").collect())
-    if failed:
-        raise ConstraintViolation(
-            "; ".join(
-                f"{row.violations} rows of {row.table_name} break {row.rule}" for row in failed
-            )
-        )
+    if violations := _violations(checks):
+        raise ConstraintViolation(violations)
+
+
+def enforce_keys(tables: Tables, changed: Sequence[str]) -> None:
+    """Check all keys that new or rekeyed rows in the ``changed`` tables of a sound star can break.
+
+    Those are their primary keys and the facts' references to them, or for new facts all references.
+
+    Raises:
+        ConstraintViolation: One does not hold.
+    """
+    others = primary_key_checks({name: tables[name] for name in changed if name != FACT_TABLE})
+    targets = tuple(PRIMARY_KEYS) if FACT_TABLE in changed else changed
+    references = {(FACT_TABLE, "foreign_key"): check_foreign_keys(tables, targets)}
+
+    def fact_key() -> list[Violation]:
+        suspects = _key_suspects(tables[FACT_TABLE], PRIMARY_KEYS[FACT_TABLE])
+        return [] if suspects is None else _violations(primary_key_checks({FACT_TABLE: suspects}))
+
+    searches = [lambda: _violations({**others, **references})]
+    if FACT_TABLE in changed:
+        searches.append(fact_key)
+    found = concurrently(tables[FACT_TABLE].sparkSession, searches)
+    if any(found):
+        raise ConstraintViolation(sorted(violation for some in found for violation in some))
+
+
+def _key_suspects(table: DataFrame, key: str) -> DataFrame | None:
+    """The rows whose key may be null or shared, if any, by hashes a quarter of the keys' size."""
+    hashed = table.withColumn("key_hash", F.xxhash64(key))
+    # A null key weighs double, so that it stands out even if it is alone.
+    weights = hashed.groupBy("key_hash").agg(F.expr(f"sum(nvl2({key}, 1, 2)) AS weight"))
+    odd = materialize(weights.where("weight > 1"))
+    return None if odd.isEmpty() else lookup(hashed, odd, "key_hash", how="semi")
+
+
+def _violations(checks: Checks) -> list[Violation]:
+    def first_keys(check: DataFrame) -> list[str | None]:
+        offenders = check.where("broken").select("offender").distinct().orderBy("offender")
+        return [row.offender for row in offenders.take(_NAMED_KEYS)]
+
+    return [
+        Violation(table, rule, rows, first_keys(checks[table, rule]))
+        for table, rule, _, rows in sorted(tally(checks).where("violations > 0").collect())
+    ]

@@ -6,21 +6,27 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystar.concurrency import concurrently
+from paystar.functions.dates import moment
 from paystar.functions.money import yearly_pay
 from paystar.operators.calendar import Calendar
 from paystar.operators.facts import Dimensions, expand_years, fact_spans
 from paystar.operators.relational import fits_broadcast, lookup
 from paystar.operators.versions import current_versions, merge_versions
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_COLUMNS, FACT_TABLE, TIME_TABLE, Dimension
+from paystar.sources.folders import materialize
 
 DIMENSION_KEYS = tuple(dimension.surrogate_key for dimension in DIMENSIONS)
 
+MAX_PUSHED_KEYS = 1_000
+"""Up to this many keys are collected and handed to a scan as a filter. More are left to a join."""
+
 
 class _Join(NamedTuple):
     """A table that facts look up by its unique ``key``.
@@ -63,10 +69,10 @@ class Star(ABC):
         """The last year of the calendar dimension, whether or not it has facts."""
 
     @abstractmethod
-    def ordered_facts(self) -> DataFrame:
-        """The fact table with each partition ordered by employee key and year, for writing.
+    def narrowed(self, dimension: Dimension, natural_key: int | str, year: int | None) -> Star:
+        """A star that is cheap to read for one employee, department, job or location.
 
-        An employee's years then lie side by side, and all that they share compresses to one run.
+        It holds at least that entity's facts of ``year``, or of all years, and what they point to.
         """
 
     @abstractmethod
@@ -99,11 +105,12 @@ class Star(ABC):
     def totals(self, by: Sequence[str], year: int | None = None, **terms: Column) -> DataFrame:
         """Sum each of the ``terms`` over the facts, per value of the attributes ``by``.
 
-        Facts are added up per dimension key first, so only the sums are joined to dimensions.
+        Facts are added up per dimension key first, so only the sums are joined to dimensions. A
+        term must not depend on the fact's year.
         """
         joins, facts = self._describing(self.rows, by), self._by_year(self.rows, year)
         keys = [name for name in by if name in facts.columns] + [join.key for join in joins]
-        sums = facts.groupBy(*keys).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        sums = self._sums(keys, year, terms)
         if not joins:
             return sums
         return _join_each(sums, joins).groupBy(*by).agg(*(F.sum(n).alias(n) for n in terms))
@@ -124,7 +131,19 @@ class Star(ABC):
         amounts, so a raise rewrites past pay. No fact is added or removed.
         """
         histories = {d: merge_versions(self[d], versions, d) for d, versions in opened.items()}
-        return self._changed(histories, [self._succession(*entry) for entry in opened.items()])
+        return self._succeeded(histories, opened)
+
+    def restored(self, restore_at: datetime) -> Star:
+        """Remove the versions that start later, and move the facts back to those then current."""
+        histories, reopened = {}, {}
+        for dimension in DIMENSIONS:
+            earlier = self[dimension].where(F.col("effective_start_date") <= moment(restore_at))
+            ended_later = F.col("effective_end_date") > moment(restore_at)
+            end = F.when(~ended_later, F.col("effective_end_date"))
+            validity = {"effective_end_date": end, "is_current": end.isNull()}
+            histories[dimension] = earlier.withColumns(validity)
+            reopened[dimension] = earlier.where(ended_later).withColumns(validity)
+        return self._succeeded(histories, reopened)
 
     def rekeyed(self, dimension: Dimension, key_map: DataFrame) -> Star:
         """Replace each ``old_key`` by its ``new_key`` in a dimension and in all its facts."""
@@ -136,6 +155,10 @@ class Star(ABC):
         history = _take_new_values(_join_each(self[dimension], [update]), dimension)
         return self._changed({dimension: history}, [update])
 
+    def _sums(self, keys: Sequence[str], year: int | None, terms: dict[str, Column]) -> DataFrame:
+        groups = self._by_year(self.rows, year).groupBy(*keys)
+        return groups.agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+
     def _describing(self, rows: DataFrame, attributes: Sequence[str]) -> list[_Join]:
         """The joins that bring the attributes which ``rows`` lack."""
         absent, joins = set(attributes) - set(rows.columns), []
@@ -156,11 +179,15 @@ class Star(ABC):
         key, held = dimension.natural_key, self.rows.columns
         fields = ", ".join(name for name in changing if name in held)
         table = successors.selectExpr(key, f"struct({fields}) AS new_{dimension.name}")
-        is_small = fits_broadcast(table)
-        if key not in held:
-            expiring = current_versions(self[dimension]).selectExpr(key, dimension.surrogate_key)
-            table, key = table.join(expiring, key).drop(key), dimension.surrogate_key
-        return _Join(table, key, "left", is_small)
+        if key in held:
+            return _Join(table, key, "left", fits_broadcast(table))
+        expiring = current_versions(self[dimension]).selectExpr(key, dimension.surrogate_key)
+        table = materialize(table.join(expiring, key).drop(key))
+        return _Join(table, dimension.surrogate_key, "left", fits_broadcast(table))
+
+    def _succeeded(self, histories: Dimensions, opened: Dimensions) -> Star:
+        successions = [partial(self._succession, *entry) for entry in opened.items()]
+        return self._changed(histories, concurrently(self.rows.sparkSession, successions))
 
     def _changed(self, histories: Dimensions, updates: Sequence[_Join]) -> Star:
         rows = self._join_rows(updates)
@@ -187,8 +214,17 @@ class StoredStar(Star):
         calendar = Calendar.of(self.days)
         return calendar.last_year if calendar else 0
 
-    def ordered_facts(self) -> DataFrame:
-        return self.facts().sortWithinPartitions(EMPLOYEE.surrogate_key, "year")
+    def narrowed(self, dimension: Dimension, natural_key: int | str, year: int | None) -> Star:
+        """Find the entity's versions, then their facts, and then only what those point to."""
+        is_wanted, key = F.col(dimension.natural_key) == natural_key, dimension.surrogate_key
+        versions, facts = self[dimension].where(is_wanted), self._by_year(self.rows, year)
+        if dimension.natural_key in facts.columns:
+            facts = facts.where(is_wanted)
+        else:
+            facts = facts.where(_key_filters(versions, key)[key])
+        pointed_to = _key_filters(facts, *DIMENSION_KEYS)
+        dimensions = {d: self[d].where(pointed_to[d.surrogate_key]) for d in DIMENSIONS}
+        return replace(self, dimensions={**dimensions, dimension: versions}, rows=facts)
 
     def _by_year(self, rows: DataFrame, year: int | None) -> DataFrame:
         return rows if year is None else rows.where(F.col("year") == year)
@@ -209,8 +245,12 @@ class StoredStar(Star):
         if len(large) <= 1:
             return _join_each(self.rows, [*large, *small])
         keys = list(dict.fromkeys(["employee_id", *(join.key for join in large)]))
+        aliases = {key: f"gathered_{key}" for key in keys}
         gathered = _join_each(self.rows.selectExpr(*keys).distinct(), large)
-        return _join_each(self.rows.join(gathered, keys, large[0].how), small)
+        # Null-safe, so that a fact which lacks one key still gets what its other keys bring.
+        same_keys = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+        joined = self.rows.join(gathered.withColumnsRenamed(aliases), same_keys, large[0].how)
+        return _join_each(joined.drop(*aliases.values()), small)
 
 
 @dataclass(frozen=True)
@@ -236,8 +276,8 @@ class DerivedStar(Star):
     def latest_year(self) -> int:
         return self.calendar.last_year
 
-    def ordered_facts(self) -> DataFrame:
-        return self.with_rows(self.rows.sortWithinPartitions(EMPLOYEE.surrogate_key)).facts()
+    def narrowed(self, dimension: Dimension, natural_key: int | str, year: int | None) -> Star:
+        return self.with_rows(self.rows.where(F.col(dimension.natural_key) == natural_key))
 
     def _by_year(self, rows: DataFrame, year: int | None) -> DataFrame:
         return expand_years(rows, self.calendar, year)
@@ -246,10 +286,34 @@ class DerivedStar(Star):
         years = f"CAST({self.calendar.last_year} - first_year + 1 AS bigint)"
         return self.rows.withColumn("fact_rows", F.expr(years))
 
+    def _sums(self, keys: Sequence[str], year: int | None, terms: dict[str, Column]) -> DataFrame:
+        """Where years are not told apart, a span is multiplied by its length and not expanded."""
+        by_fact = super()._sums(keys, year, terms)
+        if year is not None or not set(keys) <= set(self.rows.columns):
+            return by_fact
+        sums = [
+            F.sum(term * F.col("fact_rows").cast("int")).cast(by_fact.schema[n].dataType).alias(n)
+            for n, term in terms.items()
+        ]
+        return self._by_assignment().groupBy(*keys).agg(*sums)
+
+
+def _key_filters(rows: DataFrame, *keys: str) -> dict[str, Column]:
+    """For each key, a condition that all its values in ``rows`` meet; tight if they are few."""
+    found = rows.select(*keys).distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(found) > MAX_PUSHED_KEYS:
+        return dict.fromkeys(keys, F.lit(True))
+    return {key: F.col(key).isin(sorted({row[key] for row in found} - {None})) for key in keys}
+
 
 def _join_each(rows: DataFrame, joins: Sequence[_Join]) -> DataFrame:
+    """No employee is a hot key, so those joins stay plain and let Spark carry filters across."""
     for table, key, how, is_small in joins:
-        rows = lookup(rows, F.broadcast(table) if is_small else table, key, how=how)
+        table = F.broadcast(table) if is_small else table
+        if key in (EMPLOYEE.natural_key, EMPLOYEE.surrogate_key):
+            rows = rows.join(table, key, how)
+        else:
+            rows = lookup(rows, table, key, how=how)
     return rows
 
 

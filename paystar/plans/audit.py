@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from paystar.concurrency import concurrently
 from paystar.operators import versions
 from paystar.operators.audit import (
+    LISTED_COLUMNS,
     list_versions,
     reconcile_pay,
     staged_employee_facts,
@@ -26,23 +28,13 @@ def audit_merged_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List every version of the staged keys of all dimensions, before and after the merges."""
-    source = derive(spark, data_dir)
-    copies = Store(spark, output_dir).publish(
-        "copy_staging", {f"copy_of_{d.staging_table}": source.staged(d) for d in DIMENSIONS}
-    )
+    store = merged_warehouse(spark, data_dir, output_dir)
 
-    def listing(dimension: Dimension) -> DataFrame:
-        staged = copies[f"copy_of_{dimension.staging_table}"]
-        before = versions.of_keys(source.loaded(dimension), staged, dimension)
-        after = versions.merge_versions(before, source.opened(dimension), dimension)
-        return union_all(
-            list_versions(history, dimension).withColumn("phase", F.lit(phase))
-            for phase, history in {"before": before, "after": after}.items()
-        )
+    def listing(star: Star, staged: DataFrame, dimension: Dimension) -> DataFrame:
+        return list_versions(versions.of_keys(star[dimension], staged, dimension), dimension)
 
-    listings = union_all(source.for_each(listing).values())
-    dimension, *described, phase = listings.columns
-    return listings.selectExpr(dimension, phase, *described)
+    listings = _before_and_after(store, DIMENSIONS, listing)
+    return listings.selectExpr("dimension", "* EXCEPT (dimension)")
 
 
 def audit_merged_facts(
@@ -50,32 +42,43 @@ def audit_merged_facts(
 ) -> DataFrame:
     """List the facts of any version of the staged employees, before and after their merge."""
     store = merged_warehouse(spark, data_dir, output_dir, [EMPLOYEE])
-    staged = store[EMPLOYEE.archive_table]
-    return _before_and_after(store, lambda star: staged_employee_facts(star, staged))
+    return _before_and_after(
+        store, [EMPLOYEE], lambda star, staged, _: staged_employee_facts(star, staged)
+    )
 
 
-def audit_repointed_facts(
+def list_repointed_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the facts on each version of the staged departments, jobs and locations.
-
-    If the merges were sound, the counts before and after agree and every version is current.
-    """
+    """List the facts of the staged departments, jobs and locations, before and after the merges."""
     dimensions = (DEPARTMENT, JOB, LOCATION)
     store = merged_warehouse(spark, data_dir, output_dir, dimensions)
 
-    def counts(star: Star, dimension: Dimension) -> DataFrame:
-        key = dimension.natural_key
-        facts = staged_key_facts(star, store[dimension.archive_table], dimension, key)
-        return facts.groupBy(key, dimension.surrogate_key, "is_current").count().selectExpr(
+    def listing(star: Star, staged: DataFrame, dimension: Dimension) -> DataFrame:
+        return staged_key_facts(star, staged, dimension).selectExpr(
             f"'{dimension.name}' AS dimension",
-            f"CAST({key} AS string) AS natural_key",
+            "employee_id",
+            "year",
             f"{dimension.surrogate_key} AS surrogate_key",
+            f"CAST({dimension.natural_key} AS string) AS natural_key",
             "is_current",
-            "count AS fact_rows",
+            *LISTED_COLUMNS[dimension],
         )
 
-    return _before_and_after(store, lambda star: union_all(counts(star, d) for d in dimensions))
+    listings = _before_and_after(store, dimensions, listing)
+    return listings.selectExpr("dimension", "* EXCEPT (dimension)")
+
+
+def audit_repointed_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the facts on each version of the staged departments, jobs and locations.
+
+    If the merges were sound, the counts before and after agree and every version is current.
+    """
+    facts = list_repointed_facts(spark, data_dir, output_dir)
+    by_version = facts.groupBy("phase", "dimension", "natural_key", "surrogate_key", "is_current")
+    return by_version.count().withColumnRenamed("count", "fact_rows")
 
 
 def reconcile_fact_pay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +105,18 @@ def surrogate_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _before_and_after(store: Store, listing: Callable[[Star], DataFrame]) -> DataFrame:
+def _before_and_after(
+    store: Store,
+    dimensions: Sequence[Dimension],
+    listing: Callable[[Star, DataFrame, Dimension], DataFrame],
+) -> DataFrame:
+    """Listings of the versions that the load and the merge published, for the archived batches."""
     after = store.snapshot()
     phases = {"before": store.snapshot(after.steps["load"]), "after": after}
-    return union_all(
-        listing(published_star(snapshot)).selectExpr(f"'{phase}' AS phase", "*")
-        for phase, snapshot in phases.items()
-    )
+
+    def listed(phase: str, dimension: Dimension) -> DataFrame:
+        rows = listing(published_star(phases[phase]), after[dimension.archive_table], dimension)
+        return rows.selectExpr(f"'{phase}' AS phase", "*")
+
+    parts = concurrently(store.spark, [partial(listed, p, d) for p in phases for d in dimensions])
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystar.operators.spells import clean_spells, valid_spells
+from paystar.plans.merging import merged_warehouse
 from paystar.reports import careers, changes
-from paystar.schema import DEPARTMENT, DIMENSIONS, EMPLOYEE, LOCATION
+from paystar.schema import DEPARTMENT, EMPLOYEE, LOCATION
 from paystar.sources.inputs import Inputs
-from paystar.warehouse import derive
+from paystar.warehouse import derive, published_star
 
 
 def employee_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +29,12 @@ def point_in_time_payroll(spark: SparkSession, data_dir: str, year: int = 2026)
     return changes.point_in_time_payroll(*histories.values(), year)
 
 
-def stale_fact_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_fact_assignments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The employees whose facts still show an old department, job or location after the merges."""
-    return changes.stale_fact_assignments(derive(spark, data_dir).star(*DIMENSIONS))
+    merged = merged_warehouse(spark, data_dir, output_dir).snapshot()
+    return changes.stale_fact_assignments(published_star(merged))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:

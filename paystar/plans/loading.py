@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystar import warehouse
 from paystar.operators.file_lines import scan_lines
 from paystar.operators.spells import clean_spells, refused_spells
 from paystar.operators.star import DIMENSION_KEYS
-from paystar.schema import DEPARTMENT, EMPLOYEE, FACT_TABLE, JOB, LOCATION
+from paystar.schema import DEPARTMENT, EMPLOYEE, FACT_TABLE, JOB, LOCATION, TIME_KEY, TIME_TABLE
 from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.inputs import Inputs
 from paystar.sources.store import Store
@@ -83,10 +84,22 @@ def build_salary_fact(
     """Build, check and publish the fact: one row per employee for each year since hire."""
     store = Store(spark, output_dir)
     warehouse.seed(store, derive(spark, data_dir, settings))
-    warehouse.rebuild_facts(store, settings.loaded_at)
     return store[FACT_TABLE]
 
 
+def build_time_dim(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Publish the calendar, and list its days with the number of facts that point to each."""
+    star, store = derive(spark, data_dir, settings).star(), Store(spark, output_dir)
+    days = store.publish("load_calendar", {TIME_TABLE: star.time_dim})[TIME_TABLE]
+    counted = days.join(star.totals([TIME_KEY], facts=F.lit(1)), TIME_KEY, "left")
+    return counted.selectExpr(*days.columns, "coalesce(facts, 0) AS fact_rows")
+
+
 def scan_employee_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

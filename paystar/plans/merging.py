@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystar import warehouse
+from paystar.functions.money import LOCAL_TOTAL
 from paystar.operators.audit import with_fact_rows
-from paystar.schema import DEPARTMENT, DIMENSIONS, EMPLOYEE, FACT_TABLE, JOB, LOCATION, Dimension
+from paystar.schema import (
+    DEPARTMENT,
+    DIMENSIONS,
+    EMPLOYEE,
+    FACT_TABLE,
+    JOB,
+    LOCATION,
+    VALIDITY_COLUMNS,
+    Dimension,
+)
 from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.store import Store
 from paystar.warehouse import derive, published_star
@@ -23,7 +35,8 @@ def merged_warehouse(
 ) -> Store:
     """A store with two versions: the load with its waiting batches, and their merge."""
     store = Store(spark, output_dir)
-    warehouse.seed_and_merge(store, derive(spark, data_dir), dimensions)
+    warehouse.seed(store, derive(spark, data_dir), staging=dimensions)
+    warehouse.merge(store, dimensions)
     return store
 
 
@@ -53,10 +66,7 @@ def restate_employee_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the facts, then replace them by the employee merge: new keys and pay in every year."""
-    store = Store(spark, output_dir)
-    warehouse.seed(store, derive(spark, data_dir), staging=[EMPLOYEE], defer_facts=False)
-    warehouse.merge(store, [EMPLOYEE])
-    return store[FACT_TABLE]
+    return merged_warehouse(spark, data_dir, output_dir, [EMPLOYEE])[FACT_TABLE]
 
 
 def merge_all_dimensions(
@@ -81,6 +91,32 @@ def run_warehouse_end_to_end(
     return phase_totals(store)
 
 
+def refresh_warehouse_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_at: datetime = datetime(2026, 2, 1),
+) -> DataFrame:
+    """Merge a delivery of employee files, and again a day later, when it changes nothing.
+
+    Lists all employee versions with the number and the total compensation of their facts.
+    """
+    source, store = derive(spark, data_dir), Store(spark, output_dir)
+    warehouse.seed(store, source)
+    for run_at in (batch_at, batch_at + timedelta(days=1)):
+        warehouse.refresh_from_files(store, source.inputs["employee_lines"], run_at)
+    star, key = published_star(store.snapshot()), EMPLOYEE.surrogate_key
+    totals = star.totals([key], facts=F.lit(1), paid=F.col("total_compensation"))
+    return star[EMPLOYEE].join(totals, key, "left").selectExpr(
+        "employee_id",
+        key,
+        "tenure_band",
+        *VALIDITY_COLUMNS,
+        "coalesce(facts, 0) AS fact_rows",
+        f"CAST(coalesce(paid, 0) AS {LOCAL_TOTAL}) AS total_compensation",
+    )
+
+
 def _merge_one(
     spark: SparkSession, data_dir: str, output_dir: str | None, dimension: Dimension
 ) -> DataFrame:

@@ -31,7 +31,7 @@ def resume_interrupted_merge(
     """
     source, store = derive(spark, data_dir), Store(spark, output_dir)
     accepted = source.verdicts(EMPLOYEE).where("accepted")
-    seed = partial(warehouse.seed, store, source, staging=[EMPLOYEE], defer_facts=False)
+    seed = partial(warehouse.seed, store, source, staging=[EMPLOYEE])
     _, (last_accepted,) = concurrently(spark, [seed, accepted.selectExpr("max(batch_at)").first])
 
     def stop_in_last_batch(batch_at: datetime) -> None:

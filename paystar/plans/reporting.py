@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paystar.reports import pay
-from paystar.sources.json_records import export_json
-from paystar.sources.store import Store
+from paystar.sources.folders import new_folder
+from paystar.sources.json_records import export_json, read_records, report_address
 from paystar.warehouse import derive
 
 
@@ -84,7 +84,9 @@ def export_report_json(
 ) -> DataFrame:
     """Publish the latest compensation per employee as JSON lines, and read the lines back."""
     report = total_compensation_per_employee_latest(spark, data_dir)
-    folder = export_json(Store(spark, output_dir), "latest_compensation_json", report)
-    return spark.read.text(folder).selectExpr(
-        "CAST(get_json_object(value, '$.employee_id') AS bigint) AS employee_id", "value AS record"
+    folder = output_dir or new_folder(spark, "reports")
+    address = report_address(folder, "total_compensation_per_employee_latest")
+    export_json(report, address)
+    return read_records(spark, address).selectExpr(
+        "CAST(get_json_object(record, '$.employee_id') AS bigint) AS employee_id", "record"
     )

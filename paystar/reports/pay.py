@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paystar.functions.currency import REGION_CURRENCIES, Currencies, eur_rate, with_currency
 from paystar.functions.money import sum_or_zero
 from paystar.operators.star import Star
-from paystar.schema import LOCATION
+from paystar.schema import DEPARTMENT, EMPLOYEE, LOCATION, Dimension
 
 _POSITION = (
     "full_name",
@@ -120,9 +120,7 @@ def department_rosters(
 ) -> DataFrame:
     """Who works in one department, or in each, in one year, by default the latest."""
     shown = ("department_id", "department_name", "full_name", "job_title")
-    facts = star.facts_with(*shown, *_PLACE, year=_year_or_latest(star, year))
-    if department_id is not None:
-        facts = facts.where(F.col("department_id") == department_id)
+    facts = _facts_of(star, DEPARTMENT, department_id, _year_or_latest(star, year), *shown, *_PLACE)
     report = facts.selectExpr("year", *shown, "salary AS yearly_salary", *_PLACE)
     return with_currency(report, ["yearly_salary"], eur, currencies)
 
@@ -149,10 +147,7 @@ def employee_statements(
     shown = (
         "full_name", "job_title", "job_category", "country_name", "region_name", "department_name"
     )
-    facts = star.facts_with(*shown, year=year)
-    if employee_id is not None:
-        facts = facts.where(F.col("employee_id") == employee_id)
-    report = facts.selectExpr(
+    report = _facts_of(star, EMPLOYEE, employee_id, year, *shown).selectExpr(
         "year", "employee_id", *shown, "salary AS yearly_salary", "bonus", "total_compensation"
     )
     return with_currency(report, ["yearly_salary", "bonus", "total_compensation"], eur, currencies)
@@ -169,5 +164,33 @@ def employee_info(
     return employee_statements(star, employee_id, _year_or_latest(star, year), eur, currencies)
 
 
+def look_up(
+    star: Star,
+    dimension: Dimension,
+    natural_key: int | str,
+    year: int | None = None,
+    eur: bool = False,
+    currencies: Currencies = REGION_CURRENCIES,
+) -> DataFrame:
+    """All about the facts of one employee, department, job or location, by default the latest."""
+    shown = ("full_name", "job_title", "job_category", "department_id", "department_name", *_PLACE)
+    facts = _facts_of(star, dimension, natural_key, _year_or_latest(star, year), *shown)
+    report = facts.selectExpr(
+        "year", "employee_id", *shown, "salary AS yearly_salary", "bonus", "total_compensation"
+    )
+    return with_currency(report, ["yearly_salary", "bonus", "total_compensation"], eur, currencies)
+
+
+def _facts_of(
+    star: Star, dimension: Dimension, natural_key: int | str | None, year: int | None, *shown: str
+) -> DataFrame:
+    """The facts of one entity, or of all, with the ``shown`` attributes."""
+    if natural_key is None:
+        return star.facts_with(*shown, year=year)
+    narrow = star.narrowed(dimension, natural_key, year)
+    facts = narrow.facts_with(dimension.natural_key, *shown, year=year)
+    return facts.where(F.col(dimension.natural_key) == natural_key)
+
+
 def _year_or_latest(star: Star, year: int | None) -> int:
     return star.latest_year if year is None else year

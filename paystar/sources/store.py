@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from functools import partial
 from typing import Any, TypeVar
 from uuid import uuid4
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.concurrency import concurrently
-from paystar.operators.relational import empty_table
+from paystar.operators.relational import empty_table, union_all
 from paystar.schema import Columns, ddl
 from paystar.sources.folders import Folder, new_folder
 
@@ -38,23 +38,25 @@ MAX_PARTS = 256
 
 _PATCH_NUMBER = "patch_number"
 _LABEL = "part_label"
+_LAST_YEAR = "last_year"
 # Most bytes are hexadecimal keys, which Zstandard halves and Snappy cannot shrink.
-_WRITE_OPTIONS = {
-    "parquet": {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"},
-    "json": {"ignoreNullFields": "false"},
-}
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A manifest entry. Patches replace whole rows, unless ``patched_columns`` names fewer."""
+    """A manifest entry. Patches replace whole rows, unless ``patched_columns`` names fewer.
+
+    A table with a ``latest_year`` keeps that year apart from all before it, and orders its files.
+    """
 
     columns: Columns
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     patch_key: str | None = None
     patched_columns: Sequence[str] | None = None
-    file_format: str = "parquet"
+    latest_year: int | None = None
+    order: Sequence[str] = ()
 
 
 @dataclass
@@ -82,7 +84,7 @@ class Snapshot:
             raise KeyError(f"version {self.version} of {self.root} has no table {name}")
         table = self.tables[name]
         if not table.patches:
-            return self._scan(table.columns, table.parts, table.file_format)
+            return self._unpatched(table, table.parts)
         if table.patched_columns is None:
             return self._newest(table, [*table.parts, *table.patches])
         return self._updated(table)
@@ -103,7 +105,7 @@ class Snapshot:
         newest = self._newest(table, table.patches)
         values = newest.selectExpr(key, f"struct({', '.join(patched)}) AS patch")
         new = {name: f"if(patch IS NULL, {name}, patch.{name}) AS {name}" for name in patched}
-        rows = self._scan(table.columns, table.parts).join(values, key, "left")
+        rows = self._unpatched(table, table.parts).join(values, key, "left")
         return rows.selectExpr(*(new.get(name, name) for name in table.columns))
 
     def _newest(self, table: _Table, parts: Sequence[str]) -> DataFrame:
@@ -115,13 +117,18 @@ class Snapshot:
         superseded = F.expr(f"{key} = later_key AND coalesce({_PATCH_NUMBER}, -1) < later_number")
         return self._scan(numbered, parts).join(later, superseded, "left_anti").drop(_PATCH_NUMBER)
 
-    def _scan(
-        self, columns: Columns, parts: Sequence[str], file_format: str = "parquet"
-    ) -> DataFrame:
+    def _unpatched(self, table: _Table, parts: Sequence[str]) -> DataFrame:
+        if table.latest_year is None or not parts:
+            return self._scan(table.columns, parts)
+        rows = union_all(self._scan({**table.columns, _LAST_YEAR: "int"}, [part]) for part in parts)
+        # This holds for every row, and lets Spark turn a filter on the year into one on folders.
+        return rows.where(f"year <= {_LAST_YEAR} OR {_LAST_YEAR} IS NULL").drop(_LAST_YEAR)
+
+    def _scan(self, columns: Columns, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return empty_table(self.spark, columns)
         paths = [f"{self.root}/{part}" for part in parts]
-        return self.spark.read.schema(ddl(columns)).format(file_format).load(paths)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
 
 class Draft(Snapshot):
@@ -134,10 +141,21 @@ class Draft(Snapshot):
         """Make the table an empty one with the given schema."""
         self.tables[name] = _Table(dict(columns))
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        part = self._write(name, rows.write, file_format)
-        self.tables[name] = _Table(dict(rows.dtypes), [part], file_format=file_format)
+    def lay_out_by_year(self, name: str, latest_year: int, order: Sequence[str]) -> None:
+        """From now on, write ``latest_year`` to a partition of its own, and order each file.
+
+        One partition for every year would part rows that are nearly equal, and cost far more space.
+        """
+        was, rows = self.tables[name], self[name]
+        self.tables[name] = replace(was, latest_year=latest_year, order=order)
+        if was.parts and was.latest_year is None:
+            self.replace(name, rows)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, in the layout it had, and return them as stored."""
+        was = self.tables.get(name, _Table({}))
+        table = _Table(dict(rows.dtypes), latest_year=was.latest_year, order=was.order)
+        self.tables[name] = replace(table, parts=[self._write(name, _writer(table, rows))])
         return self[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -153,14 +171,14 @@ class Draft(Snapshot):
         self.compact(name)
         table = self._widened(name, rows)
         if label is None:
-            added = [self._write(name, rows.write, table.file_format)]
+            added = [self._write(name, _writer(table, rows))]
         else:
             writer = rows.withColumn(_LABEL, label).write.partitionBy(_LABEL)
-            part = self._write(name, writer, table.file_format)
+            part = self._write(name, writer)
             entries = Folder(self.spark, f"{self.root}/{part}").names()
             added = [f"{part}/{entry}" for entry in entries if entry.startswith(_LABEL)]
         self.tables[name] = replace(table, parts=[*table.parts, *added])
-        return self._scan(table.columns, added, table.file_format)
+        return self._unpatched(table, added)
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Let ``rows`` take the place of all rows with their keys, and return them as stored.
@@ -182,7 +200,7 @@ class Draft(Snapshot):
         table = self.tables.get(name, _Table({}))
         is_labelled = any(_LABEL in part for part in table.parts)
         if table.patches or (len(table.parts) >= MAX_PARTS and not is_labelled):
-            self.replace(name, self[name], table.file_format)
+            self.replace(name, self[name])
 
     def move(self, source: str, target: str, label: str | None = None) -> None:
         """Hand all of ``source``, or what it was given under ``label``, over to ``target``."""
@@ -220,12 +238,20 @@ class Draft(Snapshot):
                 raise TypeError(f"{name}.{column} is {table.columns[column]}, not {sql_type}")
         return replace(table, columns={**table.columns, **dict(rows.dtypes)})
 
-    def _write(self, name: str, writer: DataFrameWriter, file_format: str = "parquet") -> str:
+    def _write(self, name: str, writer: DataFrameWriter) -> str:
         part = f"tables/{name}/{uuid4().hex}"
-        writer.save(f"{self.root}/{part}", file_format, **_WRITE_OPTIONS[file_format])
+        writer.save(f"{self.root}/{part}", "parquet", **_WRITE_OPTIONS)
         return part
 
 
+def _writer(table: _Table, rows: DataFrame) -> DataFrameWriter:
+    if table.latest_year is None:
+        return rows.write
+    last_year = F.expr(f"if(year < {table.latest_year}, {table.latest_year - 1}, year)")
+    ordered = rows.withColumn(_LAST_YEAR, last_year).sortWithinPartitions(_LAST_YEAR, *table.order)
+    return ordered.write.partitionBy(_LAST_YEAR)
+
+
 _Version = TypeVar("_Version", bound=Snapshot)
 
 
@@ -267,7 +293,11 @@ class Store:
         if version == 0:
             return kind(self.spark, self.root)
         manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
-        tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
+        known = [entry.name for entry in fields(_Table)]
+        tables = {
+            name: _Table(**{key: table[key] for key in known if key in table})
+            for name, table in manifest["tables"].items()
+        }
         return kind(self.spark, self.root, version, tables, manifest["steps"], manifest["notes"])
 
     def _latest_version(self) -> int:

@@ -12,10 +12,10 @@ from paystar.concurrency import concurrently
 from paystar.operators.batches import StagingRules
 from paystar.operators.facts import restated_columns
 from paystar.operators.versions import chain_versions, of_keys, open_versions
-from paystar.schema import EMPLOYEE, FACT_TABLE, TIME_TABLE
+from paystar.schema import EMPLOYEE, FACT_TABLE
 from paystar.sources.store import Draft, Store
 from paystar.streaming.sinks import publish_each_delivery
-from paystar.warehouse.state import settings_of, store_facts
+from paystar.warehouse.state import settings_of
 
 REFUSED_CHANGES_TABLE = "refused_employee_changes"
 
@@ -61,11 +61,8 @@ def slot_in(known: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _take_in(draft: Draft, valid: DataFrame) -> None:
-    is_full_warehouse = TIME_TABLE in draft
-    if is_full_warehouse:
-        store_facts(draft)
     known = of_keys(draft[EMPLOYEE.table], valid, EMPLOYEE)
     history = slot_in(known, offered_versions(valid))
     stored = draft.upsert(EMPLOYEE.table, history, EMPLOYEE.natural_key)
-    if is_full_warehouse:
+    if FACT_TABLE in draft:
         draft.update(FACT_TABLE, restated_columns(stored), EMPLOYEE.natural_key)

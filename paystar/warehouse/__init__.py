@@ -3,10 +3,10 @@
 from paystar.warehouse.derived import DerivedWarehouse, derive
 from paystar.warehouse.full_run import run_all
 from paystar.warehouse.loading import build, load, load_dimension, load_files, reset, seed
-from paystar.warehouse.merging import merge, merge_batch_by_batch, seed_and_merge
+from paystar.warehouse.merging import merge, merge_batch_by_batch, refresh_from_files
 from paystar.warehouse.staging import clear_staging, stage
 from paystar.warehouse.state import published_star, settings_of
-from paystar.warehouse.upkeep import append_years, compact, rebuild_facts, rekey
+from paystar.warehouse.upkeep import append_years, compact, rebuild_facts, rekey, roll_back
 
 __all__ = [
     "DerivedWarehouse",
@@ -22,11 +22,12 @@ __all__ = [
     "merge_batch_by_batch",
     "published_star",
     "rebuild_facts",
+    "refresh_from_files",
     "rekey",
     "reset",
+    "roll_back",
     "run_all",
     "seed",
-    "seed_and_merge",
     "settings_of",
     "stage",
 ]

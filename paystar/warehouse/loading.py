@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from paystar.concurrency import concurrently
 from paystar.functions.dates import moment
 from paystar.operators.calendar import Calendar
-from paystar.operators.constraints import enforce, key_checks
 from paystar.operators.facts import overpaid_employees
 from paystar.operators.file_lines import account_for_lines, scan_lines, screen_lines
 from paystar.operators.screening import Screened
@@ -22,12 +21,14 @@ from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_TABLE, STAR_TABLES, TIME_T
 from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.folders import materialize
 from paystar.sources.store import Draft, Store
+from paystar.warehouse.derived import DerivedWarehouse
 from paystar.warehouse.staging import add_batches
 from paystar.warehouse.state import (
+    lay_out_facts,
     published_dimensions,
     record_settings,
+    require_keys,
     settings_of,
-    store_facts,
     table_checksums,
 )
 
@@ -59,11 +60,8 @@ def load(store: Store, source: DerivedWarehouse) -> None:
             draft.replace_all({**refused, **source.inputs.unreadable()})
 
         record_settings(draft, source.settings)
-        dimensions = _dimension_tables(source)
-        concurrently(store.spark, [partial(draft.replace_all, dimensions), set_aside])
-        checks = key_checks({name: draft[name] for name in dimensions}, list(dimensions))
-        add_facts = partial(build_facts, draft, source.settings.loaded_at)
-        concurrently(store.spark, [add_facts, partial(enforce, checks)])
+        write_star = partial(_write_star, draft, _dimension_tables(source))
+        concurrently(store.spark, [write_star, set_aside])
 
 
 def build(store: Store, source: DerivedWarehouse) -> DataFrame:
@@ -78,28 +76,22 @@ def build(store: Store, source: DerivedWarehouse) -> DataFrame:
     return table_checksums(published)
 
 
-def seed(
-    store: Store,
-    source: DerivedWarehouse,
-    staging: Sequence[Dimension] = (),
-    defer_facts: bool = True,
-) -> None:
-    """Publish the loaded state as a job's starting point, without quarantine or key checks.
+def seed(store: Store, source: DerivedWarehouse, staging: Sequence[Dimension] = ()) -> None:
+    """Publish the six loaded tables as a job's starting point, without listing the refused rows.
 
     Args:
         store: Where to publish. What it held is replaced.
         source: The inputs to load.
         staging: The dimensions whose staged batches are taken from the inputs as well.
-        defer_facts: Leave the facts derived from the dimensions. Readers see the same rows, and a
-            job that rewrites all facts anyway saves writing them twice.
+
+    Raises:
+        ConstraintViolation: A primary or foreign key does not hold. Nothing is published.
     """
     with store.publishing("load") as draft:
         draft.clear()
         record_settings(draft, source.settings)
         writes = [partial(add_batches, draft, d, source.staged(d)) for d in staging]
-        concurrently(store.spark, [lambda: draft.replace_all(_dimension_tables(source)), *writes])
-        if not defer_facts:
-            store_facts(draft)
+        concurrently(store.spark, [lambda: _write_star(draft, _dimension_tables(source)), *writes])
 
 
 def load_dimension(store: Store, source: DerivedWarehouse, dimension: Dimension) -> DataFrame:
@@ -133,17 +125,23 @@ def load_files(store: Store, lines: DataFrame, settings: Settings = DEFAULT_SETT
 
 
 def build_facts(draft: Draft, effective_at: datetime) -> None:
-    """Write the fact table from the draft's current versions, and check its keys.
+    """Write the fact table from the draft's current versions.
 
     Employees whose yearly pay is too big for the fact are set aside.
     """
     settings = settings_of(draft)
     calendar = Calendar(settings.first_year, settings.last_year)
     star = DerivedStar.of(published_dimensions(draft), calendar, effective_at)
-    draft.replace_all(
-        {FACT_TABLE: star.ordered_facts(), OVERPAID_TABLE: overpaid_employees(star[EMPLOYEE])}
-    )
-    enforce(key_checks({name: draft[name] for name in STAR_TABLES}, [FACT_TABLE]))
+    draft.create(FACT_TABLE, STAR_TABLES[FACT_TABLE])
+    lay_out_facts(draft)
+    overpaid = overpaid_employees(star[EMPLOYEE])
+    draft.replace_all({FACT_TABLE: star.facts(), OVERPAID_TABLE: overpaid})
+
+
+def _write_star(draft: Draft, dimensions: dict[str, DataFrame]) -> None:
+    draft.replace_all(dimensions)
+    build_facts(draft, settings_of(draft).loaded_at)
+    require_keys(draft, *STAR_TABLES)
 
 
 def _dimension_tables(source: DerivedWarehouse) -> dict[str, DataFrame]:

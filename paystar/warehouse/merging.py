@@ -1,12 +1,14 @@
-"""Merging staged batches into the dimensions as type 2 history, with the facts following.
+"""Merging staged batches into the dimensions as type 2 history, with the stored facts following.
 
 A batch leaves staging in the very version that publishes its effect and its verdict. Whenever a job
-stops, each batch is therefore either wholly merged or still waiting, and never applied twice.
+stops, each batch is therefore either wholly merged or still waiting, and never applied twice. Every
+merge checks the keys of what it wrote, and raises ``ConstraintViolation`` instead of publishing a
+broken one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -20,18 +22,26 @@ from paystar.functions.money import LOCAL_TOTAL, sum_or_zero
 from paystar.operators.batches import StagingRules, accepted_rows
 from paystar.operators.facts import restated_columns
 from paystar.operators.relational import empty_table, union_all
-from paystar.operators.versions import merge_versions, of_keys, open_versions, staged_versions
+from paystar.operators.versions import (
+    changed_rows,
+    merge_versions,
+    of_keys,
+    open_versions,
+    staged_versions,
+)
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_TABLE, Dimension
 from paystar.sources.folders import materialize
 from paystar.sources.store import Draft, Snapshot, Store
-from paystar.warehouse.derived import DerivedWarehouse
-from paystar.warehouse.loading import seed
-from paystar.warehouse.staging import archive_batches, has_batches
-from paystar.warehouse.state import published_star, settings_of, store_facts
+from paystar.warehouse.loading import load_files
+from paystar.warehouse.staging import archive_batches, stage, waiting_batches
+from paystar.warehouse.state import published_star, require_keys, settings_of
 
 BATCH_LOG = "batch_log"
 """Every verdict ever reached, with the ``version`` that published it."""
 
+BATCH_OUTCOMES = "batch_outcomes"
+"""Control totals of the version that each batch of a batch-by-batch merge published."""
+
 _OUTCOME_COLUMNS = {
     "batch_at": "timestamp_ntz",
     "status": "string",
@@ -58,30 +68,41 @@ def merge(store: Store, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     accepted, not at all.
     """
     with store.publishing("merge") as draft:
-
-        def judge(dimension: Dimension) -> _Judged:
-            return _judged(dimension, draft[dimension.staging_table], _verdicts(draft, dimension))
-
-        waiting = [dimension for dimension in dimensions if has_batches(draft, dimension)]
-        _apply(draft, concurrently(store.spark, [partial(judge, d) for d in waiting]))
+        waiting = [dimension for dimension in dimensions if waiting_batches(draft, dimension)]
+        judged = concurrently(store.spark, [partial(_judge, draft, d) for d in waiting])
+        opened = {entry.dimension: entry.opened for entry in judged if entry.opened is not None}
+        writes = [partial(add_versions, draft, opened)] if opened else []
+        if judged:
+            writes.append(partial(_log, draft, union_all(entry.verdicts for entry in judged)))
+        concurrently(store.spark, writes)
+        for dimension in waiting:
+            archive_batches(draft, dimension)
+
+
+def add_versions(draft: Draft, opened: Mapping[Dimension, DataFrame]) -> None:
+    """Write the dimensions with the versions ``opened``, and the facts moved to them.
+
+    Raises:
+        ConstraintViolation: That would break a key.
+    """
+    merged = published_star(draft).merged(opened)
+    histories = {dimension.table: merged[dimension] for dimension in opened}
+    draft.replace_all({**histories, FACT_TABLE: merged.facts()})
+    require_keys(draft, *histories)
 
 
-def seed_and_merge(
-    store: Store, source: DerivedWarehouse, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> None:
-    """Catch up with a backlog: publish the load with the inputs' batches, and then their merge.
+def refresh_from_files(store: Store, lines: DataFrame, batch_at: datetime) -> None:
+    """Take a delivery of employee CSV lines through validation, staging and the merge.
 
-    It gives the same two versions as ``seed`` followed by :func:`merge`. But the batches are judged
-    while the extracts load, and the facts are written only in their merged form.
+    Refused lines are kept with their place and reason. Only employees who are new or differ from
+    their current version are staged, so the same delivery a second time changes nothing. A run that
+    stopped after staging finds its batch waiting, and only merges it.
     """
-
-    def judge(dimension: Dimension) -> _Judged:
-        return _judged(dimension, source.staged(dimension), source.verdicts(dimension))
-
-    loading = partial(seed, store, source, staging=dimensions)
-    _, *judged = concurrently(store.spark, [loading, *(partial(judge, d) for d in dimensions)])
-    with store.publishing("merge") as draft:
-        _apply(draft, judged)
+    if batch_at not in waiting_batches(store.snapshot(), EMPLOYEE):
+        delivered = load_files(store, lines, settings_of(store.snapshot()))
+        batch = changed_rows(delivered, store[EMPLOYEE.table], EMPLOYEE)
+        stage(store, {EMPLOYEE: batch.withColumn("batch_at", moment(batch_at))})
+    merge(store, [EMPLOYEE])
 
 
 def merge_batch_by_batch(store: Store, midway: Callable[[datetime], None] | None = None) -> None:
@@ -95,46 +116,32 @@ def merge_batch_by_batch(store: Store, midway: Callable[[datetime], None] | None
         midway: Called with ``batch_at`` once a batch's versions are written and its facts are not.
     """
     published = store.snapshot()
-    if not has_batches(published, EMPLOYEE):
+    batches = waiting_batches(published, EMPLOYEE)
+    if not batches:
         return
     verdicts = materialize(_verdicts(published, EMPLOYEE))
-    for batch_at, accepted in sorted(verdicts.select("batch_at", "accepted").collect()):
+    for batch_at in batches:
         this_batch = F.col("batch_at") == moment(batch_at)
+        accepted = verdicts.where(this_batch).first().accepted
         with store.publishing("merge_batch") as draft:
-            store_facts(draft)
-            writes = [partial(_log, draft, verdicts.where(this_batch))]
+            closing = [
+                partial(_log, draft, verdicts.where(this_batch)),
+                partial(_record_outcome, draft, batch_at, accepted),
+            ]
             if accepted:
                 batch = draft[EMPLOYEE.staging_table].where(this_batch)
-                writes.append(partial(_patch_employees, draft, batch, batch_at, midway))
-            concurrently(store.spark, writes)
+                _patch_employees(draft, batch, batch_at, midway)
+                closing.append(partial(require_keys, draft, EMPLOYEE.table))
+            concurrently(store.spark, closing)
             archive_batches(draft, EMPLOYEE, batch_at)
 
 
 def employee_batch_outcomes(store: Store) -> DataFrame:
-    """Per employee batch in the log, its ``status`` and control totals of the version after it."""
+    """Per batch merged one by one, its ``status`` and the totals recorded when it was published."""
     latest = store.snapshot()
-
-    def outcome(batch_at: datetime, accepted: bool, version: int) -> DataFrame:
-        state = store.snapshot(version)
-        rows = state[EMPLOYEE.table].select("is_current").unionByName(
-            state[FACT_TABLE].selectExpr("true AS is_fact", "total_compensation"),
-            allowMissingColumns=True,
-        )
-        return rows.agg(
-            moment(batch_at),
-            F.lit("applied" if accepted else "refused"),
-            F.count("is_current"),
-            F.count_if("is_current"),
-            F.count("is_fact"),
-            sum_or_zero("total_compensation"),
-        ).toDF(*_OUTCOME_COLUMNS)
-
-    outcomes = [empty_table(store.spark, _OUTCOME_COLUMNS)]
-    if BATCH_LOG in latest:
-        log = latest[BATCH_LOG].where(f"dimension = '{EMPLOYEE.name}'")
-        batches = sorted(log.select("batch_at", "accepted", "version").collect())
-        outcomes += concurrently(store.spark, [partial(outcome, *batch) for batch in batches])
-    return union_all(outcomes)
+    if BATCH_OUTCOMES not in latest:
+        return empty_table(store.spark, _OUTCOME_COLUMNS)
+    return latest[BATCH_OUTCOMES]
 
 
 def _verdicts(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
@@ -144,32 +151,33 @@ def _verdicts(snapshot: Snapshot, dimension: Dimension) -> DataFrame:
     return rules.verdicts(snapshot[dimension.staging_table], history)
 
 
-def _judged(dimension: Dimension, staged: DataFrame, verdicts: DataFrame) -> _Judged:
-    opened = materialize(staged_versions(accepted_rows(staged, verdicts), dimension))
+def _judge(snapshot: Snapshot, dimension: Dimension) -> _Judged:
+    verdicts = materialize(_verdicts(snapshot, dimension))
+    accepted = accepted_rows(snapshot[dimension.staging_table], verdicts)
+    opened = materialize(staged_versions(accepted, dimension))
     return _Judged(dimension, verdicts, None if opened.isEmpty() else opened)
 
 
-def _apply(draft: Draft, judged: Sequence[_Judged]) -> None:
-    """Write the changed tables and the verdicts, and move the batches to the archive."""
-    opened = {entry.dimension: entry.opened for entry in judged if entry.opened is not None}
-
-    def rewrite() -> None:
-        merged = published_star(draft).merged(opened)
-        histories = {dimension.table: merged[dimension] for dimension in opened}
-        draft.replace_all({**histories, FACT_TABLE: merged.ordered_facts()})
-
-    writes = [rewrite if opened else partial(store_facts, draft)]
-    if judged:
-        writes.append(partial(_log, draft, union_all(entry.verdicts for entry in judged)))
-    concurrently(draft.spark, writes)
-    for entry in judged:
-        archive_batches(draft, entry.dimension)
-
-
 def _log(draft: Draft, verdicts: DataFrame) -> DataFrame:
     return draft.append(BATCH_LOG, verdicts.withColumn("version", F.lit(draft.version)))
 
 
+def _record_outcome(draft: Draft, batch_at: datetime, accepted: bool) -> None:
+    rows = draft[EMPLOYEE.table].select("is_current").unionByName(
+        draft[FACT_TABLE].selectExpr("true AS is_fact", "total_compensation"),
+        allowMissingColumns=True,
+    )
+    totals = rows.agg(
+        moment(batch_at),
+        F.lit("applied" if accepted else "refused"),
+        F.count("is_current"),
+        F.count_if("is_current"),
+        F.count("is_fact"),
+        sum_or_zero("total_compensation"),
+    )
+    draft.append(BATCH_OUTCOMES, totals.toDF(*_OUTCOME_COLUMNS))
+
+
 def _patch_employees(
     draft: Draft, batch: DataFrame, batch_at: datetime, midway: Callable[[datetime], None] | None
 ) -> None:

@@ -18,6 +18,7 @@ from paystar.schema import Dimension, ddl
 from paystar.sources.store import Draft, Snapshot, Store
 
 _DEFAULTS = {"commission_pct": 0}
+_LABEL_FORMAT = "%Y%m%d%H%M%S"
 
 
 def stage(store: Store, batches: Mapping[Dimension, DataFrame]) -> None:
@@ -50,12 +51,14 @@ def add_batches(draft: Draft, dimension: Dimension, rows: DataFrame) -> None:
         draft.create(dimension.archive_table, dimension.staging_columns)
 
 
-def has_batches(snapshot: Snapshot, dimension: Dimension) -> bool:
-    """Whether any batch waits in the dimension's staging table."""
-    return dimension.staging_table in snapshot and bool(snapshot.folders(dimension.staging_table))
+def waiting_batches(snapshot: Snapshot, dimension: Dimension) -> list[datetime]:
+    """The times of the batches in the dimension's staging table, in order. No row is read."""
+    table = dimension.staging_table
+    folders = snapshot.folders(table) if table in snapshot else []
+    return sorted({datetime.strptime(name.rpartition("=")[2], _LABEL_FORMAT) for name in folders})
 
 
 def archive_batches(draft: Draft, dimension: Dimension, batch_at: datetime | None = None) -> None:
     """Move one batch, or all, from the staging table to its archive."""
-    label = None if batch_at is None else f"{batch_at:%Y%m%d%H%M%S}"
+    label = None if batch_at is None else batch_at.strftime(_LABEL_FORMAT)
     draft.move(dimension.staging_table, dimension.archive_table, label)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from paystar.functions.keys import key_checksum
 from paystar.functions.money import LOCAL_TOTAL, sum_or_zero
-from paystar.operators.calendar import Calendar
+from paystar.operators.constraints import enforce_keys
 from paystar.operators.facts import Dimensions
 from paystar.operators.relational import union_all
-from paystar.operators.star import DerivedStar, Star, StoredStar
-from paystar.schema import DIMENSIONS, FACT_TABLE, PRIMARY_KEYS, STAR_TABLES, TIME_TABLE
+from paystar.operators.star import Star, StoredStar
+from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_TABLE, PRIMARY_KEYS, STAR_TABLES, TIME_TABLE
 from paystar.settings import DEFAULT_SETTINGS, Settings
 from paystar.sources.store import Draft, Snapshot
 
@@ -33,19 +33,26 @@ def published_dimensions(snapshot: Snapshot) -> Dimensions:
 
 
 def published_star(snapshot: Snapshot) -> Star:
-    """The star of a version. Until facts are first stored, they are derived from the dimensions."""
-    dimensions = published_dimensions(snapshot)
-    if FACT_TABLE in snapshot:
-        return StoredStar(dimensions, snapshot[FACT_TABLE], snapshot[TIME_TABLE])
-    settings = settings_of(snapshot)
-    calendar = Calendar(settings.first_year, settings.last_year)
-    return DerivedStar.of(dimensions, calendar, settings.loaded_at)
-
-
-def store_facts(draft: Draft) -> None:
-    """Write the fact table if it is still derived."""
-    if FACT_TABLE not in draft:
-        draft.replace(FACT_TABLE, published_star(draft).ordered_facts())
+    """The six stored tables of a version."""
+    return StoredStar(published_dimensions(snapshot), snapshot[FACT_TABLE], snapshot[TIME_TABLE])
+
+
+def lay_out_facts(draft: Draft) -> None:
+    """Keep the calendar's latest year apart, and order files by employee key and year.
+
+    An employee's years then lie side by side, and all that they share compresses to one run.
+    """
+    order = (EMPLOYEE.surrogate_key, "year")
+    draft.lay_out_by_year(FACT_TABLE, settings_of(draft).last_year, order)
+
+
+def require_keys(draft: Draft, *changed: str) -> None:
+    """Check the keys of the ``changed`` tables as they were written, before anyone sees them.
+
+    Raises:
+        ConstraintViolation: One does not hold, so the draft must not be published.
+    """
+    enforce_keys(published_star(draft).tables(), changed)
 
 
 def table_checksums(snapshot: Snapshot) -> DataFrame:
