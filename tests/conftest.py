@@ -36,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,7 +63,7 @@ def loaded_store(spark: SparkSession, awkward: warehouse.DerivedWarehouse) -> St
 def merged_store(spark: SparkSession, awkward: warehouse.DerivedWarehouse) -> Store:
     """The awkward company, loaded as version 1 and merged as 2. Tests must not change it."""
     store = Store(spark)
-    warehouse.seed(store, awkward, staging=DIMENSIONS, defer_facts=False)
+    warehouse.seed(store, awkward, staging=DIMENSIONS)
     warehouse.merge(store)
     return store
 

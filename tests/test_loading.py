@@ -14,6 +14,7 @@ import pytest
 
 from paystar import DEPARTMENT, EMPLOYEE, JOB, LOCATION, Settings, warehouse
 from paystar.operators.constraints import ConstraintViolation
+from paystar.plans import merging
 from paystar.schema import FACT_TABLE, STAR_TABLES
 from paystar.warehouse import loading
 from paystar.warehouse.state import table_checksums
@@ -103,7 +104,7 @@ def test_employees_whose_yearly_pay_does_not_fit_are_set_aside(loaded_store):
 @pytest.mark.parametrize("state", ["loaded_store", "merged_store"])
 def test_fact_files_are_ordered_by_employee_key_and_year(request, state):
     (folder,) = request.getfixturevalue(state).snapshot().folders(FACT_TABLE)
-    files = [pq.read_table(path).to_pylist() for path in Path(folder).glob("*.parquet")]
+    files = [pq.read_table(path).to_pylist() for path in Path(folder).rglob("*.parquet")]
     orders = [[(row[EMPLOYEE.surrogate_key], row["year"]) for row in file] for file in files]
     assert any(orders) and all(order == sorted(order) for order in orders)
 
@@ -127,9 +128,11 @@ def test_a_reset_empties_the_warehouse_and_a_second_load_repeats_the_first(
     assert bag(table_checksums(store.snapshot())) == bag(table_checksums(loaded_store.snapshot()))
 
 
-def test_deferred_facts_read_like_stored_ones(store, awkward, loaded_store):
-    warehouse.seed(store, awkward)
-    assert bag(warehouse.published_star(store.snapshot()).facts()) == bag(loaded_store[FACT_TABLE])
+def test_merge_jobs_start_from_the_stored_facts_of_a_load(spark, store, awkward_dir, loaded_store):
+    merging.merge_all_dimensions(spark, awkward_dir, store.root)
+    as_loaded = store.snapshot(store.snapshot().steps["load"])
+    assert as_loaded.folders(FACT_TABLE) not in ([], store.snapshot().folders(FACT_TABLE))
+    assert bag(as_loaded[FACT_TABLE]) == bag(loaded_store[FACT_TABLE])
 
 
 def test_colliding_surrogate_keys_stop_the_publish(spark, store, tmp_path):

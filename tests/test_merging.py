@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 from datetime import datetime
@@ -10,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from paystar import DEPARTMENT, DIMENSIONS, EMPLOYEE, JOB, Store, warehouse
+from paystar import DEPARTMENT, DIMENSIONS, EMPLOYEE, JOB, Store, cli, warehouse
 from paystar.functions.dates import moment
 from paystar.operators.batches import StagingRules
 from paystar.operators.versions import changed_rows, edited_batch, surrogate_key_map
@@ -18,7 +19,21 @@ from paystar.schema import FACT_TABLE, STAR_TABLES
 from paystar.settings import DEFAULT_SETTINGS
 from paystar.warehouse.full_run import STAGES, STANDARD_REPORTS
 from paystar.warehouse.merging import BATCH_LOG
-from tests.support import APR, FEB, JUL, JUN, LOADED, MAR, MAY, bag, change, frame, rows
+from tests.support import (
+    APR,
+    FEB,
+    JUL,
+    JUN,
+    LOADED,
+    MAR,
+    MAY,
+    bag,
+    change,
+    employee,
+    frame,
+    rows,
+    write_inputs,
+)
 
 
 def contents(store: Store, version: int | None = None) -> dict[str, Counter]:
@@ -98,7 +113,7 @@ def test_batches_may_come_in_several_merges_and_a_second_time(store, awkward, me
 
 
 def test_a_merge_that_accepts_nothing_rewrites_nothing(spark, store, awkward):
-    warehouse.seed(store, awkward, defer_facts=False)
+    warehouse.seed(store, awkward)
     warehouse.stage(store, {EMPLOYEE: frame(spark, EMPLOYEE.staging_table, [change(None, FEB)])})
     for _ in range(2):
         warehouse.merge(store)
@@ -108,7 +123,7 @@ def test_a_merge_that_accepts_nothing_rewrites_nothing(spark, store, awkward):
 
 
 def test_a_stop_between_dimension_and_facts_loses_and_repeats_nothing(spark, store, awkward):
-    warehouse.seed(store, awkward, staging=[EMPLOYEE], defer_facts=False)
+    warehouse.seed(store, awkward, staging=[EMPLOYEE])
     seen_midway = {}
 
     def stop_in_march(batch_at: datetime) -> None:
@@ -138,11 +153,12 @@ def test_a_run_stopped_after_every_stage_ends_like_an_undisturbed_one(
         assert store.snapshot().version == number
     assert contents(store) == contents(merged_store)
     assert all(store[report.__name__].count() for report in STANDARD_REPORTS)
-    listed = [
-        bag(store[f"audit_employee_facts_{phase}"], "employee_id", "year")
-        for phase in ("before", "after")
-    ]
-    assert listed[0] and listed[0] == listed[1]
+    for dimension in DIMENSIONS:
+        before, after = (
+            bag(store[f"audit_{dimension.name}_facts_{phase}"], "employee_id", "year")
+            for phase in ("before", "after")
+        )
+        assert before and before == after
 
     warehouse.run_all(store, awkward)
     assert store.snapshot().version == len(STAGES)
@@ -150,6 +166,51 @@ def test_a_run_stopped_after_every_stage_ends_like_an_undisturbed_one(
     assert store[FACT_TABLE].isEmpty()
 
 
+def test_a_run_notices_that_an_input_has_changed(spark, store, tmp_path):
+    for staff in ([employee(1)], [employee(1), employee(2)]):
+        data_dir = write_inputs(tmp_path / "inputs", employees=staff)
+        warehouse.run_all(store, warehouse.derive(spark, data_dir), until="load")
+        assert store[EMPLOYEE.table].count() == len(staff)
+
+
+def test_different_jobs_that_hash_alike_collide(spark):
+    history = frame(spark, JOB.business_columns, [("DEV", "Programmer", 1000, 12000)])
+    staged = [
+        ("DEV", "Programmer", 10001, 2000, FEB),
+        ("A", "BC", 1, 23, MAR),
+        ("AB", "C", 12, 3, MAR),
+        ("A", "BC", 1, 23, APR),
+        ("DEV", "Programmer1000", None, 12000, MAY),
+    ]
+    rules = StagingRules(JOB, DEFAULT_SETTINGS)
+    verdicts = rules.verdicts(frame(spark, JOB.staging_table, staged), history)
+    assert sorted(rows(verdicts, "batch_at", "colliding_rows", "accepted")) == [
+        (FEB, 1, False), (MAR, 2, False), (APR, 0, True), (MAY, 0, False)
+    ]
+
+
+def test_a_merge_that_would_repeat_a_key_names_it_and_publishes_nothing(spark, store, awkward):
+    warehouse.seed(store, awkward)
+    run_together = [(1, "2x", 100, None, FEB), (12, "x", 100, None, FEB)]
+    warehouse.stage(store, {DEPARTMENT: frame(spark, DEPARTMENT.staging_table, run_together)})
+    key = hashlib.md5(b"12x1002026-02-01 00:00:00").hexdigest()
+    with pytest.raises(SystemExit, match=f"2 rows of department_dim break primary_key.*{key}"):
+        cli.main(["merge", store.root], spark)
+    assert store.snapshot().version == 2
+
+
+def test_rolling_back_equals_merging_less_and_can_be_repeated(spark, store, awkward):
+    warehouse.seed(store, awkward)
+    for batches in (F.col("batch_at") <= moment(FEB), F.col("batch_at") > moment(FEB)):
+        warehouse.stage(store, {d: awkward.staged(d).where(batches) for d in DIMENSIONS})
+        warehouse.merge(store)
+    for restore_at, version in [(FEB, 3), (FEB, 3), (LOADED, 1)]:
+        warehouse.roll_back(store, restore_at)
+        assert contents(store) == contents(store, version)
+    with pytest.raises(SystemExit, match="94 rows .* break foreign_key"):
+        cli.main(["roll-back", store.root, "--restore-at", "2025-01-01"], spark)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_job_verdicts_agree_with_replaying_the_batches_one_by_one(spark, seed):
     chance = random.Random(seed)
@@ -191,8 +252,10 @@ def test_once_merged_the_same_delivery_stages_nothing(store, awkward):
     batch = changed_rows(delivered, store[EMPLOYEE.table], EMPLOYEE)
     assert sorted(rows(batch, "employee_id", "change_type")) == [(4, "changed"), (40, "new")]
     warehouse.stage(store, {EMPLOYEE: batch.withColumn("batch_at", moment(FEB))})
-    warehouse.merge(store)
+    for batch_at in (FEB, MAR):
+        warehouse.refresh_from_files(store, awkward.inputs["employee_lines"], batch_at)
     assert changed_rows(delivered, store[EMPLOYEE.table], EMPLOYEE).isEmpty()
+    assert rows(store[BATCH_LOG], "batch_at", "row_count", "accepted") == [(FEB, 2, True)]
 
 
 def test_omitted_columns_take_their_defaults_and_cleared_batches_stay_readable(spark, store):

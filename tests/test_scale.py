@@ -8,10 +8,12 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from paystar import DIMENSIONS, EMPLOYEE, warehouse
+from paystar import DEPARTMENT, DIMENSIONS, EMPLOYEE, warehouse
+from paystar.operators.audit import staged_employee_facts
 from paystar.operators.relational import fits_broadcast, lookup
-from paystar.operators.running import amount_positions
+from paystar.operators.running import Ordering, amount_positions
 from paystar.operators.spells import valid_spells
 from paystar.reports import careers, pay
 from paystar.schema import FACT_TABLE
@@ -62,7 +64,7 @@ def test_four_merges_shuffle_stored_facts_at_most_once(
     opened = awkward.for_each(lambda dimension: materialize(awkward.opened(dimension)), DIMENSIONS)
     expected = bag(awkward.star().merged(opened).facts())
     with session_conf(spark, conf):
-        facts = warehouse.published_star(loaded_store.snapshot()).merged(opened).ordered_facts()
+        facts = warehouse.published_star(loaded_store.snapshot()).merged(opened).facts()
         assert sum(
             "surrogate_fact_id" in columns for columns in shuffled_columns(facts)
         ) == fact_shuffles
@@ -80,7 +82,7 @@ def test_a_star_join_of_all_years_shuffles_stored_facts_once(spark, loaded_store
 
 def test_years_are_generated_after_the_last_shuffle(spark, awkward):
     with session_conf(spark, NO_BROADCAST):
-        shuffles = shuffled_columns(awkward.star(*DIMENSIONS).ordered_facts())
+        shuffles = shuffled_columns(awkward.star(*DIMENSIONS).facts())
     assert shuffles and not [columns for columns in shuffles if re.search(r"\byear#", columns)]
 
 
@@ -90,6 +92,7 @@ def test_a_report_reads_one_year_and_few_columns_and_limits_ranks_before_shuffli
     )
     assert re.search(r"WindowGroupLimit .*Partial", plan)
     assert "EqualTo(year,2024)" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*2024", plan)
     assert "surrogate_fact_id" not in plan
 
 
@@ -111,17 +114,48 @@ def test_positions_of_amounts_agree_with_counting(spark):
     )
 
 
-def test_careers_split_into_blocks_read_like_whole_ones(spark, data_root):
+def test_careers_split_into_blocks_read_like_whole_ones(spark, data_root, monkeypatch):
     source = warehouse.derive(spark, str(data_root / "sf0.001"))
     employees = materialize(source.accepted(EMPLOYEE))
     (placeholder,) = employees.selectExpr("min(employee_id)").first()
     spells = valid_spells(source.inputs["job_history"]).selectExpr(
         f"if(days % 3 = 0, {placeholder}, employee_id) AS employee_id", "* EXCEPT (employee_id)"
     )
-    for report in (
-        lambda limit: careers.department_transfers(employees, spells, limit),
-        lambda limit: careers.job_history_gaps_overlaps(spells, limit),
-    ):
-        whole, split = report(1_000_000), report(50)
+
+    def reports() -> list:
+        return [
+            careers.department_transfers(employees, spells),
+            careers.job_history_gaps_overlaps(spells),
+        ]
+
+    def whole_careers(*ties: str) -> Ordering:
+        return Ordering(["employee_id"], ["start_date", "end_date", *ties], None)
+
+    in_blocks = reports()
+    monkeypatch.setattr(careers, "career_ordering", whole_careers)
+    for split, whole in zip(in_blocks, reports()):
         assert "_block" in final_plan(split) and "_block" not in final_plan(whole)
         assert bag(split) == bag(whole)
+
+
+@pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
+def test_a_fact_without_a_department_is_restated_at_every_size(spark, awkward, loaded_store, conf):
+    star, key = warehouse.published_star(loaded_store.snapshot()), DEPARTMENT.surrogate_key
+    # The missing key is made up for the test.
+    facts = star.rows.withColumn(key, F.expr(f"if(year = 2024, NULL, {key})"))
+    opened = awkward.for_each(lambda dimension: materialize(awkward.opened(dimension)))
+    with session_conf(spark, conf):
+        merged = star.with_rows(facts).merged(opened).facts().where("employee_id = 2")
+        assert bag(merged, "salary", f"{key} IS NULL") == {(114_000, False): 19, (114_000, True): 1}
+
+
+@pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
+def test_an_audit_lists_a_fact_on_the_wrong_employee_at_every_size(spark, loaded_store, conf):
+    star = warehouse.published_star(loaded_store.snapshot())
+    # The damage is made up for the test: a fact of employee 7 points to a version of employee 3.
+    wrong_id = F.expr("if(employee_id = 3 AND year = 2024, 7, employee_id)")
+    damaged = star.with_rows(star.rows.withColumn("employee_id", wrong_id))
+    staged = materialize(frame(spark, {"employee_id": "bigint"}, [(3,)]))
+    with session_conf(spark, conf):
+        listed = bag(staged_employee_facts(damaged, staged), "employee_id", "year")
+    assert listed == Counter((3, year) for year in range(2018, 2025))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import json
+import random
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +16,7 @@ from paystar import CsvInputs
 from paystar.sources.csv_files import read_lines
 from paystar.sources.folders import materialize, shared_folder
 from paystar.sources.inputs import STAR_EXTRACTS
-from paystar.sources.json_records import export_json
+from paystar.sources.json_records import export_json, read_records, report_address
 from tests.support import bag, frame, rows, session_conf
 
 
@@ -58,10 +60,48 @@ def test_unreadable_csv_records_are_kept_aside_whichever_columns_are_read(spark,
     ]
 
 
-def test_quoted_text_may_span_lines_if_asked(spark, csv_dir):
-    (csv_dir / "regions.csv").write_text('id,name\n1,"Far\nNorth"\n2,South\n')
-    regions = CsvInputs(spark, str(csv_dir), multiline=True)["regions"]
-    assert rows(regions) == [(1, "Far\nNorth"), (2, "South")]
+@pytest.mark.parametrize("multiline", [False, True])
+def test_cut_off_lines_and_stray_quotes_are_refused_and_the_next_record_survives(
+    spark, csv_dir, multiline
+):
+    # The broken records are made up for the test.
+    broken = ['2,"Amer', '4,Str"ay', '6,"Closed"early']
+    text = f'id,name\n{broken[0]}\n3,"Asia"\n{broken[1]}\n5,\ufdd0\ufdd1\n{broken[2]}\n7,Last'
+    (csv_dir / "regions.csv").write_text(text, encoding="utf-8")
+    inputs = CsvInputs(spark, str(csv_dir), multiline)
+    assert sorted(rows(inputs["regions"])) == [(3, "Asia"), (5, "\ufdd0\ufdd1"), (7, "Last")]
+    (unreadable,) = inputs.unreadable().values()
+    assert bag(unreadable) == Counter(("regions", "regions.csv", b, "malformed") for b in broken)
+
+
+def test_quoted_text_may_span_lines_if_asked_and_is_never_shortened(spark, csv_dir):
+    (csv_dir / "regions.csv").write_bytes(
+        b'id,name\r\n1,"Far\nNorth"\r\n2,South\r\n3,"a\r\n\n9,inside\n""b""\rc"\r\n\r\n'
+    )
+    assert sorted(rows(CsvInputs(spark, str(csv_dir), multiline=True)["regions"])) == [
+        (1, "Far\nNorth"),
+        (2, "South"),
+        (3, 'a\r\n\n9,inside\n"b"\rc'),
+    ]
+    assert rows(CsvInputs(spark, str(csv_dir))["regions"]) == [(2, "South"), (9, "inside")]
+
+
+def test_records_full_of_quotes_commas_and_line_breaks_come_back_whole(spark, csv_dir):
+    chance = random.Random(0)
+    jobs = [tuple("".join(chance.choices('",\na', k=2)) for _ in range(4)) for _ in range(500)]
+    with (csv_dir / "jobs.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([["header"], *jobs])
+    assert bag(CsvInputs(spark, str(csv_dir), multiline=True)["jobs"]) == Counter(jobs)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_one_csv_file_is_read_by_many_tasks(spark, csv_dir, multiline):
+    regions = [(number, f"Region, no {number}") for number in range(200)]
+    (csv_dir / "regions.csv").write_text("h\n" + "".join(f'{n},"{name}"\n' for n, name in regions))
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        parsed = CsvInputs(spark, str(csv_dir), multiline)["regions"]
+    assert len(parsed.inputFiles()) > 5
+    assert sorted(rows(parsed)) == regions
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_path):
@@ -82,18 +122,25 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_
     )
 
 
-def test_a_second_json_export_replaces_the_first(spark, store):
+def test_a_second_json_export_replaces_the_first_unless_it_stops(spark, tmp_path):
     columns = {"name": "string", "pay": "decimal(9,2)"}
-    export_json(store, "pay", frame(spark, columns, [("old", Decimal(1))]))
+    address = report_address(str(tmp_path), "pay")
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up stop'))")
+    with pytest.raises(FileNotFoundError):
+        read_records(spark, address)
+    export_json(frame(spark, columns, [("old", Decimal(1))]), address)
+    with pytest.raises(Exception, match="made-up stop"):
+        export_json(failing, address)
+    assert rows(read_records(spark, address)) == [('{"name":"old","pay":1.00}',)]
     report = [('Zoë "Z"\\\n\x01𝔍', Decimal(5)), (None, None)]
-    folder = export_json(store, "pay", frame(spark, columns, report))
+    folder = export_json(frame(spark, columns, report), address)
 
-    assert store.snapshot().folders("pay") == [folder]
+    assert max(tmp_path.glob("pay/*/_SUCCESS")).parent == Path(folder)
     files = sorted(Path(folder).glob("*.json"))
     lines = [line for path in files for line in path.read_text(encoding="utf-8").splitlines()]
     assert lines == [r'{"name":"Zoë \"Z\"\\\n\u0001𝔍","pay":5.00}', '{"name":null,"pay":null}']
     assert [tuple(json.loads(line, parse_float=Decimal).values()) for line in lines] == report
-    assert bag(store["pay"]) == Counter(report)
+    assert bag(read_records(spark, address)) == Counter((line,) for line in lines)
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):
@@ -106,3 +153,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/sql"})
+    monkeypatch.delenv("PAYSTAR_LOCAL_DIR", raising=False)
+    assert shared_folder(session) == "file:/sql/paystar"
+    monkeypatch.setenv("PAYSTAR_LOCAL_DIR", "/elsewhere")
+    assert shared_folder(session) == "/elsewhere"

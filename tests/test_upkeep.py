@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from paystar import DEPARTMENT, DIMENSIONS, EMPLOYEE, JOB, warehouse
 from paystar.operators.constraints import ConstraintViolation, all_checks, tally
 from paystar.reports import pay
-from paystar.schema import FACT_TABLE, TIME_TABLE
+from paystar.schema import FACT_KEY, FACT_TABLE, TIME_KEY, TIME_TABLE
 from paystar.settings import DEFAULT_SETTINGS
+from paystar.warehouse.upkeep import add_rows
 from tests.support import FEB, JUL, bag, frame, rows
 
 KEY_MAP = {"old_key": "string", "new_key": "string"}
 
 
 def test_appending_a_year_leaves_earlier_files_alone_and_happens_once(store, awkward):
-    warehouse.seed(store, awkward, defer_facts=False)
+    warehouse.seed(store, awkward)
     earlier = store.snapshot()
     for _ in range(2):
         warehouse.append_years(store, 2025, FEB)
@@ -30,6 +31,20 @@ def test_appending_a_year_leaves_earlier_files_alone_and_happens_once(store, awk
     assert sorted(rows(latest, "year", "employee_id")) == sorted(staff | {(2025, 24)})
 
 
+def test_appended_facts_must_be_new_and_have_a_day(store, awkward):
+    warehouse.seed(store, awkward)
+    first = store[FACT_TABLE].where("year = 1995")
+    # The damage is made up for the test.
+    nameless = first.withColumns({FACT_KEY: F.lit(None).cast("string"), TIME_KEY: F.lit("no")})
+    with pytest.raises(ConstraintViolation) as refusal, store.publishing("append") as draft:
+        add_rows(draft, {FACT_TABLE: first.union(nameless)})
+    assert refusal.value.violations == [
+        (FACT_TABLE, "foreign_key", 1, ["no"]),
+        (FACT_TABLE, "primary_key", 3, [None, first.first().surrogate_fact_id]),
+    ]
+    assert store.snapshot().version == 1
+
+
 def test_rebuilding_shows_transfers_and_new_employees(store, awkward):
     warehouse.seed(store, awkward, staging=DIMENSIONS)
     warehouse.merge(store)
@@ -46,7 +61,7 @@ def test_rebuilding_shows_transfers_and_new_employees(store, awkward):
 
 
 def test_rewritten_keys_reach_the_facts_and_unsound_maps_are_refused(spark, store, awkward):
-    warehouse.seed(store, awkward, defer_facts=False)
+    warehouse.seed(store, awkward)
     keys = dict(rows(store[DEPARTMENT.table], "department_id", DEPARTMENT.surrogate_key))
     roster = bag(pay.department_rosters(warehouse.published_star(store.snapshot())))
 
