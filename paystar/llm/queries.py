@@ -7,6 +7,8 @@ its job reports sizes and digests, by which two runs can be compared.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from paystar.sources.folders import materialize, new_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+SQL_FOLDER = Path(__file__).parent / "sql"
+"""The results of some jobs, stated a second time in DuckDB's SQL as a check."""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
