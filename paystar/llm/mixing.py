@@ -20,9 +20,9 @@ from paystar.sources.folders import materialize
 
 MIX_COLUMNS = ("n_tokens", "weight", "epoch", "position")
 
-# One pass over the sources tries all midpoints of the next ten halvings.
-_STEPS_PER_PASS = 1 << 10
-_PASSES = 2
+# One pass over the sources tries all midpoints of the next five halvings.
+_STEPS_PER_PASS = 1 << 5
+_PASSES = 4
 # Sums of doubles depend on their order, so weights and limits are taken to this many digits.
 _DIGITS = 12
 
