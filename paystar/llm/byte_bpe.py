@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm import arrays
-from paystar.llm.frames import constant, id_and_text, in_tasks_of
+from paystar.llm.frames import constant, for_python, id_and_text, in_tasks_of
 
 # How the public byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,7 +102,8 @@ def encode(
         id_col: The integer id.
         text_col: The text.
     """
-    blocks = in_tasks_of(id_and_text(docs, id_col, text_col), _TASK_BYTES).mapInArrow(
+    texts = for_python(id_and_text(docs, id_col, text_col))
+    blocks = in_tasks_of(texts, _TASK_BYTES).mapInArrow(
         partial(_number_words, vocabulary.split_pattern, remembered_words),
         "known_words long, new_words array<array<smallint>>, documents binary",
     )
@@ -218,7 +219,13 @@ def _number_words(
                 "documents": [arrays.pack_rows(documents)],
             }
         )
-        known = pa.concat_arrays([known, new])
+        known = _extended(known, new)
+
+
+def _extended(values: pa.Array, more: pa.Array) -> pa.Array:
+    """Arrow would otherwise hold on to the memory of all earlier, shorter copies."""
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays([values, more.cast(values.type)])
 
 
 def _byte_arrays(words: pa.Array) -> pa.ListArray:
@@ -237,9 +244,7 @@ def _spell_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for known, new_words, packed in zip(*batch.columns):
             if known.as_py() not in (0, len(ids_of_words)):
                 raise RuntimeError("a block of texts came before the words that it refers to")
-            ids_of_words = pa.concat_arrays(
-                [ids_of_words[: known.as_py()], new_words.values.cast(ids_of_words.type)]
-            )
+            ids_of_words = _extended(ids_of_words[: known.as_py()], new_words.values)
             documents = arrays.unpack_rows(packed.as_py())
             spelled = ids_of_words.take(documents["words"].values)
             offsets = spelled.offsets.take(documents["words"].offsets)

@@ -13,6 +13,8 @@ from paystar.sources.folders import materialize
 # Spark cuts files into splits of at least this size, so less input leaves cores without a task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _MAX_PARTITIONS = 2**31 - 1
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -57,11 +59,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """The rows :func:`spread`, to be handed to Python in small Arrow batches.
+
+    A batch is held twice on each side of the crossing, and Spark's default size adds up to hundreds
+    of megabytes for each core. A session that has not chosen a size is given a smaller one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SIZE_SETTING, _BATCH_BYTES)
+    return spread(rows)
+
+
 def in_tasks_of(rows: DataFrame, size: int) -> DataFrame:
-    """The same rows, with partitions joined to about ``size`` bytes while every core keeps one."""
+    """The same rows, with partitions joined up to ``size`` bytes while every core keeps one."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = min(_estimated_bytes(rows) // (cores * size) + 1, _MAX_PARTITIONS // cores)
-    return spread(rows).coalesce(waves * cores)
+    return rows.coalesce(waves * cores)
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.llm.frames import spread, utf8
+from paystar.llm.frames import for_python, utf8
 from paystar.llm.html_blocks import Block, Element, Page
 
 # The commonest function words of English, German, French and Spanish.
@@ -98,7 +98,7 @@ def extract_main_text(
         return pa.array(texts, pa.string())
 
     # Marked so, the function is not run again for each later use of its result.
-    return spread(pages).withColumn("text", extract.asNondeterministic()(utf8(html_col)))
+    return for_python(pages).withColumn("text", extract.asNondeterministic()(utf8(html_col)))
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:

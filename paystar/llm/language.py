@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.llm.frames import spread, utf8
+from paystar.llm.frames import for_python, utf8
 from paystar.sources.folders import materialize
 
 UNDETERMINED = "und"
@@ -113,7 +113,7 @@ def identify_languages(
     # Marked so, the function is not run a second time inside a later filter on its result.
     prediction = predict.asNondeterministic()(utf8(text_col))
     fields = {name: F.col("lang_pred")[name] for name in _PREDICTION.names}
-    return spread(docs).withColumn("lang_pred", prediction).withColumns(fields)
+    return for_python(docs).withColumn("lang_pred", prediction).withColumns(fields)
 
 
 def design_codewords(languages: int) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paystar.llm.components import connected_components
-from paystar.llm.frames import document_key, settle, spread, unused_name, utf8
+from paystar.llm.frames import document_key, for_python, settle, unused_name, utf8
 from paystar.llm.set_sketch import REGISTER
 from paystar.llm.similarity import Similarity
 from paystar.operators.relational import lookup
@@ -129,7 +129,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(keys | {"n_shingles": sizes, "registers": registers})
 
     return (
-        spread(texts)
+        for_python(texts)
         .select("key.*", "text")
         .mapInArrow(sketch, "doc_id long, digest binary, n_shingles long, registers binary")
     )

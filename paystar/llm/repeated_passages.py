@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm import arrays
-from paystar.llm.frames import id_and_text, spread, text_digest
+from paystar.llm.frames import for_python, id_and_text, text_digest
 from paystar.llm.passage_blocks import Segments, TextBlock, longest_segment
 from paystar.llm.suffix_sort import rank_suffixes
 from paystar.operators.relational import lookup
@@ -96,7 +96,7 @@ def _pack_blocks(texts: DataFrame, min_bytes: int, block_bytes: int) -> DataFram
             )
 
     digest = F.when(F.length("text") >= min_bytes, text_digest("text"))
-    blocks = spread(texts).withColumn("digest", digest).mapInArrow(pack, _BLOCK)
+    blocks = for_python(texts).withColumn("digest", digest).mapInArrow(pack, _BLOCK)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
