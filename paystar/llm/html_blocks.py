@@ -55,6 +55,7 @@ class Element:
     names: str = ""
     is_furniture: bool = False
     is_content: bool = False
+    in_article: bool = False
     is_hidden: bool = False
     is_link: bool = False
     container: Element | None = None
@@ -141,6 +142,7 @@ class Page:
         names, hidden = _hints(attributes) if attributes else ("", False)
         words = {word.lower() for word in _NAME_PART.findall(names)}
         element = Element(tag, parent, len(self.blocks), names=names)
+        element.in_article = parent.in_article or parent.tag == "article"
         element.is_hidden = parent.is_hidden or hidden or tag in _NOT_READ
         element.is_furniture = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
         element.is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)

@@ -39,8 +39,7 @@ _THREAD_HEADING = re.compile(
     r"|comentarios?)( \(\d+\))?:?",
     re.IGNORECASE,
 )
-_SECTION_HEADINGS = frozenset(["h1", "h2", "h3"])
-_HEADINGS = _SECTION_HEADINGS | {"h4", "h5", "h6"}
+_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 _POST_TAGS = frozenset(["article", "div", "li"])
 _BYLINE_CHARS = 50
 _MENU_LINKS = 3
@@ -218,8 +217,8 @@ def _threads(page: Page, labels: Sequence[str]) -> Iterator[range]:
         if element.tag in _POST_TAGS and len(element.places) > 1 and prose.within(element):
             byline, body = page.blocks[element.first : element.first + 2]
             is_set_apart = byline.links or not _set_alike(byline.container, body.container)
-            is_heading = byline.container.tag in _SECTION_HEADINGS
-            if len(byline.text) < _BYLINE_CHARS and is_set_apart and not is_heading:
+            is_section = element.in_article or byline.container.tag in _HEADINGS
+            if len(byline.text) < _BYLINE_CHARS and is_set_apart and not is_section:
                 posts[element.parent].append(len(element.places))
     for parent, sizes in posts.items():
         if len(sizes) > 1 and 2 * sum(sizes) > len(parent.places):
@@ -277,5 +276,5 @@ def _headlines(page: Page, labels: Sequence[str]) -> list[bool]:
     for block, label in zip(reversed(page.blocks), reversed(labels)):
         found.append(block.container.tag == "h1" and links < (1 if headed else _MENU_LINKS))
         links = 0 if label in _PROSE else links + block.links
-        headed = label not in _PROSE and (headed or block.container.tag in _SECTION_HEADINGS)
+        headed = label not in _PROSE and (headed or block.container.tag in _HEADINGS)
     return found[::-1]

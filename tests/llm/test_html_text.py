@@ -65,6 +65,13 @@ def test_without_markup_hints_short_blocks_follow_their_neighbours():
     assert main_text(page).split("\n") == ["Topic", first, "Between.", second, "Last words."]
 
 
+@pytest.mark.parametrize(("tag", "opening"), [("article", "<b>Term</b>"), ("div", "<h4>Term</h4>")])
+def test_the_sections_of_an_article_are_not_taken_for_comments(tag, opening):
+    sections = f"<div>{opening}{OTHER}</div>" * 3
+    page = f"{MENU}<{tag}>{ARTICLE}<div>{sections}</div></{tag}>"
+    assert main_text(page).split("\n") == LINES + ["Term", running_text("other thing")] * 3
+
+
 def test_references_spaces_inline_tags_and_what_is_not_shown():
     page = """<article><p id="a > b">Fish &amp;\n\t chi<b>ps</b> &lt;p&gt; &#x1F600;&nbsp;&amp;lt;
         <script>let s = "</p><p>code";</script><!-- <p>note</p> -->1 < 2<br>same<br> <br>next
