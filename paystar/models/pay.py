@@ -15,6 +15,9 @@ from paystar.operators.relational import lookup
 from paystar.operators.star import Star
 from paystar.sources.folders import materialize
 
+MAX_REGIONS = 200
+"""The equations grow with the square of the number of regions."""
+
 _DAYS_PER_DECADE = 3652.5
 # Spread per row below which a direction is rounding noise and not something the data determines.
 _NOISE_PER_ROW = 1e-13
@@ -46,6 +49,9 @@ class PayModel:
         One pass reduces the rows to moments per job and region. Centring these within each job
         removes the job effects (the Frisch-Waugh-Lovell theorem), which leaves one equation per
         region and one for the slope, whatever the number of rows or jobs.
+
+        Raises:
+            ValueError: There are more than ``MAX_REGIONS`` regions.
         """
         cells = materialize(
             rows.groupBy("job_id", "region_name").agg(
@@ -56,7 +62,9 @@ class PayModel:
                 F.expr("regr_sxy(ln(salary), tenure) AS joint_scatter"),
             )
         )
-        regions = [row.region_name for row in cells.select("region_name").distinct().collect()]
+        regions = [name for (name,) in cells.select("region_name").distinct().take(MAX_REGIONS + 1)]
+        if len(regions) > MAX_REGIONS:
+            raise ValueError(f"cannot fit effects for more than {MAX_REGIONS} regions")
         means, coefficients = _solve_within_jobs(cells, regions)
         slope, effects = float(coefficients[0]), dict(zip(regions, coefficients[1:].tolist()))
         rest = F.col("mean_log") - slope * F.col("mean_tenure") - _region_effect(effects, 0.0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def screen_employees(raw: DataFrame, settings: Settings, first: Rules | None = N
         ),
         "too_long": any_too_long(types, within="cleaned"),
     }
-    return screen(raw, EMPLOYEE.natural_key, cleaned, rules)
+    return replace(screen(raw, EMPLOYEE.natural_key, cleaned, rules), is_bulky=True)
 
 
 def screen_departments(raw: DataFrame) -> Screened:

@@ -46,11 +46,14 @@ class Screened:
             Otherwise all are refused as a ``conflict``, since nothing says which is right.
         assess: Adds the struct ``cleaned`` and the ``reason``, which is null for a passing row.
             Not needed if ``raw`` has both already.
+        is_bulky: Whether the rows are many and wide, while their key is cheap to read. Repeated
+            keys are then found first, and only their rows are shuffled and compared.
     """
 
     raw: DataFrame
     key: str
     assess: Callable[[DataFrame], DataFrame] | None = None
+    is_bulky: bool = False
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -59,24 +62,33 @@ class Screened:
 
     def accepted(self) -> DataFrame:
         """The cleaned values, one row per key."""
-        values = self.rows.schema["cleaned"].dataType.fieldNames()
-        # Not "=", from which Spark would infer a second copy of every later filter.
-        agreed = self._extremes().where("least >= greatest")
-        return agreed.selectExpr(self.key, *(f"least.{name}" for name in values))
+        if not self.is_bulky:
+            return self._agreed()
+        passing = "inline(if(reason IS NULL, array(cleaned), NULL))"
+        unrepeated = self._by_repetition("anti").rows.selectExpr(self.key, passing)
+        return unrepeated.union(self._by_repetition("semi")._agreed())
 
     def refused(self) -> DataFrame:
-        """The raw rows that were not accepted, repeats kept, each with its ``reason``.
-
-        Only repeated keys can conflict, and the key column alone tells which those are.
-        """
-        repeated = self.raw.groupBy(self.key).count().where("count > 1")
-        suspects = replace(self, raw=lookup(self.raw, repeated, self.key, how="semi"))
-        conflicts = suspects._extremes().where("least < greatest")
+        """The raw rows that were not accepted, repeats kept, each with its ``reason``."""
+        conflicts = self._by_repetition("semi")._extremes().where("least < greatest")
         marks = conflicts.selectExpr(self.key, "'conflict' AS conflict")
         marked = lookup(self.rows.drop("cleaned"), marks, self.key, how="left")
         judged = marked.withColumn("reason", F.coalesce("reason", "conflict")).drop("conflict")
         return judged.where("reason IS NOT NULL")
 
+    def _by_repetition(self, how: str) -> Screened:
+        """The rows whose key is repeated (``semi``) or is not (``anti``).
+
+        Only the former can conflict, and the key column alone tells which those are.
+        """
+        keyed = self.raw.where(f"{self.key} IS NOT NULL")
+        repeated = keyed.groupBy(self.key).count().where("count > 1").select(self.key)
+        return replace(self, raw=lookup(keyed, repeated, self.key, how=how))
+
+    def _agreed(self) -> DataFrame:
+        # Not "=", from which Spark would infer a second copy of every later filter.
+        return self._extremes().where("least >= greatest").selectExpr(self.key, "least.*")
+
     def _extremes(self) -> DataFrame:
         """A key's rows agree if their least equals their greatest.
 

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from paystar import DEPARTMENT, DIMENSIONS, EMPLOYEE, warehouse
 from paystar.operators.audit import staged_employee_facts
+from paystar.operators.extracts import screen_employees
 from paystar.operators.relational import fits_broadcast, lookup
 from paystar.operators.running import Ordering, amount_positions
 from paystar.operators.spells import valid_spells
 from paystar.reports import careers, pay
 from paystar.schema import FACT_TABLE
+from paystar.settings import DEFAULT_SETTINGS
 from paystar.sources.folders import materialize
-from tests.support import bag, final_plan, frame, session_conf
+from tests.support import bag, employee, final_plan, frame, session_conf
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SKEW_IN_MINIATURE = {
@@ -48,6 +50,18 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, how):
     assert "skew=true" in plan
 
 
+def test_screening_spreads_a_flooded_key_and_compares_only_repeated_ones(spark):
+    fields = {name: F.lit(value) for name, value in employee(0, manager_id=1).items()}
+    fields |= {"employee_id": F.expr("if(id % 3 = 0, 0, id)"), "email": F.expr("hex(hash(id))")}
+    raw = spark.range(0, 60_000, numPartitions=8).withColumns(fields).drop("id")
+    with session_conf(spark, SKEW_IN_MINIATURE):
+        accepted = screen_employees(raw, DEFAULT_SETTINGS).accepted()
+        unrepeated, _, repeated = final_plan(accepted).partition("SortAggregate")
+        assert accepted.count() == 40_000
+    assert re.search(r"skew=true.*LeftAnti", unrepeated)
+    assert re.search(r"skew=true.*LeftSemi", repeated)
+
+
 def test_nothing_is_broadcast_beyond_the_threshold(spark, awkward, loaded_store):
     assert fits_broadcast(loaded_store[EMPLOYEE.table])
     with session_conf(spark, NO_BROADCAST):
