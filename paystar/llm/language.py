@@ -9,6 +9,8 @@ Escalera and others, 2008). Codewords differ in half their bits, so a few wrong
 from __future__ import annotations
 
 import math
+import pickle
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -19,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystar.llm.arrays import one_by_one
 from paystar.llm.frames import for_python, utf8
 from paystar.sources.folders import materialize
 
@@ -73,7 +76,7 @@ def train_language_model(
 
     The examples are chosen by the hashes of their texts, so neither order nor partitioning
     matters, and copies count once. Rows without a label or without a letter teach nothing; with no
-    other rows, the model knows no language. Only the examples' sparse features are collected.
+    other rows, the model knows no language. The examples' sparse features meet in one task.
 
     Raises:
         ValueError: There are more labels than ``MAX_LANGUAGES`` or ``max_examples``.
@@ -84,12 +87,10 @@ def train_language_model(
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
     sample = labelled.join(_lowest_draws(labelled, max_examples), ["label", "draw"], "left_semi")
     sample = sample.dropDuplicates(["label", "draw"]).withColumn("text", utf8("text"))
-    rows = sample.mapInArrow(_featurize, "draw long, label string, features binary").collect()
-    languages = sorted({row.label for row in rows})
-    examples = [
-        (languages.index(row.label), np.frombuffer(row.features, _FEATURE)) for row in sorted(rows)
-    ]
-    return _fit(languages, examples)
+    examples = sample.mapInArrow(_featurize, "draw long, label string, features binary")
+    in_one_task = examples.repartition(1).sortWithinPartitions("draw", "label")
+    fitted = in_one_task.mapInArrow(_fit_examples, "model binary").collect()
+    return LanguageModel(**pickle.loads(fitted[0].model)) if fitted else _fit({})
 
 
 def identify_languages(
@@ -160,17 +161,23 @@ def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["draw", "label"]).append_column("features", pa.array(features))
 
 
-def _fit(languages: list[str], examples: list[tuple[int, np.ndarray]]) -> LanguageModel:
+def _fit_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    examples = defaultdict(list)
+    for row in one_by_one(batches):
+        examples[row["label"]].append(np.frombuffer(row["features"], _FEATURE))
+    yield pa.record_batch({"model": [pickle.dumps(vars(_fit(examples)))]})
+
+
+def _fit(examples: dict[str, list[np.ndarray]]) -> LanguageModel:
     """Stochastic gradient descent on all bits at once, with every language seen equally often.
 
     A bit's reliability is how often it was right on an example before first learning from it.
     """
+    languages = sorted(examples)
     codewords = design_codewords(len(languages))
     weights = np.zeros((1 << _FEATURE_BITS, codewords.shape[1]), np.float32)
     model = LanguageModel(languages, codewords, weights, np.ones(codewords.shape))
-    by_language = [[] for _ in languages]
-    for language, features in examples:
-        by_language[language].append(features)
+    by_language = [examples[name] for name in languages]
     turns = max(map(len, by_language), default=0)
     for turn in range(_EPOCHS * turns):
         rate = _LEARNING_RATE / (1 + turn / turns)
