@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystar.operators.relational import lookup
+from paystar.operators.relational import fits_broadcast, lookup
 from paystar.schema import MAX_LENGTHS
 
 Rules = Mapping[str, Column]
@@ -46,14 +46,11 @@ class Screened:
             Otherwise all are refused as a ``conflict``, since nothing says which is right.
         assess: Adds the struct ``cleaned`` and the ``reason``, which is null for a passing row.
             Not needed if ``raw`` has both already.
-        is_bulky: Whether the rows are many and wide, while their key is cheap to read. Repeated
-            keys are then found first, and only their rows are shuffled and compared.
     """
 
     raw: DataFrame
     key: str
     assess: Callable[[DataFrame], DataFrame] | None = None
-    is_bulky: bool = False
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -61,8 +58,12 @@ class Screened:
         return self.assess(self.raw) if self.assess else self.raw
 
     def accepted(self) -> DataFrame:
-        """The cleaned values, one row per key."""
-        if not self.is_bulky:
+        """The cleaned values, one row per key.
+
+        Only the rows of repeated keys are shuffled and compared. Finding those keys first does not
+        pay if the whole extract is small enough to broadcast, or if its key had to be parsed.
+        """
+        if self.assess is None or fits_broadcast(self.raw):
             return self._agreed()
         passing = "inline(if(reason IS NULL, array(cleaned), NULL))"
         unrepeated = self._by_repetition("anti").rows.selectExpr(self.key, passing)

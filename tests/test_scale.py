@@ -62,6 +62,14 @@ def test_screening_spreads_a_flooded_key_and_compares_only_repeated_ones(spark):
     assert re.search(r"skew=true.*LeftSemi", repeated)
 
 
+@pytest.mark.parametrize("dimension", DIMENSIONS)
+def test_large_extracts_are_screened_like_small_ones(spark, awkward_dir, loaded_store, dimension):
+    with session_conf(spark, NO_BROADCAST):
+        loaded = warehouse.derive(spark, awkward_dir).loaded(dimension)
+        assert "LeftAnti" in final_plan(loaded)
+        assert bag(loaded) == bag(loaded_store[dimension.table])
+
+
 def test_nothing_is_broadcast_beyond_the_threshold(spark, awkward, loaded_store):
     assert fits_broadcast(loaded_store[EMPLOYEE.table])
     with session_conf(spark, NO_BROADCAST):
