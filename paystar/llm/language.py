@@ -8,7 +8,6 @@ Escalera and others, 2008). Codewords differ in half their bits, so a few wrong
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.llm.arrays import one_by_one
-from paystar.llm.frames import for_python, utf8
+from paystar.llm.frames import constant, for_python, utf8
 from paystar.sources.folders import materialize
 
 UNDETERMINED = "und"
@@ -35,8 +34,6 @@ _HASH_MULTIPLIER = np.uint32(2654435761)
 _FEATURE = np.dtype([("index", "<u2"), ("value", "<f2")])
 _LETTER = r"\p{L}"
 _EXHAUSTIVE_UP_TO = 6
-# Up to this rank, Spark cuts every group within each task before it shuffles.
-_EARLY_RANK_LIMIT = 1_000
 _EPOCHS = 4
 _LEARNING_RATE = 2.0
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
@@ -143,16 +140,21 @@ def ngram_features(text: bytes) -> np.ndarray:
 
 
 def _lowest_draws(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """The label and hash of each example. There are at most ``max_examples`` to broadcast."""
+    """The label and hash of each example. There are at most ``max_examples`` to broadcast.
+
+    Hashes are uniform, so a label's count tells about where each stands. Only those that may be
+    within the quota are ranked, however many rows the label has.
+    """
     draws = materialize(labelled.select("label", "draw").distinct())
-    languages, most = draws.select("label").distinct().count(), min(MAX_LANGUAGES, max_examples)
-    if languages > most:
+    most = min(MAX_LANGUAGES, max_examples)
+    counts = dict(draws.groupBy("label").count().take(most + 1))
+    if len(counts) > most:
         raise ValueError(f"cannot learn more than {most} languages")
-    quota = max_examples // max(languages, 1)
-    stripes = math.ceil(quota / _EARLY_RANK_LIMIT)
-    in_stripe = Window.partitionBy("label", F.pmod("draw", F.lit(stripes))).orderBy("draw")
-    ranked = draws.withColumn("place", F.row_number().over(in_stripe))
-    return F.broadcast(ranked.where(F.col("place") <= quota // stripes))
+    quota = max_examples // max(len(counts), 1)
+    count = constant(counts, "map<string, long>")[F.col("label")]
+    early = draws.where((F.col("draw") / 2.0**64 + 0.5) * count <= 2 * quota + 20)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    return F.broadcast(early.withColumn("place", place).where(F.col("place") <= quota))
 
 
 def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
