@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.schema import Columns
 
+MAX_PUSHED_KEYS = 1_000
+"""Up to this many keys are collected and handed to a scan as a filter. More are left to a join."""
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Equi-join in which a single key, such as one department, may own much of ``rows``.
@@ -27,6 +30,14 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return joined.drop(*aliases.values())
 
 
+def key_filters(rows: DataFrame, *keys: str) -> dict[str, Column]:
+    """For each key, a condition that all its values in ``rows`` meet; tight if they are few."""
+    found = rows.select(*keys).distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(found) > MAX_PUSHED_KEYS:
+        return dict.fromkeys(keys, F.lit(True))
+    return {key: F.col(key).isin(sorted({row[key] for row in found} - {None})) for key in keys}
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold.
 

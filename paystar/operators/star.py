@@ -17,16 +17,13 @@ from paystar.functions.dates import moment
 from paystar.functions.money import yearly_pay
 from paystar.operators.calendar import Calendar
 from paystar.operators.facts import Dimensions, expand_years, fact_spans
-from paystar.operators.relational import fits_broadcast, lookup
+from paystar.operators.relational import fits_broadcast, key_filters, lookup
 from paystar.operators.versions import current_versions, merge_versions
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_COLUMNS, FACT_TABLE, TIME_TABLE, Dimension
 from paystar.sources.folders import materialize
 
 DIMENSION_KEYS = tuple(dimension.surrogate_key for dimension in DIMENSIONS)
 
-MAX_PUSHED_KEYS = 1_000
-"""Up to this many keys are collected and handed to a scan as a filter. More are left to a join."""
-
 
 class _Join(NamedTuple):
     """A table that facts look up by its unique ``key``.
@@ -221,8 +218,8 @@ class StoredStar(Star):
         if dimension.natural_key in facts.columns:
             facts = facts.where(is_wanted)
         else:
-            facts = facts.where(_key_filters(versions, key)[key])
-        pointed_to = _key_filters(facts, *DIMENSION_KEYS)
+            facts = facts.where(key_filters(versions, key)[key])
+        pointed_to = key_filters(facts, *DIMENSION_KEYS)
         dimensions = {d: self[d].where(pointed_to[d.surrogate_key]) for d in DIMENSIONS}
         return replace(self, dimensions={**dimensions, dimension: versions}, rows=facts)
 
@@ -298,14 +295,6 @@ class DerivedStar(Star):
         return self._by_assignment().groupBy(*keys).agg(*sums)
 
 
-def _key_filters(rows: DataFrame, *keys: str) -> dict[str, Column]:
-    """For each key, a condition that all its values in ``rows`` meet; tight if they are few."""
-    found = rows.select(*keys).distinct().take(MAX_PUSHED_KEYS + 1)
-    if len(found) > MAX_PUSHED_KEYS:
-        return dict.fromkeys(keys, F.lit(True))
-    return {key: F.col(key).isin(sorted({row[key] for row in found} - {None})) for key in keys}
-
-
 def _join_each(rows: DataFrame, joins: Sequence[_Join]) -> DataFrame:
     """No employee is a hot key, so those joins stay plain and let Spark carry filters across."""
     for table, key, how, is_small in joins:

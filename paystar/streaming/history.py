@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from paystar.concurrency import concurrently
 from paystar.operators.batches import StagingRules
 from paystar.operators.facts import restated_columns
+from paystar.operators.relational import key_filters
 from paystar.operators.versions import chain_versions, of_keys, open_versions
 from paystar.schema import EMPLOYEE, FACT_TABLE
 from paystar.sources.store import Draft, Store
@@ -28,7 +29,7 @@ def follow_employees(changes: DataFrame, store: Store) -> DataStreamWriter:
 
     Rows are judged alone: bad ones are set aside with their reason, and no batch is refused. Facts
     of all years move to the current version and take its pay. A delivery writes only what belongs
-    to the employees it names.
+    to the employees it names, and a small one pushes their ids into the scan of the dimension.
     """
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
@@ -61,7 +62,8 @@ def slot_in(known: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _take_in(draft: Draft, valid: DataFrame) -> None:
-    known = of_keys(draft[EMPLOYEE.table], valid, EMPLOYEE)
+    (is_delivered,) = key_filters(valid, EMPLOYEE.natural_key).values()
+    known = of_keys(draft[EMPLOYEE.table].where(is_delivered), valid, EMPLOYEE)
     history = slot_in(known, offered_versions(valid))
     stored = draft.upsert(EMPLOYEE.table, history, EMPLOYEE.natural_key)
     if FACT_TABLE in draft:

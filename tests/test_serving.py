@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from paystar import DEPARTMENT, DIMENSIONS, EMPLOYEE, JOB, warehouse
-from paystar.operators import star as star_module
+from paystar.operators import relational
 from paystar.plans import serving
 from paystar.reports import pay
 from paystar.sources.json_records import read_records
@@ -56,7 +56,7 @@ def test_a_lookup_follows_the_facts_and_knows_no_other_id_or_year(star):
 
 def test_too_many_keys_to_push_are_joined_with_the_same_result(star, monkeypatch):
     pushed = bag(pay.look_up(star, JOB, "DEV"))
-    monkeypatch.setattr(star_module, "MAX_PUSHED_KEYS", 1)
+    monkeypatch.setattr(relational, "MAX_PUSHED_KEYS", 1)
     assert pushed and bag(pay.look_up(star, JOB, "DEV")) == pushed
 
 
