@@ -63,7 +63,7 @@ class CrossPolytopeTables:
 
     def search(self, shard: Arrays, queries: Arrays, k: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Collect the rows of the probed buckets, and score them exactly."""
-        sizes = np.diff(shard["offsets"])
+        sizes, vectors = np.diff(shard["offsets"]), shard["vectors"].astype(float)
         for query_id, probes, query, length in zip(
             queries["ids"], queries["probes"], queries["vectors"], queries["lengths"]
         ):
@@ -75,7 +75,7 @@ class CrossPolytopeTables:
                     break
                 probes = self._best_buckets(query[None], length[None], 2 * len(probes))[0]
             # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-            products = np.einsum("ij,j->i", shard["vectors"][places], query)
+            products = np.einsum("ij,j->i", vectors[places], query.astype(float))
             yield places, products / (shard["lengths"][places] * length)
 
     def _best_buckets(self, vectors: np.ndarray, lengths: np.ndarray, count: int) -> np.ndarray:
@@ -165,6 +165,10 @@ def _padded(dimensions: int) -> int:
 
 
 def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and their lengths, scaled by powers of two: no cosine changes and none overflows."""
+    """Vectors and their lengths, scaled by powers of two: no cosine changes and none overflows.
+
+    The vectors are in single precision if that loses nothing.
+    """
     vectors = np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    lengths, singles = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), vectors.astype(np.float32)
+    return singles if np.array_equal(singles, vectors) else vectors, lengths

@@ -84,11 +84,11 @@ class ApproximationFile:
             cells[:, dimension] = np.searchsorted(marks[:, dimension], values, side="right")
             np.minimum.at(lows[:, dimension], cells[:, dimension], values.astype(float))
             np.maximum.at(highs[:, dimension], cells[:, dimension], values.astype(float))
-        return {"cells": cells, "lows": lows, "highs": highs, "vectors": vectors}
+        return {"cells": cells, "lows": lows, "highs": highs} | self.prepare(vectors)
 
     def prepare(self, vectors: np.ndarray) -> Arrays:
-        """Queries are used exactly."""
-        return {"vectors": vectors}
+        """The exact vectors, in the narrowest integers that hold them."""
+        return {"vectors": vectors.astype(np.min_scalar_type(-1 - int(abs(vectors).max())))}
 
     def search(self, shard: Arrays, queries: Arrays, k: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Bound every score from the cells alone, then read the few vectors that can still win."""
@@ -98,7 +98,7 @@ class ApproximationFile:
         radii = (highs - lows) / 2 + _ROUNDING_MARGIN * (abs(highs) + abs(lows))
         for first in range(0, len(queries["ids"]), _QUERIES_PER_SCAN):
             ids = queries["ids"][first : first + _QUERIES_PER_SCAN]
-            block = queries["vectors"][first : first + _QUERIES_PER_SCAN]
+            block = queries["vectors"][first : first + _QUERIES_PER_SCAN].astype(np.int64)
             estimates, errors = block.astype(float) @ centres.T, abs(block).astype(float) @ radii.T
             estimates[ids[:, None] == shard["ids"]] = -np.inf
             for query, at_least, at_most in zip(block, estimates - errors, estimates + errors):

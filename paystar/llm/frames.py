@@ -47,6 +47,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def each_below(limit: Column | int) -> Column:
+    """A row for each number from 0 up to, but not including, a positive ``limit``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(limit) - 1))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A large literal. It crosses to the JVM as one JSON text, which the optimizer folds."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paystar.llm.components import connected_components
-from paystar.llm.frames import document_key, for_python, settle, unused_name, utf8
+from paystar.llm.frames import document_key, each_below, for_python, settle, unused_name, utf8
 from paystar.llm.set_sketch import REGISTER
 from paystar.llm.similarity import Similarity
 from paystar.operators.relational import lookup
@@ -145,7 +145,7 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of all buckets of two or more, with each bucket's size and first node."""
     width = similarity.band_registers * REGISTER.itemsize
-    banded = nodes.withColumn("band", _each_below(F.lit(similarity.bands))).select(
+    banded = nodes.withColumn("band", each_below(F.lit(similarity.bands))).select(
         F.expr(f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket"),
         "band",
         "node",
@@ -165,7 +165,7 @@ def _star_tiles(buckets: DataFrame, capacity: int) -> DataFrame:
     spokes = buckets.where("node != pivot").select("pivot", "node", "weight").distinct()
     pivots = spokes.groupBy("pivot").agg(_shares("weight", capacity).alias("shares"))
     members = lookup(spokes, pivots, "pivot").select("pivot", _own_share("shares"), "node")
-    probes = pivots.select("pivot", _each_below(F.col("shares")), "pivot")
+    probes = pivots.select("pivot", each_below(F.col("shares")), "pivot")
     return members.union(probes).toDF("pivot", "share", "node").selectExpr(
         "concat_ws('/', pivot, share) AS tile",
         "0 AS band",
@@ -215,8 +215,8 @@ def _outsider_tiles(members: DataFrame) -> DataFrame:
         {"probe": F.lit(True), "row": _own_share("probe_shares")}
     )
     targets = members.withColumns({"probe": F.lit(False), "share": _own_share("shares")})
-    placed = probes.withColumn("share", _each_below(F.col("shares"))).unionByName(
-        targets.withColumn("row", _each_below(F.col("probe_shares")))
+    placed = probes.withColumn("share", each_below(F.col("shares"))).unionByName(
+        targets.withColumn("row", each_below(F.col("probe_shares")))
     )
     tile = "concat_ws('/', bucket, band, row, share) AS tile"
     return placed.selectExpr(tile, "band", "node", "component", "outsider", "probe")
@@ -230,10 +230,6 @@ def _own_share(shares: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(shares))
 
 
-def _each_below(limit: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), limit - 1))
-
-
 def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = lookup(tiles, candidates.drop("text"), "node")
     promising = _for_each_tile(

@@ -1,15 +1,19 @@
 """Nearest-neighbour search over an index that is cut into shards of bounded size.
 
 Rows go to shards by a hash of their id, so no cluster of similar vectors can make one large. Each
-shard is indexed once. Queries are cut into blocks in the same way, every block visits every shard,
-and only the ``k`` best of a visit leave its task. Neither side is broadcast or collected.
+shard is indexed once. Queries are cut into blocks in the same way. A task holds one block and
+streams a stripe of shards past it, and only the ``k`` best rows of each query leave the task.
+Neither side is broadcast or collected.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Protocol
 
 import numpy as np
@@ -17,8 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystar.llm.arrays import one_by_one
+from paystar.llm.frames import each_below
+
 SHARD_COMPONENTS = 1 << 19
 
+# The index is shuffled once for each block of queries, so blocks are as large as a task can hold.
+_SHARDS_PER_BLOCK = 8
+# The queries are shuffled once for each stripe. Longer ones would make a lost task costly.
+_MAX_SHARDS_PER_STRIPE = 64
+
 Arrays = dict[str, np.ndarray]
 
 
@@ -60,30 +72,25 @@ def search_shards(
         queries.withColumn("indexed", F.lit(False))
     )
     row_count, query_count, dimensions = sides.selectExpr(
-        "count_if(indexed)", "count_if(NOT indexed)", "greatest(max(size(vector)), 1)"
+        "greatest(count_if(indexed), 1)",
+        "greatest(count_if(NOT indexed), 1)",
+        "greatest(max(size(vector)), 1)",
     ).first()
-    shard_count, block_count = (
-        math.ceil(max(count, 1) * dimensions / shard_components)
-        for count in (row_count, query_count)
+    shards = math.ceil(row_count * dimensions / shard_components)
+    blocks = math.ceil(query_count * (dimensions + 3 * k) / (_SHARDS_PER_BLOCK * shard_components))
+    to_fill_cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / blocks)
+    stripes = max(min(shards, to_fill_cores), math.ceil(shards / _MAX_SHARDS_PER_STRIPE))
+
+    held = _pack(queries, blocks, dimensions, index.prepare).withColumn("is_shard", F.lit(False))
+    held = held.withColumn("stripe", each_below(stripes)).withColumn("block", F.col("part"))
+    passing = _pack(vectors, shards, dimensions, index.build).withColumn("is_shard", F.lit(True))
+    passing = passing.withColumn("block", each_below(blocks))
+    tasks = held.unionByName(passing.withColumn("stripe", F.col("part") % stripes)).selectExpr(
+        f"block * {stripes} + stripe AS task", "is_shard", "arrays"
     )
-    shards = _pack(vectors, "shard", shard_count, dimensions, index.build)
-    blocks = _pack(queries, "block", block_count, dimensions, index.prepare)
-    score_type = pa.int64() if index.score_type == "long" else pa.float64()
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
-
-    def visit(packed_shard: pa.Table, packed_block: pa.Table) -> pa.Table:
-        if not packed_shard.num_rows or not packed_block.num_rows:
-            return schema.empty_table()
-        shard, block, hits = _unpack(packed_shard), _unpack(packed_block), []
-        for query_id, (places, scores) in zip(block["ids"], index.search(shard, block, k)):
-            best = _best(shard["ids"][places], scores, k)
-            hits.append((np.full(len(best), query_id), shard["ids"][places[best]], scores[best]))
-        return pa.table([np.concatenate(column) for column in zip(*hits)], schema)
-
-    visited = shards.withColumn("block", _each_below(block_count)).groupBy("shard", "block")
-    visiting = blocks.withColumn("shard", _each_below(shard_count)).groupBy("shard", "block")
-    found = visited.cogroup(visiting).applyInArrow(
-        visit, f"query_id long, vec_id long, score {index.score_type}"
+    tasks = tasks.repartitionById(blocks * stripes, "task").sortWithinPartitions("task", "is_shard")
+    found = tasks.mapInArrow(
+        partial(_search, index, k), f"query_id long, vec_id long, score {index.score_type}"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -93,16 +100,8 @@ def _is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
 def _pack(
-    vectors: DataFrame,
-    part: str,
-    parts: int,
-    dimensions: int,
-    build: Callable[[np.ndarray], Arrays],
+    vectors: DataFrame, parts: int, dimensions: int, build: Callable[[np.ndarray], Arrays]
 ) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
@@ -112,19 +111,45 @@ def _pack(
         matrix[np.arange(dimensions) < lists.value_lengths().to_numpy()[:, None]] = values
         packed = io.BytesIO()
         np.savez(packed, ids=rows["vec_id"].to_numpy(), **build(matrix))
-        return pa.table({part: rows[part][:1], "arrays": [packed.getvalue()]})
+        return pa.table({"part": rows["part"][:1], "arrays": [packed.getvalue()]})
 
     distinct = vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    placed = distinct.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-    return placed.groupBy(part).applyInArrow(pack, f"{part} int, arrays binary")
-
-
-def _unpack(packed: pa.Table) -> Arrays:
-    return dict(np.load(io.BytesIO(packed["arrays"][0].as_py())))
+    placed = distinct.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    return placed.groupBy("part").applyInArrow(pack, "part int, arrays binary")
+
+
+def _search(
+    index: ShardIndex, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for _, rows in groupby(one_by_one(batches), itemgetter("task")):
+        held, best = next(rows), []
+        if held["is_shard"]:
+            continue
+        block = _unpack(held)
+        for shard in map(_unpack, rows):
+            hits = []
+            for query_id, (places, scores) in zip(block["ids"], index.search(shard, block, k)):
+                ids = shard["ids"][places]
+                top = _top(ids, scores, k)
+                hits.append((np.full(len(top), query_id), ids[top], scores[top]))
+            best = [_top_of_each_query(*map(np.concatenate, zip(*best, *hits)), k)]
+        yield from (pa.record_batch(hits, ["query_id", "vec_id", "score"]) for hits in best)
+
+
+def _unpack(row: dict) -> Arrays:
+    return dict(np.load(io.BytesIO(row["arrays"])))
+
+
+def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    if len(ids) <= k:
+        return np.arange(len(ids))
+    leading = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+    return leading[np.lexsort((ids[leading], -scores[leading]))[:k]]
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    leading = np.arange(len(ids))
-    if len(ids) > k:
-        leading = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    return leading[np.lexsort((ids[leading], -scores[leading]))[:k]]
+def _top_of_each_query(
+    query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
+) -> list[np.ndarray]:
+    order = np.lexsort((ids, -scores, query_ids))
+    ranks = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
+    return [column[order[ranks < k]] for column in (query_ids, ids, scores)]
