@@ -87,7 +87,9 @@ def screen_locations(locations: DataFrame, countries: DataFrame, regions: DataFr
     """Flatten the three geography extracts; a location with two valid readings is a conflict."""
     flat = flatten_geography(locations, countries, regions)
     screened = _screen_typed(flat, LOCATION, {"unknown_country": any_null(["is_placed"])})
-    return Screened(screened.rows.drop("is_placed"), screened.key)
+    return Screened(
+        flat, screened.key, lambda rows: screened.assess(rows).drop("is_placed"), extract=locations
+    )
 
 
 def _screen_typed(raw: DataFrame, dimension: Dimension, first: Rules | None = None) -> Screened:

@@ -46,11 +46,13 @@ class Screened:
             Otherwise all are refused as a ``conflict``, since nothing says which is right.
         assess: Adds the struct ``cleaned`` and the ``reason``, which is null for a passing row.
             Not needed if ``raw`` has both already.
+        extract: The table that ``raw`` was joined from, if any. Only its size is known.
     """
 
     raw: DataFrame
     key: str
     assess: Callable[[DataFrame], DataFrame] | None = None
+    extract: DataFrame | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -63,7 +65,8 @@ class Screened:
         Only the rows of repeated keys are shuffled and compared. Finding those keys first does not
         pay if the whole extract is small enough to broadcast, or if its key had to be parsed.
         """
-        if self.assess is None or fits_broadcast(self.raw):
+        extract = self.raw if self.extract is None else self.extract
+        if self.assess is None or fits_broadcast(extract):
             return self._agreed()
         passing = "inline(if(reason IS NULL, array(cleaned), NULL))"
         unrepeated = self._by_repetition("anti").rows.selectExpr(self.key, passing)
