@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm import arrays
-from paystar.llm.frames import constant, for_python, id_and_text, in_tasks_of
+from paystar.llm.frames import constant, id_and_text, in_python_tasks_of
 
 # How the public byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,8 +102,7 @@ def encode(
         id_col: The integer id.
         text_col: The text.
     """
-    texts = for_python(id_and_text(docs, id_col, text_col))
-    blocks = in_tasks_of(texts, _TASK_BYTES).mapInArrow(
+    blocks = in_python_tasks_of(id_and_text(docs, id_col, text_col), _TASK_BYTES).mapInArrow(
         partial(_number_words, vocabulary.split_pattern, remembered_words),
         "known_words long, new_words array<array<smallint>>, documents binary",
     )

@@ -75,8 +75,15 @@ def for_python(rows: DataFrame) -> DataFrame:
     return spread(rows)
 
 
-def in_tasks_of(rows: DataFrame, size: int) -> DataFrame:
-    """The same rows, with partitions joined up to ``size`` bytes while every core keeps one."""
+def in_python_tasks_of(rows: DataFrame, size: int) -> DataFrame:
+    """The rows :func:`for_python`, in partitions of up to ``size`` bytes and at least one a core.
+
+    This adds no shuffle to the plan that follows: rows that had to be spread are written out. A
+    plan with a shuffle is optimized and described anew after each stage, large literals included.
+    """
+    dealt = for_python(rows)
+    if dealt is not rows:
+        return materialize(dealt)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = min(_estimated_bytes(rows) // (cores * size) + 1, _MAX_PARTITIONS // cores)
     return rows.coalesce(waves * cores)

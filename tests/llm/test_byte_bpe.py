@@ -49,6 +49,12 @@ def test_lower_ranks_merge_first_and_from_the_left(spark):
     assert "aggregate(" in plan_of(encoded)
 
 
+def test_the_plan_that_holds_the_ranks_is_made_only_once(spark):
+    encoded = byte_bpe.encode(documents(spark, [(1, "a")]), byte_bpe.Vocabulary(SINGLE_BYTES))
+    assert "Exchange" not in plan_of(encoded)
+    assert "AdaptiveSparkPlan" not in plan_of(encoded)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_rows_and_every_piece_encode_as_in_tiktoken_and_decode_again(spark, name):
     vocabulary = byte_bpe.read_vocabulary(name)
