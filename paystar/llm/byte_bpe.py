@@ -18,12 +18,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.llm import arrays
 from paystar.llm.frames import constant, id_and_text, in_python_tasks_of
+from paystar.llm.word_splitter import WordSplitter
 
 # How the public byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,7 +92,7 @@ def encode(
 
     ``ids_sha256`` is the digest of the ids as a training file holds them, in four little-endian
     bytes each. A null or empty text has no tokens, and the names of special tokens are ordinary
-    text. Null and repeated ids are passed through. Words of any length are merged whole.
+    text. Null and repeated ids are passed through. Words may have any length.
 
     Args:
         docs: The documents. Other columns than the two named are ignored.
@@ -102,8 +102,9 @@ def encode(
         id_col: The integer id.
         text_col: The text.
     """
+    splitter = WordSplitter(vocabulary.split_pattern, vocabulary.pieces)
     blocks = in_python_tasks_of(id_and_text(docs, id_col, text_col), _TASK_BYTES).mapInArrow(
-        partial(_number_words, vocabulary.split_pattern, remembered_words),
+        partial(_number_words, splitter, remembered_words),
         "known_words long, new_words array<array<smallint>>, documents binary",
     )
     merged = blocks.withColumn("new_words", F.transform("new_words", _MergeFold(vocabulary).ids))
@@ -191,18 +192,14 @@ class _MergeFold:
 
 
 def _number_words(
-    split_pattern: str, remembered_words: int, batches: Iterable[pa.RecordBatch]
+    splitter: WordSplitter, remembered_words: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row for each block of texts: the words not seen before, and the texts as word numbers."""
-    split = partial(regex.compile(split_pattern).findall, concurrent=False)
-    known = pa.array([], pa.large_string())
+    known = pa.array([], pa.large_binary())
     for block in arrays.slices_by_size(batches, "text", _BLOCK_BYTES):
         if len(known) > remembered_words or known.nbytes > _WORD_BYTES * remembered_words:
             known = known[:0]
-        texts = [
-            pa.array(split(text.decode(errors="replace")), known.type)
-            for text in block["text"].to_pylist()
-        ]
+        texts = splitter.split(block["text"])
         words = pa.concat_arrays(texts).dictionary_encode()
         places = pc.index_in(known, words.dictionary)
         numbers = np.full(len(words.dictionary), -1, np.int32)
@@ -228,7 +225,7 @@ def _extended(values: pa.Array, more: pa.Array) -> pa.Array:
 
 
 def _byte_arrays(words: pa.Array) -> pa.ListArray:
-    joined = b"".join(words.cast(pa.large_binary()).to_pylist())
+    joined = b"".join(words.to_pylist())
     return _lists(pc.binary_length(words).to_numpy(), np.frombuffer(joined, np.uint8).astype("i2"))
 
 

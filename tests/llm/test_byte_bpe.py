@@ -7,10 +7,12 @@ import random
 import struct
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from paystar.llm import byte_bpe, queries
+from paystar.llm.word_splitter import WordSplitter
 from tests.llm.support import documents, plan_of, prose, with_clashing_columns
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
@@ -24,6 +26,7 @@ ODD_TEXTS = [
     "\0\x1c\x1f\x85 ᠎ ​　﻿ odd spaces",
     "naïve Ελληνικά 日本語 العربية 👩‍👩‍👧 ½²٣ é",
     "<|endoftext|>",
+    "recent\U000323b0's letters \u088f'll 1\U00011de0't",
     "aaa aaaa aaaaa ===== ....... 0000000",
     "a" * 20_001,
     "".join(random.Random(0).choices("etaoinshr", k=2_000)),
@@ -80,6 +83,25 @@ def test_words_are_remembered_or_forgotten_between_blocks(spark, monkeypatch, re
     assert ids_by_document(encoded) == {doc_id: encode(text) for doc_id, text in rows}
 
 
+def test_a_long_unbroken_word_is_merged_in_short_parts(spark):
+    vocabulary = byte_bpe.read_vocabulary(queries.VOCABULARY_FILE)
+    word = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzé語", k=100_000))
+    splitter = WordSplitter(vocabulary.split_pattern, vocabulary.pieces)
+    (parts,) = splitter.split(pa.array([word.encode()]))
+    assert max(map(len, parts.to_pylist())) < 500
+    encoded = byte_bpe.encode(documents(spark, [(1, word)]), vocabulary)
+    assert ids_by_document(encoded) == {1: tokenizer(vocabulary).encode_ordinary(word)}
+
+
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_tiktoken(kind):
+    everything = "".join(map(chr, range(0x110000))).encode(errors="ignore")
+    ranks = byte_bpe.Vocabulary(SINGLE_BYTES).ranks
+    matcher = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    (found,) = WordSplitter(kind, SINGLE_BYTES).split(pa.array([everything]))
+    assert b"".join(found.to_pylist()) == bytes(matcher.encode_ordinary(everything.decode()))
+
+
 def test_unknown_ids_decode_to_null_and_part_of_a_character_to_its_bytes(spark):
     rows = [([0xC3],), ([],), (None,), ([97, 256],), ([-1],), ([97, None],)]
     decoded = spark.createDataFrame(rows, "ids array<int>").select(
