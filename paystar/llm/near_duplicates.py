@@ -7,7 +7,8 @@ groups are what comparing everything within each bucket would give, without list
    however large, in work proportional to its size.
 2. In a bucket that still spans several groups, the nodes outside its largest group are compared
    with the rest. Where those are many, as when a common passage fills a bucket, their shingles are
-   counted first, and a node that shares too few with other groups to be linked is left out.
+   counted first, and a node that shares too few with other groups to be linked is left out of
+   those crowded buckets. It is still compared in all its other buckets.
 
 Both steps cut their work into *tiles* of bounded size. A tile is first screened on sketches alone;
 texts are fetched only for what remains, and every link is confirmed on them.
@@ -101,10 +102,13 @@ def _grouped(
     # The first node of a bucket has now met all others in it.
     unsettled = buckets.where("size > 2 AND node != pivot").withColumn("component", F.col("node"))
     mixed = _mixed_buckets(_follow(unsettled, families), tile_shingles)
-    crowded = mixed.where(F.col("probe_shares") > _CROWDED_SHARES)
+    is_crowded = F.col("probe_shares") > _CROWDED_SHARES
+    crowded = mixed.where(is_crowded)
     if not crowded.isEmpty():
         loners = settle(_loners(crowded, candidates, similarity))
-        mixed = _mixed_buckets(mixed.join(loners, "node", "left_anti"), tile_shingles)
+        # Only members of crowded buckets were counted, so a loner may have a link in any other.
+        remaining = crowded.join(loners, "node", "left_anti").unionByName(mixed.where(~is_crowded))
+        mixed = _mixed_buckets(remaining, tile_shingles)
     mergers = connected_components(_links(_outsider_tiles(mixed), candidates, similarity))
 
     labelled = nodes.select("digest", "doc_id", F.col("node").alias("component"))

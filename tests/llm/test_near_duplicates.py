@@ -6,7 +6,7 @@ import random
 import re
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ import pytest
 from paystar.llm import near_duplicates, queries, set_sketch
 from paystar.llm.components import connected_components
 from paystar.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from paystar.llm.similarity import Similarity
 from tests.llm.support import documents, prose, with_clashing_columns, words
 
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -76,6 +77,24 @@ def odd_corpus():
     ]
 
 
+def buckets_of(text, similarity=Similarity()):
+    registers = np.frombuffer(similarity.sketch(text.encode())[1], set_sketch.REGISTER)
+    return set(enumerate(map(bytes, registers.reshape(similarity.bands, -1))))
+
+
+def chains_into(crowded, passage):
+    """Three texts, each linked only with the next, of which the last is in a crowded bucket.
+
+    The first is in every bucket that the other two share.
+    """
+    for seed in range(1_000, 10_000):
+        short, middle = prose(seed, 304), prose(seed, 310)
+        long = f"{middle} {passage}"
+        own = buckets_of(long)
+        if own & crowded and own & buckets_of(middle) <= buckets_of(short):
+            yield short, middle, long
+
+
 def random_sets(seed, only_first, both, only_second):
     size = only_first + both + only_second
     elements = np.random.default_rng(seed).integers(0, 2**64, size, np.uint64)
@@ -139,6 +158,19 @@ def test_a_common_passage_fills_buckets_but_no_tiles_and_hides_no_link(spark, mo
     assert tiled[0] < 150
 
 
+def test_a_text_in_a_crowded_bucket_is_linked_with_a_copy_that_lacks_the_passage(spark):
+    passage = prose(0, 99)
+    texts = [f"{passage} {prose(n, 40)}" for n in range(1, 150)]
+    sizes = Counter(bucket for text in texts for bucket in buckets_of(text))
+    crowded = {bucket for bucket, size in sizes.items() if size > 20}
+    # Any text of a chain may be first in its buckets. Among twelve, some start with the shortest.
+    chains = list(islice(chains_into(crowded, passage), 12))
+    assert len(chains) == 12
+    rows = list(enumerate(texts + [text for chain in chains for text in chain]))
+    result = group_near_duplicates(documents(spark, rows), tile_shingles=4_000)
+    assert Counter(map(tuple, result.collect())) == brute_force(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(2, text), (2, text), (3, f"{text} more"), (4, None), (5, None), (None, text)]
