@@ -3,7 +3,8 @@
 The first pass judges each block alone: running text is long, rich in stop words and poor in links.
 Most short blocks cannot be judged so, and in the second pass take their label from the nearest
 decided blocks. Where the markup shows which element is the article, its borders count as good
-neighbours, so that its headline and closing line stay and what surrounds it does not.
+neighbours, so that its headline and closing line stay and what surrounds it does not. An article
+may go on beside that element, and its borders are then those of all its parts.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ _THREAD_HEADING = re.compile(
 )
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 _POST_TAGS = frozenset(["article", "div", "li"])
+_BOX_TAGS = frozenset(["div", "table", "tbody", "td", "tr"])
 _BYLINE_CHARS = 50
 _MENU_LINKS = 3
 _PUNCTUATION = ".,;:!?¡¿\"'()«»“”„"
@@ -110,7 +112,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         blocks, border = page.blocks, _BAD
         labels = [_BAD if marked else label for label, marked in zip(labels, furniture)]
     else:
-        places = [place for place in range(article.first, article.end) if not furniture[place]]
+        extent = _extent(article, page, labels, furniture)
+        places = [place for place in extent if not furniture[place]]
         blocks, border = [page.blocks[place] for place in places], _GOOD
         labels = [_in_article(page.blocks[place], labels[place], rules) for place in places]
     return "\n".join(block.text for block in _inherit(blocks, labels, border))
@@ -234,7 +237,7 @@ def _covered(runs: Iterable[range], count: int) -> list[bool]:
 
 
 def _article(page: Page, labels: Sequence[str], furniture: Sequence[bool]) -> Element | None:
-    """The element that holds the main text: the smallest that shows the first of these signs.
+    """The element at the heart of the main text: the smallest that shows the first of these signs.
 
     1. It is the only ``article`` with a headline.
     2. It holds the headline and a fair part of the prose.
@@ -267,6 +270,54 @@ def _article(page: Page, labels: Sequence[str], furniture: Sequence[bool]) -> El
     return None
 
 
+def _extent(
+    article: Element, page: Page, labels: Sequence[str], furniture: Sequence[bool]
+) -> range:
+    """The places from the first to the last part of an article, within any ``article`` or ``main``.
+
+    What stands beside the element, or beside one around it, is a part if it has a good block, or if
+    it is marked as content or is a like section and has prose or a heading. A box with one block
+    may be a teaser, so it has to be marked as content or be set like the box with the headline.
+    """
+    wrapped, inner = {}, article
+    while inner.parent and inner.tag not in ("article", "main"):
+        wrapped[inner.parent.container] = inner
+        inner = inner.parent.container
+    if not wrapped:
+        return article.places
+    beside = [each for each in page.elements if wrapped.get(each.parent.container, each) != each]
+    beside += [
+        Element("p", block.container, place, place + 1)
+        for place, block in enumerate(page.blocks)
+        if block.container in wrapped
+    ]
+    beside = [each for each in beside if each.places]
+    good = _Tally((label == _GOOD for label in labels), furniture)
+    prose = _Tally(_prose_lengths(page, labels), furniture)
+    headings = _Tally((block.container.tag in _HEADINGS for block in page.blocks), furniture)
+    has_headline = _Tally(_headlines(page, labels), furniture).within(article) > 0
+    in_content = _covered((each.places for each in page.elements if each.is_content), len(labels))
+
+    def is_part(element: Element) -> bool:
+        sibling, is_marked = wrapped[element.parent.container], in_content[element.first]
+        is_alike = _set_alike(element, sibling)
+        if element.tag in _BOX_TAGS and len(element.places) == 1:
+            return prose.within(element) > 0 and (is_marked or (is_alike and has_headline))
+        belongs = is_marked or element.tag == sibling.tag == "section"
+        if prose.within(element):
+            return belongs or is_alike or good.within(element) > 0
+        return belongs and headings.within(element) > 0
+
+    parts = list(filter(is_part, beside))
+    # Short lines, lists and code go with the loose paragraphs or the marked content around them.
+    loose = {each.parent for each in parts if each.tag == "p"}
+    continued = {each.parent for each in parts}
+    parts += [each for each in beside if each.parent in loose and each.tag not in _BOX_TAGS]
+    parts += [each for each in beside if each.parent in continued and in_content[each.first]]
+    parts.append(article)
+    return range(min(each.first for each in parts), max(each.end for each in parts))
+
+
 def _headlines(page: Page, labels: Sequence[str]) -> list[bool]:
     """The ``h1`` blocks that lead into prose.
 

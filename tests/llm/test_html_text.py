@@ -46,6 +46,22 @@ LAYOUTS = {
     "misleading names": f"<div class='story no-ads tag-cookies'>{UNDER_H2}</div>",
     "teasers": f"<article><h2>Teaser</h2></article><article>{ARTICLE}</article>",
 }
+A, B, C = (f"<p>{running_text(topic)}</p>" for topic in ("sun", "sea", "sky"))
+SECTIONS = f"<section><h1>T</h1>{A}</section><section><h2>S</h2>{B}</section><section><h2>U</h2>{C}"
+SPLIT_ARTICLES = {
+    "sections": f"<main>{SECTIONS}</main>",
+    "sections without a wrapper": f"{SECTIONS}</section>",
+    "unmarked sections": f"<div>{SECTIONS.replace('section', 'div')}</div></div>",
+    "opening and body": f"<div><div><h1>T</h1>{A}</div></div><div class=x>{B}{C}<p>End.</div>",
+    "boxed paragraphs": f"<div><h1>T</h1>{A}</div><div>{B}</div><div>{C}</div>",
+    "unlike boxes": f"<main><div><div class=x><h1>T</h1>{A}</div><div>{B}</div></div></main>",
+    "loose paragraphs": f"<div><div><h1>T</h1>{A}</div><h2>S</h2>{B}{C}<p>End.</div>",
+    "loose text": f"<div><div><h1>T</h1>{A}</div>{running_text('sea')}<br><br>End.</div>",
+    "long middle section": f"<div><h2>T</h2>{A}</div><div><h2>S</h2>{B * 4}</div>"
+    f"<div><h2>U</h2>{C}</div>",
+    "code and lists": f"<section><h1>T</h1>{A}</section><div><pre>{'x=1;' * 30}</pre></div>"
+    f"<section>{B}</section><section><h2>U</h2><ul><li>One<li>Two</ul></section>",
+}
 TAG_SOUP = [*re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS.values())), "<", "'"]
 
 
@@ -55,6 +71,21 @@ def test_the_article_is_kept_and_nothing_else(layout):
     assert main_text(page).split("\n") == LINES
 
 
+@pytest.mark.parametrize("frame", ["{}", f"{MENU}{{}}<div>Imprint</div>"], ids=["bare", "framed"])
+@pytest.mark.parametrize("layout", SPLIT_ARTICLES)
+def test_an_article_split_over_siblings_is_kept_whole(layout, frame):
+    lines = [line for line in re.split("<[^>]*>", SPLIT_ARTICLES[layout]) if line]
+    assert main_text(frame.format(SPLIT_ARTICLES[layout])).split("\n") == lines
+
+
+def test_furniture_and_links_between_sections_are_left_out_and_end_nothing():
+    page = (
+        f"<section>{ARTICLE}</section><aside>{OTHER}</aside>{MENU}"
+        f"<section><h2>S</h2>{B}</section><section class=related><h2>More</h2>{OTHER}</section>"
+    )
+    assert main_text(page).split("\n") == [*LINES, "S", running_text("sea")]
+
+
 def test_without_markup_hints_short_blocks_follow_their_neighbours():
     keywords = "cheap pills casino bonus watches loans " * 4
     first, second = running_text("first"), running_text("second")
