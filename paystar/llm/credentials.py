@@ -61,7 +61,7 @@ RULES = (
 )
 PARAGRAPH_BREAK = r"(\n[\x20\t\r]*\n)"
 
-_SPANS = "array<struct<kind: string, start: int, end: int, linked: boolean>>"
+_SPANS = "array<struct<kind: string, start: int, end: int, linked: boolean, match_start: int>>"
 
 
 def find_credentials(
@@ -75,7 +75,8 @@ def find_credentials(
     """``doc_id`` and the ``spans`` in the whole text, for each input row.
 
     A span has a ``kind``, a ``start`` and an ``end`` in code points from 0 with the end excluded,
-    and is ``linked`` if it is only reported for its neighbour. Spans of different rules may
+    and is ``linked`` if it is only reported for its neighbour. Its rule's whole match, such as a
+    value with the name it is assigned to, begins at ``match_start``. Spans of different rules may
     overlap; they are ordered by start and then as the rules are. A null or empty text has none.
     Null and repeated ids are passed through, and other columns are ignored.
 
@@ -144,7 +145,11 @@ def _parts(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     so_far = Window.partitionBy("key", "rule").orderBy("number")
     end = F.sum(F.col("lengths.gap") + F.col("lengths.whole")).over(so_far).cast("int")
     located = found.where("lengths.span IS NOT NULL").select(
-        "key", "rule", (end - F.col("lengths.span")).alias("start"), end.alias("end")
+        "key",
+        "rule",
+        (end - F.col("lengths.span")).alias("start"),
+        end.alias("end"),
+        (end - F.col("lengths.whole")).alias("match_start"),
     )
     rule = F.col("rule")
     scope = F.count_if(rule == len(rules)).over(Window.partitionBy("key").orderBy("start"))
@@ -183,11 +188,13 @@ def _spans(scanned: DataFrame, rules: Sequence[Rule], max_gap: int) -> DataFrame
     """``key`` and ``spans`` of the documents that have any."""
     parts = _parts(scanned, rules)
     reported = parts.where("NOT weak").union(_linked(parts, max_gap))
-    ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "weak")))
+    ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "weak", "match_start")))
     kinds = F.lit([rule.kind for rule in rules])
     spans = F.transform(
         ordered,
-        lambda part: F.struct(kinds[part["rule"]], part["start"], part["end"], part["weak"]),
+        lambda part: F.struct(
+            kinds[part["rule"]], part["start"], part["end"], part["weak"], part["match_start"]
+        ),
     )
     return reported.groupBy("key").agg(spans.cast(_SPANS).alias("spans"))
 

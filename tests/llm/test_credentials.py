@@ -28,7 +28,7 @@ BASE_PATTERNS = {
 
 def base_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in BASE_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -101,10 +101,21 @@ def test_the_job_gives_the_base_spans_of_plain_regular_expressions(spark, tmp_pa
     result = queries.credential_spans(spark, str(tmp_path))
     found = result.collect()
     assert Counter(row[:5] for row in found) == expected
-    assert [row.spans for row in found if row.doc_id is None] == ["assign:6:26,access:6:26"]
+    assert [row.spans for row in found if row.doc_id is None] == ["assign:0:26,access:6:26"]
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
 
 
+def test_the_job_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', f"{HEX}api_key:abcdef", f"{ACCESS}TOKEN=abcdef user=bob"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.credential_spans(spark, str(tmp_path)).collect())
+    base = ["assign:2:35,hex:11:35", "hex:0:25,assign:24:38", "access:0:25,assign:20:32"]
+    assert [row.spans for row in found] == [*base[:2], f"{base[2]},identifier:38:41"]
+    assert [row.base_sha256 for row in found] == [
+        hashlib.sha256(listed.encode()).hexdigest() for listed in base
+    ]
+
+
 def test_redaction_covers_overlapping_spans_and_leaves_the_rest(spark):
     cases = {
         None: None,
