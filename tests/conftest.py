@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from paystar import DIMENSIONS, Store, warehouse
 from paystar.session import spark_session
@@ -71,3 +71,23 @@ def merged_store(spark: SparkSession, awkward: warehouse.DerivedWarehouse) -> St
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def executed(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list:
+    """Gathers every DataFrame that is written or collected during the test."""
+    frames = []
+
+    def watch(kind: type, name: str) -> None:
+        action = getattr(kind, name)
+
+        def watched(self, *args, **options):
+            frames.append(self._df if kind is DataFrameWriter else self)
+            return action(self, *args, **options)
+
+        monkeypatch.setattr(kind, name, watched)
+
+    watch(type(spark.range(0)), "collect")
+    for name in ("save", "saveAsTable", "parquet"):
+        watch(DataFrameWriter, name)
+    return frames

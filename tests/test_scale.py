@@ -79,7 +79,7 @@ def test_nothing_is_broadcast_beyond_the_threshold(spark, awkward, loaded_store)
         assert bag(facts) == bag(loaded_store[FACT_TABLE])
 
 
-@pytest.mark.parametrize(("conf", "fact_shuffles"), [({}, 0), (NO_BROADCAST, 1)])
+@pytest.mark.parametrize(("conf", "fact_shuffles"), [({}, 0), (NO_BROADCAST, 0)])
 def test_four_merges_shuffle_stored_facts_at_most_once(
     spark, awkward, loaded_store, conf, fact_shuffles
 ):
