@@ -120,7 +120,7 @@ class Snapshot:
         newest = self._newest(table, table.patches)
         values = newest.selectExpr(key, f"struct({', '.join(patched)}) AS patch")
         new = {name: f"if(patch IS NULL, {name}, patch.{name}) AS {name}" for name in patched}
-        rows = self._unpatched(table, table.parts).join(values, key, "left")
+        rows = self._unpatched(table, table.parts).join(_by_bucket(table, values), key, "left")
         return rows.selectExpr(*(new.get(name, name) for name in table.columns))
 
     def _newest(self, table: _Table, parts: Sequence[str]) -> DataFrame:
@@ -131,7 +131,7 @@ class Snapshot:
         )
         superseded = F.expr(f"{key} = later_key AND coalesce({_PATCH_NUMBER}, -1) < later_number")
         rows = self._scan(table, numbered, parts)
-        return rows.join(later, superseded, "left_anti").drop(_PATCH_NUMBER)
+        return rows.join(_by_bucket(table, later), superseded, "left_anti").drop(_PATCH_NUMBER)
 
     def _unpatched(self, table: _Table, parts: Sequence[str]) -> DataFrame:
         if table.latest_year is None or not parts:
@@ -286,6 +286,11 @@ def _dealt(table: _Table, rows: DataFrame) -> DataFrame:
     return table.buckets.deal(rows) if table.buckets else rows
 
 
+def _by_bucket(table: _Table, patches: DataFrame) -> DataFrame:
+    """One bucket's patches fit in memory, so the rows that they change need not be sorted."""
+    return patches.hint("shuffle_hash") if table.buckets else patches
+
+
 def _writer(table: _Table, rows: DataFrame) -> DataFrameWriter:
     if table.latest_year is None:
         return rows.write

@@ -183,8 +183,9 @@ def _record_outcome(draft: Draft, batch_at: datetime, accepted: bool) -> None:
 def _patch_employees(
     draft: Draft, batch: DataFrame, batch_at: datetime, midway: Callable[[datetime], None] | None
 ) -> None:
-    opened = open_versions(batch, EMPLOYEE, moment(batch_at))
-    known = of_keys(draft[EMPLOYEE.table], batch, EMPLOYEE)
+    opened = open_versions(draft.alongside(EMPLOYEE.table, batch), EMPLOYEE, moment(batch_at))
+    opened = materialize(opened, draft.buckets(EMPLOYEE.table))
+    known = of_keys(draft[EMPLOYEE.table], opened, EMPLOYEE)
     draft.upsert(EMPLOYEE.table, merge_versions(known, opened, EMPLOYEE), EMPLOYEE.natural_key)
     if midway:
         midway(batch_at)
