@@ -14,6 +14,7 @@ from paystar.operators.facts import restated_columns
 from paystar.operators.relational import key_filters
 from paystar.operators.versions import chain_versions, of_keys, open_versions
 from paystar.schema import EMPLOYEE, FACT_TABLE
+from paystar.sources.buckets import Buckets
 from paystar.sources.store import Draft, Store
 from paystar.streaming.sinks import publish_each_delivery
 from paystar.warehouse.state import settings_of
@@ -45,16 +46,18 @@ def offered_versions(valid: DataFrame) -> DataFrame:
     return open_versions(valid, EMPLOYEE, F.col("batch_at"), "arrived_at")
 
 
-def slot_in(known: DataFrame, offered: DataFrame) -> DataFrame:
+def slot_in(known: DataFrame, offered: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """The history that results from giving each offered version its place by its start.
 
     A late version may land between older ones, or displace one with the same start. The outcome is
     the same however the offers are cut into deliveries, and however often they are repeated.
+    Given the ``buckets`` that the history is bound for, versions are shuffled only once, into them.
     """
     slot = (EMPLOYEE.natural_key, "effective_start_date")
     content = [name for name in EMPLOYEE.columns if name not in (*slot, *PRECEDENCE)]
+    versions = known.unionByName(offered, allowMissingColumns=True)
     winners = (
-        known.unionByName(offered, allowMissingColumns=True)
+        (buckets.deal(versions) if buckets else versions)
         .groupBy(*slot)
         .agg(F.expr(f"max(struct({', '.join([*PRECEDENCE, *content])})) AS winner"))
     )
@@ -64,7 +67,7 @@ def slot_in(known: DataFrame, offered: DataFrame) -> DataFrame:
 def _take_in(draft: Draft, valid: DataFrame) -> None:
     (is_delivered,) = key_filters(valid, EMPLOYEE.natural_key).values()
     known = of_keys(draft[EMPLOYEE.table].where(is_delivered), valid, EMPLOYEE)
-    history = slot_in(known, offered_versions(valid))
+    history = slot_in(known, offered_versions(valid), draft.buckets(EMPLOYEE.table))
     stored = draft.upsert(EMPLOYEE.table, history, EMPLOYEE.natural_key)
     if FACT_TABLE in draft:
         draft.update(FACT_TABLE, restated_columns(stored), EMPLOYEE.natural_key)
