@@ -103,11 +103,13 @@ def encode(
         text_col: The text.
     """
     splitter = WordSplitter(vocabulary.split_pattern, vocabulary.pieces)
+    fold = _MergeFold(vocabulary)
     blocks = in_python_tasks_of(id_and_text(docs, id_col, text_col), _TASK_BYTES).mapInArrow(
-        partial(_number_words, splitter, remembered_words),
-        "known_words long, new_words array<array<smallint>>, documents binary",
+        partial(_number_words, splitter, remembered_words, fold.rank_maps),
+        "known_words long, new_words array<array<smallint>>, documents binary,"
+        " rank_maps array<map<string, string>>",
     )
-    merged = blocks.withColumn("new_words", F.transform("new_words", _MergeFold(vocabulary).ids))
+    merged = blocks.withColumn("new_words", F.transform("new_words", fold.ids)).drop("rank_maps")
     return merged.mapInArrow(
         _spell_documents, "doc_id long, token_ids array<int>, ids_sha256 string"
     )
@@ -134,6 +136,10 @@ class _MergeFold:
     During the fold a word is a byte array of fixed-width symbols such as ``00262,``, one for each
     piece. A step finds the adjacent pair of the lowest rank and replaces it wherever it occurs,
     from left to right, so even a very long word takes no more steps than it has kinds of merge.
+
+    Attributes:
+        rank_maps: The one value of the column of that name, in which the fold looks up pairs. As a
+            literal it would be megabytes in each description of the plan, which Spark retains.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -143,11 +149,12 @@ class _MergeFold:
         byte_symbols = [symbols[vocabulary.ranks[bytes([byte])]] for byte in range(256)]
         self._byte_symbols = constant(byte_symbols, "array<string>")
         # Spark searches a map from end to end, so the rank map is cut into many short ones.
-        maps = [{} for _ in range(len(vocabulary.merges) // _MERGES_PER_MAP + 1)]
+        maps = [[] for _ in range(len(vocabulary.merges) // _MERGES_PER_MAP + 1)]
         for (left, right), rank in vocabulary.merges.items():
             pair = symbols[left] + symbols[right]
-            maps[zlib.crc32(pair.encode()) % len(maps)][pair] = symbols[rank] + pair
-        self._maps, self._map_count = constant(maps, "array<map<string, string>>"), len(maps)
+            maps[zlib.crc32(pair.encode()) % len(maps)].append((pair, symbols[rank] + pair))
+        self.rank_maps = pa.array([maps], pa.list_(pa.map_(pa.string(), pa.string())))
+        self._maps, self._map_count = F.col("rank_maps"), len(maps)
 
     def ids(self, word: Column) -> Column:
         """The token ids of a word, given as an array of at least one unsigned byte."""
@@ -192,7 +199,10 @@ class _MergeFold:
 
 
 def _number_words(
-    splitter: WordSplitter, remembered_words: int, batches: Iterable[pa.RecordBatch]
+    splitter: WordSplitter,
+    remembered_words: int,
+    rank_maps: pa.Array,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A row for each block of texts: the words not seen before, and the texts as word numbers."""
     known = pa.array([], pa.large_binary())
@@ -213,6 +223,7 @@ def _number_words(
                 "known_words": [len(known)],
                 "new_words": _lists([len(new)], _byte_arrays(new)),
                 "documents": [arrays.pack_rows(documents)],
+                "rank_maps": rank_maps,
             }
         )
         known = _extended(known, new)

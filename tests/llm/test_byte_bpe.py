@@ -58,6 +58,13 @@ def test_the_plan_that_holds_the_ranks_is_made_only_once(spark):
     assert "AdaptiveSparkPlan" not in plan_of(encoded)
 
 
+def test_the_plan_does_not_grow_with_the_vocabulary(spark):
+    vocabulary = byte_bpe.read_vocabulary(queries.VOCABULARY_FILE)
+    encoded = byte_bpe.encode(documents(spark, [(1, "Hello, world")]), vocabulary)
+    assert len(plan_of(encoded)) < 20_000
+    assert ids_by_document(encoded) == {1: tokenizer(vocabulary).encode_ordinary("Hello, world")}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_rows_and_every_piece_encode_as_in_tiktoken_and_decode_again(spark, name):
     vocabulary = byte_bpe.read_vocabulary(name)
