@@ -33,7 +33,7 @@ Checks = Mapping[tuple[str, str], DataFrame]
 """Checks by table name and rule."""
 
 _NAMED_KEYS = 5
-_HASHES_PER_TASK = 1_500_000
+_HASHES_PER_SLOT = 50_000
 
 
 class Violation(NamedTuple):
@@ -212,14 +212,17 @@ def _unknown_keys(tables: Tables, targets: Sequence[str]) -> dict[str, DataFrame
 
 
 def _key_suspects(table: DataFrame, key: str) -> DataFrame | None:
-    """The rows whose key may be null or shared, if any, by hashes a quarter of the keys' size.
+    """The rows whose key may be null or shared, if any, by hashes an eighth of the keys' size.
 
-    Nearly all hashes differ, so they are shuffled bare, to as many tasks as can count in memory.
+    A hash is a slot and a four-byte mark, which is 0 for a null key. About one sound key in 100,000
+    shares both with another by chance, so suspects must still be compared by their keys.
     """
-    hashed = table.withColumn("key_hash", F.xxhash64(key))
-    tasks = table.count() // _HASHES_PER_TASK + 1
-    counts = hashed.select("key_hash").repartition(tasks, "key_hash").groupBy("key_hash").count()
-    odd = materialize(counts.where("count > 1 OR key_hash = xxhash64(NULL)").select("key_hash"))
+    slots, full = table.count() // _HASHES_PER_SLOT + 1, F.xxhash64(key)
+    mark = F.when(F.isnull(key), 0).otherwise(F.shiftright(full, 32).cast("int"))
+    marked = table.withColumns({"slot": F.pmod(full, F.lit(slots)), "mark": mark})
+    key_hash = "shiftleft(slot, 32) + mark AS key_hash"
+    hashed = marked.selectExpr("* EXCEPT (slot, mark)", key_hash)
+    odd = materialize(_odd_marks(marked, slots).selectExpr(key_hash))
     if odd.isEmpty():
         return None
     if EMPLOYEE.natural_key in table.columns:
@@ -227,6 +230,20 @@ def _key_suspects(table: DataFrame, key: str) -> DataFrame | None:
     return lookup(hashed, odd, "key_hash", how="semi")
 
 
+def _odd_marks(marked: DataFrame, slots: int) -> DataFrame:
+    """Each ``slot`` with the marks that are 0 or repeated in it, one ``mark`` a row.
+
+    Nearly all differ, so they are shuffled as arrays, at less than half the cost of rows. Only a
+    key with a flood of copies can overfill a slot, and then marks are counted instead of gathered.
+    """
+    by_slot = marked.groupBy("slot")
+    if slots > 1 and by_slot.count().where(f"count > {2 * _HASHES_PER_SLOT}").count():
+        return marked.groupBy("slot", "mark").count().where("count > 1 OR mark = 0")
+    packed = by_slot.agg(F.expr("sort_array(collect_list(mark)) AS marks"))
+    odd = "filter(marks, (mark, place) -> mark = 0 OR mark = get(marks, place - 1))"
+    return packed.selectExpr("slot", f"explode(array_distinct({odd})) AS mark")
+
+
 def _violations(checks: Checks) -> list[Violation]:
     def first_keys(check: DataFrame) -> list[str | None]:
         offenders = check.where("broken").select("offender").distinct().orderBy("offender")

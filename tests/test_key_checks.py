@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystar import DEPARTMENT, EMPLOYEE, JOB, warehouse
+from paystar.operators import constraints
 from paystar.operators.constraints import ConstraintViolation, enforce_keys
 from paystar.schema import FACT_KEY, FACT_TABLE
 from tests.support import session_conf
@@ -41,3 +42,21 @@ def test_damage_is_counted_alike_at_every_size(spark, loaded_store, conf):
         (FACT_TABLE, "foreign_key", 7, ["gone", "lost"]),
         (JOB.table, "primary_key", 1, [None]),
     ]
+
+
+@pytest.mark.parametrize(("copies", "packed"), [(2, True), (1_000, False)])
+def test_hashes_travel_packed_unless_a_key_floods_them(
+    spark, loaded_store, executed, monkeypatch, copies, packed
+):
+    monkeypatch.setattr(constraints, "_HASHES_PER_SLOT", 100)
+    tables = warehouse.published_star(loaded_store.snapshot()).tables()
+    # The added keys are made up for the test: one is null, and one has copies.
+    key = f"CAST(nullif(greatest(id, {copies - 1}), 1999) AS string) AS {JOB.surrogate_key}"
+    added = spark.range(2_000).selectExpr(key)
+    tables[JOB.table] = tables[JOB.table].unionByName(added, allowMissingColumns=True)
+    with session_conf(spark, NO_BROADCAST), pytest.raises(ConstraintViolation) as refusal:
+        enforce_keys(tables, [JOB.table])
+    offenders = [None, str(copies - 1)]
+    assert refusal.value.violations == [(JOB.table, "primary_key", copies + 1, offenders)]
+    plans = [rows._jdf.queryExecution().analyzed().toString() for rows in executed]
+    assert any("collect_list" in plan for plan in plans) == packed
