@@ -47,3 +47,9 @@ def test_a_compressed_edition_holds_the_same_lines(spark, tmp_path):
     (file,) = Path(folder).glob("part-*.json.gz")
     assert gzip.decompress(file.read_bytes()) == b'{"id":0}\n'
     assert rows(read_records(spark, str(tmp_path))) == [('{"id":0}',)]
+
+
+def test_the_report_on_all_employees_moves_names_only_to_order_them(star):
+    shuffles = shuffles_of(star, pay.total_compensation_per_employee_latest)
+    assert shuffles.count("full_name") == 1
+    assert EMPLOYEE.surrogate_key not in shuffles
