@@ -63,6 +63,16 @@ def check_primary_key(table: DataFrame, key: str) -> DataFrame:
     return per_key.withColumns({"offender": F.col(key), "broken": broken})
 
 
+def check_large_primary_key(table: DataFrame, key: str) -> DataFrame:
+    """:func:`check_primary_key` with all sound keys as one group, so that they need not travel."""
+    suspects = _key_suspects(table, key)
+    per_key = check_primary_key(table.limit(0) if suspects is None else suspects, key)
+    broken = materialize(per_key.where("broken"))
+    counts = table.selectExpr("count(*) AS row_count").union(broken.selectExpr("-row_count"))
+    sound = counts.selectExpr("sum(row_count) AS row_count", "false AS broken")
+    return broken.unionByName(sound, allowMissingColumns=True)
+
+
 def check_one_current(history: DataFrame, key: str) -> DataFrame:
     """Per natural key: broken if it is null or has not exactly one current version."""
     return history.groupBy(key).agg(
@@ -90,8 +100,12 @@ def check_foreign_keys(tables: Tables, targets: Sequence[str] = tuple(PRIMARY_KE
     unknown = _unknown_keys(tables, [name for name in targets if name != FACT_TABLE])
 
     def follow(rows: DataFrame, table: str) -> DataFrame:
-        key = PRIMARY_KEYS[table]
-        looked_up = lookup(rows, unknown[table].withColumn("stray", F.col(key)), key, how="left")
+        key, owner = PRIMARY_KEYS[table], EMPLOYEE.natural_key
+        strays = unknown[table].withColumn("stray", F.col(key))
+        if table == TIME_TABLE:
+            looked_up = lookup(rows, strays, key, how="left")
+        else:
+            looked_up = lookup_in_place(rows, strays, key, owner, "left", tables[FACT_TABLE])
         return looked_up.withColumn("offender", F.coalesce("offender", "stray")).drop(key, "stray")
 
     dimensions = [dimension for dimension in DIMENSIONS if dimension.table in unknown]
@@ -106,10 +120,11 @@ def check_foreign_keys(tables: Tables, targets: Sequence[str] = tuple(PRIMARY_KE
 
 def primary_key_checks(tables: Tables) -> Checks:
     """The primary key of each of the tables."""
-    return {
-        (name, "primary_key"): check_primary_key(rows, PRIMARY_KEYS[name])
-        for name, rows in tables.items()
-    }
+    checks = {}
+    for name, rows in tables.items():
+        check = check_primary_key if fits_broadcast(rows) else check_large_primary_key
+        checks[name, "primary_key"] = check(rows, PRIMARY_KEYS[name])
+    return checks
 
 
 def all_checks(tables: Tables, settings: Settings) -> Checks:

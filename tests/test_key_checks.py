@@ -60,3 +60,17 @@ def test_hashes_travel_packed_unless_a_key_floods_them(
     assert refusal.value.violations == [(JOB.table, "primary_key", copies + 1, offenders)]
     plans = [rows._jdf.queryExecution().analyzed().toString() for rows in executed]
     assert any("collect_list" in plan for plan in plans) == packed
+
+
+def test_a_tally_of_primary_keys_shuffles_no_sound_key(spark, loaded_store):
+    # The damage is made up for the test: of employee 3's facts, one has no id and six share one.
+    damage = F.expr(f"if(employee_id = 3, if(year = 2024, NULL, 'same'), {FACT_KEY})")
+    facts, jobs = loaded_store[FACT_TABLE].withColumn(FACT_KEY, damage), loaded_store[JOB.table]
+    with session_conf(spark, NO_BROADCAST):
+        checks = constraints.primary_key_checks({FACT_TABLE: facts, JOB.table: jobs})
+        counted = constraints.tally(checks)
+        assert not [columns for columns in shuffled_columns(counted) if "surrogate_" in columns]
+        assert sorted(counted.collect()) == [
+            (FACT_TABLE, "primary_key", facts.count(), 7),
+            (JOB.table, "primary_key", 5, 0),
+        ]
