@@ -9,7 +9,7 @@ from datetime import datetime
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.concurrency import concurrently
@@ -123,6 +123,13 @@ class Star(ABC):
         """Add the attributes that fact ``rows`` lack, joining no dimension that is not needed."""
         return _join_each(rows, self._describing(rows, attributes))
 
+    def best_paid(self, group: str, top: int, year: int) -> DataFrame:
+        """The year's facts whose ``salary_rank`` within the attribute ``group`` is at most ``top``.
+
+        Ties share a rank and all stay.
+        """
+        return _best_paid(self.facts_with(group, year=year), group, top)
+
     def with_rows(self, rows: DataFrame) -> Star:
         """The same star over ``rows``, which are :attr:`rows` filtered or given more columns."""
         return replace(self, rows=rows)
@@ -244,6 +251,17 @@ class StoredStar(Star):
                 described = lookup_by_owner(described, join.table, join.key, owner, join.how, rows)
         return described
 
+    def best_paid(self, group: str, top: int, year: int) -> DataFrame:
+        """Rank bare salaries, and send the ranks back to the facts that earned them."""
+        facts, owner = self._by_year(self.rows, year), EMPLOYEE.natural_key
+        if fits_broadcast(facts) or not self.is_aligned:
+            return super().best_paid(group, top, year)
+        joins = self._describing(facts, [group])
+        entry = F.struct("salary", *([join.key for join in joins] or [group])).alias("entry")
+        best = _best_paid(_join_each(facts, joins), group, top)
+        ranks = best.select(owner, entry, *([group] if joins else []), "salary_rank").distinct()
+        return join_within(facts.select("*", entry), ranks, "entry", owner, "inner").drop("entry")
+
     def narrowed(self, dimension: Dimension, natural_key: int | str, year: int | None) -> Star:
         """Find the entity's versions, then their facts, and then only what those point to."""
         is_wanted, key = F.col(dimension.natural_key) == natural_key, dimension.surrogate_key
@@ -358,6 +376,11 @@ def _join_each(rows: DataFrame, joins: Sequence[_Join]) -> DataFrame:
     return rows
 
 
+def _best_paid(facts: DataFrame, group: str, top: int) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy(group).orderBy(F.desc("salary")))
+    return facts.withColumn("salary_rank", rank).where(F.col("salary_rank") <= top)
+
+
 def _take_new_values(joined: DataFrame, dimension: Dimension) -> DataFrame:
     """Where a join found ``new_<dimension>``, its fields replace their namesakes, even by null."""
     struct = f"new_{dimension.name}"

@@ -7,7 +7,7 @@ gives no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.functions.currency import REGION_CURRENCIES, Currencies, eur_rate, with_currency
@@ -100,11 +100,7 @@ def top_paid_per_department(
     Spark applies the rank limit within each task before it shuffles, so however large a department
     is, only its few candidates meet in one place.
     """
-    by_salary = Window.partitionBy("department_id").orderBy(F.desc("salary"))
-    facts = star.facts_with("department_id", year=star.latest_year)
-    best = facts.withColumn("salary_rank", F.rank().over(by_salary)).where(
-        F.col("salary_rank") <= top
-    )
+    best = star.best_paid("department_id", top, star.latest_year)
     report = star.describe(best, *_POSITION).selectExpr(
         "employee_id", *_POSITION, "salary", "salary_rank"
     )

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from paystar import EMPLOYEE, warehouse
+from paystar import EMPLOYEE, JOB, warehouse
 from paystar.reports import pay
 from paystar.sources.json_records import export_json, read_records
 from tests.support import bag, rows, session_conf
@@ -53,3 +53,12 @@ def test_the_report_on_all_employees_moves_names_only_to_order_them(star):
     shuffles = shuffles_of(star, pay.total_compensation_per_employee_latest)
     assert shuffles.count("full_name") == 1
     assert EMPLOYEE.surrogate_key not in shuffles
+
+
+def test_salaries_are_ranked_without_their_facts_and_copies_and_nulls_keep_their_rank(star):
+    # The missing salary and the copies are made up for the test.
+    facts = star.rows.withColumn("salary", F.expr("if(employee_id = 2, NULL, salary)"))
+    odd = star.with_rows(facts.withColumn("copy", F.expr("explode(array(1, 2))")).drop("copy"))
+    shuffles = shuffles_of(odd, pay.top_paid_per_department)
+    assert EMPLOYEE.surrogate_key not in shuffles
+    assert not [one for one in shuffles.split("\n") if "salary" in one and JOB.surrogate_key in one]
