@@ -72,9 +72,14 @@ def lookup_by_owner(
 
 def key_filters(rows: DataFrame, *keys: str) -> dict[str, Column]:
     """For each key, a condition that all its values in ``rows`` meet; tight if they are few."""
+    return tight_filters(rows, *keys) or dict.fromkeys(keys, F.lit(True))
+
+
+def tight_filters(rows: DataFrame, *keys: str) -> dict[str, Column] | None:
+    """For each key, a condition that just its values in ``rows`` meet, unless they are too many."""
     found = rows.select(*keys).distinct().take(MAX_PUSHED_KEYS + 1)
     if len(found) > MAX_PUSHED_KEYS:
-        return dict.fromkeys(keys, F.lit(True))
+        return None
     return {key: F.col(key).isin(sorted({row[key] for row in found} - {None})) for key in keys}
 
 

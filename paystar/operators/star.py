@@ -24,6 +24,7 @@ from paystar.operators.relational import (
     lookup,
     lookup_by_owner,
     lookup_in_place,
+    tight_filters,
 )
 from paystar.operators.versions import current_versions, merge_versions
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_COLUMNS, FACT_TABLE, TIME_TABLE, Dimension
@@ -215,9 +216,13 @@ class Star(ABC):
 
 @dataclass(frozen=True)
 class StoredStar(Star):
-    """A star whose ``rows`` are a fact table, and whose ``days`` are a calendar table."""
+    """A star whose ``rows`` are a fact table, and whose ``days`` are a calendar table.
+
+    ``is_narrow`` says that its dimensions are filtered to a few keys, whatever their files' size.
+    """
 
     days: DataFrame
+    is_narrow: bool = False
 
     @property
     def time_dim(self) -> DataFrame:
@@ -270,9 +275,16 @@ class StoredStar(Star):
             facts = facts.where(is_wanted)
         else:
             facts = facts.where(key_filters(versions, key)[key])
-        pointed_to = key_filters(facts, *DIMENSION_KEYS)
+        tight, (person, *shared) = tight_filters(facts, *DIMENSION_KEYS), DIMENSION_KEYS
+        # Even a crowd of employees has few departments, jobs and locations.
+        pointed_to = tight or {person: F.lit(True), **key_filters(facts, *shared)}
         dimensions = {d: self[d].where(pointed_to[d.surrogate_key]) for d in DIMENSIONS}
-        return replace(self, dimensions={**dimensions, dimension: versions}, rows=facts)
+        dimensions[dimension] = versions
+        return replace(self, dimensions=dimensions, rows=facts, is_narrow=tight is not None)
+
+    def _describing(self, rows: DataFrame, attributes: Sequence[str]) -> list[_Join]:
+        joins = super()._describing(rows, attributes)
+        return [join._replace(is_small=True) for join in joins] if self.is_narrow else joins
 
     def _by_year(self, rows: DataFrame, year: int | None) -> DataFrame:
         return rows if year is None else rows.where(F.col("year") == year)

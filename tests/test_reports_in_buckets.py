@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from paystar import EMPLOYEE, JOB, warehouse
+from paystar import DEPARTMENT, EMPLOYEE, JOB, warehouse
+from paystar.operators import relational
 from paystar.reports import pay
 from paystar.sources.json_records import export_json, read_records
 from tests.support import bag, rows, session_conf
@@ -62,3 +63,9 @@ def test_salaries_are_ranked_without_their_facts_and_copies_and_nulls_keep_their
     shuffles = shuffles_of(odd, pay.top_paid_per_department)
     assert EMPLOYEE.surrogate_key not in shuffles
     assert not [one for one in shuffles.split("\n") if "salary" in one and JOB.surrogate_key in one]
+
+
+def test_looking_up_a_crowded_department_does_not_shuffle_all_employees(star, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_PUSHED_KEYS", 1)
+    shuffles = shuffles_of(star, lambda star: pay.look_up(star, DEPARTMENT, 10))
+    assert EMPLOYEE.surrogate_key not in shuffles
