@@ -114,6 +114,10 @@ class Star(ABC):
         term must not depend on the fact's year.
         """
         joins, facts = self._describing(self.rows, by), self._by_year(self.rows, year)
+        small = [join for join in joins if join.is_small]
+        if 0 < len(small) < len(joins):
+            # Combined with a large dimension's key, their own keys would leave nearly a sum a fact.
+            return self.with_rows(_join_each(self.rows, small)).totals(by, year, **terms)
         keys = [name for name in by if name in facts.columns] + [join.key for join in joins]
         sums = self._sums(keys, year, terms)
         if not joins:

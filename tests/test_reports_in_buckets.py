@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from paystar import DEPARTMENT, EMPLOYEE, JOB, warehouse
+from paystar import DEPARTMENT, EMPLOYEE, JOB, LOCATION, warehouse
 from paystar.operators import relational
 from paystar.reports import pay
 from paystar.sources.json_records import export_json, read_records
@@ -69,3 +69,13 @@ def test_looking_up_a_crowded_department_does_not_shuffle_all_employees(star, mo
     monkeypatch.setattr(relational, "MAX_PUSHED_KEYS", 1)
     shuffles = shuffles_of(star, lambda star: pay.look_up(star, DEPARTMENT, 10))
     assert EMPLOYEE.surrogate_key not in shuffles
+
+
+def test_sums_travel_by_job_category_if_jobs_are_few_and_locations_many(star, monkeypatch):
+    expected = bag(pay.average_salary_per_job_category(star))
+    monkeypatch.setattr(
+        "paystar.operators.star.fits_broadcast", lambda table: JOB.surrogate_key in table.columns
+    )
+    shuffles = shuffles_of(star, pay.average_salary_per_job_category)
+    assert LOCATION.surrogate_key in shuffles and JOB.surrogate_key not in shuffles
+    assert bag(pay.average_salary_per_job_category(star)) == expected
