@@ -115,7 +115,9 @@ def _before_and_after(
     phases = {"before": store.snapshot(after.steps["load"]), "after": after}
 
     def listed(phase: str, dimension: Dimension) -> DataFrame:
-        rows = listing(published_star(phases[phase]), after[dimension.archive_table], dimension)
+        keys = after[dimension.archive_table].select(dimension.natural_key)
+        staged = after.alongside(dimension.table, keys)
+        rows = listing(published_star(phases[phase]), staged, dimension)
         return rows.selectExpr(f"'{phase}' AS phase", "*")
 
     parts = concurrently(store.spark, [partial(listed, p, d) for p in phases for d in dimensions])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paystar import DEPARTMENT, EMPLOYEE, JOB, LOCATION, warehouse
 from paystar.operators import relational
+from paystar.plans import audit
 from paystar.reports import pay
 from paystar.sources.json_records import export_json, read_records
 from tests.support import bag, rows, session_conf
@@ -79,3 +80,9 @@ def test_sums_travel_by_job_category_if_jobs_are_few_and_locations_many(star, mo
     shuffles = shuffles_of(star, pay.average_salary_per_job_category)
     assert LOCATION.surrogate_key in shuffles and JOB.surrogate_key not in shuffles
     assert bag(pay.average_salary_per_job_category(star)) == expected
+
+
+def test_staged_keys_are_sent_to_the_employee_versions(spark, star, merged_store, monkeypatch):
+    monkeypatch.setattr(audit, "merged_warehouse", lambda *_: merged_store)
+    shuffles = shuffles_of(star, lambda _: audit.audit_merged_versions(spark, ""))
+    assert EMPLOYEE.surrogate_key not in shuffles
