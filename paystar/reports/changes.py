@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.dates import moment
 from paystar.functions.money import LOCAL_TOTAL, sum_or_zero
-from paystar.operators.relational import lookup
+from paystar.operators.relational import lookup, lookup_in_place
 from paystar.operators.star import Star
 from paystar.operators.versions import current_versions
 from paystar.schema import DEPARTMENT, EMPLOYEE, FACT_AMOUNTS
@@ -91,7 +91,8 @@ def stale_fact_assignments(star: Star) -> DataFrame:
         "employee_id", "fact_rows", *(f"{name} AS fact_{name}" for name in ids)
     )
     sites = current_versions(star[DEPARTMENT]).select("department_id", "location_id")
-    today = lookup(current_versions(star[EMPLOYEE]), sites, "department_id", how="left").selectExpr(
+    employees = current_versions(star[EMPLOYEE])
+    today = lookup_in_place(employees, sites, "department_id", "employee_id", "left").selectExpr(
         "employee_id", *(f"{name} AS current_{name}" for name in ids)
     )
     aligned = " AND ".join(f"fact_{name} <=> current_{name}" for name in ids)

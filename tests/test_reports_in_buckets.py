@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paystar import DEPARTMENT, EMPLOYEE, JOB, LOCATION, warehouse
 from paystar.operators import relational
 from paystar.plans import audit
-from paystar.reports import pay
+from paystar.reports import changes, pay
 from paystar.sources.json_records import export_json, read_records
 from tests.support import bag, rows, session_conf
 from tests.test_scale import NO_BROADCAST, shuffled_columns
@@ -86,3 +86,8 @@ def test_staged_keys_are_sent_to_the_employee_versions(spark, star, merged_store
     monkeypatch.setattr(audit, "merged_warehouse", lambda *_: merged_store)
     shuffles = shuffles_of(star, lambda _: audit.audit_merged_versions(spark, ""))
     assert EMPLOYEE.surrogate_key not in shuffles
+
+
+def test_stale_assignments_are_compared_in_their_buckets(star):
+    shuffles = shuffles_of(star, changes.stale_fact_assignments)
+    assert "fact_rows" not in shuffles and "current_job_id" not in shuffles
