@@ -91,3 +91,9 @@ def test_staged_keys_are_sent_to_the_employee_versions(spark, star, merged_store
 def test_stale_assignments_are_compared_in_their_buckets(star):
     shuffles = shuffles_of(star, changes.stale_fact_assignments)
     assert "fact_rows" not in shuffles and "current_job_id" not in shuffles
+
+
+def test_facts_of_staged_employees_are_listed_in_place(spark, star, merged_store, monkeypatch):
+    monkeypatch.setattr(audit, "merged_warehouse", lambda *_: merged_store)
+    shuffles = shuffles_of(star, lambda _: audit.audit_merged_facts(spark, ""))
+    assert EMPLOYEE.surrogate_key not in shuffles
