@@ -83,6 +83,14 @@ def tight_filters(rows: DataFrame, *keys: str) -> dict[str, Column] | None:
     return {key: F.col(key).isin(sorted({row[key] for row in found} - {None})) for key in keys}
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """The rows in one partition a core, to be grouped by a key that recurs in all their buckets.
+
+    Each task sends every key that it has seen, and both keys and buckets grow with the table.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold.
 

@@ -24,6 +24,7 @@ from paystar.operators.relational import (
     lookup,
     lookup_by_owner,
     lookup_in_place,
+    per_core,
     tight_filters,
 )
 from paystar.operators.versions import current_versions, merge_versions
@@ -298,6 +299,12 @@ class StoredStar(Star):
             F.expr("count(*) AS fact_rows")
         )
 
+    def _sums(self, keys: Sequence[str], year: int | None, terms: dict[str, Column]) -> DataFrame:
+        """Sums per employee are made bucket by bucket, and others over many buckets at once."""
+        if EMPLOYEE.natural_key in keys or EMPLOYEE.surrogate_key in keys:
+            return super()._sums(keys, year, terms)
+        return Star._sums(self.with_rows(per_core(self.rows)), keys, year, terms)
+
     def _join_rows(self, joins: Sequence[_Join]) -> DataFrame:
         """Shuffle the facts at most once, however many tables are too large to broadcast.
 

@@ -13,7 +13,7 @@ from paystar.operators import relational
 from paystar.plans import audit
 from paystar.reports import changes, pay
 from paystar.sources.json_records import export_json, read_records
-from tests.support import bag, rows, session_conf
+from tests.support import bag, final_plan, rows, session_conf
 from tests.test_scale import NO_BROADCAST, shuffled_columns
 
 
@@ -97,3 +97,8 @@ def test_facts_of_staged_employees_are_listed_in_place(spark, star, merged_store
     monkeypatch.setattr(audit, "merged_warehouse", lambda *_: merged_store)
     shuffles = shuffles_of(star, lambda _: audit.audit_merged_facts(spark, ""))
     assert EMPLOYEE.surrogate_key not in shuffles
+
+
+def test_a_location_is_summed_once_a_core_and_not_once_a_bucket(spark, star):
+    plan = final_plan(pay.total_compensation_by_region(star))
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in plan
