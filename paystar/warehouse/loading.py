@@ -114,7 +114,7 @@ def load_files(store: Store, lines: DataFrame, settings: Settings = DEFAULT_SETT
     kept with their place, text and reason, and a table accounts for every line of every file.
     """
     parsed = screen_lines(scan_lines(lines), settings)
-    screened = Screened(materialize(parsed.rows), parsed.key)
+    screened = Screened(materialize(parsed.rows), parsed.key).with_stored_repeats()
     versions = open_versions(screened.accepted(), EMPLOYEE, moment(settings.loaded_at))
     with store.publishing("load_files") as draft:
 

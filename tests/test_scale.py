@@ -181,3 +181,11 @@ def test_an_audit_lists_a_fact_on_the_wrong_employee_at_every_size(spark, loaded
     with session_conf(spark, conf):
         listed = bag(staged_employee_facts(damaged, staged), "employee_id", "year")
     assert listed == Counter((3, year) for year in range(2018, 2025))
+
+
+def test_delivered_lines_do_not_move_to_meet_a_few_conflicts(spark, store, awkward, executed):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        warehouse.load_files(store, awkward.inputs["employee_lines"].repartition(8))
+        shuffles = [columns for rows in executed for columns in shuffled_columns(rows)]
+    assert not [columns for columns in shuffles if "line_text" in columns and "reason" in columns]
+    assert not store["refused_lines"].where("reason = 'conflict'").isEmpty()
