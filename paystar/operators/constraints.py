@@ -22,6 +22,7 @@ from paystar.operators.relational import (
     join_within,
     lookup,
     lookup_in_place,
+    per_core,
     union_all,
 )
 from paystar.schema import DIMENSIONS, EMPLOYEE, FACT_TABLE, PRIMARY_KEYS, TIME_KEY, TIME_TABLE
@@ -214,7 +215,7 @@ def _unknown_keys(tables: Tables, targets: Sequence[str]) -> dict[str, DataFrame
             used, own = facts.select(owner, key).distinct(), tables[table].select(owner, key)
             unmatched = join_within(used, own, key, owner, "anti")
         else:
-            unmatched = lacking(facts.select(key), table)
+            unmatched = lacking(per_core(facts.select(key)), table)
         return unmatched.selectExpr(f"'{table}' AS target", f"{key} AS key")
 
     if not targets:

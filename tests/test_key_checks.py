@@ -74,3 +74,10 @@ def test_a_tally_of_primary_keys_shuffles_no_sound_key(spark, loaded_store):
             (FACT_TABLE, "primary_key", facts.count(), 7),
             (JOB.table, "primary_key", 5, 0),
         ]
+
+
+def test_a_department_key_is_sent_once_a_core_and_not_once_a_bucket(spark, loaded_store, executed):
+    tables = warehouse.published_star(loaded_store.snapshot()).tables()
+    constraints.check_foreign_keys(tables, [DEPARTMENT.table])
+    plan = executed[0]._jdf.queryExecution().sparkPlan().toString()
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in plan
