@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these; they only affect speed and balance.
+# The results of a job that runs alone depend on none of these.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Reading buckets turns this off, which spoils a union that another thread has just planned.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
