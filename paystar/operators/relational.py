@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 
@@ -65,12 +65,28 @@ def lookup_in_place(
 def lookup_by_owner(
     rows: DataFrame, table: DataFrame, key: str, owner: str, how: str, source: DataFrame
 ) -> DataFrame:
-    """:func:`lookup_in_place` for a large table and rows that are known to have an owner."""
-    short = F.xxhash64(key) if dict(table.dtypes)[key] == "string" else F.col(key)
-    wanted = source.select(owner, short.alias("short_key")).distinct()
-    offered = pack_keys(table.withColumn("short_key", short))
-    matches = lookup(wanted, offered, "short_key").drop("short_key")
-    return _join_packed(rows, matches, key, owner, how)
+    """:func:`lookup_in_place` for a large table and rows that are known to have an owner.
+
+    Where few keys match, it is cheapest to ask by a hash and confirm by the key that comes back.
+    In an inner join most do, so it asks by the whole key, and only an owner of several needs it
+    back. ``source`` must hold every pair of owner and key that ``rows`` hold.
+    """
+    is_text = dict(table.dtypes)[key] == "string"
+    whole = packed_key(F.col(key)) if is_text else F.col(key)
+    if how == "inner":
+        short, in_doubt = whole, F.count("*").over(Window.partitionBy(owner)) > 1
+    else:
+        short, in_doubt = F.xxhash64(key) if is_text else whole, F.lit(True)
+    held = source.where(F.isnotnull(key)).select(owner, key).distinct()
+    wanted = held.select(owner, short.alias("short_key"), in_doubt.alias("in_doubt")).distinct()
+    offered = pack_keys(table.withColumns({"short_key": short, "whole_key": whole}).drop(key))
+    brought = [name for name in table.columns if name != key]
+    matches = lookup(wanted, offered, "short_key").selectExpr(
+        f"{owner} AS _{owner}", "if(in_doubt, whole_key, NULL) AS whole_key", *brought
+    )
+    same_key = F.isnotnull(key) & (F.isnull("whole_key") | (F.col("whole_key") == whole))
+    joined = rows.join(matches.hint("shuffle_hash"), F.expr(f"{owner} = _{owner}") & same_key, how)
+    return unpack_keys(joined.drop(f"_{owner}", "whole_key"), *brought)
 
 
 def pack_keys(table: DataFrame) -> DataFrame:
@@ -125,14 +141,6 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where("false")
 
 
-def _join_packed(rows: DataFrame, matches: DataFrame, key: str, owner: str, how: str) -> DataFrame:
-    """:func:`join_within` for ``matches`` whose keys stay packed until they have met their rows."""
-    is_packed = matches.schema[key].dataType == BinaryType()
-    keyed = rows.withColumn("sent_key", packed_key(F.col(key)) if is_packed else F.col(key))
-    joined = join_within(keyed, matches.withColumnRenamed(key, "sent_key"), "sent_key", owner, how)
-    return unpack_keys(joined.drop("sent_key"), *matches.columns)
-
-
 def _recode_keys(
     table: DataFrame, columns: Sequence[str], kind: DataType, recode: Callable[[Column], Column]
 ) -> DataFrame:

@@ -18,8 +18,8 @@ STAFF = 20_000
 ODD_KEYS = ["ab" * 16, "AB" * 16, "ab" * 15 + "a\n", "ab" * 8, "é" * 16, "\0" * 17, "", None]
 
 
-def shuffled_bytes(table: DataFrame) -> int:
-    """Run the query and return what its shuffles wrote."""
+def shuffled_bytes(table: DataFrame, by: str = "") -> int:
+    """Run the query and return what its shuffles wrote, or those ``by`` one column."""
 
     def written(step) -> int:
         name, children = step.nodeName(), step.children()
@@ -27,7 +27,8 @@ def shuffled_bytes(table: DataFrame) -> int:
             return written(step.executedPlan())
         if name.endswith("QueryStage"):
             return written(step.plan())
-        own = step.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+        counts = name == "Exchange" and by in step.outputPartitioning().toString()
+        own = step.metrics().apply("shuffleBytesWritten").value() if counts else 0
         return own + sum(written(children.apply(place)) for place in range(children.size()))
 
     table.collect()
@@ -64,3 +65,11 @@ def test_keys_that_are_no_hashes_are_looked_up_unchanged(spark, how):
     with session_conf(spark, NO_BROADCAST):
         found = lookup_in_place(people, sites, UNIT, OWNER, how)
         assert (found.dtypes, bag(found)) == (expected.dtypes, bag(expected))
+
+
+def test_the_only_department_of_an_employee_is_described_without_returning_its_key(spark, staff):
+    units = spark.range(STAFF).selectExpr(f"md5(string(id)) AS {UNIT}", "id AS department_id")
+    with session_conf(spark, NO_BROADCAST):
+        described = lookup_in_place(staff, units, UNIT, OWNER)
+        assert 0 < shuffled_bytes(described, by=f"_{OWNER}") < STAFF * 16
+    assert bag(described, f"department_id = {OWNER}") == {(True,): STAFF}
