@@ -40,8 +40,16 @@ MAX_PARTS = 256
 _PATCH_NUMBER = "patch_number"
 _LABEL = "part_label"
 _LAST_YEAR = "last_year"
-# Most bytes are hexadecimal keys, which Zstandard halves and Snappy cannot shrink.
-_WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_WRITE_OPTIONS = {
+    # Most bytes are hexadecimal keys, which Zstandard halves and Snappy cannot shrink.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "2",
+    # Delta encodings keep the lengths of texts from between the digits, and shrink ordered ids.
+    "parquet.writer.version": "v2",
+    # Each page is compressed alone, and by default ends after 20,000 rows however small they are.
+    "parquet.page.row.count.limit": "1000000",
+    "parquet.page.size": str(4 << 20),
+}
 
 
 @dataclass(frozen=True)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import md5
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 
 from paystar import DEPARTMENT, LOCATION
 from paystar.operators.relational import lookup, lookup_in_place
+from paystar.schema import FACT_KEY, FACT_TABLE
 from paystar.sources.buckets import Buckets
 from paystar.sources.folders import materialize
 from tests.support import bag, frame, session_conf
@@ -73,3 +77,13 @@ def test_the_only_department_of_an_employee_is_described_without_returning_its_k
         described = lookup_in_place(staff, units, UNIT, OWNER)
         assert 0 < shuffled_bytes(described, by=f"_{OWNER}") < STAFF * 16
     assert bag(described, f"department_id = {OWNER}") == {(True,): STAFF}
+
+
+def test_a_stored_fact_id_takes_little_more_than_its_sixteen_bytes(spark, store):
+    ids = [md5(str(number).encode()).hexdigest() for number in range(300_000)]
+    facts = spark.range(len(ids), numPartitions=1).selectExpr(f"md5(string(id)) AS {FACT_KEY}")
+    published = store.publish("fill", {FACT_TABLE: facts, "ordered": facts.orderBy(FACT_KEY)})
+    (folder,) = published.folders(FACT_TABLE)
+    assert sum(file.stat().st_size for file in Path(folder).glob("*.parquet")) < 16.5 * len(ids)
+    last_pages = published["ordered"].where(f"{FACT_KEY} >= 'fe'")
+    assert bag(last_pages) == {(key,): 1 for key in ids if key >= "fe"}
