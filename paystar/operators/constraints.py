@@ -252,10 +252,10 @@ def _odd_marks(marked: DataFrame, slots: int) -> DataFrame:
     Nearly all differ, so they are shuffled as arrays, at less than half the cost of rows. Only a
     key with a flood of copies can overfill a slot, and then marks are counted instead of gathered.
     """
-    by_slot = marked.groupBy("slot")
-    if slots > 1 and by_slot.count().where(f"count > {2 * _HASHES_PER_SLOT}").count():
+    sizes = per_core(marked).groupBy("slot").count()
+    if slots > 1 and sizes.where(f"count > {2 * _HASHES_PER_SLOT}").count():
         return marked.groupBy("slot", "mark").count().where("count > 1 OR mark = 0")
-    packed = by_slot.agg(F.expr("sort_array(collect_list(mark)) AS marks"))
+    packed = marked.groupBy("slot").agg(F.expr("sort_array(collect_list(mark)) AS marks"))
     odd = "filter(marks, (mark, place) -> mark = 0 OR mark = get(marks, place - 1))"
     return packed.selectExpr("slot", f"explode(array_distinct({odd})) AS mark")
 

@@ -181,16 +181,13 @@ class Draft(Snapshot):
         if was.parts and was.latest_year is None:
             self.replace(name, rows)
 
-    def replace(self, name: str, rows: DataFrame, in_place: bool = False) -> DataFrame:
-        """Make ``rows`` the whole table, in the layout it had, and return them as stored.
-
-        Rows whose partitions hold one bucket each can be written ``in_place``, without a shuffle.
-        """
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, in the layout it had, and return them as stored."""
         was = self.tables.get(name, _Table({}))
         table = replace(
             was, columns=dict(rows.dtypes), patches=(), patch_key=None, patched_columns=None
         )
-        part = self._write_part(name, table, rows if in_place else _dealt(table, rows))
+        part = self._write_part(name, table, _dealt(table, rows))
         self.tables[name] = replace(table, parts=[part])
         return self[name]
 

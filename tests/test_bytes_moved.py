@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from paystar import DEPARTMENT, LOCATION
+from paystar import DEPARTMENT, EMPLOYEE, LOCATION, warehouse
+from paystar.operators import constraints
 from paystar.operators.relational import lookup, lookup_in_place
 from paystar.schema import FACT_KEY, FACT_TABLE
 from paystar.sources.buckets import Buckets
@@ -87,3 +88,26 @@ def test_a_stored_fact_id_takes_little_more_than_its_sixteen_bytes(spark, store)
     assert sum(file.stat().st_size for file in Path(folder).glob("*.parquet")) < 16.5 * len(ids)
     last_pages = published["ordered"].where(f"{FACT_KEY} >= 'fe'")
     assert bag(last_pages) == {(key,): 1 for key in ids if key >= "fe"}
+
+
+def test_a_merge_writes_each_employee_version_once(store, awkward, executed):
+    warehouse.seed(store, awkward, staging=[EMPLOYEE])
+    executed.clear()
+    warehouse.merge(store, [EMPLOYEE])
+    written = [rows for rows in executed if rows.columns == list(EMPLOYEE.columns)]
+    assert sum(rows.count() for rows in written) == store[EMPLOYEE.table].count()
+    assert bag(store[EMPLOYEE.table]) == bag(awkward.merged(EMPLOYEE))
+
+
+def test_a_key_check_counts_its_slots_once_a_core_and_not_once_a_bucket(spark, staff, monkeypatch):
+    plans, count = [], type(staff).count
+
+    def watched(rows: DataFrame) -> int:
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return count(rows)
+
+    monkeypatch.setattr(constraints, "_HASHES_PER_SLOT", 1_000)
+    monkeypatch.setattr(type(staff), "count", watched)
+    assert bag(constraints.check_large_primary_key(staff, UNIT), "row_count") == {(STAFF,): 1}
+    (by_slot,) = [plan for plan in plans if "slot#" in plan]
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in by_slot
