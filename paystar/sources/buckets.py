@@ -7,8 +7,20 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from paystar.schema import ddl
+
+_HELD_BYTES = 64 << 20
+"""How much of its input a task gathers before it sends a block to each bucket."""
+
+_SMALLEST_BLOCK_BYTES = 16 << 10
+"""Below this, the description of a block costs what its compression saves."""
+
+_BUCKET = "_bucket"
 _AUTO_SCAN_SETTING = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
 _UNION_SETTING = "spark.sql.unionOutputPartitioning"
 
@@ -24,6 +36,22 @@ class Buckets:
         """One partition for each bucket. Rows that already lie that way are not shuffled."""
         return rows.repartition(self.count, self.key)
 
+    def deal_compressed(self, rows: DataFrame) -> DataFrame:
+        """:meth:`deal` for wide rows, which travel as blocks of columns at under half their size.
+
+        Spark does not know afterwards how the rows lie, so this suits rows about to be written.
+        """
+        if self.count * _SMALLEST_BLOCK_BYTES > _HELD_BYTES:
+            return self.deal(rows)
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in batch["block"]:
+                    yield from pq.ParquetFile(block.as_buffer()).iter_batches(use_threads=False)
+
+        blocks = _blocks(rows, self.key, self.count)
+        return self.deal(blocks).mapInArrow(unpack, ddl(dict(rows.dtypes)))
+
     def write(
         self, spark: SparkSession, writer: DataFrameWriter, path: str, order: Sequence[str] = ()
     ) -> None:
@@ -52,6 +80,46 @@ class Buckets:
             return spark.table(name)
 
 
+def _blocks(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Rows of the same bucket as one Parquet ``block``, beside the ``key`` of the first of them."""
+    types = dict(rows.dtypes)
+    texts = {name: "DELTA_LENGTH_BYTE_ARRAY" for name in types if types[name] == "string"}
+
+    def encode(block: pa.Table) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        pq.write_table(
+            block,
+            sink,
+            compression="zstd",
+            use_dictionary=False,
+            column_encoding=texts,
+            write_statistics=False,
+            store_schema=False,
+        )
+        first_key = block[key].slice(0, 1).combine_chunks()
+        return pa.record_batch({key: first_key, "block": [sink.getvalue().to_pybytes()]})
+
+    def split(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, start = pa.Table.from_batches(held).sort_by(_BUCKET), 0
+        for size in table[_BUCKET].value_counts().field("counts").to_pylist():
+            yield encode(table.slice(start, size).drop_columns(_BUCKET))
+            start += size
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= _HELD_BYTES:
+                yield from split(held)
+                held, size = [], 0
+        if held:
+            yield from split(held)
+
+    numbered = rows.withColumn(_BUCKET, F.pmod(F.hash(key), F.lit(count)))
+    return numbered.mapInArrow(pack, ddl({key: types[key], "block": "binary"}))
+
+
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only of named tables. Dropping an external one leaves its files."""

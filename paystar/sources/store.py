@@ -181,13 +181,16 @@ class Draft(Snapshot):
         if was.parts and was.latest_year is None:
             self.replace(name, rows)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, in the layout it had, and return them as stored."""
+    def replace(self, name: str, rows: DataFrame, is_dealt: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, in the layout it had, and return them as stored.
+
+        ``is_dealt`` says that they lie in the table's buckets already, though Spark cannot tell.
+        """
         was = self.tables.get(name, _Table({}))
         table = replace(
             was, columns=dict(rows.dtypes), patches=(), patch_key=None, patched_columns=None
         )
-        part = self._write_part(name, table, _dealt(table, rows))
+        part = self._write_part(name, table, rows if is_dealt else _dealt(table, rows))
         self.tables[name] = replace(table, parts=[part])
         return self[name]
 

@@ -14,6 +14,7 @@ from paystar.functions.dates import moment
 from paystar.operators.calendar import Calendar
 from paystar.operators.facts import overpaid_employees
 from paystar.operators.file_lines import account_for_lines, scan_lines, screen_lines
+from paystar.operators.relational import fits_broadcast
 from paystar.operators.screening import Screened
 from paystar.operators.star import DerivedStar
 from paystar.operators.versions import open_versions
@@ -141,12 +142,17 @@ def build_facts(draft: Draft, effective_at: datetime) -> None:
 
 
 def _write_star(draft: Draft, source: DerivedWarehouse) -> None:
-    buckets = employee_buckets(source.inputs[EMPLOYEE.extract])
+    extract = source.inputs[EMPLOYEE.extract]
+    buckets = employee_buckets(extract)
+    deal = buckets.deal if fits_broadcast(extract) else buckets.deal_compressed
     draft.create(EMPLOYEE.table, EMPLOYEE.columns, buckets)
     # Keys are hashed after the shuffle, which they would make half as large again.
-    accepted = buckets.deal(source.screened(EMPLOYEE).with_stored_repeats().accepted())
+    accepted = deal(source.screened(EMPLOYEE).with_stored_repeats().accepted())
     employees = open_versions(accepted, EMPLOYEE, moment(source.settings.loaded_at))
-    draft.replace_all({**_dimension_tables(source), EMPLOYEE.table: employees})
+    tables = _dimension_tables(source)
+    writes = {name: partial(draft.replace, name, rows) for name, rows in tables.items()}
+    writes[EMPLOYEE.table] = partial(draft.replace, EMPLOYEE.table, employees, is_dealt=True)
+    concurrently(draft.spark, list(writes.values()))
     build_facts(draft, settings_of(draft).loaded_at)
     require_keys(draft, *STAR_TABLES)
 

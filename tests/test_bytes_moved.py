@@ -12,10 +12,11 @@ from paystar import DEPARTMENT, EMPLOYEE, LOCATION, warehouse
 from paystar.operators import constraints
 from paystar.operators.relational import lookup, lookup_in_place
 from paystar.schema import FACT_KEY, FACT_TABLE
+from paystar.sources import buckets
 from paystar.sources.buckets import Buckets
 from paystar.sources.folders import materialize
 from tests.support import bag, frame, session_conf
-from tests.test_scale import NO_BROADCAST
+from tests.test_scale import NO_BROADCAST, shuffled_columns
 
 OWNER, UNIT, SITE = "employee_id", DEPARTMENT.surrogate_key, LOCATION.surrogate_key
 STAFF = 20_000
@@ -111,3 +112,36 @@ def test_a_key_check_counts_its_slots_once_a_core_and_not_once_a_bucket(spark, s
     assert bag(constraints.check_large_primary_key(staff, UNIT), "row_count") == {(STAFF,): 1}
     (by_slot,) = [plan for plan in plans if "slot#" in plan]
     assert f"Coalesce {spark.sparkContext.defaultParallelism}" in by_slot
+
+
+def test_a_large_extract_reaches_its_buckets_in_blocks(
+    spark, store, awkward_dir, loaded_store, executed
+):
+    with session_conf(spark, NO_BROADCAST):
+        warehouse.seed(store, warehouse.derive(spark, awkward_dir))
+        (written,) = [rows for rows in executed if rows.columns == list(EMPLOYEE.columns)]
+        assert "block#" in shuffled_columns(written)[-1]
+    published = store.snapshot()
+    (folder,) = published.folders(EMPLOYEE.table)
+    assert len(list(Path(folder).glob("*.parquet"))) == published.buckets(EMPLOYEE.table).count
+    for table in (EMPLOYEE.table, FACT_TABLE):
+        assert bag(published[table]) == bag(loaded_store[table])
+
+
+@pytest.mark.parametrize("size", [0, 2 * STAFF])
+def test_blocks_bring_the_same_rows_to_the_same_buckets_in_half_the_bytes(spark, monkeypatch, size):
+    monkeypatch.setattr(buckets, "_HELD_BYTES", 1 << 20)
+    # These people are made up for the test. Ids repeat or are null, and some names are no UTF-8.
+    people = spark.range(size, numPartitions=1).selectExpr(
+        f"nullif(id % 30000, 7) AS {OWNER}",
+        "elt(int(id % 9 + 1), NULL, '', 'Zoë', string(X'FF00'), 'A', 'B', 'C', 'D', 'E') AS name",
+        "concat(hex(hash(id)), '@hr.test') AS email",
+        "date_add(DATE '1580-01-01', pmod(hash(id), 2000)) AS hire_date",
+        "CAST(nullif(hash(id) % 500, 0) / 4 AS decimal(8,2)) AS salary",
+        "CAST(NULL AS decimal(2,2)) AS commission_pct",
+    )
+    plain, compressed = Buckets(OWNER, 4).deal(people), Buckets(OWNER, 4).deal_compressed(people)
+    seen = ("* EXCEPT (name)", "hex(name)", "spark_partition_id()")
+    assert bag(compressed, *seen) == bag(plain, *seen)
+    before, after = (shuffled_bytes(rows.selectExpr(*seen)) for rows in (plain, compressed))
+    assert after <= before / 2
