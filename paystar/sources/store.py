@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from paystar.concurrency import concurrently
 from paystar.operators.relational import empty_table, union_all
-from paystar.schema import Columns, ddl
+from paystar.schema import EMPLOYEE, Columns, ddl
 from paystar.sources.buckets import Buckets
 from paystar.sources.folders import Folder, new_folder
 
@@ -49,6 +49,8 @@ _WRITE_OPTIONS = {
     # Each page is compressed alone, and by default ends after 20,000 rows however small they are.
     "parquet.page.row.count.limit": "1000000",
     "parquet.page.size": str(4 << 20),
+    # Facts are ordered by this key, so its delta encoding is smaller than a dictionary of it.
+    f"parquet.enable.dictionary#{EMPLOYEE.surrogate_key}": "false",
 }
 
 

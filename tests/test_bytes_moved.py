@@ -91,6 +91,17 @@ def test_a_stored_fact_id_takes_little_more_than_its_sixteen_bytes(spark, store)
     assert bag(last_pages) == {(key,): 1 for key in ids if key >= "fe"}
 
 
+def test_an_employee_key_is_stored_once_for_all_the_years_that_follow_each_other(spark, store):
+    key = EMPLOYEE.surrogate_key
+    people = spark.range(STAFF, numPartitions=1).selectExpr(f"md5(string(id)) AS {key}")
+    years = f"explode(array_repeat({key}, pmod(hash({key}), 16) + 1)) AS {key}"
+    facts = people.sortWithinPartitions(key).selectExpr(years)
+    published = store.publish("fill", {FACT_TABLE: facts})
+    (folder,) = published.folders(FACT_TABLE)
+    assert sum(file.stat().st_size for file in Path(folder).glob("*.parquet")) < 20 * STAFF
+    assert bag(published[FACT_TABLE]) == bag(facts)
+
+
 def test_a_merge_writes_each_employee_version_once(store, awkward, executed):
     warehouse.seed(store, awkward, staging=[EMPLOYEE])
     executed.clear()
